@@ -35,8 +35,8 @@ def _plain_spellings() -> dict[str, str]:
 
 def plain_name(first_name: ColumnLike, last_name: ColumnLike) -> Column:
     """A full name in lower case, without accents or punctuation, with Cyrillic spelled in Latin."""
-    first, last = (F.regexp_replace(F.lower(name), r"\P{L}", "") for name in (first_name, last_name))
-    name = F.concat(first, F.lit(" "), last)
+    letters = [F.regexp_replace(F.lower(part), r"\P{L}", "") for part in (first_name, last_name)]
+    name = F.concat(letters[0], F.lit(" "), letters[1])
     single = {}
     for letter, spelling in _plain_spellings().items():
         if len(spelling) == 1:
@@ -46,15 +46,18 @@ def plain_name(first_name: ColumnLike, last_name: ColumnLike) -> Column:
     return F.translate(name, "".join(single), "".join(single.values()))
 
 
-def _edited(name: str, length: int, replacement: str) -> str:
-    """SQL for the array of texts in which ``length`` characters at position i are replaced."""
-    positions = f"sequence(1, length({name}) + 1 - {length})"
-    return f"transform({positions}, i -> overlay({name} PLACING {replacement} FROM i FOR {length}))"
+def _edited(name: str, length: int, replacement: str) -> Column:
+    """The forms of a name in which ``length`` characters are replaced, at each position ``i``.
+
+    A form is the digest of such a text, so even a very long name has only short forms.
+    """
+    edit = f"overlay({name} PLACING {replacement} FROM i FOR {length})"
+    return F.expr(f"transform(sequence(1, length({name}) + 1 - {length}), i -> md5({edit}))")
 
 
 def masked_forms(name: str) -> Column:
-    """A name itself, and the name with each of its letters in turn replaced by ``ANY_LETTER``."""
-    return F.array_append(F.expr(_edited(name, 1, f"'{ANY_LETTER}'")), F.col(name))
+    """The form of a name itself, and those with each letter in turn replaced by ``ANY_LETTER``."""
+    return F.array_append(_edited(name, 1, f"'{ANY_LETTER}'"), F.md5(name))
 
 
 def repairs(name: str) -> dict[str, Column]:
@@ -64,8 +67,8 @@ def repairs(name: str) -> dict[str, Column]:
     ``masked_forms``, so near matches can be found by a join on equality.
     """
     return {
-        "missing_letter": F.expr(_edited(name, 0, f"'{ANY_LETTER}'")),
-        "extra_letter": F.expr(_edited(name, 1, "''")),
-        "swapped_letters": F.expr(_edited(name, 2, f"reverse(substr({name}, i, 2))")),
-        "wrong_letter": F.expr(_edited(name, 1, f"'{ANY_LETTER}'")),
+        "missing_letter": _edited(name, 0, f"'{ANY_LETTER}'"),
+        "extra_letter": _edited(name, 1, "''"),
+        "swapped_letters": _edited(name, 2, f"reverse(substr({name}, i, 2))"),
+        "wrong_letter": _edited(name, 1, f"'{ANY_LETTER}'"),
     }

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tallyboard import housekeeping
 from tallyboard.plans.access import accounts, guessing, tampering
 from tallyboard.plans.dashboard import documents, figures, history, questions, upkeep
 from tallyboard.plans.loading import (
@@ -11,6 +12,7 @@ from tallyboard.plans.loading import (
     batches,
     corrections,
     importing,
+    inserting,
     linking,
     products,
     rebuild,
@@ -72,6 +74,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         batches.commit_sales_batches,
         corrections.apply_sale_corrections,
         starter.synthesize_sales,
+        inserting.insert_select,
+        housekeeping.tidy_warehouse,
     ),
     "Data quality": (
         incoming.check_not_null,

@@ -98,7 +98,7 @@ class Baskets:
         return firsts.select("a", F.explode(_after("items", "position")).alias("b"), "weight")
 
     def _large_pairs(self, parked: DataFrame) -> DataFrame:
-        """The pairs that are not hidden. A basket is cut into blocks that meet in separate tasks."""
+        """The pairs that are not hidden. Blocks of a basket meet in separate tasks."""
         members = lookup(self._large, parked, ["item"], "left").select(
             "basket",
             "item",
@@ -141,7 +141,9 @@ class Baskets:
         edges = pairs.selectExpr(
             "if(degree_a <= degree_b, a, b) AS item", "if(degree_a <= degree_b, b, a) AS partner"
         )
-        partners = materialize(edges.groupBy("item").agg(F.collect_list("partner").alias("partners")))
+        partners = materialize(
+            edges.groupBy("item").agg(F.collect_list("partner").alias("partners"))
+        )
 
         anchors = self._small.where(F.size("items") >= 3).withColumn("item", F.explode("items"))
         in_small = lookup(anchors, partners, ["item"]).select(

@@ -4,8 +4,10 @@ Claimants take their turn in the order of their ids, and one wins unless an earl
 one of its keys. A loser holds nothing, so a verdict can hang on a long chain of earlier ones.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,27 +24,24 @@ def losing_claimants(
     """The ids of the claimants who lose. No claimant may name a key twice.
 
     Each pass settles, in parallel, everyone who is first in line for all their keys and everyone
-    whom they beat. That usually leaves little. Where it does not, the claims form long chains,
-    and the pass also walks through the earliest ``sequential`` claims in order.
+    whom they beat. What the first pass leaves are chains, of which a pass would settle only one
+    link. Later passes therefore also walk through the earliest ``sequential`` claims in order.
     """
     pending = claims.select(F.col(claimant).alias("claimant"), F.struct(*key).alias("key"))
     losers = [pending.select("claimant").limit(0)]
-    previous_size = float("inf")
-    while True:
-        pending = materialize(_contested(pending))
-        size = pending.count()
-        if size == 0:
-            return union_all(losers).withColumnRenamed("claimant", claimant)
+    is_first_pass = True
+    while size := (pending := materialize(_contested(pending))).count():
         winners = _first_in_every_line(pending)
-        if size > previous_size / 2:
-            winners = winners.union(_earliest_winners(pending, sequential)).distinct()
-        held = lookup(pending, winners, ["claimant"], "left_semi").select(
-            "key", F.col("claimant").alias("holder")
-        )
-        beaten = lookup(pending, held, ["key"], "left_semi", F.col("claimant") != F.col("holder"))
-        losers.append(materialize(beaten.select("claimant").distinct()))
+        if not is_first_pass:
+            verdicts = _earliest_verdicts(pending, sequential)
+            if size < sequential:
+                losers.append(materialize(verdicts.where("NOT wins").select("claimant")))
+                break
+            winners = winners.union(verdicts.where("wins").select("claimant")).distinct()
+        losers.append(materialize(_beaten_by(winners, pending)))
         pending = lookup(pending.drop("first"), losers[-1], ["claimant"], "left_anti")
-        previous_size = size
+        is_first_pass = False
+    return union_all(losers).withColumnRenamed("claimant", claimant)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
@@ -56,22 +55,30 @@ def _first_in_every_line(pending: DataFrame) -> DataFrame:
     return pending.groupBy("claimant").agg(leads.alias("leads")).where("leads").select("claimant")
 
 
-def _earliest_winners(pending: DataFrame, count: int) -> DataFrame:
-    """The winners among the claimants whose claims are all within the earliest ``count``."""
+def _beaten_by(winners: DataFrame, pending: DataFrame) -> DataFrame:
+    held = lookup(pending, winners, ["claimant"], "left_semi")
+    holders = held.select("key", F.col("claimant").alias("holder"))
+    beaten = lookup(pending, holders, ["key"], "left_semi", F.col("claimant") != F.col("holder"))
+    return beaten.select("claimant").distinct()
 
-    def take_turns(claims):
-        wanted, held, winners = {}, set(), []
-        for claimant, key in zip(claims["claimant"], claims["key"], strict=True):
-            wanted.setdefault(claimant, []).append(key)
+
+def _earliest_verdicts(pending: DataFrame, count: int) -> DataFrame:
+    """Who ``wins`` among the claimants whose claims are all within the earliest ``count``."""
+
+    # A nested function is sent by value, so executors do not need this package installed.
+    def take_turns(claims: pa.Table) -> pa.Table:
+        wanted = defaultdict(list)
+        for claim in claims.to_pylist():
+            wanted[claim["claimant"]].append(tuple(claim["key"].values()))
         turns = sorted(wanted)
-        if len(claims) == count:
+        if claims.num_rows == count:
             turns.pop()
+        held, verdicts = set(), []
         for claimant in turns:
-            if held.isdisjoint(wanted[claimant]):
+            verdicts.append(held.isdisjoint(wanted[claimant]))
+            if verdicts[-1]:
                 held.update(wanted[claimant])
-                winners.append(claimant)
-        return claims.loc[claims["claimant"].isin(winners), ["claimant"]]
+        return pa.table({"claimant": pa.array(turns, "int64"), "wins": pa.array(verdicts, "bool")})
 
-    key_text = F.to_json("key", {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
-    earliest = pending.orderBy("claimant").limit(count).select("claimant", key_text.alias("key"))
-    return earliest.groupBy().applyInPandas(take_turns, "claimant bigint")
+    earliest = pending.select("claimant", "key").orderBy("claimant").limit(count)
+    return earliest.groupBy().applyInArrow(take_turns, "claimant bigint, wins boolean")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.operators.joins import lookup
+from tallyboard.operators.joins import lookup, union_all
 from tallyboard.sources.scratch import materialize
 
 
@@ -17,8 +17,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while True:
         merged = materialize(_contract(edges, seed=len(merges)))
-        merges.append(merged.where("is_own").select("node", F.col("a").alias("component")))
-        edges = merged.where(~F.col("is_own")).select("a", "b")
+        merges.append(merged.select("node", "component").dropna())
+        edges = merged.select("a", "b").dropna()
         if edges.isEmpty():
             break
     labels = merges.pop()
@@ -30,16 +30,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, seed: int) -> DataFrame:
-    """One row per ``node`` with the node ``a`` that it merges into, and the edges that remain."""
+    """Each ``node`` with the ``component`` it merges into, above the edges that remain."""
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     choice = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    leaders = neighbours.groupBy("node").agg(choice.alias("leader"))
+    merges = neighbours.groupBy("node").agg(choice.alias("component"))
     for side in ("a", "b"):
-        edges = lookup(edges, leaders.toDF(side, f"leader_{side}"), [side])
-    remaining = (
-        edges.where("leader_a != leader_b")
-        .selectExpr("least(leader_a, leader_b) AS a", "greatest(leader_a, leader_b) AS b")
-        .distinct()
-        .selectExpr("false AS is_own", "a AS node", "a", "b")
+        edges = lookup(edges, merges.toDF(side, f"new_{side}"), [side])
+    remaining = edges.where("new_a != new_b").selectExpr(
+        "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
     )
-    return leaders.selectExpr("true AS is_own", "node", "leader AS a", "leader AS b").union(remaining)
+    return union_all([merges, remaining.distinct()])

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.functions.columns import ColumnLike, any_null
+from tallyboard.functions.columns import any_null
 
 
 def missing_values(rows: DataFrame, key: Sequence[str], required: Sequence[str]) -> DataFrame:
@@ -30,10 +30,18 @@ def oversized_values(
     return measured.where(F.col("found_size") > F.col("allowed_size"))
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[ColumnLike]) -> DataFrame:
-    """The keys that several rows hold, with their ``row_count``."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+def repeated_keys(
+    rows: DataFrame, key: Sequence[Column], beside: DataFrame | None = None
+) -> DataFrame:
+    """The keys that several rows hold or that ``beside`` holds too, with their ``row_count``."""
+    keys = rows.select(*key)
+    counts = keys.groupBy(*keys.columns).agg(F.count("*").alias("row_count"))
+    is_repeated = F.col("row_count") > 1
+    if beside is None:
+        return counts.where(is_repeated)
+    taken = beside.select(*key).join(counts, keys.columns, "left_semi").distinct()
+    marked = counts.join(taken.withColumn("is_taken", F.lit(True)), keys.columns, "left")
+    return marked.where(is_repeated | F.col("is_taken")).drop("is_taken")
 
 
 def missing_parents(rows: DataFrame, parent: DataFrame, column: str) -> DataFrame:

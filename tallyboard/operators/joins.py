@@ -29,10 +29,11 @@ def lookup(
     rather than the bare key changes no result and keeps the shuffles apart.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    conditions = [F.greatest(own, own) == F.greatest(other, other) for own, other in renamed.items()]
+    matches = (f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in renamed.items())
+    condition = F.expr(" AND ".join(matches))
     if where is not None:
-        conditions.append(where)
-    return rows.join(table.withColumnsRenamed(renamed), conditions, how).drop(*renamed.values())
+        condition &= where
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
 def asof_join(

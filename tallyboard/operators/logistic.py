@@ -42,5 +42,5 @@ class LogisticModel:
 
     def probability(self) -> Column:
         """The predicted chance for a row that has the feature columns."""
-        terms = (F.col(name).cast("double") * weight for name, weight in self.weights.items())
+        terms = (F.col(name).cast("double") * self.weights[name] for name in sorted(self.weights))
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

@@ -114,7 +114,8 @@ def _run_step(
     combined = {}
     for name, part in step.items():
         kind = local.schema[name].dataType
-        combined[name] = part.combine(_with_room(f"_carried.{name}", kind), _with_room(name, kind))
+        before, own = _with_room(f"_carried.{name}", kind), _with_room(name, kind)
+        combined[name] = part.combine(before, own).cast(kind.simpleString())
     # One row per slice, and there are at most twice MAX_CUTS slices.
     same_slice = (_group(by) == F.col("_group")) & (F.col(SLICE) == F.col("_into"))
     joined = local.join(F.broadcast(carried), same_slice, "left")
@@ -166,7 +167,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
     return winners.select(*key, "_last.*")
 
 
-def fetch_page(rows: DataFrame, order: Sequence[str], skip: int, fetch: int, name: str) -> DataFrame:
+def fetch_page(
+    rows: DataFrame, order: Sequence[str], skip: int, fetch: int, name: str
+) -> DataFrame:
     """The rows at positions ``skip + 1`` to ``skip + fetch``, with their position as ``name``.
 
     ``offset`` would pass every skipped row through one task. Here the slices are only counted,
@@ -175,7 +178,7 @@ def fetch_page(rows: DataFrame, order: Sequence[str], skip: int, fetch: int, nam
     if skip < 0 or fetch < 0:
         raise ValueError("the rows to skip and to fetch must not be negative")
     slices = Slices(rows, [], order)
-    sizes = sorted(slices.assign(rows).groupBy(F.coalesce(SLICE, F.lit(0))).count().collect())
+    sizes = sorted(slices.assign(rows).groupBy(SLICE).count().collect())
     ends = accumulate(size for _, size in sizes)
     rows_before = {
         number: end - size
@@ -184,7 +187,8 @@ def fetch_page(rows: DataFrame, order: Sequence[str], skip: int, fetch: int, nam
     }
     if not rows_before:
         return rows.limit(0).withColumn(name, F.lit(None).cast("bigint"))
-    first, last = min(rows_before), max(rows_before)
-    nearby = rows.where(slices.between(first, last))
-    numbered = number_rows(nearby, [], order, name, start=rows_before[first] + 1)
-    return numbered.where(F.col(name).between(skip + 1, skip + fetch))
+    nearby = slices.assign(rows.where(slices.between(min(rows_before), max(rows_before))))
+    offsets = F.map_from_arrays(F.lit(list(rows_before)), F.lit(list(rows_before.values())))
+    in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*sort_columns(order)))
+    numbered = nearby.withColumn(name, offsets[F.col(SLICE)].cast("bigint") + in_slice)
+    return numbered.where(F.col(name).between(skip + 1, skip + fetch)).drop(SLICE)

@@ -49,13 +49,14 @@ class Slices:
             self._group.alias("group"),
             *(_rising(name, types).alias(f"order_{i}") for i, name in enumerate(order)),
         )
-        keys = rows.select(self._key.alias(_KEY))
+        draw = F.xxhash64(*by, *(name.removeprefix("-") for name in order))
+        keys = rows.select(self._key.alias(_KEY), draw.alias("draw"))
         self._key_type = keys.schema[_KEY].dataType.simpleString()
         sample = _sample_keys(keys)
         drawn = Counter(group for group, _ in sample)
         large = {group for group, cuts in drawn.items() if cuts >= MIN_CUTS_PER_GROUP or not by}
         self._cuts = [key for group, key in sample if group in large]
-        self.is_cut = self._group.isin(sorted(large))
+        self.is_cut = self._group.isin(sorted(large)) if by else F.lit(True)
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises with the order and is null in uncut groups.
@@ -103,13 +104,16 @@ def _rising(name: str, types: dict[str, DataType]) -> Column:
 
 
 def _sample_keys(keys: DataFrame) -> list[tuple[int, str]]:
-    """A sorted uniform sample of at most ``MAX_CUTS`` keys, each as its group and its JSON."""
+    """A sorted uniform sample of at most ``MAX_CUTS`` keys, each as its group and its JSON.
+
+    The keys are dealt into as many lots as are wanted, and each lot gives up one. That needs no
+    row count, and no task sees more than its share.
+    """
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
     sample = (
-        keys.withColumn("draw", F.xxhash64(_KEY))
-        .where(F.col("draw") % ROWS_PER_CANDIDATE == 0)
-        .groupBy(F.pmod(F.xxhash64("draw"), F.lit(size)))
+        keys.where(f"draw % {ROWS_PER_CANDIDATE} = 0")
+        .groupBy(F.expr(f"pmod(xxhash64(draw), {size})"))
         .agg(F.min_by(_KEY, "draw").alias(_KEY))
         .orderBy(_KEY)
         .select(f"{_KEY}.group", F.to_json(_KEY, _JSON_OPTIONS))

@@ -61,7 +61,7 @@ def logins_after_failures(
 
 
 def _steps(name: str, start: Column, end: Column, height: Column) -> Column:
-    """Two rows for a span, which raise the counter ``name`` at its end and lower it at its start."""
+    """Two rows that raise the counter ``name`` at a span's end and lower it at its start."""
     return F.inline(
         F.array(
             F.struct(end.alias("requested_at"), height.alias(name)),

@@ -4,7 +4,8 @@ WITH guesses AS (
     WHERE agent_id IS NULL
     GROUP BY credential
 )
-SELECT agent_id, min(agent_id) OVER holders AS first_agent_id, count(*) OVER holders AS account_count,
+SELECT agent_id, min(agent_id) OVER holders AS first_agent_id,
+       count(*) OVER holders AS account_count,
        coalesce(g.guess_count, 0) AS guess_count
 FROM sales_agents LEFT JOIN guesses g USING (credential)
 WINDOW holders AS (PARTITION BY credential)

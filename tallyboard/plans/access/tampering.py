@@ -27,7 +27,7 @@ def marks_after_quote(value: Column) -> dict[str, Column]:
 
 
 def flag_tampered_logins(spark: SparkSession, location: Location) -> DataFrame:
-    """Judge each sign-in field that holds a quote: a real name, tampering, or a slip of the hand."""
+    """Rate each sign-in field that holds a quote: a real name, tampering, or a stray quote."""
     store = Store(spark, location)
     value = F.col("value")
     quoted = (

@@ -1,5 +1,6 @@
 WITH scaled AS (
-    SELECT *, ((listed - sales) * 10000)::HUGEINT AS part, nullif(listed * 10000, 0)::HUGEINT AS whole
+    SELECT *, ((listed - sales) * 10000)::HUGEINT AS part,
+           nullif(listed * 10000, 0)::HUGEINT AS whole
     FROM ${closing_figures}
 ), rounded AS (
     SELECT *, sign(part) * sign(whole) * ((20000 * abs(part) + abs(whole)) // (2 * abs(whole)))

@@ -21,6 +21,8 @@ STATEMENTS = Table(
     "statements",
     dict(agent_id=ID, page_no="int", line_count="int", document=TEXT),
     key=("agent_id", "page_no"),
+    # Readers load a row group at a time, and a document can take hundreds of kilobytes.
+    write_options={"parquet.block.row.count.limit": "128", "parquet.enable.dictionary": "false"},
 )
 
 # The slots that every template may use, and the tile value that fills each.

@@ -3,7 +3,7 @@
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.defaults import CLOSING_TIME, WARN_RATIO
@@ -116,7 +116,7 @@ def closing_dashboard(spark: SparkSession, location: Location) -> DataFrame:
 def target_status(
     spark: SparkSession, location: Location, *, warn_ratio: Decimal = WARN_RATIO
 ) -> DataFrame:
-    """Rate each period red below ``warn_ratio`` of its target, green from the target, else orange."""
+    """Rate each period: red below ``warn_ratio`` of its target, green once met, else orange."""
     return period_figures(SalesDatabase.read(spark, location)).select(
         "agent_id",
         "from_date",

@@ -1,7 +1,9 @@
 WITH recipients AS (
     SELECT agent_id, tile_values, 'notice_' || status AS template_name,
-           replace(replace(replace(first_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') AS first_text,
-           replace(replace(replace(last_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;') AS last_text
+           replace(replace(replace(first_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+               AS first_text,
+           replace(replace(replace(last_name, '&', '&amp;'), '<', '&lt;'), '>', '&gt;')
+               AS last_text
     FROM ${tile_slots} JOIN sales_agents USING (agent_id)
 )
 SELECT agent_id, template_name,

@@ -10,7 +10,7 @@ from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.access.accounts import agents_by_name
 from tallyboard.plans.loading.intake import LOADED, assign_ids, next_id, set_aside
-from tallyboard.schema import AGENTS, FIRST_AGENT_ID, ID, ROSTER, TEXT, Table
+from tallyboard.schema import AGENTS, ID, ROSTER, TEXT, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -60,7 +60,7 @@ def replace_agents(store: Store, credential: Column, strict: bool = False) -> Da
     roster = store.read(ROSTER)
     screened = _screen_people(with_user_names(roster, roster))
     judged = screened.reject_repeats("duplicate", ["user_key"]).accept(LOADED)
-    lines = materialize(assign_ids(judged, LOADED, "agent_id", FIRST_AGENT_ID, roster))
+    lines = materialize(assign_ids(judged, LOADED, "agent_id", AGENTS.first_id, roster))
     loaded = set_aside(store, ROSTER, lines, LOADED, strict)
     store.open(AGENTS).replace(loaded.withColumn("credential", credential))
     return lines.select(*_REPORTED)
@@ -95,7 +95,7 @@ def onboard_agents(spark: SparkSession, location: Location) -> DataFrame:
         .reject_repeats("duplicate", ["user_key"])
         .accept(ADDED)
     )
-    first_id = next_id(stored, "agent_id", FIRST_AGENT_ID)
+    first_id = next_id(AGENTS, stored)
     lines = materialize(assign_ids(judged, ADDED, "agent_id", first_id, roster))
 
     added = set_aside(store, ROSTER, lines, ADDED)

@@ -41,10 +41,10 @@ def set_aside(
     return lines.where(F.col(OUTCOME) == accepted)
 
 
-def next_id(stored: DataFrame, column: str, first: int) -> int:
-    """One above the largest stored id, or ``first`` for an empty table."""
-    (largest,) = stored.agg(F.max(column)).first()
-    return first if largest is None else largest + 1
+def next_id(table: Table, stored: DataFrame) -> int:
+    """One above the largest stored id, or the table's first id if it has no rows."""
+    (largest,) = stored.agg(F.max(*table.key)).first()
+    return table.first_id if largest is None else largest + 1
 
 
 def assign_ids(

@@ -1,6 +1,6 @@
 """Recognising people on a roster who already have an account."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.names import masked_forms, plain_name, repairs
@@ -10,6 +10,10 @@ from tallyboard.schema import AGENTS, ROSTER
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
+_MATCH = """struct<
+    account: struct<agent_id: bigint, user_name: string>, match_kind: string, confidence: double
+>"""
+
 
 def link_roster_to_agents(
     spark: SparkSession, location: Location, *, min_confidence: float = 0.5
@@ -31,37 +35,41 @@ def link_roster_to_agents(
                 "is_stored": F.isnotnull("agent_id"),
             }
         )
+        .withColumn("name_id", F.md5("name"))
         .where(F.col("first_name").rlike(r"\p{L}") & F.col("last_name").rlike(r"\p{L}"))
     )
-    agents = people.where("is_stored")
-    account = F.min(F.struct("agent_id", "user_name"))
-    lines = people.where("NOT is_stored").select(*ROSTER.columns, "spelling", "name")
+    lines = people.where("NOT is_stored").select(*ROSTER.columns, "spelling", "name", "name_id")
     for key, kind in (("spelling", "same_name"), ("name", "respelled")):
-        match = F.struct(account.alias("account"), F.lit(kind).alias("match_kind"), F.lit(1.0).alias("confidence"))
-        lines = lookup(lines, agents.groupBy(key).agg(match.alias(kind)), [key], "left")
+        match = F.struct(_first_account(), F.lit(kind), F.lit(1.0)).cast(_MATCH)
+        certain = people.where("is_stored").groupBy(key).agg(match.alias(kind))
+        lines = lookup(lines, certain, [key], "left")
 
-    names = people.groupBy("is_stored", "name").agg(account.alias("account"))
+    names = people.groupBy("is_stored", "name", "name_id").agg(_first_account().alias("account"))
     likely = _with_confidence(_slips(names), names).where(F.col("confidence") >= min_confidence)
-    best = top_per_group(likely, ["name"], ["-confidence", "account", "match_kind"], 1, "rank")
-    slipped = best.select("name", F.struct("account", "match_kind", "confidence").alias("slipped"))
+    best = top_per_group(likely, ["name_id"], ["-confidence", "account", "match_kind"], 1, "rank")
+    slipped = best.selectExpr("name_id", "struct(account, match_kind, confidence) AS slipped")
     return (
-        lookup(lines, slipped, ["name"], "left")
+        lookup(lines, slipped, ["name_id"], "left")
         .withColumn("match", F.coalesce("same_name", "respelled", "slipped"))
         .where(F.isnotnull("match"))
         .select(*ROSTER.columns, "match.account.*", "match.match_kind", "match.confidence")
     )
 
 
+def _first_account() -> Column:
+    return F.min(F.struct("agent_id", "user_name"))
+
+
 def _slips(names: DataFrame) -> DataFrame:
     """Every name, stored or not, with each stored name that is exactly one slip away.
 
-    Names are distinct here, so no more of them share a form than the alphabet has letters.
+    Names are distinct here, so the alphabet bounds how many stored ones share a form.
     """
     stored = names.where("is_stored").withColumn("first", F.substring_index("name", " ", 1))
     commonness = stored.groupBy("first").agg((F.count("*") > 1).alias("is_common"))
     index = lookup(stored, commonness, ["first"]).select(
         F.explode(masked_forms("name")).alias("form"),
-        F.col("name").alias("stored_name"),
+        F.col("name_id").alias("stored_id"),
         "account",
         "is_common",
     )
@@ -69,11 +77,11 @@ def _slips(names: DataFrame) -> DataFrame:
         F.struct(F.lit(kind).alias("match_kind"), forms.alias("forms"))
         for kind, forms in repairs("name").items()
     )
-    probes = names.select("is_stored", "name", F.inline(F.array(*kinds))).select(
-        "is_stored", "name", "match_kind", F.explode(F.array_distinct("forms")).alias("form")
+    probes = names.select("is_stored", "name_id", F.inline(F.array(*kinds))).select(
+        "is_stored", "name_id", "match_kind", F.explode(F.array_distinct("forms")).alias("form")
     )
-    hits = probes.join(index, "form").where(F.col("name") != F.col("stored_name"))
-    return materialize(hits.drop("form", "stored_name").distinct())
+    hits = probes.join(index, "form").where(F.col("name_id") != F.col("stored_id"))
+    return materialize(hits.drop("form", "stored_id").distinct())
 
 
 def _with_confidence(slips: DataFrame, names: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from tallyboard.operators.ordered import (
 )
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.loading.intake import LOADED, USABLE, assign_ids, next_id, set_aside
-from tallyboard.schema import FIRST_PRODUCT_ID, MONEY, PRODUCT_FEED, PRODUCTS, TEXT, TIME, Table
+from tallyboard.schema import MONEY, PRODUCT_FEED, PRODUCTS, TEXT, TIME, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -46,7 +46,7 @@ def load_products(spark: SparkSession, location: Location, *, strict: bool = Fal
     feed = store.read(PRODUCT_FEED)
     screened = _screen_catalogue(feed, PRODUCT_FEED.required)
     judged = screened.reject_repeats("duplicate", ["sku_key"]).accept(LOADED)
-    lines = materialize(assign_ids(judged, LOADED, "product_id", FIRST_PRODUCT_ID, feed))
+    lines = materialize(assign_ids(judged, LOADED, "product_id", PRODUCTS.first_id, feed))
     store.open(PRODUCTS).replace(set_aside(store, PRODUCT_FEED, lines, LOADED, strict))
     stored_price = F.when(F.col(OUTCOME) == LOADED, to_cents("list_price"))
     return lines.select("line_id", OUTCOME, "product_id", "sku", stored_price.alias("list_price"))
@@ -74,7 +74,7 @@ def upsert_products(spark: SparkSession, location: Location) -> DataFrame:
         .withColumns({"merge_result": result, "merged": F.coalesce("sent", description)})
         .select("product_id", "sku", "merged.*", "merge_result")
     )
-    first_id = next_id(stored, "product_id", FIRST_PRODUCT_ID)
+    first_id = next_id(PRODUCTS, stored)
     unknown = latest.join(stored, "sku_key", "left_anti")
     new = number_rows(unknown, [], ["line_id"], "product_id", start=first_id).select(
         *PRODUCTS.columns, F.lit("inserted").alias("merge_result")

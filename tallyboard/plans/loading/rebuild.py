@@ -8,7 +8,7 @@ from tallyboard.plans.dashboard.figures import DASHBOARD
 from tallyboard.plans.loading.agents import initial_credential, replace_agents
 from tallyboard.plans.loading.products import load_products
 from tallyboard.plans.loading.starter import synthesize_sales
-from tallyboard.plans.quality.stored import require_intact
+from tallyboard.plans.quality.stored import require_intact, verify_stored_tables
 from tallyboard.plans.targets.planning import plan_targets
 from tallyboard.schema import STORED_TABLES, TOTAL
 from tallyboard.sources.catalog import Namespace
@@ -92,7 +92,7 @@ def rebuild_sales_database(
     load_products(spark, store.folders)
     plan_targets(spark, store.folders, year=year)
     synthesize_sales(spark, store.folders, year=year, seed=seed)
-    require_intact({table: store.read(table) for table in STORED_TABLES})
+    require_intact(verify_stored_tables(spark, store.folders))
 
     dashboard = register_sales_database(spark, store.folders, namespace=namespace)
     return dashboard.drop("first_name", "last_name")

@@ -52,7 +52,7 @@ def screened_lines(store: Store, feed: DataFrame) -> DataFrame:
     return materialize(screening.lines, store.spark)
 
 
-def judge_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
+def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
     """Give the valid lines their outcome: the first one for a key that is not stored is loaded."""
     return materialize(
         Screening(screened)
@@ -75,7 +75,7 @@ def stored_keys(sales: DataFrame, lines: DataFrame) -> DataFrame:
         sales.select(*SALES.key)
         .where(F.col("sale_ts").between(first, last))
         .join(F.broadcast(days), day_of("sale_ts") == F.col("day"), "left_semi")
-        .join(lines, list(SALES.key), "left_semi")
+        .join(lines.select(*SALES.key).distinct(), list(SALES.key), "left_semi")
     )
 
 
@@ -101,7 +101,7 @@ def load_sales(spark: SparkSession, location: Location, *, strict: bool = False)
     store = Store(spark, location)
     sales = store.open(SALES)
     screened = screened_lines(store, store.read(SALES_FEED))
-    lines = judge_keys(screened, stored_keys(sales.read(), screened))
+    lines = settle_keys(screened, stored_keys(sales.read(), screened))
     set_aside(store, SALES_FEED, as_sent(lines), LOADED, strict)
     sales.append(lines.where(F.col(OUTCOME) == LOADED))
     return lines.select("line_id", OUTCOME, *SALES.columns)

@@ -15,6 +15,7 @@ SELECT product_id, stored.sku, unnest(coalesce(sent, kept)),
             ELSE 'unchanged' END AS merge_result
 FROM stored LEFT JOIN latest USING (sku_key)
 UNION ALL
-SELECT (SELECT coalesce(max(product_id), 1999) FROM products) + row_number() OVER (ORDER BY line_id),
+SELECT (SELECT coalesce(max(product_id), 1999) FROM products)
+           + row_number() OVER (ORDER BY line_id),
        sku, unnest(sent), 'inserted'
 FROM latest ANTI JOIN stored USING (sku_key)

@@ -54,7 +54,8 @@ def classify_hostile_logins(
 def _save(store: Store, model: LogisticModel) -> None:
     names, weights = F.lit(list(model.weights)), F.lit(list(model.weights.values()))
     row = store.spark.range(1, numPartitions=1).select(
-        F.lit(model.intercept).alias("intercept"), F.map_from_arrays(names, weights).alias("weights")
+        F.lit(model.intercept).alias("intercept"),
+        F.map_from_arrays(names, weights).alias("weights"),
     )
     store.open(LOGIN_MODEL).replace(row)
 

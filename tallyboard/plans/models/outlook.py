@@ -54,11 +54,11 @@ def _mid_year_facts(targets: DataFrame, sales: DataFrame) -> DataFrame:
         F.sum(F.when(month > 6, net_amount())).alias("second_half"),
         F.count_if(month.between(5, 6)).alias("spring_sales"),
     )
-    years_before = years.selectExpr("agent_id", "year + 1 AS year", "second_half AS last_second_half")
+    last_years = years.selectExpr("agent_id", "year + 1 AS year", "second_half AS last_second_half")
     return (
         targets.withColumn("year", F.year("target_year"))
         .join(years, ["agent_id", "year"], "left")
-        .join(years_before, ["agent_id", "year"], "left")
+        .join(last_years, ["agent_id", "year"], "left")
         .withColumns(
             {
                 "half_year_sales": as_total(or_zero("first_half")),

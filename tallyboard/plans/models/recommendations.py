@@ -19,6 +19,8 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
 _BEST_FIRST = ["-score", "product_id"]
+_COMPANY = "company"
+_PAGE_SIZE = 256
 
 
 def recommend_products(
@@ -34,17 +36,10 @@ def recommend_products(
     )
     shares = lookup(history, agents, ["agent_id"]).withColumn("share", F.expr("times / all_times"))
 
-    rankings = materialize(_rankings(shares, history))
-    ranked = number_rows(rankings, ["ranking"], _BEST_FIRST, "position")
-    # An agent can have sold at most their whole range from the top of a ranking, so reading
-    # that much further down is certain to find the best products that are new to them.
-    wanted = (
-        agents.join(_mentors(shares, history), "agent_id", "left")
-        .withColumn("ranking", F.explode(F.array_distinct(F.array(_ranking("mentor_id"), _ranking()))))
-        .selectExpr("agent_id", "ranking", f"explode(sequence(1, range_size + {count})) AS position")
-    )
+    ranked = number_rows(materialize(_rankings(shares, history)), ["ranking"], _BEST_FIRST, "place")
+    readers = agents.join(_mentors(shares, history), "agent_id", "left")
     candidates = (
-        lookup(wanted, ranked, ["ranking", "position"])
+        _read_rankings(readers, ranked, count)
         .groupBy("agent_id", "product_id")
         .agg(F.max("score").alias("score"))
         .join(history, ["agent_id", "product_id"], "left_anti")
@@ -53,15 +48,11 @@ def recommend_products(
     return best.select("agent_id", "rank_no", "product_id", "score")
 
 
-def _ranking(owner: str = "NULL"):
-    """The name of an agent's ranking of products, or of the company's."""
-    return F.expr(f"coalesce(CAST({owner} AS string), 'company')").alias("ranking")
-
-
 def _rankings(shares: DataFrame, history: DataFrame) -> DataFrame:
-    personal = shares.select(_ranking("agent_id"), "product_id", (1 + F.col("share")).alias("score"))
-    popular = history.groupBy("product_id").agg(_ranking(), F.expr("count(*) / (count(*) + 1) AS score"))
-    return union_all([personal, popular])
+    """The scores in each agent's own ``ranking``, named by their id, and in the company's."""
+    personal = shares.selectExpr("string(agent_id) AS ranking", "product_id", "1 + share AS score")
+    popular = history.groupBy("product_id").agg(F.expr("count(*) / (count(*) + 1) AS score"))
+    return union_all([personal, popular.withColumn("ranking", F.lit(_COMPANY))])
 
 
 def _mentors(shares: DataFrame, history: DataFrame) -> DataFrame:
@@ -76,3 +67,18 @@ def _mentors(shares: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("agent_id")
         .agg(F.expr("max_by(mentor_id, (times, mentor_id)) AS mentor_id"))
     )
+
+
+def _read_rankings(readers: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+    """For each agent, the top of their mentor's ranking and of the company's.
+
+    At worst an agent's whole range stands at the top. Reading that many places and ``count`` more
+    is therefore certain to find the best products that are new to them. A long stretch is read in
+    pages, which go to separate tasks.
+    """
+    theirs = F.array_compact(F.array(F.col("mentor_id").cast("string"), F.lit(_COMPANY)))
+    wanted = readers.select(
+        "agent_id", (F.col("range_size") + count).alias("depth"), F.explode(theirs).alias("ranking")
+    ).withColumn("page", F.expr(f"explode(sequence(0, depth DIV {_PAGE_SIZE}))"))
+    pages = ranked.withColumn("page", F.expr(f"place DIV {_PAGE_SIZE}"))
+    return lookup(wanted, pages, ["ranking", "page"], where=F.col("place") <= F.col("depth"))

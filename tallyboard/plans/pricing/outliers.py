@@ -43,7 +43,7 @@ def price_outliers(
 
 
 def _middle_rows(weighted: DataFrame, value: str) -> DataFrame:
-    """For each product, the row at which the weights, in order of ``value``, reach half the total."""
+    """Each product's row at which the weights, in order of ``value``, reach half the total."""
     ranked = running(weighted, ["product_id"], [value], {"reached": sum_so_far("weight")})
     middle = F.expr("(total + 1) DIV 2")
     return ranked.where(middle.between(F.col("reached") - F.col("weight") + 1, F.col("reached")))

@@ -45,7 +45,9 @@ def products_sold_together(
     )
 
 
-def frequent_bundles(spark: SparkSession, location: Location, *, min_baskets: int = 10) -> DataFrame:
+def frequent_bundles(
+    spark: SparkSession, location: Location, *, min_baskets: int = 10
+) -> DataFrame:
     """Candidates for bundles: all sets of three or more products in ``min_baskets`` baskets."""
     baskets = baskets_of(Store(spark, location).read(SALES))
     return baskets.frequent_sets(min_baskets).select(

@@ -94,6 +94,6 @@ def approx_best_sellers(
         .read(SALES)
         .groupBy(F.year("sale_ts").alias("sale_year"))
         .agg(F.expr(sketch).alias("leaders"), F.count("*").alias("year_count"))
-        .select("sale_year", F.inline("leaders").alias("product_id", "count_estimate"), "year_count")
+        .selectExpr("sale_year", "inline(leaders) AS (product_id, count_estimate)", "year_count")
         .where(F.col("count_estimate") >= F.col("year_count") * (share * 7 / 8))
     )

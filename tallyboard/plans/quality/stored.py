@@ -1,7 +1,5 @@
 """Verifying the stored tables against their declared rules, which Parquet does not enforce."""
 
-from collections.abc import Iterator, Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,52 +12,49 @@ from tallyboard.sources.store import Location, Store
 
 
 class BrokenRulesError(ValueError):
-    """Stored rows break declared rules."""
+    """Rows break the declared rules of their table."""
 
 
 def verify_stored_tables(spark: SparkSession, location: Location) -> DataFrame:
     """Every declared rule of the four stored tables, with the number of rows that break it."""
     store = Store(spark, location)
-    return rule_report({table: store.read(table) for table in STORED_TABLES})
-
+    return union_all(rule_report(store, table, store.read(table)) for table in STORED_TABLES)
 
-def rule_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """One row per table and rule. The parents of every table have to be among the tables."""
-    return union_all(
-        counts.select(F.lit(table.name).alias("table_name"), "rule", "violating_rows")
-        for table in tables
-        for counts in _violation_counts(table, tables)
-    )
 
-
-def require_intact(tables: Mapping[Table, DataFrame]) -> None:
-    """Raise unless the tables meet all their rules."""
-    broken = rule_report(tables).where(F.col("violating_rows") > 0).collect()
+def require_intact(report: DataFrame) -> None:
+    """Raise if a report, which has one row per rule, counts any violation."""
+    broken = report.where(F.col("violating_rows") > 0).collect()
     if broken:
         raise BrokenRulesError(
             "; ".join(f"{table}: {rows} rows break {rule}" for table, rule, rows in sorted(broken))
         )
 
 
-def _violation_counts(table: Table, tables: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
-    rows = tables[table]
-    row_rules = {
-        **{f"not_null({name})": F.isnull(name) for name in table.required},
-        **{f"width({name})": width(name) > allowed for name, allowed in table.widths.items()},
-        **{f"check({name})": ~F.expr(condition) for name, condition in table.checks.items()},
-    }
-    counts = (
-        F.struct(F.lit(rule).alias("rule"), F.count_if(is_broken).alias("violating_rows"))
-        for rule, is_broken in row_rules.items()
-    )
-    yield rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+def rule_report(
+    store: Store, table: Table, rows: DataFrame, beside: DataFrame | None = None
+) -> DataFrame:
+    """For each of a table's rules, how many of the rows break it.
 
-    findings = {"primary_key": repeated_keys(rows, table.key)}
-    for name in table.unique:
-        findings[f"unique({name})"] = repeated_keys(rows, [folded(name)])
+    With ``beside``, the rows are about to join those, and may not repeat their keys either.
+    """
+    keys = {"primary_key": [F.col(name) for name in table.key]}
+    keys |= {f"unique({name})": [folded(name).alias(name)] for name in table.unique}
+    findings = {rule: repeated_keys(rows, key, beside) for rule, key in keys.items()}
     for parent in table.parents:
         (name,) = parent.key
-        findings[f"foreign_key({name})"] = missing_parents(rows, tables[parent], name)
+        findings[f"foreign_key({name})"] = missing_parents(rows, store.read(parent), name)
     total = or_zero(F.sum("row_count")).alias("violating_rows")
-    for rule, found in findings.items():
-        yield found.agg(F.lit(rule).alias("rule"), total)
+    counts = [found.agg(F.lit(rule).alias("rule"), total) for rule, found in findings.items()]
+    report = union_all([_row_rule_counts(table, rows), *counts])
+    return report.select(F.lit(table.name).alias("table_name"), "rule", "violating_rows")
+
+
+def _row_rule_counts(table: Table, rows: DataFrame) -> DataFrame:
+    """The rules that a row meets or breaks by itself, all counted in one scan."""
+    breaches = {
+        **{f"not_null({name})": F.isnull(name) for name in table.required},
+        **{f"width({name})": width(name) > allowed for name, allowed in table.widths.items()},
+        **{f"check({name})": ~F.expr(condition) for name, condition in table.checks.items()},
+    }
+    counts = rows.agg(*(F.count_if(breach).alias(rule) for rule, breach in breaches.items()))
+    return counts.unpivot([], None, "rule", "violating_rows")

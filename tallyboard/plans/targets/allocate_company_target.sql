@@ -17,6 +17,6 @@ WITH RECURSIVE agents AS MATERIALIZED (
     WHERE stride > 1e-16
 )
 SELECT *,
-       least(greatest((SELECT exp(arg_min(exponent, stride)) FROM search) * sales, 0.9 * old_target),
-             1.25 * old_target) AS new_target
+       least(greatest((SELECT exp(arg_min(exponent, stride)) FROM search) * sales,
+                      0.9 * old_target), 1.25 * old_target) AS new_target
 FROM agents

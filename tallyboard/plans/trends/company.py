@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import as_total, weighted_discount
@@ -11,6 +11,8 @@ from tallyboard.plans.amounts import amount_sums, read_listed_sales, subtotal_su
 from tallyboard.schema import COUNT, DATE, SALES, Table
 from tallyboard.sources.store import Location, Store
 
+LABEL_PATTERNS = {"month": "yyyy-MM", "quarter": "yyyy-'Q'Q", "year": "yyyy", "all": "'all'"}
+
 # What is counted, and the columns that identify one of each.
 REACH_SUBJECTS = {
     "agent": ("agent_id",),
@@ -31,31 +33,41 @@ def _month_start() -> Column:
     return F.trunc(day_of("sale_ts"), "month").alias("month_start")
 
 
-def _period_labels(*patterns: str) -> Column:
-    """One row for each period that holds the row's month, and one for all time."""
-    labels = (F.date_format("month_start", pattern) for pattern in patterns)
-    return F.explode(F.array(*labels, F.lit("all")))
+def _label(level: str, month: str = "month_start") -> Column:
+    """The name of the period of that level which holds a month."""
+    return F.date_format(month, LABEL_PATTERNS[level])
 
 
 def calendar_rollup(spark: SparkSession, location: Location) -> DataFrame:
     """Exact sales, discount, baskets and selling agents by month, quarter, year and all time.
 
-    The sales are reduced to baskets and then to agent months before they fan out to the periods.
+    An agent is counted in their first month of each period. Distinct agents then add up like
+    everything else, and only one row per month fans out to the longer periods.
     """
-    counts = (F.sum("sale_count").alias("sale_count"), *subtotal_sums())
-    return (
+    sums = (F.sum("sale_count").alias("sale_count"), *subtotal_sums())
+    all_sums = (F.sum("basket_count").alias("basket_count"), *sums)
+    month_before = F.lag("month_start").over(Window.partitionBy("agent_id").orderBy("month_start"))
+    periods = (
+        F.struct(
+            _label(level).alias("period_label"),
+            F.count_if(~_label(level).eqNullSafe(_label(level, "month_before"))).alias("entrants"),
+        )
+        for level in LABEL_PATTERNS
+    )
+    months = (
         read_listed_sales(spark, location)
         .groupBy("agent_id", "sale_ts")
         .agg(F.count("*").alias("sale_count"), *amount_sums())
         .groupBy("agent_id", _month_start())
-        .agg(F.count("*").alias("basket_count"), *counts)
-        .withColumn("period_label", _period_labels("yyyy-MM", "yyyy-'Q'Q", "yyyy"))
+        .agg(F.count("*").alias("basket_count"), *sums)
+        .withColumn("month_before", month_before)
+        .groupBy("month_start")
+        .agg(F.array(*periods).alias("periods"), *all_sums)
+    )
+    return (
+        months.select("*", F.inline("periods"))
         .groupBy("period_label")
-        .agg(
-            F.count_distinct("agent_id").alias("agent_count"),
-            F.sum("basket_count").alias("basket_count"),
-            *counts,
-        )
+        .agg(F.sum("entrants").alias("agent_count"), *all_sums)
         .select(
             "period_label",
             "sale_count",
@@ -78,9 +90,10 @@ def approx_sales_reach(spark: SparkSession, location: Location) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64(*columns), SKETCH_BITS).alias(subject)
         for subject, columns in REACH_SUBJECTS.items()
     )
-    by_month = store.read(SALES).groupBy(_month_start())
-    months = store.replace(REACH_SKETCHES, by_month.agg(F.count("*").alias("sale_count"), *sketches))
-    labelled = months.withColumn("period_label", _period_labels("yyyy-MM", "yyyy"))
+    sale_count = F.count("*").alias("sale_count")
+    months = store.read(SALES).groupBy(_month_start()).agg(sale_count, *sketches)
+    labels = F.array(*(_label(level) for level in ("month", "year", "all")))
+    labelled = store.replace(REACH_SKETCHES, months).withColumn("period_label", F.explode(labels))
     return labelled.groupBy("period_label").agg(*_reach_estimates())
 
 

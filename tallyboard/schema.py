@@ -43,6 +43,8 @@ class Table:
     ``required`` columns of the four stored tables. A feed's key names a line, and a line may be
     delivered more than once. ``unique`` texts must differ ignoring case and trailing spaces.
     The key of each of the ``parents`` is a column here, and ``checks`` are named SQL conditions.
+    Rows that come without a key are numbered on from ``first_id``, and ``defaults`` are the SQL
+    expressions for other columns that may be left out.
     """
 
     name: str
@@ -54,6 +56,9 @@ class Table:
     unique: tuple[str, ...] = ()
     parents: tuple[Table, ...] = ()
     checks: Mapping[str, str] = field(default_factory=dict)
+    first_id: int | None = None
+    defaults: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
@@ -72,8 +77,6 @@ class Table:
         return spark.sql(f"SELECT {nulls} WHERE false")
 
 
-FIRST_AGENT_ID = 1000
-FIRST_PRODUCT_ID = 2000
 STARTS_ON_NEW_YEAR = "month(target_year) = 1 AND day(target_year) = 1"
 BY_SALE_YEAR = Partition("sale_year", "year(sale_ts)")
 
@@ -84,6 +87,7 @@ AGENTS = Table(
     required=("agent_id", "first_name", "last_name", "user_name", "credential"),
     widths=dict(first_name=100, last_name=100, user_name=128, credential=100),
     unique=("user_name",),
+    first_id=1000,
 )
 PRODUCTS = Table(
     "products",
@@ -94,6 +98,7 @@ PRODUCTS = Table(
     required=("product_id", "sku", "product_name", "list_price"),
     widths=dict(sku=30, product_name=100, color=100, product_size=30),
     unique=("sku",),
+    first_id=2000,
 )
 TARGETS = Table(
     "sales_targets",
@@ -110,6 +115,7 @@ SALES = Table(
     partition=BY_SALE_YEAR,
     required=("sale_ts", "agent_id", "product_id", "quantity", "unit_price"),
     parents=(AGENTS, PRODUCTS),
+    defaults=dict(sale_ts="localtimestamp()"),
 )
 
 # Parents come before their children.
@@ -187,14 +193,5 @@ TEMPLATES = Table(
     "report_templates", dict(template_name=TEXT, template_text=TEXT), key=("template_name",)
 )
 
-INPUT_TABLES = (
-    *STORED_TABLES,
-    ROSTER,
-    PRODUCT_FEED,
-    TARGET_FEED,
-    SALES_FEED,
-    CORRECTIONS,
-    LOGINS,
-    PAGE_VIEWS,
-    TEMPLATES,
-)
+FEEDS = (ROSTER, PRODUCT_FEED, TARGET_FEED, SALES_FEED, CORRECTIONS)
+INPUT_TABLES = (*STORED_TABLES, *FEEDS, LOGINS, PAGE_VIEWS, TEMPLATES)

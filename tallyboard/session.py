@@ -9,6 +9,8 @@ SETTINGS = {
     # Joins leave it to adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Bind statement parameters as values. Written into the text, an instant loses its offset.
+    "spark.sql.legacy.parameterSubstitution.constantsOnly": "true",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,7 +55,8 @@ class Store:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A given table as a stream of the files that it has now and that arrive later."""
-        reader = self.spark.readStream.schema(table.ddl)
+        # By default Spark would skip a file that arrives with a timestamp older than a week.
+        reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream needs a folder or a pattern, and this pattern also matches a single file.

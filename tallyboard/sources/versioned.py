@@ -18,7 +18,7 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.schema import Table
@@ -116,10 +116,10 @@ class VersionedTable:
 
     def compact(self) -> str:
         """Bring all rows under the folder of a single write, and return that folder's path."""
-        if len(self._live_writes()) != 1:
-            self.replace(self.read())
-        (write,) = self._live_writes()
-        return f"{self._folder.path}/{write}"
+        writes = self._live_writes()
+        if len(writes) == 1:
+            return f"{self._folder.path}/{writes.pop()}"
+        return self._write(self.read(), self.version.folders, None)
 
     def unused_folders(self) -> list[str]:
         """Paths of superseded or abandoned writes, for whoever reclaims the space."""
@@ -136,7 +136,7 @@ class VersionedTable:
         partition = self._table.partition
         return {_WRITE: "string", **({partition.name: "int"} if partition else {})}
 
-    def _within(self, partitions: Collection[int]):
+    def _within(self, partitions: Collection[int]) -> Column:
         return F.expr(self._table.partition.expression).isin(list(partitions))
 
     def _live_writes(self) -> set[str]:
@@ -169,21 +169,23 @@ class VersionedTable:
             .parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
         )
 
-    def _write(self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None) -> None:
+    def _write(self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None) -> str:
+        """Write rows to a new folder, put it in the place of others, and return its path."""
         write = f"{_WRITE}={uuid4().hex}"
         path = f"{self._folder.path}/{write}"
         rows = self._table.conform(rows)
-        partition = self._table.partition
+        partition, options = self._table.partition, self._table.write_options
         if partition is None:
-            rows.write.parquet(path)
+            rows.write.options(**options).parquet(path)
             added = [write]
         else:
             rows = rows.withColumn(partition.name, F.expr(partition.expression))
             if partition.gather:
                 rows = rows.hint("rebalance", partition.name)
-            rows.write.partitionBy(partition.name).parquet(path)
+            rows.write.options(**options).partitionBy(partition.name).parquet(path)
             added = [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
         self._publish(sorted(set(self.version.folders) - set(replaced)) + added, batch_id)
+        return path
 
     def _publish(self, folders: Sequence[str], batch_id: int | None) -> None:
         last_batch = self.version.batch_id if batch_id is None else batch_id

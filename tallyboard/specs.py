@@ -19,5 +19,9 @@ def spec_files() -> dict[str, Path]:
 
 def spec_sql(name: str) -> str:
     """One self-contained statement over the input tables."""
-    text = spec_files()[name].read_text(encoding="utf-8")
-    return _INCLUDE.sub(lambda match: f"(\n{spec_sql(match[1])})", text)
+    return expand(spec_files()[name].read_text(encoding="utf-8"))
+
+
+def expand(sql: str) -> str:
+    """SQL with every ``${name}`` replaced by that file's statement, as a subquery."""
+    return _INCLUDE.sub(lambda match: f"(\n{spec_sql(match[1])})", sql)

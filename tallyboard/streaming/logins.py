@@ -67,7 +67,7 @@ def stream_failed_login_bursts(
 
 
 def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
-    """Tally new requests by address, window and name, and judge the windows that they fall in."""
+    """Tally new requests by address, window and name, and count their windows anew."""
     window = F.window("requested_at", BURST_WINDOW, BURST_STEP)
     new = materialize(
         with_account(requests, store.read(AGENTS))
@@ -101,7 +101,7 @@ def stream_login_landings(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each accepted sign-in's first page view within a minute, if any, in ``login_landings``."""
+    """Keep each accepted sign-in's first page view within a minute in ``login_landings``."""
     store = Store(spark, location)
     logins = store.stream(LOGINS, files_per_batch).withColumn("is_view", F.lit(False))
     views = store.stream(PAGE_VIEWS, files_per_batch).withColumn("is_view", F.lit(True))
@@ -129,7 +129,7 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
 
 
 def _near(events: DataFrame, new: DataFrame, minutes: tuple[int, ...]) -> DataFrame:
-    """The events whose minute of the clock is one of ``minutes`` away from a new one of the user."""
+    """The events whose clock minute is one of ``minutes`` away from a new one of their user."""
     minute = floor_minutes("requested_at", 1)
     shifted = F.array(*(minute + span(timedelta(minutes=shift)) for shift in minutes))
     touched = new.select("user_key", F.explode(shifted).alias("minute")).distinct()

@@ -1,5 +1,7 @@
 WITH marked AS (
-    SELECT *, coalesce(requested_at >= lag(requested_at) OVER in_order + INTERVAL 1 HOUR, true) AS opens
+    SELECT *,
+           coalesce(requested_at >= lag(requested_at) OVER in_order + INTERVAL 1 HOUR, true)
+               AS opens
     FROM ${page_views}
     WHERE user_key IS NOT NULL
     WINDOW in_order AS (PARTITION BY user_key ORDER BY requested_at)

@@ -13,8 +13,8 @@ from tallyboard.plans.loading.intake import LOADED, set_aside
 from tallyboard.plans.loading.sales import (
     RAW,
     as_sent,
-    judge_keys,
     screened_lines,
+    settle_keys,
     stored_keys,
     typed_lines,
 )
@@ -58,7 +58,7 @@ def stream_load_sales(
 
 
 def load_lines(store: Store, batch: DataFrame, _batch_id: int) -> None:
-    """Judge a batch together with the earlier lines that it competes with, and merge the result.
+    """Screen a batch together with the earlier lines that it competes with, and merge the result.
 
     A sale is written only after its line is. A replay therefore never mistakes it for one that
     was stored all along, wherever the first attempt stopped.
@@ -66,9 +66,9 @@ def load_lines(store: Store, batch: DataFrame, _batch_id: int) -> None:
     sales, streamed = store.open(SALES), store.open(STREAMED_LINES)
     key = list(SALES.key)
     arrived = screened_lines(store, batch).select(*STREAMED_LINES.columns, OUTCOME)
-    rivals = streamed.read().join(arrived, key, "left_semi")
+    rivals = streamed.read().join(arrived.select(*key).distinct(), key, "left_semi")
     stored = stored_keys(sales.read(), arrived).join(rivals, key, "left_anti")
-    lines = judge_keys(union_all([arrived, rivals.join(arrived, "line_id", "left_anti")]), stored)
+    lines = settle_keys(union_all([arrived, rivals.join(arrived, "line_id", "left_anti")]), stored)
     set_aside(store, SALES_FEED, as_sent(lines), LOADED)
     loaded = lines.where(F.col(OUTCOME) == LOADED)
     streamed.merge(loaded)
