@@ -1 +1,5 @@
 """Helpers and data that the tests share."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.support.compare")

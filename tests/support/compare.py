@@ -26,6 +26,12 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def tuples(result: DataFrame) -> list[tuple]:
+    """A result's rows as plain tuples, sorted with nulls first."""
+    rows = (tuple(record.values()) for record in records(result))
+    return sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> int:
     """Require the same columns, types and rows as the SQL gives, and return the row count."""
     actual = result.toArrow()
