@@ -16,4 +16,7 @@ WARN_RATIO = Decimal("0.9")
 BASE_TARGET = Decimal("50000")
 YEARLY_GROWTH = Decimal("1.05")
 
+# A sign-in lasts this long without a request.
+IDLE_MINUTES = 60
+
 SEED = 1

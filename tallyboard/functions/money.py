@@ -79,11 +79,12 @@ def fixed_text(amount: ColumnLike, places: int = 2) -> Column:
     return as_column(amount).cast(f"decimal(38,{places})").cast("string")
 
 
-def status_color(sales: ColumnLike, target: ColumnLike, warn_ratio: Decimal = WARN_RATIO) -> Column:
-    """Red below ``warn_ratio`` of the target, green from the target on, else orange."""
+def status_color(
+    sales: ColumnLike, target: ColumnLike, warn_ratio: Decimal | None = WARN_RATIO
+) -> Column:
+    """Red below ``warn_ratio`` of the target, if one is given; else green once met, or orange."""
     sold, due = working(or_zero(sales)), working(target)
-    return (
-        F.when(sold < due * F.lit(Decimal(str(warn_ratio))), "red")
-        .when(sold >= due, "green")
-        .otherwise("orange")
-    )
+    color = F.when(sold >= due, "green").otherwise("orange")
+    if warn_ratio is None:
+        return color
+    return F.when(sold < due * Decimal(str(warn_ratio)), "red").otherwise(color)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyboard import housekeeping
-from tallyboard.plans.access import accounts, guessing, tampering
+from tallyboard.plans.access import accounts, guessing, tampering, views
 from tallyboard.plans.dashboard import documents, figures, history, questions, upkeep
 from tallyboard.plans.loading import (
     agents,
@@ -130,6 +130,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         accounts.shared_credentials,
         tampering.flag_tampered_logins,
         guessing.logins_after_failures,
+        views.views_without_sign_in,
     ),
     "Models": (
         outlook.predict_target_attainment,

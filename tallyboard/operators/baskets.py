@@ -85,7 +85,8 @@ class Baskets:
         growing = _extended(self._anchored_baskets(support))
         found = []
         while True:
-            grown = materialize(_extended(growing))
+            equal_rows = _extended(growing).groupBy("items", "rest")
+            grown = materialize(equal_rows.agg(F.sum("weight").alias("weight")))
             counts = grown.groupBy("items").agg(F.sum("weight").alias("baskets"))
             found.append(counts.where(F.col("baskets") >= support))
             unfinished = grown.where(F.size("rest") > 0)
@@ -170,12 +171,9 @@ def _after(items: str, position: str) -> Column:
 
 
 def _extended(sets: DataFrame) -> DataFrame:
-    """Each set with each item of its rest added in turn. Rows that become equal are merged."""
-    return (
-        sets.select("*", F.posexplode("rest").alias("position", "added"))
-        .groupBy(
-            F.array_append("items", F.col("added")).alias("items"),
-            _after("rest", "position").alias("rest"),
-        )
-        .agg(F.sum("weight").alias("weight"))
+    """Each set with each item of its rest added in turn."""
+    return sets.select("*", F.posexplode("rest").alias("position", "added")).select(
+        F.array_append("items", F.col("added")).alias("items"),
+        _after("rest", "position").alias("rest"),
+        "weight",
     )

@@ -73,52 +73,59 @@ def running(
     find cut points, unless ``spread_like`` names a cheaper table with much the same keys.
     """
     slices = Slices(rows if spread_like is None else spread_like, by, order)
-    result, cut_rows = slices.assign(rows), slices.assign(rows.where(slices.is_cut))
+    result = slices.assign(rows)
+    cut_rows = slices.assign(rows.where(slices.is_cut))
     for step in steps:
-        carried = _carried_into_slices(cut_rows, by, step)
-        result = _run_step(result, by, order, step, carried)
-        if step is not steps[-1]:
-            cut_rows = _run_step(cut_rows, by, order, step, carried)
+        result = _within_slices(result, by, order, step)
+        if slices.has_cuts:
+            carried = _carried_into_slices(cut_rows, by, step)
+            result = _with_carried(result, by, step, carried)
+            if step is not steps[-1]:
+                cut_rows = _within_slices(cut_rows, by, order, step)
+                cut_rows = _with_carried(cut_rows, by, step, carried)
     return result.drop(SLICE)
 
 
+def _within_slices(
+    rows: DataFrame, by: Sequence[str], order: Sequence[str], step: Mapping[str, Running]
+) -> DataFrame:
+    """Add the aggregates as if every slice were a group of its own."""
+    in_slice = Window.partitionBy(*by, SLICE).orderBy(*sort_columns(order))
+    columns = {}
+    for name, part in step.items():
+        frame = in_slice.rowsBetween(Window.unboundedPreceding, part.last_row)
+        columns[name] = part.aggregate(part.value).over(frame)
+    return rows.withColumns(columns)
+
+
 def _carried_into_slices(
     rows: DataFrame, by: Sequence[str], step: Mapping[str, Running]
 ) -> DataFrame:
     """For each slice, the aggregates over all earlier slices of its group."""
     totals = rows.groupBy(_group(by).alias("_group"), F.col(SLICE).alias("_into")).agg(
-        *(part.aggregate(part.value).alias(name) for name, part in step.items())
+        *(part.aggregate(part.value).alias(name) for name, part in step.items()),
+        F.max(F.lit(0)).alias("_same"),
     )
-    earlier = Window.partitionBy("_group").orderBy("_into")
+    # This window has one row per slice. Without ``by``, only a key that Spark cannot fold into a
+    # constant keeps it from warning, needlessly, that a whole table goes to one task.
+    earlier = Window.partitionBy("_group", "_same").orderBy("_into")
     earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
     carried = (part.aggregate(F.col(name)).over(earlier).alias(name) for name, part in step.items())
     return totals.select("_group", "_into", F.struct(*carried).alias("_carried"))
 
 
-def _run_step(
-    rows: DataFrame,
-    by: Sequence[str],
-    order: Sequence[str],
-    step: Mapping[str, Running],
-    carried: DataFrame,
+def _with_carried(
+    rows: DataFrame, by: Sequence[str], step: Mapping[str, Running], carried: DataFrame
 ) -> DataFrame:
-    in_slice = Window.partitionBy(*by, SLICE).orderBy(*sort_columns(order))
-    local = rows.withColumns(
-        {
-            name: part.aggregate(part.value).over(
-                in_slice.rowsBetween(Window.unboundedPreceding, part.last_row)
-            )
-            for name, part in step.items()
-        }
-    )
+    """Complete the aggregates within each slice with what is carried into it."""
     combined = {}
     for name, part in step.items():
-        kind = local.schema[name].dataType
+        kind = rows.schema[name].dataType
         before, own = _with_room(f"_carried.{name}", kind), _with_room(name, kind)
         combined[name] = part.combine(before, own).cast(kind.simpleString())
-    # One row per slice, and there are at most twice MAX_CUTS slices.
     same_slice = (_group(by) == F.col("_group")) & (F.col(SLICE) == F.col("_into"))
-    joined = local.join(F.broadcast(carried), same_slice, "left")
+    # One row per slice is broadcast, and there are at most twice MAX_CUTS slices.
+    joined = rows.join(F.broadcast(carried), same_slice, "left")
     return joined.withColumns(combined).drop(*carried.columns)
 
 

@@ -16,10 +16,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType
 
+from tallyboard.functions.draws import uniform
+
 SLICE = "_slice"
 _KEY = "_slice_key"
 
-ROWS_PER_CANDIDATE = 32
+# The share of the rows that are looked at as possible cut points.
+CANDIDATE_SHARE = 1 / 32
 CUTS_PER_PARTITION = 16
 MAX_CUTS = 32767
 # A group that draws fewer cut points than this is far smaller than a shuffle partition.
@@ -49,7 +52,7 @@ class Slices:
             self._group.alias("group"),
             *(_rising(name, types).alias(f"order_{i}") for i, name in enumerate(order)),
         )
-        draw = F.xxhash64(*by, *(name.removeprefix("-") for name in order))
+        draw = uniform(0, "cut", *by, *(name.removeprefix("-") for name in order))
         keys = rows.select(self._key.alias(_KEY), draw.alias("draw"))
         self._key_type = keys.schema[_KEY].dataType.simpleString()
         sample = _sample_keys(keys)
@@ -58,6 +61,11 @@ class Slices:
         self._cuts = [key for group, key in sample if group in large]
         self.is_cut = self._group.isin(sorted(large)) if by else F.lit(True)
 
+    @property
+    def has_cuts(self) -> bool:
+        """Whether any group was large enough to be cut."""
+        return bool(self._cuts)
+
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add the column ``SLICE``, which rises with the order and is null in uncut groups.
 
@@ -112,8 +120,8 @@ def _sample_keys(keys: DataFrame) -> list[tuple[int, str]]:
     partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     size = min(CUTS_PER_PARTITION * partitions - 1, MAX_CUTS)
     sample = (
-        keys.where(f"draw % {ROWS_PER_CANDIDATE} = 0")
-        .groupBy(F.expr(f"pmod(xxhash64(draw), {size})"))
+        keys.where(F.col("draw") < CANDIDATE_SHARE)
+        .groupBy(F.floor(F.col("draw") * (size / CANDIDATE_SHARE)))
         .agg(F.min_by(_KEY, "draw").alias(_KEY))
         .orderBy(_KEY)
         .select(f"{_KEY}.group", F.to_json(_KEY, _JSON_OPTIONS))

@@ -114,7 +114,7 @@ def closing_dashboard(spark: SparkSession, location: Location) -> DataFrame:
 
 
 def target_status(
-    spark: SparkSession, location: Location, *, warn_ratio: Decimal = WARN_RATIO
+    spark: SparkSession, location: Location, *, warn_ratio: Decimal | None = WARN_RATIO
 ) -> DataFrame:
     """Rate each period: red below ``warn_ratio`` of its target, green once met, else orange."""
     return period_figures(SalesDatabase.read(spark, location)).select(

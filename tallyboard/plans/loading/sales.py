@@ -49,7 +49,7 @@ def screened_lines(store: Store, feed: DataFrame) -> DataFrame:
         .reject_unknown("unknown_agent", store.read(AGENTS), AGENTS.key)
         .reject_unknown("unknown_product", store.read(PRODUCTS), PRODUCTS.key)
     )
-    return materialize(screening.lines, store.spark)
+    return materialize(screening.lines)
 
 
 def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:

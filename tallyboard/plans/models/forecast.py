@@ -1,6 +1,7 @@
 """Forecasting each agent's quarterly sales."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -92,7 +93,7 @@ def _level(seasons: Column, decay: float) -> Column:
     """What the agent sells in an average quarter."""
     since_start = F.sequence("first_quarter", F.lit(-1))
 
-    def weighted_sum(value_in) -> Column:
+    def weighted_sum(value_in: Callable[[Column], Column]) -> Column:
         return F.aggregate(
             since_start, F.lit(0.0), lambda total, quarter: total * decay + value_in(quarter)
         )

@@ -21,6 +21,11 @@ from tallyboard.plans.dashboard.periods import period_order
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location
 
+_LEDGER_ENTRY = f"""struct<
+    from_date: date, sales: {WORKING},
+    carried_in: {WORKING}, due_amount: {WORKING}, shortfall: {WORKING}
+>"""
+
 
 def attainment_leaderboard(spark: SparkSession, location: Location) -> DataFrame:
     """Rank the agents of each target year by the percentage of their target that they sold.
@@ -71,20 +76,12 @@ def carry_over_shortfall(
     period depends on the one before, so an agent's periods, which the calendar bounds, are
     folded as one array.
     """
-
-    def add_period(done: Column, period: Column) -> Column:
-        limit = F.greatest(period["target_amount"] * carry_limit, F.lit(0))
-        carried = F.least(or_zero(F.try_element_at(done, F.lit(-1))["shortfall"]), limit)
-        due = period["target_amount"] + carried
-        shortfall = F.greatest(due - period["sales"], F.lit(0))
-        amounts = (working(amount) for amount in (period["sales"], carried, due, shortfall))
-        return F.concat(done, F.array(F.struct(period["from_date"], *amounts)).cast(ledger_type))
-
-    amount_names = ("sales", "carried_in", "due_amount", "shortfall")
-    amount_fields = ", ".join(f"{name}: {WORKING}" for name in amount_names)
-    ledger_type = f"array<struct<from_date: date, {amount_fields}>>"
     period = F.struct("from_date", "target_amount", working("sales").alias("sales"))
-    ledger = F.aggregate("periods", F.array().cast(ledger_type), add_period)
+    ledger = F.aggregate(
+        "periods",
+        F.array().cast(f"array<{_LEDGER_ENTRY}>"),
+        lambda entries, period: F.array_append(entries, _next_entry(entries, period, carry_limit)),
+    )
     return (
         target_status(spark, location)
         .groupBy("agent_id")
@@ -97,3 +94,13 @@ def carry_over_shortfall(
             status_color("sales", "due_amount").alias("status"),
         )
     )
+
+
+def _next_entry(entries: Column, period: Column, carry_limit: Decimal) -> Column:
+    last_shortfall = or_zero(F.try_element_at(entries, F.lit(-1))["shortfall"])
+    most_carried = F.greatest(period["target_amount"] * carry_limit, F.lit(0))
+    carried_in = F.least(last_shortfall, most_carried)
+    due_amount = period["target_amount"] + carried_in
+    shortfall = F.greatest(due_amount - period["sales"], F.lit(0))
+    entry = F.struct(period["from_date"], period["sales"], carried_in, due_amount, shortfall)
+    return entry.cast(_LEDGER_ENTRY)

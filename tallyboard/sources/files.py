@@ -1,7 +1,10 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,13 +13,9 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self._jvm = spark._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _at(self, name: str):
-        return self._path_class(f"{self.path}/{name}")
-
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._at(name))
@@ -47,9 +46,25 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def temporary_subfolder(self, prefix: str) -> str:
+    def subfolder_for_application(self, prefix: str) -> str:
         """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
+        name = self._make_unique(prefix)
         self._fs.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
+
+    @contextmanager
+    def subfolder_for_block(self, prefix: str) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that is removed when the block ends."""
+        name = self._make_unique(prefix)
+        try:
+            yield f"{self.path}/{name}"
+        finally:
+            self._fs.delete(self._at(name), True)
+
+    def _make_unique(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid4().hex}"
+        self._fs.mkdirs(self._at(name))
+        return name
+
+    def _at(self, name: str) -> JavaObject:
+        return self._path_class(f"{self.path}/{name}")

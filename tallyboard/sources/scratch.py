@@ -1,6 +1,9 @@
 """Shared space for intermediate results, which therefore outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 from weakref import WeakKeyDictionary
 
@@ -11,7 +14,8 @@ from tallyboard.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_own_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,21 +30,36 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path inside the subfolder that this application made for itself."""
-    shared = shared_folder(spark)
-    own = _own_folders.setdefault(spark.sparkContext, {})
-    if shared not in own:
-        own[shared] = Folder(spark, shared).temporary_subfolder("tallyboard")
-    return f"{own[shared]}/{label}-{uuid4().hex}"
+    """An unused path that lasts until the application, or an enclosing ``scratch_block``, ends."""
+    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_block(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes when it ends, so that a long run piles up none."""
+    with Folder(spark, _application_folder(spark)).subfolder_for_block("block") as path:
+        token = _block_folder.set(path)
+        try:
+            yield
+        finally:
+            _block_folder.reset(token)
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute rows once and cut their lineage, for use in their own session or in ``spark``.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and cut their lineage.
 
     A written table, unlike a checkpoint, also gives later steps column pruning and its true size,
     by which Spark decides whether a join may broadcast it.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, "step")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    made = _application_folders.setdefault(spark.sparkContext, {})
+    if shared not in made:
+        made[shared] = Folder(spark, shared).subfolder_for_application("tallyboard")
+    return made[shared]

@@ -14,6 +14,7 @@ so readers are never disturbed. Each table takes one writer at a time.
 from __future__ import annotations
 
 import json
+from bisect import bisect_left
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from tallyboard.schema import Table
 from tallyboard.sources.files import Folder
 
-_VERSIONS = "_versions"
 _WRITE = "write_id"
 
 
@@ -190,15 +190,26 @@ class VersionedTable:
     def _publish(self, folders: Sequence[str], batch_id: int | None) -> None:
         last_batch = self.version.batch_id if batch_id is None else batch_id
         version = Version(self.version.number + 1, folders, last_batch)
-        name = f"{_VERSIONS}/{version.number:08d}.json"
-        self._folder.create_text(name, json.dumps(asdict(version)))
+        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self.version = version
 
     def _latest_version(self) -> Version:
-        names = [name for name in self._folder.names(_VERSIONS) if name.endswith(".json")]
-        if not names:
+        """Numbers have no gaps, so the last of a stream's many versions is found by bisection."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_version_file(number))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        number = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
+        if number == 0:
             return Version()
-        return Version(**json.loads(self._folder.read_text(f"{_VERSIONS}/{names[-1]}")))
+        return Version(**json.loads(self._folder.read_text(_version_file(number))))
+
+
+def _version_file(number: int) -> str:
+    return f"_versions/{number:08d}.json"
 
 
 def _partition_value(folder: str) -> int:

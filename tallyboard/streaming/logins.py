@@ -5,10 +5,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.text import folded
 from tallyboard.functions.times import floor_minutes, millis_between, span
 from tallyboard.operators.joins import asof_join, lookup, union_all
 from tallyboard.plans.access.accounts import with_account
+from tallyboard.plans.access.views import user_events
 from tallyboard.schema import AGENTS, COUNT, ID, LOGINS, PAGE_VIEWS, TEXT, TIME, Table, by_day
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -31,7 +31,6 @@ LOGIN_BURSTS = Table("login_bursts", dict(**_WINDOW, **_OUTCOMES, name_count=COU
 # The longest wait after which a page view still counts as a sign-in's landing.
 LANDING_WAIT = timedelta(minutes=1)
 
-# Accepted sign-ins, which have an agent, and page views, which have none.
 USER_EVENTS = Table(
     "user_events",
     dict(user_key=TEXT, requested_at=TIME, request_id=ID, agent_id=ID),
@@ -75,8 +74,7 @@ def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
         .agg(
             F.count_if(F.isnull("agent_id")).alias("refused_count"),
             F.count("agent_id").alias("accepted_count"),
-        ),
-        store.spark,
+        )
     )
     tallies = store.open(LOGIN_TALLIES)
     if not tallies.includes(batch_id):
@@ -105,18 +103,14 @@ def stream_login_landings(
     store = Store(spark, location)
     logins = store.stream(LOGINS, files_per_batch).withColumn("is_view", F.lit(False))
     views = store.stream(PAGE_VIEWS, files_per_batch).withColumn("is_view", F.lit(True))
-    events = union_all([logins, views]).where(F.isnotnull("user_name"))
-    return keep_current(store, LANDINGS, events, add_events, every).drop("requested_at")
+    requests = union_all([logins, views])
+    return keep_current(store, LANDINGS, requests, add_events, every).drop("requested_at")
 
 
 def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     """Log new sign-ins and views, and find the landing of each sign-in that they can affect."""
-    matched = with_account(requests.where("NOT is_view"), store.read(AGENTS))
-    arrivals = [
-        matched.where(F.isnotnull("agent_id")),
-        requests.where("is_view").withColumn("user_key", folded("user_name")),
-    ]
-    new = materialize(USER_EVENTS.conform(union_all(arrivals)), store.spark)
+    logins, views = requests.where("NOT is_view"), requests.where("is_view")
+    new = materialize(user_events(logins, views, store.read(AGENTS)))
     log = store.open(USER_EVENTS)
     if not log.includes(batch_id):
         log.append(new, batch_id)
@@ -124,8 +118,8 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     days = {day + shift for day in log.partitions_of(new) for shift in (-1, 0, 1)}
     events = log.read(days)
     sign_ins = _near(events.where(F.isnotnull("agent_id")), new, minutes=(-1, 0)).distinct()
-    views = _near(events.where(F.isnull("agent_id")), new, minutes=(-1, 0, 1)).drop("agent_id")
-    store.open(LANDINGS).merge(materialize(landings(sign_ins, views, spread_like=new)))
+    nearby = _near(events.where(F.isnull("agent_id")), new, minutes=(-1, 0, 1)).drop("agent_id")
+    store.open(LANDINGS).merge(materialize(landings(sign_ins, nearby, spread_like=new)))
 
 
 def _near(events: DataFrame, new: DataFrame, minutes: tuple[int, ...]) -> DataFrame:

@@ -1,10 +1,12 @@
 """Running a stream into the warehouse."""
 
 from collections.abc import Callable
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.schema import Table
+from tallyboard.sources.scratch import scratch_block
 from tallyboard.sources.store import Store
 
 
@@ -16,11 +18,16 @@ def keep_current(
     every: str | None,
 ) -> DataFrame:
     """Hand each micro-batch and its id to ``absorb``, then return the table that it maintains."""
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with scratch_block(store.spark):
+            absorb(store, _moved_to(store.spark, batch), batch_id)
+
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", store.path(f"_checkpoints/{table.name}"))
-        .foreachBatch(lambda batch, batch_id: absorb(store, batch, batch_id))
+        .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
     )
@@ -29,3 +36,17 @@ def keep_current(
     finally:
         query.stop()
     return store.open(table).read()
+
+
+def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
+    """A batch as a DataFrame of the job's session.
+
+    A stateful stream runs in a session without adaptive execution, where joins would not split
+    their hot keys.
+    """
+    name = f"batch_{uuid4().hex}"
+    batch.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

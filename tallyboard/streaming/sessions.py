@@ -2,9 +2,10 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyboard.defaults import IDLE_MINUTES
 from tallyboard.functions.text import folded
 from tallyboard.functions.times import day_of, floor_minutes, span
 from tallyboard.operators.joins import lookup, union_all
@@ -13,9 +14,6 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 from tallyboard.streaming.runner import keep_current
 
-# A sign-in lasts this long without a page view.
-IDLE_MINUTES = 60
-
 _SESSION = dict(user_key=TEXT, session_start=TIME, last_view_at=TIME)
 SESSIONS = Table(
     "dashboard_sessions",
@@ -61,8 +59,7 @@ def add_views(store: Store, views: DataFrame, batch_id: int) -> None:
             F.max("requested_at").alias("last_view_at"),
             F.count("*").alias("view_count"),
         )
-        .select(*SESSION_ADDRESSES.columns),
-        store.spark,
+        .select(*SESSION_ADDRESSES.columns)
     )
     (first_day,) = visits.agg(F.unix_date(day_of(F.min("session_start") - _idle()))).first()
     if first_day is None:
@@ -107,5 +104,5 @@ def joined_sessions(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _idle():
+def _idle() -> Column:
     return span(timedelta(minutes=IDLE_MINUTES))

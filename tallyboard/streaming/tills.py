@@ -101,4 +101,4 @@ def stream_hourly_sales(
 
 def revise_hours(store: Store, hours: DataFrame, _batch_id: int) -> None:
     """Store the new totals of the hours that a batch has changed."""
-    store.open(HOURLY_SALES).merge(materialize(hours, store.spark))
+    store.open(HOURLY_SALES).merge(materialize(hours))

@@ -43,10 +43,14 @@ def test_figures_of_every_period(spark, shop):
 
 @pytest.mark.parametrize(
     ("warn_ratio", "colors"),
-    [("0.9", "orange red green red red red"), ("0.40002", "orange red green red orange red")],
+    [
+        (Decimal("0.9"), "orange red green red red red"),
+        (Decimal("0.40002"), "orange red green red orange red"),
+        (None, "orange orange green orange orange orange"),
+    ],
 )
 def test_status_of_every_period(spark, shop, warn_ratio, colors):
-    rated = target_status(spark, shop, warn_ratio=Decimal(warn_ratio))
+    rated = target_status(spark, shop, warn_ratio=warn_ratio)
     assert [row[-1] for row in tuples(rated)] == colors.split()
 
 
