@@ -9,6 +9,8 @@ from datetime import date, datetime
 from decimal import Decimal, InvalidOperation
 
 from tallyboard.jobs import JOBS, Job
+from tallyboard.plans.loading.intake import RejectedLinesError
+from tallyboard.plans.quality.stored import BrokenRulesError
 from tallyboard.session import build_session
 from tallyboard.sources.statements import Parameter
 from tallyboard.sources.store import Folders
@@ -96,7 +98,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyboard").setLevel(logging.INFO)
 
-    result = job(build_session(), folders, **options)
+    try:
+        result = job(build_session(), folders, **options)
+    except (RejectedLinesError, BrokenRulesError) as refusal:
+        raise SystemExit(f"{job.__name__}: {refusal}") from refusal
     if output is None:
         result.show(PREVIEW_ROWS, truncate=60)
     else:

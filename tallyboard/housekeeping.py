@@ -29,7 +29,7 @@ WAREHOUSE_TABLES = (
 
 
 def tidy_warehouse(spark: SparkSession, location: Location) -> DataFrame:
-    """Rewrite each table that has grown by many writes as one, and list the folders left unused.
+    """Merge the folders that appends and streams pile up, and list the folders no longer in use.
 
     Nothing is deleted. The listed folders can go once no reader of an older version is running.
     Run this while no other job is writing.
@@ -38,7 +38,6 @@ def tidy_warehouse(spark: SparkSession, location: Location) -> DataFrame:
     unused = []
     for table in WAREHOUSE_TABLES:
         stored = store.open(table)
-        if stored.version.folders:
-            stored.compact()
+        stored.compact()
         unused += [(table.name, path) for path in stored.unused_folders()]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")

@@ -87,19 +87,22 @@ def render_statements(
     lines = history_lines(database).select(
         "agent_id",
         F.expr(f"(line_no - 1) DIV {page_size} + 1").alias("page_no"),
-        F.struct("line_no", _sale_markup().alias("markup")).alias("line"),
+        "line_no",
+        _sale_markup().alias("markup"),
     )
     first_pages = database.agents.select("agent_id", F.lit(1).alias("page_no"))
     pages = (
         union_all([lines, first_pages])
         .groupBy("agent_id", "page_no")
-        .agg(F.sort_array(F.collect_list("line"))["markup"].alias("lines"))
+        .agg(
+            F.count("line_no").alias("line_count"),
+            F.expr("listagg(markup) WITHIN GROUP (ORDER BY line_no)").alias("details"),
+        )
     )
     template = _read_templates(store, ["statement"]).get("statement")
-    document = fill_template(template, {**TILE_SLOTS, "SalesDetails": F.array_join("lines", "")})
-    documents = lookup(pages, tiles_of(figures_in_force(database, as_of)), ["agent_id"]).select(
-        "agent_id", "page_no", F.size("lines").alias("line_count"), document.alias("document")
-    )
+    document = fill_template(template, {**TILE_SLOTS, "SalesDetails": "details"})
+    tiles = tiles_of(figures_in_force(database, as_of))
+    documents = lookup(pages, tiles, ["agent_id"]).withColumn("document", document)
     return store.replace(STATEMENTS, documents.sortWithinPartitions(*STATEMENTS.key))
 
 

@@ -7,7 +7,7 @@ from tallyboard.operators.claims import losing_claimants
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.loading.intake import set_aside
-from tallyboard.plans.loading.sales import as_sent, screened_lines, stored_keys
+from tallyboard.plans.loading.sales import already_stored, as_sent, screened_lines
 from tallyboard.schema import SALES, SALES_FEED
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -41,7 +41,7 @@ def commit_sales_batches(spark: SparkSession, location: Location) -> DataFrame:
 
 def _screen_batches(lines: DataFrame, sales: DataFrame) -> Screening:
     """The rules that a batch has to meet whatever becomes of the other batches."""
-    stored = stored_keys(sales, lines).withColumn("is_stored", F.lit(True))
+    stored = already_stored(sales, lines).select(*SALES.key, F.lit(True).alias("is_stored"))
     summaries = (
         lines.groupBy("batch_id", *SALES.key)
         .agg(F.count("*").alias("copies"), F.count(OUTCOME).alias("faults"))

@@ -8,7 +8,7 @@ from tallyboard.operators.joins import union_all
 from tallyboard.operators.ordered import last_per_key
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.loading.intake import USABLE, set_aside
-from tallyboard.plans.loading.sales import stored_keys
+from tallyboard.plans.loading.sales import already_stored
 from tallyboard.schema import AGENTS, CORRECTIONS, PRODUCTS, SALES
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -67,6 +67,6 @@ def apply_sale_corrections(spark: SparkSession, location: Location) -> DataFrame
     sales.merge(upserts, superseded=changes)
 
     key = list(SALES.key)
-    updated = stored_keys(before, upserts).withColumn("origin", F.lit("updated"))
+    updated = already_stored(before, upserts).select(*key, F.lit("updated").alias("origin"))
     origins = upserts.select(*key).join(updated, key, "left").fillna({"origin": "inserted"})
     return sales.read().join(origins, key, "left").fillna({"origin": "stored"})

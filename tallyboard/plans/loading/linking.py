@@ -80,7 +80,8 @@ def _slips(names: DataFrame) -> DataFrame:
     probes = names.select("is_stored", "name_id", F.inline(F.array(*kinds))).select(
         "is_stored", "name_id", "match_kind", F.explode(F.array_distinct("forms")).alias("form")
     )
-    hits = probes.join(index, "form").where(F.col("name_id") != F.col("stored_id"))
+    # Spark estimates both sides at their size before the explode, and would broadcast too much.
+    hits = probes.join(index.hint("merge"), "form").where(F.col("name_id") != F.col("stored_id"))
     return materialize(hits.drop("form", "stored_id").distinct())
 
 

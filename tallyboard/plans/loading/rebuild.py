@@ -64,7 +64,7 @@ def register_sales_database(
     store = Store(spark, location)
     catalog = _emptied_namespace(store, namespace)
     for table in STORED_TABLES:
-        catalog.create_table(table, store.open(table).compact())
+        catalog.create_table(table, store.open(table).as_one_folder())
     catalog.create_view(DASHBOARD.name, dashboard_view(catalog.name))
     return catalog.read(DASHBOARD.name)
 

@@ -62,8 +62,8 @@ def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def stored_keys(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The keys that are both stored and on an incoming line.
+def already_stored(sales: DataFrame, lines: DataFrame) -> DataFrame:
+    """The stored sales whose key is on an incoming line.
 
     A feed covers few of the days in the history. The scan skips files outside their range, and
     sales on other days are dropped before any shuffle. The list of days is safe to broadcast,
@@ -72,8 +72,7 @@ def stored_keys(sales: DataFrame, lines: DataFrame) -> DataFrame:
     days = lines.select(day_of("sale_ts").alias("day")).distinct()
     first, last = (lines.agg(edge("sale_ts")).scalar() for edge in (F.min, F.max))
     return (
-        sales.select(*SALES.key)
-        .where(F.col("sale_ts").between(first, last))
+        sales.where(F.col("sale_ts").between(first, last))
         .join(F.broadcast(days), day_of("sale_ts") == F.col("day"), "left_semi")
         .join(lines.select(*SALES.key).distinct(), list(SALES.key), "left_semi")
     )
@@ -101,7 +100,7 @@ def load_sales(spark: SparkSession, location: Location, *, strict: bool = False)
     store = Store(spark, location)
     sales = store.open(SALES)
     screened = screened_lines(store, store.read(SALES_FEED))
-    lines = settle_keys(screened, stored_keys(sales.read(), screened))
+    lines = settle_keys(screened, already_stored(sales.read(), screened))
     set_aside(store, SALES_FEED, as_sent(lines), LOADED, strict)
     sales.append(lines.where(F.col(OUTCOME) == LOADED))
     return lines.select("line_id", OUTCOME, *SALES.columns)

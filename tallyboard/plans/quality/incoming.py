@@ -13,7 +13,7 @@ from tallyboard.functions.times import midnight
 from tallyboard.operators.constraints import missing_parents, missing_values, oversized_values
 from tallyboard.operators.joins import union_all
 from tallyboard.plans.loading.agents import with_user_names
-from tallyboard.plans.loading.sales import stored_keys, typed_lines
+from tallyboard.plans.loading.sales import already_stored, typed_lines
 from tallyboard.schema import (
     AGENTS,
     CORRECTIONS,
@@ -98,7 +98,7 @@ def check_primary_key(spark: SparkSession, location: Location) -> DataFrame:
     store = Store(spark, location)
     sent = store.read(SALES_FEED).distinct()
     sale_keys = materialize(_incoming_keys(typed_lines(sent), SALES))
-    sales = _collisions(SALES, sale_keys, stored_keys(store.read(SALES), sale_keys))
+    sales = _collisions(SALES, sale_keys, already_stored(store.read(SALES), sale_keys))
     target_keys = _incoming_keys(store.read(TARGET_FEED), TARGETS)
     targets = _collisions(TARGETS, target_keys, store.read(TARGETS))
     return union_all([sales, targets]).select(

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -114,18 +115,28 @@ class VersionedTable:
             rows = self._table.conform(kept).union(rows)
         self._write(rows, affected, None)
 
-    def compact(self) -> str:
-        """Bring all rows under the folder of a single write, and return that folder's path."""
-        writes = self._live_writes()
-        if len(writes) == 1:
+    def compact(self) -> None:
+        """Write each partition that is spread over several folders anew as one."""
+        folders_of = defaultdict(list)
+        for folder in self.version.folders:
+            folders_of[folder.partition("/")[2]].append(folder)
+        spread = [folder for group in folders_of.values() if len(group) > 1 for folder in group]
+        if spread:
+            self._write(self._scan(spread), spread, None)
+
+    def as_one_folder(self) -> str:
+        """The path of a folder with exactly the table's rows, written now if there is none."""
+        writes = {folder.partition("/")[0] for folder in self.version.folders}
+        if len(writes) == 1 and self._folders_of(*writes) == sorted(self.version.folders):
             return f"{self._folder.path}/{writes.pop()}"
         return self._write(self.read(), self.version.folders, None)
 
     def unused_folders(self) -> list[str]:
-        """Paths of superseded or abandoned writes, for whoever reclaims the space."""
-        live = self._live_writes()
+        """The paths of superseded or abandoned folders, for whoever reclaims the space."""
         writes = (name for name in self._folder.names() if name.startswith(_WRITE))
-        return [f"{self._folder.path}/{name}" for name in writes if name not in live]
+        present = {folder for write in writes for folder in self._folders_of(write) or [write]}
+        unused = present - set(self.version.folders)
+        return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
     @property
     def _is_borrowed(self) -> bool:
@@ -139,8 +150,10 @@ class VersionedTable:
     def _within(self, partitions: Collection[int]) -> Column:
         return F.expr(self._table.partition.expression).isin(list(partitions))
 
-    def _live_writes(self) -> set[str]:
-        return {folder.partition("/")[0] for folder in self.version.folders}
+    def _folders_of(self, write: str) -> list[str]:
+        if self._table.partition is None:
+            return [write]
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _folders_in(self, partitions: Collection[int] | None) -> list[str]:
         return [
@@ -174,17 +187,17 @@ class VersionedTable:
         write = f"{_WRITE}={uuid4().hex}"
         path = f"{self._folder.path}/{write}"
         rows = self._table.conform(rows)
-        partition, options = self._table.partition, self._table.write_options
+        partition = self._table.partition
         if partition is None:
-            rows.write.options(**options).parquet(path)
-            added = [write]
+            writer = rows.write
         else:
             rows = rows.withColumn(partition.name, F.expr(partition.expression))
             if partition.gather:
                 rows = rows.hint("rebalance", partition.name)
-            rows.write.options(**options).partitionBy(partition.name).parquet(path)
-            added = [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
-        self._publish(sorted(set(self.version.folders) - set(replaced)) + added, batch_id)
+            writer = rows.write.partitionBy(partition.name)
+        writer.options(**self._table.write_options).parquet(path)
+        kept = sorted(set(self.version.folders) - set(replaced))
+        self._publish(kept + self._folders_of(write), batch_id)
         return path
 
     def _publish(self, folders: Sequence[str], batch_id: int | None) -> None:

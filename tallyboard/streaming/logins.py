@@ -1,11 +1,12 @@
 """Sign-ins as they arrive: bursts of refusals, and how soon accepted users reach their page."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.times import floor_minutes, millis_between, span
+from tallyboard.functions.times import millis_between, span
 from tallyboard.operators.joins import asof_join, lookup, union_all
 from tallyboard.plans.access.accounts import with_account
 from tallyboard.plans.access.views import user_events
@@ -79,9 +80,9 @@ def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
     tallies = store.open(LOGIN_TALLIES)
     if not tallies.includes(batch_id):
         tallies.append(new, batch_id)
-    touched = new.select(*_WINDOW).distinct()
+    recent = tallies.read(tallies.partitions_of(new))
     windows = (
-        lookup(tallies.read(tallies.partitions_of(new)), touched, list(_WINDOW), "left_semi")
+        _around(recent, new, "client_addr", "window_start")
         .groupBy(*_WINDOW)
         .agg(
             *(F.sum(name).alias(name) for name in _OUTCOMES),
@@ -115,20 +116,29 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     if not log.includes(batch_id):
         log.append(new, batch_id)
 
-    days = {day + shift for day in log.partitions_of(new) for shift in (-1, 0, 1)}
-    events = log.read(days)
-    sign_ins = _near(events.where(F.isnotnull("agent_id")), new, minutes=(-1, 0)).distinct()
-    nearby = _near(events.where(F.isnull("agent_id")), new, minutes=(-1, 0, 1)).drop("agent_id")
-    store.open(LANDINGS).merge(materialize(landings(sign_ins, nearby, spread_like=new)))
-
-
-def _near(events: DataFrame, new: DataFrame, minutes: tuple[int, ...]) -> DataFrame:
-    """The events whose clock minute is one of ``minutes`` away from a new one of their user."""
-    minute = floor_minutes("requested_at", 1)
-    shifted = F.array(*(minute + span(timedelta(minutes=shift)) for shift in minutes))
-    touched = new.select("user_key", F.explode(shifted).alias("minute")).distinct()
-    keyed = events.withColumn("minute", minute)
-    return lookup(keyed, touched, ["user_key", "minute"], "left_semi").drop("minute")
+    sign_in_days = {day - back for day in log.partitions_of(new) for back in (0, 1)}
+    view_days = sign_in_days | {day + 1 for day in sign_in_days}
+    within_wait = partial(_around, new=new, key="user_key", time="requested_at", lead=LANDING_WAIT)
+    sign_ins = within_wait(log.read(sign_in_days).where(F.isnotnull("agent_id")))
+    candidates = within_wait(log.read(view_days).where(F.isnull("agent_id")), lag=LANDING_WAIT)
+    found = landings(sign_ins.distinct(), candidates.drop("agent_id"), spread_like=new)
+    store.open(LANDINGS).merge(materialize(found))
+
+
+def _around(
+    rows: DataFrame,
+    new: DataFrame,
+    key: str,
+    time: str,
+    lead: timedelta = timedelta(0),
+    lag: timedelta = timedelta(0),
+) -> DataFrame:
+    """The rows from ``lead`` before their key's first new row until ``lag`` after its last."""
+    spans = new.groupBy(key).agg(
+        (F.min(time) - span(lead)).alias("since"), (F.max(time) + span(lag)).alias("until")
+    )
+    is_within = F.col(time).between(F.col("since"), F.col("until"))
+    return lookup(rows, spans, [key], "left_semi", where=is_within)
 
 
 def landings(sign_ins: DataFrame, views: DataFrame, spread_like: DataFrame) -> DataFrame:

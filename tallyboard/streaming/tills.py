@@ -12,10 +12,10 @@ from tallyboard.operators.screening import OUTCOME
 from tallyboard.plans.loading.intake import LOADED, set_aside
 from tallyboard.plans.loading.sales import (
     RAW,
+    already_stored,
     as_sent,
     screened_lines,
     settle_keys,
-    stored_keys,
     typed_lines,
 )
 from tallyboard.schema import BY_SALE_YEAR, COUNT, SALES, SALES_FEED, TEXT, TIME, TOTAL, Table
@@ -64,15 +64,14 @@ def load_lines(store: Store, batch: DataFrame, _batch_id: int) -> None:
     was stored all along, wherever the first attempt stopped.
     """
     sales, streamed = store.open(SALES), store.open(STREAMED_LINES)
-    key = list(SALES.key)
     arrived = screened_lines(store, batch).select(*STREAMED_LINES.columns, OUTCOME)
-    rivals = streamed.read().join(arrived.select(*key).distinct(), key, "left_semi")
-    stored = stored_keys(sales.read(), arrived).join(rivals, key, "left_anti")
-    lines = settle_keys(union_all([arrived, rivals.join(arrived, "line_id", "left_anti")]), stored)
+    rivals = materialize(already_stored(streamed.read(), arrived))
+    stored = already_stored(sales.read(), arrived).join(rivals, list(SALES.key), "left_anti")
+    lines = settle_keys(union_all([rivals, arrived.join(rivals, "line_id", "left_anti")]), stored)
     set_aside(store, SALES_FEED, as_sent(lines), LOADED)
     loaded = lines.where(F.col(OUTCOME) == LOADED)
-    streamed.merge(loaded)
-    sales.merge(loaded)
+    streamed.merge(loaded, superseded=rivals)
+    sales.merge(loaded, superseded=rivals)
 
 
 def stream_hourly_sales(

@@ -24,9 +24,11 @@ def spark(tmp_path_factory):
             # No result may depend on the time zone, so use one that has clock changes.
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
                 "-Dderby.stream.error.method=java.io.Writer.nullWriter"
             ),
         },

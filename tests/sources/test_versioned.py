@@ -2,11 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tallyboard.schema import Partition, Table
-from tallyboard.sources.scratch import materialize, shared_folder
+from tallyboard.sources.scratch import materialize, scratch_block, shared_folder
 from tallyboard.sources.versioned import VersionedTable
 from tests.support.compare import tuples
 
@@ -85,6 +86,20 @@ def test_readers_keep_their_version_because_no_file_is_removed(notes, reopen, tm
     assert files < files_in(tmp_path)
 
 
+def test_one_folder_never_holds_superseded_rows(spark, notes, reopen):
+    table = reopen()
+    table.append(notes("(1, 'a'), (11, 'b')"))
+    assert table.as_one_folder().endswith(table.version.folders[0].partition("/")[0])
+    table.replace(NOTES.empty(spark), partitions=[1])
+    assert tuples(spark.read.parquet(table.as_one_folder())) == [(1, "a", 0)]
+
+
+def test_the_latest_of_many_versions_is_found(reopen):
+    for number in range(20):
+        assert reopen().version.number == number
+        reopen().clear()
+
+
 def test_the_second_of_two_writers_is_refused(notes, reopen):
     first, second = reopen(), reopen()
     first.append(notes("(1, 'a')"))
@@ -98,6 +113,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_frees_only_its_own_scratch_space(spark):
+    outside = materialize(spark.range(3))
+    with scratch_block(spark):
+        inside = Path(urlparse(materialize(outside).inputFiles()[0]).path)
+        assert inside.exists()
+    assert not inside.exists() and outside.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

@@ -54,6 +54,12 @@ def test_help_and_readme_name_every_job():
     assert [name for name in JOBS if name not in listing or f"`{name}`" not in readme] == []
 
 
+def test_a_refused_load_ends_with_its_reasons(spark, shop_with):
+    folders = shop_with(target_feed=[(1, 1000, "2030-02-01", 5)])
+    with pytest.raises(SystemExit, match="load_targets: .* 1 bad_date"):
+        main(["load_targets", "--source", folders.source, "--strict"])
+
+
 def test_a_later_command_sees_what_an_earlier_one_loaded(spark, shop_with, tmp_path, capsys):
     folders = shop_with(sales_feed=[(1, 1, "2026-01-05 10:00", "", 1002, 2000, "2", "80")])
     places = ["--source", folders.source, "--warehouse", folders.warehouse]
