@@ -14,7 +14,7 @@ from tallyboard.plans.trends.company import REACH_SKETCHES
 from tallyboard.schema import FEEDS, STORED_TABLES
 from tallyboard.sources.store import Location, Store
 from tallyboard.streaming.dashboard import LIVE_DASHBOARD
-from tallyboard.streaming.logins import LANDINGS, LOGIN_BURSTS, LOGIN_TALLIES, USER_EVENTS
+from tallyboard.streaming.logins import LANDINGS, LOGIN_BURSTS, USER_EVENTS, WINDOWED_ATTEMPTS
 from tallyboard.streaming.sessions import SESSION_ADDRESSES, SESSIONS
 from tallyboard.streaming.tills import HOURLY_SALES, STREAMED_LINES
 
@@ -24,7 +24,7 @@ WAREHOUSE_TABLES = (
     *(ONBOARDED, DASHBOARD, STATEMENTS, PRICED_SALES, PRICE_HISTORY),
     *(REACH_SKETCHES, FORECAST_ERRORS, LOGIN_MODEL),
     *(LIVE_DASHBOARD, STREAMED_LINES, HOURLY_SALES, SESSIONS, SESSION_ADDRESSES),
-    *(LOGIN_TALLIES, LOGIN_BURSTS, USER_EVENTS, LANDINGS),
+    *(WINDOWED_ATTEMPTS, LOGIN_BURSTS, USER_EVENTS, LANDINGS),
 )
 
 

@@ -99,7 +99,10 @@ class Baskets:
         return firsts.select("a", F.explode(_after("items", "position")).alias("b"), "weight")
 
     def _large_pairs(self, parked: DataFrame) -> DataFrame:
-        """The pairs that are not hidden. Blocks of a basket meet in separate tasks."""
+        """The pairs in large baskets of which at least one item has not parked the basket.
+
+        A basket is cut into blocks, and the active items visit each block in a task of its own.
+        """
         members = lookup(self._large, parked, ["item"], "left").select(
             "basket",
             "item",
@@ -112,17 +115,12 @@ class Baskets:
             F.collect_list(F.when(~F.col("is_parked"), F.col("item"))).alias("active"),
             F.collect_list(F.struct("item", "is_parked")).alias("members"),
         )
-        every_block = "explode(sequence(0, blocks - 1))"
-        active = blocks.where(F.size("active") > 0).selectExpr(
-            "basket", "block AS own_block", f"{every_block} AS other_block", "active"
-        )
-        partners = blocks.join(active.select("basket").distinct(), "basket").selectExpr(
-            "basket", f"{every_block} AS own_block", "block AS other_block", "members"
+        visits = blocks.where(F.size("active") > 0).selectExpr(
+            "basket", "explode(sequence(0, blocks - 1)) AS block", "active AS visitors"
         )
         return (
-            active.hint("shuffle_hash")
-            .join(partners, ["basket", "own_block", "other_block"])
-            .selectExpr("explode(active) AS own", "members")
+            visits.join(blocks.hint("shuffle_hash"), ["basket", "block"])
+            .selectExpr("explode(visitors) AS own", "members")
             .selectExpr("own", "inline(members)")
             .where("is_parked OR own < item")
             .selectExpr("least(own, item) AS a", "greatest(own, item) AS b", "1 AS weight")

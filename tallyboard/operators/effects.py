@@ -6,12 +6,16 @@ a diagonal preconditioner. Multiplying by ``S`` takes two joins and two grouped
 cells, every vector stays a DataFrame, and only a few numbers per step leave the cluster.
 """
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import lookup
 from tallyboard.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 MAX_STEPS = 1000
 
 
@@ -33,10 +37,11 @@ def two_way_effects(
     )
     state = materialize(_initial_state(cells, penalty))
     previous_energy = float("inf")
-    for _ in range(MAX_STEPS):
+    for step in range(MAX_STEPS):
         error_bound, energy = state.selectExpr(
             "max(abs(residual) / row_sum)", "sum(residual * residual / diagonal)"
         ).first()
+        logger.info("after %d steps, no effect is off by more than %s", step, error_bound)
         if error_bound is None or error_bound <= tolerance:
             return state.select(F.col("level").alias(factor), "count", "mean", "effect")
         state = _descend(cells, state, penalty, energy, energy / previous_energy)

@@ -27,6 +27,9 @@ def lookup(
     the hot partitions, but only if the join has both shuffles to itself: it gives up when a
     grouping on the same key, before or after, shares one. Comparing ``greatest(key, key)``
     rather than the bare key changes no result and keeps the shuffles apart.
+
+    Spark finds hot partitions by their compressed size. Identical rows compress to almost nothing,
+    so drop repeated rows before a join rather than after it.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
     matches = (f"greatest({a}, {a}) = greatest({b}, {b})" for a, b in renamed.items())

@@ -27,10 +27,9 @@ def logins_after_failures(
     """
     store = Store(spark, location)
     attempts = materialize(
-        with_account(store.read(LOGINS), store.read(AGENTS))
+        with_account(store.read(LOGINS).distinct(), store.read(AGENTS))
         .where(F.isnotnull("user_key"))
         .select("user_key", "requested_at", "request_id", "client_addr", "agent_id")
-        .distinct()
     )
     refused = attempts.where(F.isnull("agent_id"))
     accepted = attempts.where(F.isnotnull("agent_id")).drop("client_addr")

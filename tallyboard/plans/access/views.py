@@ -18,11 +18,9 @@ from tallyboard.sources.store import Location, Store
 
 def user_events(logins: DataFrame, views: DataFrame, agents: DataFrame) -> DataFrame:
     """The accepted sign-ins, which have an ``agent_id``, and the named page views, which do not."""
-    events = [
-        with_account(logins, agents).where(F.isnotnull("agent_id")),
-        views.where(F.isnotnull("user_name")).withColumn("user_key", folded("user_name")),
-    ]
-    return union_all(events).select("user_key", "requested_at", "request_id", "agent_id")
+    sign_ins = with_account(logins.distinct(), agents).where(F.isnotnull("agent_id"))
+    named = views.select(folded("user_name").alias("user_key"), "requested_at", "request_id")
+    return union_all([named.dropna().distinct(), sign_ins.select(*named.columns, "agent_id")])
 
 
 def views_without_sign_in(
@@ -35,7 +33,7 @@ def views_without_sign_in(
     """
     store = Store(spark, location)
     agents = store.read(AGENTS)
-    events = materialize(user_events(store.read(LOGINS), store.read(PAGE_VIEWS), agents).distinct())
+    events = materialize(user_events(store.read(LOGINS), store.read(PAGE_VIEWS), agents))
     time, is_view = F.col("requested_at"), F.isnull("agent_id")
     after_pause = time >= F.col("previous_at") + span(timedelta(minutes=idle_minutes))
     timeline = running(

@@ -28,11 +28,12 @@ def sales_details(
 ) -> DataFrame:
     """The whole numbered sales history of every agent, or of one user.
 
-    The list ignores target periods, so it need not add up to the dashboard's figures.
+    The list ignores target periods, so it need not add up to the dashboard's figures. One user's
+    list comes sorted; everyone's carries its order only in ``line_no``, which saves a full sort.
     """
     database = SalesDatabase.read(spark, location).of_user(user_name)
     user_names = database.agents.select("agent_id", "user_name")
-    return lookup(history_lines(database), user_names, ["agent_id"]).select(
+    lines = lookup(history_lines(database), user_names, ["agent_id"]).select(
         "agent_id",
         "user_name",
         "line_no",
@@ -42,6 +43,7 @@ def sales_details(
         "quantity",
         "unit_price",
     )
+    return lines if user_name is None else lines.orderBy("line_no")
 
 
 def page_of_sales(

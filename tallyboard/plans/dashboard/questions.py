@@ -153,8 +153,9 @@ def _busiest_user(store: Store) -> str | None:
 def answer_dashboard_requests(spark: SparkSession, location: Location) -> DataFrame:
     """For every logged page view, the figures it is answered with, or why there are none."""
     database = SalesDatabase.read(spark, location)
-    views = Store(spark, location).read(PAGE_VIEWS).withColumn("user_key", folded("user_name"))
-    identified = lookup(views, agents_by_name(database.agents), ["user_key"], "left")
+    logged = Store(spark, location).read(PAGE_VIEWS)
+    views = logged.select("request_id", "requested_at", folded("user_name").alias("user_key"))
+    identified = lookup(views.distinct(), agents_by_name(database.agents), ["user_key"], "left")
     periods = DASHBOARD.conform(period_figures(database)).select(
         "agent_id", "from_date", "to_date", F.struct(*SHOWN_FIGURES).alias("figures")
     )

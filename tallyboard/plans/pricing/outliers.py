@@ -25,11 +25,11 @@ def price_outliers(
     prices = materialize(lookup(counts, totals.where(F.col("total") >= min_sales), ["product_id"]))
 
     deviation = F.abs(F.col("unit_price") - F.col("median_price"))
-    medians = _middle_rows(prices, "unit_price").select(
-        "product_id", F.col("unit_price").alias("median_price")
+    medians = _middle_rows(prices, "unit_price").selectExpr(
+        "product_id", "unit_price AS median_price"
     )
-    spread = materialize(
-        lookup(prices, medians, ["product_id"]).withColumn("median_deviation", deviation)
+    spread = lookup(prices, materialize(medians), ["product_id"]).withColumn(
+        "median_deviation", deviation
     )
     usual = _middle_rows(spread, "median_deviation").select(
         "product_id", "median_price", "median_deviation"

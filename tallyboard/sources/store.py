@@ -55,6 +55,8 @@ class Store:
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A given table as a stream of the files that it has now and that arrive later."""
+        if not self._is_given(table):
+            raise FileNotFoundError(f"{self._folders.source} has no table {table.name}")
         # By default Spark would skip a file that arrives with a timestamp older than a week.
         reader = self.spark.readStream.schema(table.ddl).option("maxFileAge", "36500d")
         if files_per_batch is not None:
@@ -64,9 +66,7 @@ class Store:
 
     def open(self, table: Table) -> VersionedTable:
         """The warehouse's table. The four stored tables start as copies of the given ones."""
-        source = Folder(self.spark, self._folders.source)
-        is_given = table in STORED_TABLES and source.has(f"{table.name}.parquet")
-        origin = self._given(table) if is_given else None
+        origin = self._given(table) if table in STORED_TABLES and self._is_given(table) else None
         return VersionedTable(self.spark, self.path(table.name), table, origin)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -79,6 +79,9 @@ class Store:
         """The path of something inside the warehouse."""
         return f"{self.folders.warehouse}/{name}"
 
+    def _is_given(self, table: Table) -> bool:
+        return Folder(self.spark, self._folders.source).has(f"{table.name}.parquet")
+
     def _given(self, table: Table) -> DataFrame:
         path = f"{self._folders.source}/{table.name}.parquet"
         return self.spark.read.schema(table.ddl).parquet(path)

@@ -14,6 +14,7 @@ so readers are never disturbed. Each table takes one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Collection, Sequence
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from tallyboard.schema import Table
 from tallyboard.sources.files import Folder
 
+logger = logging.getLogger(__name__)
+
 _WRITE = "write_id"
 
 
@@ -205,6 +208,7 @@ class VersionedTable:
         version = Version(self.version.number + 1, folders, last_batch)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
         self.version = version
+        logger.info("%s is now at version %d", self._table.name, version.number)
 
     def _latest_version(self) -> Version:
         """Numbers have no gaps, so the last of a stream's many versions is found by bisection."""

@@ -13,6 +13,7 @@ from tallyboard.plans.access.views import user_events
 from tallyboard.schema import AGENTS, COUNT, ID, LOGINS, PAGE_VIEWS, TEXT, TIME, Table, by_day
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
+from tallyboard.sources.versioned import VersionedTable
 from tallyboard.streaming.runner import keep_current
 
 BURST_WINDOW = "10 minutes"
@@ -20,14 +21,17 @@ BURST_STEP = "5 minutes"
 BURST_REFUSALS = 10
 
 _WINDOW = dict(client_addr=TEXT, window_start=TIME)
-_OUTCOMES = dict(refused_count=COUNT, accepted_count=COUNT)
-LOGIN_TALLIES = Table(
-    "login_tallies",
-    dict(**_WINDOW, user_key=TEXT, **_OUTCOMES),
-    key=(),
+WINDOWED_ATTEMPTS = Table(
+    "windowed_attempts",
+    dict(**_WINDOW, request_id=ID, user_key=TEXT, is_refused="boolean"),
+    key=("window_start", "request_id"),
     partition=by_day("window_start"),
 )
-LOGIN_BURSTS = Table("login_bursts", dict(**_WINDOW, **_OUTCOMES, name_count=COUNT), tuple(_WINDOW))
+LOGIN_BURSTS = Table(
+    "login_bursts",
+    dict(**_WINDOW, refused_count=COUNT, accepted_count=COUNT, name_count=COUNT),
+    key=tuple(_WINDOW),
+)
 
 # The longest wait after which a page view still counts as a sign-in's landing.
 LANDING_WAIT = timedelta(minutes=1)
@@ -58,35 +62,27 @@ def stream_failed_login_bursts(
     Windows start every five minutes. ``name_count`` tells an attack on one account from a sweep.
     """
     store = Store(spark, location)
-    requests = (
-        store.stream(LOGINS, files_per_batch)
-        .where(F.isnotnull("client_addr"))
-        .dropDuplicates(["request_id"])
-    )
+    requests = store.stream(LOGINS, files_per_batch).where(F.isnotnull("client_addr"))
     return keep_current(store, LOGIN_BURSTS, requests, add_attempts, every)
 
 
 def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
-    """Tally new requests by address, window and name, and count their windows anew."""
+    """Log new requests under their windows, and count those windows anew from the log."""
     window = F.window("requested_at", BURST_WINDOW, BURST_STEP)
-    new = materialize(
-        with_account(requests, store.read(AGENTS))
-        .groupBy("client_addr", window["start"].alias("window_start"), "user_key")
-        .agg(
-            F.count_if(F.isnull("agent_id")).alias("refused_count"),
-            F.count("agent_id").alias("accepted_count"),
-        )
+    attempts = with_account(requests.distinct(), store.read(AGENTS)).withColumns(
+        {"window_start": window["start"], "is_refused": F.isnull("agent_id")}
     )
-    tallies = store.open(LOGIN_TALLIES)
-    if not tallies.includes(batch_id):
-        tallies.append(new, batch_id)
-    recent = tallies.read(tallies.partitions_of(new))
+    new = materialize(WINDOWED_ATTEMPTS.conform(attempts))
+    log = _logged(store, WINDOWED_ATTEMPTS, new, batch_id)
+    is_refused = F.col("is_refused")
     windows = (
-        _around(recent, new, "client_addr", "window_start")
+        _around(log.read(log.partitions_of(new)), new, "client_addr", "window_start")
+        .distinct()
         .groupBy(*_WINDOW)
         .agg(
-            *(F.sum(name).alias(name) for name in _OUTCOMES),
-            F.expr("count(DISTINCT if(refused_count > 0, user_key, NULL)) AS name_count"),
+            F.count_if(is_refused).alias("refused_count"),
+            F.count_if(~is_refused).alias("accepted_count"),
+            F.count_distinct(F.when(is_refused, F.col("user_key"))).alias("name_count"),
         )
     )
     bursts = windows.where(F.col("refused_count") >= BURST_REFUSALS)
@@ -112,19 +108,24 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     """Log new sign-ins and views, and find the landing of each sign-in that they can affect."""
     logins, views = requests.where("NOT is_view"), requests.where("is_view")
     new = materialize(user_events(logins, views, store.read(AGENTS)))
-    log = store.open(USER_EVENTS)
-    if not log.includes(batch_id):
-        log.append(new, batch_id)
-
+    log = _logged(store, USER_EVENTS, new, batch_id)
     sign_in_days = {day - back for day in log.partitions_of(new) for back in (0, 1)}
     view_days = sign_in_days | {day + 1 for day in sign_in_days}
     within_wait = partial(_around, new=new, key="user_key", time="requested_at", lead=LANDING_WAIT)
     sign_ins = within_wait(log.read(sign_in_days).where(F.isnotnull("agent_id")))
     candidates = within_wait(log.read(view_days).where(F.isnull("agent_id")), lag=LANDING_WAIT)
-    found = landings(sign_ins.distinct(), candidates.drop("agent_id"), spread_like=new)
+    found = landings(sign_ins.distinct(), candidates, spread_like=new)
     store.open(LANDINGS).merge(materialize(found))
 
 
+def _logged(store: Store, table: Table, new: DataFrame, batch_id: int) -> VersionedTable:
+    """A log with a batch's rows added. A row that comes again in a later batch is in it twice."""
+    log = store.open(table)
+    if not log.includes(batch_id):
+        log.append(new, batch_id)
+    return log
+
+
 def _around(
     rows: DataFrame,
     new: DataFrame,
@@ -143,8 +144,9 @@ def _around(
 
 def landings(sign_ins: DataFrame, views: DataFrame, spread_like: DataFrame) -> DataFrame:
     """Each sign-in with its user's next view, if that comes soon enough."""
+    first = views.groupBy("user_key", "requested_at").agg(F.min("request_id").alias("request_id"))
     followed = asof_join(
-        sign_ins, views, ["user_key"], "requested_at", "view", forward=True, spread_like=spread_like
+        sign_ins, first, ["user_key"], "requested_at", "view", forward=True, spread_like=spread_like
     )
     lands = F.col("view.requested_at") <= F.col("requested_at") + span(LANDING_WAIT)
     return followed.select(

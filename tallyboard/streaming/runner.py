@@ -4,11 +4,25 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyboard.schema import Table
 from tallyboard.sources.scratch import scratch_block
 from tallyboard.sources.store import Store
 
+# Over how many tasks the deliveries of a single row may be spread.
+SALTS = 1024
+
+
+def first_deliveries(stream: DataFrame, table: Table) -> DataFrame:
+    """Each row of a stream once, however often and however late it is delivered again.
+
+    A stream drops duplicates only after its shuffle. A salted step therefore goes first, so that
+    a sender stuck on one row cannot flood a single task.
+    """
+    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([*table.key, "_salt"]).drop("_salt").dropDuplicates([*table.key])
+
 
 def keep_current(
     store: Store,

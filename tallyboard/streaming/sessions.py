@@ -12,7 +12,7 @@ from tallyboard.operators.joins import lookup, union_all
 from tallyboard.schema import COUNT, PAGE_VIEWS, TEXT, TIME, Table, by_day
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
-from tallyboard.streaming.runner import keep_current
+from tallyboard.streaming.runner import first_deliveries, keep_current
 
 _SESSION = dict(user_key=TEXT, session_start=TIME, last_view_at=TIME)
 SESSIONS = Table(
@@ -41,12 +41,8 @@ def stream_dashboard_sessions(
     Open sessions are included, and a late view may join two sessions into one.
     """
     store = Store(spark, location)
-    views = (
-        store.stream(PAGE_VIEWS, files_per_batch)
-        .where(F.isnotnull("user_name"))
-        .dropDuplicates(["request_id"])
-    )
-    return keep_current(store, SESSIONS, views, add_views, every)
+    views = store.stream(PAGE_VIEWS, files_per_batch).where(F.isnotnull("user_name"))
+    return keep_current(store, SESSIONS, first_deliveries(views, PAGE_VIEWS), add_views, every)
 
 
 def add_views(store: Store, views: DataFrame, batch_id: int) -> None:

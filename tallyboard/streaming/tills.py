@@ -21,7 +21,7 @@ from tallyboard.plans.loading.sales import (
 from tallyboard.schema import BY_SALE_YEAR, COUNT, SALES, SALES_FEED, TEXT, TIME, TOTAL, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
-from tallyboard.streaming.runner import keep_current
+from tallyboard.streaming.runner import first_deliveries, keep_current
 
 STREAMED_LINES = Table(
     "streamed_lines",
@@ -83,7 +83,7 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep what the tills report per hour of sale, and how much came late, in ``hourly_sales``."""
     store = Store(spark, location)
-    lines = typed_lines(store.stream(SALES_FEED, files_per_batch)).dropDuplicates(["line_id"])
+    lines = typed_lines(first_deliveries(store.stream(SALES_FEED, files_per_batch), SALES_FEED))
     is_late = F.col("received_at") > F.col("sale_ts") + span(LATE_AFTER)
     hours = (
         lines.dropna(subset=list(RAW))

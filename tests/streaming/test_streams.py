@@ -55,6 +55,11 @@ def test_result_depends_neither_on_arrival_nor_on_a_stop(
     assert_matches_sql(job(spark, folders), spec_sql(job.__name__), source)
 
 
+def test_a_wrong_source_folder_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="sales_feed"):
+        stream_hourly_sales(spark, str(tmp_path))
+
+
 def test_an_earlier_line_that_arrives_last_takes_over_the_sale(spark, shop_with):
     def line(line_id: int, quantity: str) -> tuple:
         return (line_id, 1, "2026-01-05 10:00", "2026-01-05 09:00:00", 1000, 2000, quantity, "1")
