@@ -54,7 +54,7 @@ def page_of_sales(
     if skip is None:
         skip = sales.count() // 2
     page = fetch_page(sales, ["-sale_ts", "agent_id", "product_id"], skip, fetch, "row_no")
-    return page.select("row_no", *SALES.columns)
+    return page.select("row_no", *SALES.columns).orderBy("row_no")
 
 
 def latest_sale_per_agent(

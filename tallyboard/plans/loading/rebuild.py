@@ -15,6 +15,8 @@ from tallyboard.sources.catalog import Namespace
 from tallyboard.sources.store import Location, Store
 
 DEFAULT_NAMESPACE = "tallyboard"
+# A trial run must not take the place of the tables that SQL clients use.
+TRIAL_NAMESPACE = "tallyboard_trial"
 
 
 def dashboard_view(namespace: str) -> str:
@@ -46,6 +48,10 @@ def dashboard_view(namespace: str) -> str:
     """
 
 
+def _default_namespace(store: Store) -> str:
+    return TRIAL_NAMESPACE if store.is_trial else DEFAULT_NAMESPACE
+
+
 def _emptied_namespace(store: Store, name: str) -> Namespace:
     namespace = Namespace(store.spark, name, store.path("_catalog"))
     namespace.drop_view(DASHBOARD.name)
@@ -55,14 +61,15 @@ def _emptied_namespace(store: Store, name: str) -> Namespace:
 
 
 def register_sales_database(
-    spark: SparkSession, location: Location, *, namespace: str = DEFAULT_NAMESPACE
+    spark: SparkSession, location: Location, *, namespace: str | None = None
 ) -> DataFrame:
     """Declare the four tables as they are now in the catalog, and read the dashboard view on them.
 
-    SQL clients go on seeing this state until the tables are registered again.
+    SQL clients go on seeing this state until the tables are registered again. The namespace is
+    ``tallyboard`` unless another is given.
     """
     store = Store(spark, location)
-    catalog = _emptied_namespace(store, namespace)
+    catalog = _emptied_namespace(store, namespace or _default_namespace(store))
     for table in STORED_TABLES:
         catalog.create_table(table, store.open(table).as_one_folder())
     catalog.create_view(DASHBOARD.name, dashboard_view(catalog.name))
@@ -73,7 +80,7 @@ def rebuild_sales_database(
     spark: SparkSession,
     location: Location,
     *,
-    namespace: str = DEFAULT_NAMESPACE,
+    namespace: str | None = None,
     year: int = PLAN_YEAR,
     seed: int = SEED,
 ) -> DataFrame:
@@ -84,6 +91,7 @@ def rebuild_sales_database(
     so keep the seed secret if anyone is to sign in. Returns the rows of the dashboard view.
     """
     store = Store(spark, location)
+    namespace = namespace or _default_namespace(store)
     _emptied_namespace(store, namespace)
     for table in reversed(STORED_TABLES):
         store.open(table).clear()

@@ -37,6 +37,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self._folders = location if isinstance(location, Folders) else Folders(str(location))
+        self.is_trial = self._folders.warehouse is None
 
     @cached_property
     def folders(self) -> Folders:

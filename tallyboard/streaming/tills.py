@@ -25,7 +25,12 @@ from tallyboard.streaming.runner import first_deliveries, keep_current
 
 STREAMED_LINES = Table(
     "streamed_lines",
-    {**SALES_FEED.columns, **SALES.columns, **dict.fromkeys(RAW.values(), TEXT)},
+    {
+        **SALES_FEED.columns,
+        **SALES.columns,
+        **dict.fromkeys(RAW.values(), TEXT),
+        "arrived_in": "bigint",
+    },
     key=SALES.key,
     partition=BY_SALE_YEAR,
 )
@@ -57,21 +62,23 @@ def stream_load_sales(
     return sales.join(origins.select(*SALES.key, "line_id"), list(SALES.key))
 
 
-def load_lines(store: Store, batch: DataFrame, _batch_id: int) -> None:
+def load_lines(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Screen a batch together with the earlier lines that it competes with, and merge the result.
 
     A sale is written only after its line is. A replay therefore never mistakes it for one that
     was stored all along, wherever the first attempt stopped.
     """
     sales, streamed = store.open(SALES), store.open(STREAMED_LINES)
-    arrived = screened_lines(store, batch).select(*STREAMED_LINES.columns, OUTCOME)
+    arrived = screened_lines(store, batch).withColumn("arrived_in", F.lit(batch_id))
     rivals = materialize(already_stored(streamed.read(), arrived))
     stored = already_stored(sales.read(), arrived).join(rivals, list(SALES.key), "left_anti")
     lines = settle_keys(union_all([rivals, arrived.join(rivals, "line_id", "left_anti")]), stored)
     set_aside(store, SALES_FEED, as_sent(lines), LOADED)
-    loaded = lines.where(F.col(OUTCOME) == LOADED)
-    streamed.merge(loaded, superseded=rivals)
-    sales.merge(loaded, superseded=rivals)
+
+    new = lines.where((F.col(OUTCOME) == LOADED) & (F.col("arrived_in") == batch_id))
+    displaced = rivals.join(new, list(SALES.key), "left_semi")
+    streamed.merge(new, superseded=displaced)
+    sales.merge(new, superseded=displaced)
 
 
 def stream_hourly_sales(

@@ -115,6 +115,12 @@ def test_the_catalog_view_equals_the_dashboard(spark, awkward):
     assert_same_rows(view.drop("sale_count"), sales_dashboard(spark, awkward))
 
 
+def test_a_trial_run_leaves_the_usual_namespace_alone(spark, shop_with, small):
+    register_sales_database(spark, shop_with())
+    register_sales_database(spark, small)
+    assert spark.table("tallyboard.sales_agents").count() == 4
+
+
 def test_a_managed_table_is_never_dropped(spark, shop):
     spark.sql("CREATE DATABASE occupied")
     spark.range(2).write.saveAsTable("occupied.products")

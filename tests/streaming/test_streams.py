@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyboard import Store
+from tallyboard.plans.loading.corrections import apply_sale_corrections
 from tallyboard.plans.loading.intake import quarantine_of
 from tallyboard.schema import LOGINS, PAGE_VIEWS, SALES, SALES_FEED
 from tallyboard.specs import spec_sql
@@ -74,6 +75,16 @@ def test_an_earlier_line_that_arrives_last_takes_over_the_sale(spark, shop_with)
     assert tuples(rejected) == [(5, "five", "unreadable"), (9, " 9 ", "duplicate")]
 
 
+def test_a_line_that_is_delivered_again_does_not_undo_a_correction(spark, shop_with):
+    key = ("2026-01-05 09:00:00", 1000, 2000)
+    line = (1, 1, "2026-01-05 10:00", *key, "9", "1")
+    folders = shop_with(sales_feed=[line], sale_corrections=[(1, key[0], "upsert", *key, 4, 1)])
+    stream_load_sales(spark, folders)
+    apply_sale_corrections(spark, folders)
+    deliver(folders.source, SALES_FEED, [line])
+    assert tuples(stream_load_sales(spark, folders).select("line_id", "quantity")) == [(1, 4)]
+
+
 def test_a_late_view_in_an_old_file_joins_two_sessions(spark, shop_with):
     views = [(1, "2025-12-31 23:30", "a", "bo"), (2, "2026-01-01 00:30", "b", "BO")]
     folders = shop_with(dashboard_requests=views)

@@ -1,6 +1,7 @@
 """Every job against the plain SQL that states its result, and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 
@@ -24,7 +25,8 @@ def results(request, spark, sources):
     """The results of the selected cases. Small jobs mostly wait, so several run at a time."""
 
     def run(job: str, source: str):
-        return JOBS[job](spark.newSession(), sources[source]).toArrow()
+        options = {"namespace": job} if "namespace" in signature(JOBS[job]).parameters else {}
+        return JOBS[job](spark.newSession(), sources[source], **options).toArrow()
 
     items = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["job"], item.callspec.params["source"]) for item in items]
