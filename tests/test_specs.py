@@ -1,4 +1,7 @@
-"""Every job against the plain SQL that states its result, and on tables without rows."""
+"""Every job against the plain SQL that states its result, and on tables without rows.
+
+The ``shuffled`` cases run without broadcasts, so that joins take the paths of very large tables.
+"""
 
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
@@ -7,7 +10,9 @@ import pytest
 
 from tallyboard.jobs import JOBS
 from tallyboard.specs import spec_files, spec_sql
+from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_same_rows, duck
+from tests.support.plans import cluster_like
 from tests.support.tables import write_source
 
 SPECIFIED = sorted(JOBS.keys() & spec_files().keys())
@@ -17,7 +22,12 @@ UNSPECIFIED = sorted(JOBS.keys() - spec_files().keys() - NEED_MORE_THAN_A_SOURCE
 
 @pytest.fixture(scope="module")
 def sources(small, awkward, tmp_path_factory):
-    return dict(small=small, awkward=awkward, empty=write_source(tmp_path_factory.mktemp("empty")))
+    return dict(
+        small=small,
+        awkward=awkward,
+        shuffled=write_source(tmp_path_factory.mktemp("shuffled"), **awkward_rows(seed=1)),
+        empty=write_source(tmp_path_factory.mktemp("empty")),
+    )
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +36,8 @@ def results(request, spark, sources):
 
     def run(job: str, source: str):
         options = {"namespace": job} if "namespace" in signature(JOBS[job]).parameters else {}
-        return JOBS[job](spark.newSession(), sources[source], **options).toArrow()
+        session = cluster_like(spark) if source == "shuffled" else spark.newSession()
+        return JOBS[job](session, sources[source], **options).toArrow()
 
     items = (item for item in request.session.items if "results" in item.fixturenames)
     cases = [(item.callspec.params["job"], item.callspec.params["source"]) for item in items]
@@ -35,7 +46,7 @@ def results(request, spark, sources):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("source", ["small", "awkward", "empty"])
+@pytest.mark.parametrize("source", ["small", "awkward", "shuffled", "empty"])
 @pytest.mark.parametrize("job", SPECIFIED)
 def test_job_returns_what_its_sql_states(results, sources, job, source):
     expected = duck(sources[source]).sql(spec_sql(job)).to_arrow_table()
