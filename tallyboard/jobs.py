@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tallyboard import housekeeping
 from tallyboard.plans.access import accounts, guessing, tampering, views
-from tallyboard.plans.dashboard import documents, figures, history, questions, upkeep
+from tallyboard.plans.dashboard import documents, figures, history, questions, replay, upkeep
 from tallyboard.plans.loading import (
     agents,
     batches,
@@ -51,6 +51,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         history.latest_sale_per_agent,
         questions.agent_page_queries,
         questions.answer_dashboard_requests,
+        replay.figures_as_viewed,
         questions.run_statement_batch,
         upkeep.refresh_dashboard,
         upkeep.publish_priced_sales,

@@ -71,6 +71,14 @@ def running(
     Each step maps new column names to aggregates and may use the columns of earlier steps. Rows
     that tie in ``order`` are taken in any order and stay in one slice. The rows are read once to
     find cut points, unless ``spread_like`` names a cheaper table with much the same keys.
+
+    Each agent's balance after every sale, and the highest balance until then::
+
+        running(
+            sales, ["agent_id"], ["sale_ts", "product_id"],
+            {"balance": sum_so_far("amount")},
+            {"peak": max_so_far("balance")},
+        )
     """
     slices = Slices(rows if spread_like is None else spread_like, by, order)
     result = slices.assign(rows)

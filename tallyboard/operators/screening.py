@@ -16,8 +16,9 @@ class Screening:
     """A chain of rules. In ``lines``, the outcome is null for a line that has passed so far."""
 
     def __init__(self, lines: DataFrame):
-        undecided = F.lit(None).cast("string")
-        self.lines = lines if OUTCOME in lines.columns else lines.withColumn(OUTCOME, undecided)
+        if OUTCOME not in lines.columns:
+            lines = lines.withColumn(OUTCOME, F.lit(None).cast("string"))
+        self.lines = lines
 
     def reject(self, outcome: str, condition: Column) -> Screening:
         """Reject lines for which the condition is true. One that cannot be decided passes."""

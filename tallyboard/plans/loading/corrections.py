@@ -18,15 +18,13 @@ DELETE = "delete"
 
 
 def screen_corrections(corrections: DataFrame, agents: DataFrame, products: DataFrame) -> DataFrame:
-    """Each correction with its outcome. A delete needs only a whole key to be usable."""
+    """Each correction once, with its outcome. A delete needs only a whole key to be usable."""
     kind = F.col("change_kind")
-    keyed = (
-        Screening(corrections)
+    return (
+        Screening(corrections.distinct())
         .reject("unknown_kind", kind.isNull() | ~kind.isin(UPSERT, DELETE))
         .reject("missing", any_null(SALES.key))
-    )
-    return (
-        keyed.settle(USABLE, kind == DELETE)
+        .settle(USABLE, kind == DELETE)
         .reject("missing", any_null(SALES.required))
         .reject_unknown("unknown_agent", agents, AGENTS.key)
         .reject_unknown("unknown_product", products, PRODUCTS.key)
@@ -58,9 +56,7 @@ def apply_sale_corrections(spark: SparkSession, location: Location) -> DataFrame
     store = Store(spark, location)
     sales = store.open(SALES)
     before = sales.read()
-    screened = screen_corrections(
-        store.read(CORRECTIONS).distinct(), store.read(AGENTS), store.read(PRODUCTS)
-    )
+    screened = screen_corrections(store.read(CORRECTIONS), store.read(AGENTS), store.read(PRODUCTS))
     set_aside(store, CORRECTIONS, screened, USABLE)
     changes = materialize(final_changes(screened))
     upserts = _upserts(changes)

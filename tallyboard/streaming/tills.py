@@ -90,7 +90,8 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep what the tills report per hour of sale, and how much came late, in ``hourly_sales``."""
     store = Store(spark, location)
-    lines = typed_lines(first_deliveries(store.stream(SALES_FEED, files_per_batch), SALES_FEED))
+    typed = typed_lines(store.stream(SALES_FEED, files_per_batch))
+    lines = first_deliveries(typed.select("line_id", "received_at", *RAW), SALES_FEED)
     is_late = F.col("received_at") > F.col("sale_ts") + span(LATE_AFTER)
     hours = (
         lines.dropna(subset=list(RAW))
