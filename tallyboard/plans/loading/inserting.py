@@ -72,4 +72,4 @@ def insert_select(
     if table not in tables:
         raise ValueError(f"unknown table {table!r}; use one of {', '.join(tables)}")
     (rows,) = query_database(spark, location, [statement], parameters)
-    return insert_rows(Store(spark, location), tables[table], rows)
+    return insert_rows(Store(spark, location), tables[table], rows).drop("credential")

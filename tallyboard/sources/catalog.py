@@ -5,6 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.schema import Table
+from tallyboard.sources.files import Folder
 
 
 class Namespace:
@@ -15,13 +16,13 @@ class Namespace:
             raise ValueError(f"{name!r} is not a valid namespace")
         self._spark = spark
         self.name = f"`{name}`"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} LOCATION {_quoted(path)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {self._location(path)}")
 
     def create_table(self, table: Table, path: str) -> None:
         """Declare a table with its column types over the Parquet files below ``path``."""
         self._spark.sql(
             f"CREATE TABLE {self.name}.{table.name} ({table.ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) LOCATION {_quoted(path)}"
+            f"OPTIONS (recursiveFileLookup true) {self._location(path)}"
         )
 
     def drop_table(self, table: Table) -> None:
@@ -45,6 +46,7 @@ class Namespace:
         """The rows of a table or view."""
         return self._spark.table(f"{self.name}.{name}")
 
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    def _location(self, path: str) -> str:
+        """The catalog would take a relative path as relative to a folder of its own."""
+        escaped = Folder(self._spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+        return f"LOCATION '{escaped}'"

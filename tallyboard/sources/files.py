@@ -16,6 +16,10 @@ class Folder:
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def absolute(self) -> str:
+        """The full path, with its file system."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._at(name))

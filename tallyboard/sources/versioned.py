@@ -169,9 +169,10 @@ class VersionedTable:
         if not self.version.folders:
             return []
         partitions = self.partitions_of(keys) if self._table.partition else None
-        matches = self._scan(self._folders_in(partitions)).join(
-            keys, list(self._table.key), "left_semi"
-        )
+        leading = self._table.key[0]
+        in_range = F.col(leading).between(*(keys.agg(f(leading)).scalar() for f in (F.min, F.max)))
+        nearby = self._scan(self._folders_in(partitions)).where(in_range)
+        matches = nearby.join(keys, list(self._table.key), "left_semi")
         places = matches.select(*self._folder_columns).distinct().collect()
         return ["/".join(f"{name}={row[name]}" for name in self._folder_columns) for row in places]
 

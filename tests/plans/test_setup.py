@@ -1,12 +1,13 @@
 """Planned targets, starter sales and the whole set-up run."""
 
+import os
 from datetime import date, time, timedelta
 from decimal import Decimal
 from statistics import mean
 
 import pytest
 
-from tallyboard import Store
+from tallyboard import Folders, Store
 from tallyboard.plans.dashboard.figures import sales_dashboard
 from tallyboard.plans.loading.rebuild import rebuild_sales_database, register_sales_database
 from tallyboard.plans.loading.starter import starter_sales, synthesize_sales
@@ -115,6 +116,11 @@ def test_the_catalog_view_equals_the_dashboard(spark, awkward):
     assert_same_rows(view.drop("sale_count"), sales_dashboard(spark, awkward))
 
 
+def test_the_warehouse_may_have_a_relative_path_with_odd_characters(spark, shop, tmp_path):
+    folders = Folders(shop, os.path.relpath(tmp_path / "Åsa's warehouse"))
+    assert register_sales_database(spark, folders, namespace="relative").count() == 6
+
+
 def test_a_trial_run_leaves_the_usual_namespace_alone(spark, shop_with, small):
     register_sales_database(spark, shop_with())
     register_sales_database(spark, small)

@@ -96,6 +96,7 @@ def test_a_late_view_in_an_old_file_joins_two_sessions(spark, shop_with):
 
 
 def test_a_view_after_midnight_lands_the_sign_in_before_it(spark, shop_with):
+    # The credential is made up for the test.
     folders = shop_with(login_requests=[(1, "2025-12-31 23:59:30", None, "bo", "token-1003", None)])
     assert tuples(stream_login_landings(spark, folders)) == [(1, 1003, None, None)]
     deliver(folders.source, PAGE_VIEWS, [(7, "2026-01-01 00:00:30", None, "Bo")])
