@@ -4,18 +4,18 @@ Claimants take their turn in the order of their ids, and one wins unless an earl
 one of its keys. A loser holds nothing, so a verdict can hang on a long chain of earlier ones.
 """
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.sources.scratch import materialize
 
 # The most claims that one task settles in sequence.
-SEQUENTIAL_CLAIMS = 200_000
+SEQUENTIAL_CLAIMS = 50_000
+
+_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def losing_claimants(
@@ -27,58 +27,62 @@ def losing_claimants(
     whom they beat. What the first pass leaves are chains, of which a pass would settle only one
     link. Later passes therefore also walk through the earliest ``sequential`` claims in order.
     """
-    pending = claims.select(F.col(claimant).alias("claimant"), F.struct(*key).alias("key"))
+    key_text = F.to_json(F.struct(*key), _EXACT_TIMES)
+    pending = claims.select(F.col(claimant).alias("claimant"), key_text.alias("key"))
     losers = [pending.select("claimant").limit(0)]
     is_first_pass = True
-    while size := (pending := materialize(_contested(pending))).count():
-        winners = _first_in_every_line(pending)
+    while size := (contested := materialize(_contested(pending))).count():
+        if not is_first_pass and size <= sequential:
+            losers.append(materialize(_beaten_in_turn(contested, sequential)))
+            break
+        beaten = _beaten_by_leaders(contested)
         if not is_first_pass:
-            verdicts = _earliest_verdicts(pending, sequential)
-            if size < sequential:
-                losers.append(materialize(verdicts.where("NOT wins").select("claimant")))
-                break
-            winners = winners.union(verdicts.where("wins").select("claimant")).distinct()
-        losers.append(materialize(_beaten_by(winners, pending)))
-        pending = lookup(pending.drop("first"), losers[-1], ["claimant"], "left_anti")
+            beaten = beaten.union(_beaten_in_turn(contested, sequential))
+        losers.append(materialize(beaten.distinct()))
+        pending = lookup(contested.select("claimant", "key"), losers[-1], ["claimant"], "left_anti")
         is_first_pass = False
     return union_all(losers).withColumnRenamed("claimant", claimant)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on keys that several claimants want, with the ``first`` of those."""
-    queues = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("size"))
-    return lookup(claims, queues.where(F.col("size") > 1).drop("size"), ["key"])
+    """The claims on keys that several claimants want, with the ``first`` and ``last`` of those."""
+    queues = claims.groupBy("key").agg(
+        F.min("claimant").alias("first"), F.max("claimant").alias("last")
+    )
+    return lookup(claims, queues.where(F.col("first") < F.col("last")), ["key"])
 
 
-def _first_in_every_line(pending: DataFrame) -> DataFrame:
+def _beaten_by_leaders(contested: DataFrame) -> DataFrame:
+    """The claimants who want a key of someone who is first in line for all of theirs."""
     leads = F.bool_and(F.col("claimant") == F.col("first"))
-    return pending.groupBy("claimant").agg(leads.alias("leads")).where("leads").select("claimant")
-
-
-def _beaten_by(winners: DataFrame, pending: DataFrame) -> DataFrame:
-    held = lookup(pending, winners, ["claimant"], "left_semi")
-    holders = held.select("key", F.col("claimant").alias("holder"))
-    beaten = lookup(pending, holders, ["key"], "left_semi", F.col("claimant") != F.col("holder"))
-    return beaten.select("claimant").distinct()
-
-
-def _earliest_verdicts(pending: DataFrame, count: int) -> DataFrame:
-    """Who ``wins`` among the claimants whose claims are all within the earliest ``count``."""
-
-    # A nested function is sent by value, so executors do not need this package installed.
-    def take_turns(claims: pa.Table) -> pa.Table:
-        wanted = defaultdict(list)
-        for claim in claims.to_pylist():
-            wanted[claim["claimant"]].append(tuple(claim["key"].values()))
-        turns = sorted(wanted)
-        if claims.num_rows == count:
-            turns.pop()
-        held, verdicts = set(), []
-        for claimant in turns:
-            verdicts.append(held.isdisjoint(wanted[claimant]))
-            if verdicts[-1]:
-                held.update(wanted[claimant])
-        return pa.table({"claimant": pa.array(turns, "int64"), "wins": pa.array(verdicts, "bool")})
-
-    earliest = pending.select("claimant", "key").orderBy("claimant").limit(count)
-    return earliest.groupBy().applyInArrow(take_turns, "claimant bigint, wins boolean")
+    leaders = contested.groupBy("claimant").agg(leads.alias("leads")).where("leads")
+    behind = contested.where(F.col("claimant") != F.col("first"))
+    beaten = lookup(behind, leaders.selectExpr("claimant AS first"), ["first"], "left_semi")
+    return beaten.select("claimant")
+
+
+def _beaten_in_turn(contested: DataFrame, count: int) -> DataFrame:
+    """The claimants whom the earliest ``count`` claims show to lose, taken one after another."""
+    turns = (
+        contested.orderBy("claimant")
+        .limit(count)
+        .groupBy("claimant")
+        .agg(F.collect_list(F.struct("key", "last")).alias("wanted"))
+        .agg(F.sort_array(F.collect_list(F.struct("claimant", "wanted"))).alias("turns"))
+    )
+    start = F.struct(
+        F.array().cast("array<struct<key: string, last: bigint>>").alias("held"),
+        F.array().cast("array<bigint>").alias("losers"),
+    )
+    return turns.select(
+        F.explode(F.aggregate("turns", start, _take_turn)["losers"]).alias("claimant")
+    )
+
+
+def _take_turn(state: Column, turn: Column) -> Column:
+    """The state after one more turn. Keys that nobody later wants are forgotten."""
+    held = F.concat(state["held"], turn["wanted"])
+    as_winner = state.withField("held", F.filter(held, lambda key: key["last"] > turn["claimant"]))
+    as_loser = state.withField("losers", F.array_append(state["losers"], turn["claimant"]))
+    is_beaten = F.arrays_overlap(state["held"]["key"], turn["wanted"]["key"])
+    return F.when(is_beaten, as_loser).otherwise(as_winner)
