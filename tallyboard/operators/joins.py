@@ -26,7 +26,8 @@ def lookup(
     Spark broadcasts the table if it finds it small enough. Otherwise adaptive execution splits
     the hot partitions, but only if the join has both shuffles to itself: it gives up when a
     grouping on the same key, before or after, shares one. Comparing ``greatest(key, key)``
-    rather than the bare key changes no result and keeps the shuffles apart.
+    rather than the bare key changes no result and keeps the shuffles apart. Two lookups in a row on
+    the same key do share theirs, so materialize the smaller result in between.
 
     Spark finds hot partitions by their compressed size. Identical rows compress to almost nothing,
     so drop repeated rows before a join rather than after it.

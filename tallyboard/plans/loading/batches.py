@@ -29,7 +29,8 @@ def commit_sales_batches(spark: SparkSession, location: Location) -> DataFrame:
 
     claims = lookup(lines, alone.passed(), ["batch_id"], "left_semi")
     beaten = losing_claimants(claims, "batch_id", SALES.key)
-    batches = alone.reject_stored("key_committed", beaten, ["batch_id"]).accept(COMMITTED)
+    in_turn = alone.reject_stored("key_committed", beaten, ["batch_id"])
+    batches = materialize(in_turn.accept(COMMITTED))
 
     judged = lookup(lines.drop(OUTCOME), batches, ["batch_id"])
     set_aside(store, SALES_FEED, as_sent(judged), COMMITTED)
