@@ -41,10 +41,14 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a small text file that appears whole or not at all."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all."""
         draft = self._at(f"{name}.{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._at(name)):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyboard.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _application_folders: WeakKeyDictionary[SparkContext, dict[str, str]] = WeakKeyDictionary()
 _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
@@ -57,6 +58,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_and_release(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark release the shuffles behind the rows at once.
+
+    They would otherwise stay on disk, beside the next step's, until the JVM collects its garbage.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES_SETTING)
+    settings.set(_RELEASE_SHUFFLES_SETTING, "true")
+    try:
+        return materialize(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES_SETTING, before)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     made = _application_folders.setdefault(spark.sparkContext, {})
