@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.decontamination import decontaminate
 from tallyboard.llm.jaccard import Similarity, near_duplicate_groups
+from tallyboard.llm.main_text import extract_main_text
+from tallyboard.llm.neighbours import nearest_neighbours
+from tallyboard.llm.packing import cut_into_pieces, pack_pieces
+from tallyboard.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
 from tallyboard.llm.substrings import remove_repeated_passages
+from tallyboard.llm.token_counts import count_tokens
+from tallyboard.llm.toxicity import fit_toxicity, score_toxicity
+
+TOXIC_FROM = 0.3
+TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
+COUNTING_TOKENIZER, TOKEN_LIMIT = "word_bpe_49k.json", 2048
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -44,3 +54,51 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, with a quarter of the labels held out to measure it by."""
+    documents, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    return score_toxicity(documents, fit_toxicity(documents, labels.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with its ids' checksum."""
+    documents = read_table(spark, folder, "documents")
+    pieces = cut_into_pieces(documents, TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a model of the whole corpus."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return score_pseudo_likelihood(documents, fit_masked_model(documents)).drop("text")
+
+
+def token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
+    return count_tokens(read_table(spark, folder, "documents"), COUNTING_TOKENIZER).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings, k=20)
