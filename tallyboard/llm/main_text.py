@@ -31,10 +31,11 @@ DEFAULT_WEIGHTS = {
     "copyright_sign": -3.0,
     "paragraph": 1.5,
     "heading": 1.5,
-    "in_article": 3.5,
+    "in_article": 5.5,
     "beside_article": -6.0,
     "in_furniture": -25.0,
 }
+_FURNITURE = list(DEFAULT_WEIGHTS).index("in_furniture")
 # What it costs, in log-odds, to label two neighbours or two successive siblings differently.
 _NEIGHBOUR_TIE, _SIBLING_TIE = 1.0, 0.6
 _FAR = 8
@@ -84,8 +85,9 @@ def fit_block_weights(examples: DataFrame, max_pages: int = 2000) -> dict[str, f
 def main_text(html: str, weights: np.ndarray) -> str:
     """The content blocks of one page."""
     page = Page(html)
-    leanings = np.rint(block_features(page) @ weights * _UNITS).astype(int).tolist()
-    labels = label_by_min_cut(leanings, _ties(page.blocks))
+    features = block_features(page)
+    leanings = np.rint(features @ weights * _UNITS).astype(int).tolist()
+    labels = label_by_min_cut(leanings, _ties(page.blocks, features[:, _FURNITURE].tolist()))
     return " ".join(block.text for block, keep in zip(page.blocks, labels, strict=True) if keep)
 
 
@@ -163,15 +165,20 @@ def _totals(page: Page, left_out: set[Element]) -> Counter[Element | None]:
     return sizes
 
 
-def _ties(blocks: list[Block]) -> Iterator[tuple[int, int, int]]:
-    latest_child: dict[Element | None, int] = {}
-    for number, block in enumerate(blocks):
-        if number:
-            steps = _steps_between(blocks[number - 1].element, block.element)
-            yield number - 1, number, round(_UNITS * _NEIGHBOUR_TIE / max(steps - 1, 1))
-        if (sibling := latest_child.get(block.element.parent)) is not None:
+def _ties(blocks: list[Block], furniture: list[float]) -> Iterator[tuple[int, int, int]]:
+    """Tie each block to the one before it and to its previous sibling.
+
+    An advert says nothing about the paragraphs around it, so ties reach past marked furniture.
+    """
+    latest: dict[float, int] = {}
+    latest_child: dict[tuple[Element | None, float], int] = {}
+    for number, (block, kind) in enumerate(zip(blocks, furniture, strict=True)):
+        if (neighbour := latest.get(kind)) is not None:
+            steps = _steps_between(blocks[neighbour].element, block.element)
+            yield neighbour, number, round(_UNITS * _NEIGHBOUR_TIE / max(steps - 1, 1))
+        if (sibling := latest_child.get((block.element.parent, kind))) is not None:
             yield sibling, number, round(_UNITS * _SIBLING_TIE)
-        latest_child[block.element.parent] = number
+        latest[kind] = latest_child[block.element.parent, kind] = number
 
 
 def _steps_between(a: Element, b: Element) -> int:
