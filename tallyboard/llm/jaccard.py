@@ -23,7 +23,7 @@ from tallyboard.llm.order_filters import SetBlock
 from tallyboard.llm.shingle_sets import ShingleSets, shingle_sets
 from tallyboard.operators.components import connected_components
 from tallyboard.operators.joins import lookup
-from tallyboard.sources.scratch import materialize
+from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _SET = "struct(set_id, size, tokens, prefix)"
 # A set counts as at least this many tokens, which also bounds the number of sets in a cell.
@@ -143,7 +143,7 @@ def _groups(sets: ShingleSets, similarity: Similarity) -> DataFrame:
     clans = materialize(_clans(sets.joinable, similarity))
     cells = materialize(_in_cells(sets.joinable, similarity, clans))
     links = _links(_tiles(cells, similarity), similarity, spanning=True)
-    edges = materialize(links.select("a", "b").union(clans))
+    edges = materialize_and_release(links.select("a", "b").union(clans))
     components = connected_components(edges).toDF("set_id", "component")
     labelled = materialize(
         lookup(sets.members, components, ["set_id"], "left")
