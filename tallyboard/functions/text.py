@@ -2,7 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+import pyarrow as pa
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import ColumnLike, any_of
@@ -21,3 +22,8 @@ def width(text: ColumnLike) -> Column:
 def any_too_long(widths: Mapping[str, int]) -> Column:
     """Whether one of the named columns is longer than its allowed width."""
     return any_of(width(name) > allowed for name, allowed in widths.items())
+
+
+def hidden_text(spark: SparkSession, secret: str) -> Column:
+    """A constant that travels as data. A literal would show in query plans and so in logs."""
+    return spark.createDataFrame(pa.table({"secret": [secret]})).scalar()

@@ -43,11 +43,6 @@ def before_year(time: ColumnLike, year: int) -> Column:
     return as_column(time) < instant(date(year, 1, 1))
 
 
-def in_year(time: ColumnLike, year: int) -> Column:
-    """Whether a time lies in a calendar year, in a form that reaches the Parquet scan."""
-    return ~before_year(time, year) & before_year(time, year + 1)
-
-
 def floor_minutes(time: ColumnLike, minutes: int) -> Column:
     """The start of the slot that holds a time, when each day is cut into slots of ``minutes``."""
     elapsed = F.hour(time) * 60 + F.minute(time)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.ordered import top_per_group
-from tallyboard.sources.scratch import materialize
+from tallyboard.sources.scratch import LoopState, materialize
 
 # The most items that are handled as one array.
 ARRAY_SIZE = 32
@@ -83,12 +83,12 @@ class Baskets:
         still join it, and it is dropped as soon as its set proves rare.
         """
         growing = _extended(self._anchored_baskets(support))
-        found = []
+        found, loop = [], LoopState()
         while True:
             equal_rows = _extended(growing).groupBy("items", "rest")
-            grown = materialize(equal_rows.agg(F.sum("weight").alias("weight")))
+            grown = loop.advance(equal_rows.agg(F.sum("weight").alias("weight")))
             counts = grown.groupBy("items").agg(F.sum("weight").alias("baskets"))
-            found.append(counts.where(F.col("baskets") >= support))
+            found.append(materialize(counts.where(F.col("baskets") >= support)))
             unfinished = grown.where(F.size("rest") > 0)
             if unfinished.isEmpty():
                 return union_all(found).withColumn("items", F.sort_array("items"))

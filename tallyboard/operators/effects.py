@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import lookup
-from tallyboard.sources.scratch import materialize
+from tallyboard.sources.scratch import LoopState, materialize
 
 logger = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ def two_way_effects(
             F.count("*").alias("size"), F.sum(value).alias("total")
         )
     )
-    state = materialize(_initial_state(cells, penalty))
+    loop = LoopState()
+    state = loop.advance(_initial_state(cells, penalty))
     previous_energy = float("inf")
     for step in range(MAX_STEPS):
         error_bound, energy = state.selectExpr(
@@ -44,7 +45,7 @@ def two_way_effects(
         logger.info("after %d steps, no effect is off by more than %s", step, error_bound)
         if error_bound is None or error_bound <= tolerance:
             return state.select(F.col("level").alias(factor), "count", "mean", "effect")
-        state = _descend(cells, state, penalty, energy, energy / previous_energy)
+        state = _descend(loop, cells, state, penalty, energy, energy / previous_energy)
         previous_energy = energy
     raise RuntimeError(f"the effects were not within {tolerance} after {MAX_STEPS} steps")
 
@@ -74,7 +75,12 @@ def _initial_state(cells: DataFrame, penalty: float) -> DataFrame:
 
 
 def _descend(
-    cells: DataFrame, state: DataFrame, penalty: float, energy: float, momentum: float
+    loop: LoopState,
+    cells: DataFrame,
+    state: DataFrame,
+    penalty: float,
+    energy: float,
+    momentum: float,
 ) -> DataFrame:
     """Choose the next conjugate direction, and move to the lowest point along it."""
     state = state.withColumn(
@@ -91,7 +97,7 @@ def _descend(
         .agg(F.expr("sum(size * absorbed) AS returned"))
     )
     image = (F.col("count") + penalty) * F.col("direction") - F.col("returned")
-    state = materialize(state.join(returned, "level").withColumn("image", image).drop("returned"))
+    state = loop.advance(state.join(returned, "level").withColumn("image", image).drop("returned"))
     (curvature,) = state.selectExpr("sum(direction * image)").first()
     stride = energy / curvature
     return state.withColumns(

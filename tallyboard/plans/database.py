@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import folded
 from tallyboard.operators.joins import lookup
-from tallyboard.schema import STORED_TABLES
+from tallyboard.schema import STORED_TABLES, Table
 from tallyboard.sources.store import Location, Store
 
 
@@ -28,6 +28,11 @@ class SalesDatabase:
         store = Store(spark, location)
         return cls(*(store.read(table) for table in STORED_TABLES))
 
+    def by_table(self) -> dict[Table, DataFrame]:
+        """The rows of each table, parents first."""
+        tables = self.agents, self.products, self.targets, self.sales
+        return dict(zip(STORED_TABLES, tables, strict=True))
+
     def of_user(self, user_name: str | None) -> SalesDatabase:
         """Only the rows of the agent who signs in under this name; all rows without a name.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import REPORT_YEAR
 from tallyboard.functions.money import as_total, net_amount, or_zero
-from tallyboard.functions.times import before_year, calendar_day
+from tallyboard.functions.times import calendar_day
 from tallyboard.operators.logistic import LogisticModel
-from tallyboard.schema import SALES, TARGETS
+from tallyboard.schema import SALES, TARGETS, days_before
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -26,7 +26,7 @@ def predict_target_attainment(
     returned beside the prediction, which uses no sale after June.
     """
     store = Store(spark, location)
-    sales = store.read(SALES).where(before_year("sale_ts", year + 1))
+    sales = store.read(SALES, days_before(year + 1))
     features = {
         "progress": _progress(F.col("half_year_sales")),
         "progress_if_repeated": _progress(

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.defaults import REPORT_YEAR
-from tallyboard.functions.times import before_year
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.ordered import number_rows, top_per_group
-from tallyboard.schema import PRODUCTS, SALES
+from tallyboard.schema import PRODUCTS, SALES, days_before
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -28,7 +27,7 @@ def recommend_products(
 ) -> DataFrame:
     """For each agent, the products they are most likely to sell for the first time in ``year``."""
     store = Store(spark, location)
-    past = store.read(SALES).where((F.col("quantity") > 0) & before_year("sale_ts", year))
+    past = store.read(SALES, days_before(year)).where(F.col("quantity") > 0)
     counts = past.groupBy("agent_id", "product_id").agg(F.count("*").alias("times"))
     history = materialize(lookup(counts, store.read(PRODUCTS), ["product_id"], "left_semi"))
     agents = history.groupBy("agent_id").agg(

@@ -98,7 +98,7 @@ def check_primary_key(spark: SparkSession, location: Location) -> DataFrame:
     store = Store(spark, location)
     sent = store.read(SALES_FEED).distinct()
     sale_keys = materialize(_incoming_keys(typed_lines(sent), SALES))
-    sales = _collisions(SALES, sale_keys, already_stored(store.read(SALES), sale_keys))
+    sales = _collisions(SALES, sale_keys, already_stored(store.open(SALES), sale_keys))
     target_keys = _incoming_keys(store.read(TARGET_FEED), TARGETS)
     targets = _collisions(TARGETS, target_keys, store.read(TARGETS))
     return union_all([sales, targets]).select(

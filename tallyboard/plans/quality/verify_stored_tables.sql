@@ -47,6 +47,7 @@ WITH counts AS (
                 'not_null(product_id)': count(*) - count(product_id),
                 'not_null(quantity)': count(*) - count(quantity),
                 'not_null(unit_price)': count(*) - count(unit_price),
+                'check(whole_milliseconds)': count(*) FILTER (microsecond(sale_ts) % 1000 <> 0),
                 'primary_key': count(*) FILTER (key_holders > 1),
                 'foreign_key(agent_id)': count(agent_id) - count(user_name),
                 'foreign_key(product_id)': count(product_id) - count(sku)}

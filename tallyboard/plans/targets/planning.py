@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import BASE_TARGET, PLAN_YEAR, REPORT_YEAR, YEARLY_GROWTH
 from tallyboard.functions.money import as_total, net_amount, ratio, working
-from tallyboard.functions.times import calendar_day, in_year
+from tallyboard.functions.times import calendar_day
 from tallyboard.operators.ordered import running, sum_so_far
 from tallyboard.plans.dashboard.periods import period_order
-from tallyboard.schema import AGENTS, SALES, TARGETS
+from tallyboard.schema import AGENTS, SALES, TARGETS, days_of
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -96,8 +96,7 @@ def allocate_company_target(
         raise ValueError("the lower limit must lie between 0 and both growth and the upper limit")
     store = Store(spark, location)
     sold = (
-        store.read(SALES)
-        .where(in_year("sale_ts", year))
+        store.read(SALES, days_of(year))
         .groupBy("agent_id")
         .agg(F.sum(net_amount()).alias("sales"))
     )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 ID = "bigint"
 COUNT = "bigint"
@@ -19,20 +21,38 @@ TOTAL = "decimal(38,4)"
 
 @dataclass(frozen=True)
 class Partition:
-    """How a written table is divided into folders.
+    """How a written table is divided into folders, which is the unit that a change rewrites.
 
-    ``expression`` is SQL that gives a whole number, such as a year. ``gather`` brings each
-    folder's rows together before writing, which a fine division needs to avoid tiny files.
+    ``expression`` is SQL that gives a whole number. A write of the whole table puts ``run``
+    consecutive partitions into each folder, so that it makes few files. ``time`` names the column
+    whose calendar days the partitions are, if they are.
     """
 
     name: str
     expression: str
-    gather: bool = False
+    run: int = 1
+    time: str | None = None
 
 
 def by_day(column: str) -> Partition:
-    """One folder per calendar day of a time column, numbered from 1 January 1970."""
-    return Partition("day_no", f"unix_date(CAST({column} AS date))", gather=True)
+    """One partition per calendar day of a time column, numbered from 1 January 1970."""
+    return Partition("day_no", f"unix_date(CAST({column} AS date))", run=64, time=column)
+
+
+def days_between(first: date = date.min, last: date = date.max) -> range:
+    """The partitions from one day through another."""
+    epoch = date(1970, 1, 1).toordinal()
+    return range(first.toordinal() - epoch, last.toordinal() - epoch + 1)
+
+
+def days_of(year: int) -> range:
+    """The partitions of a calendar year."""
+    return days_between(date(year, 1, 1), date(year, 12, 31))
+
+
+def days_before(year: int) -> range:
+    """The partitions of all years before one."""
+    return days_between(last=date(year - 1, 12, 31))
 
 
 @dataclass(frozen=True, eq=False)
@@ -44,13 +64,14 @@ class Table:
     delivered more than once. ``unique`` texts must differ ignoring case and trailing spaces.
     The key of each of the ``parents`` is a column here, and ``checks`` are named SQL conditions.
     Rows that come without a key are numbered on from ``first_id``, and ``defaults`` are the SQL
-    expressions for other columns that may be left out.
+    expressions for other columns that may be left out. Each partition is written in ``order``.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...]
     partition: Partition | None = None
+    order: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     widths: Mapping[str, int] = field(default_factory=dict)
     unique: tuple[str, ...] = ()
@@ -71,6 +92,11 @@ class Table:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
 
+    def of(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+        """This table with a few literal rows."""
+        values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
+        return self.conform(spark.tvf.inline(values).toDF(*self.columns))
+
     def empty(self, spark: SparkSession) -> DataFrame:
         """This table's columns without any rows."""
         nulls = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in self.columns.items())
@@ -78,7 +104,6 @@ class Table:
 
 
 STARTS_ON_NEW_YEAR = "month(target_year) = 1 AND day(target_year) = 1"
-BY_SALE_YEAR = Partition("sale_year", "year(sale_ts)")
 
 AGENTS = Table(
     "sales_agents",
@@ -112,9 +137,11 @@ SALES = Table(
     "agent_sales",
     dict(sale_ts=TIME, agent_id=ID, product_id=ID, quantity=MONEY, unit_price=MONEY),
     key=("sale_ts", "agent_id", "product_id"),
-    partition=BY_SALE_YEAR,
+    partition=by_day("sale_ts"),
+    order=("agent_id", "sale_ts"),
     required=("sale_ts", "agent_id", "product_id", "quantity", "unit_price"),
     parents=(AGENTS, PRODUCTS),
+    checks=dict(whole_milliseconds="extract(SECOND FROM sale_ts) % 0.001 = 0"),
     defaults=dict(sale_ts="localtimestamp()"),
 )
 

@@ -1,7 +1,5 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can use."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -45,34 +43,36 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
-        draft = self._at(f"{name}.{uuid4().hex}.draft")
-        stream = self._fs.create(draft, False)
+        draft = f"{name}.{uuid4().hex}.draft"
+        stream = self._fs.create(self._at(draft), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._at(name)):
-            raise FileExistsError(f"{self.path}/{name}")
-
-    def subfolder_for_application(self, prefix: str) -> str:
-        """Make a new, uniquely named subfolder that is removed when the application ends."""
-        name = self._make_unique(prefix)
-        self._fs.deleteOnExit(self._at(name))
-        return f"{self.path}/{name}"
-
-    @contextmanager
-    def subfolder_for_block(self, prefix: str) -> Iterator[str]:
-        """Make a new, uniquely named subfolder that is removed when the block ends."""
-        name = self._make_unique(prefix)
-        try:
-            yield f"{self.path}/{name}"
-        finally:
-            self._fs.delete(self._at(name), True)
+        self.move(draft, name)
 
-    def _make_unique(self, prefix: str) -> str:
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._at(name))
-        return name
+    def move(self, name: str, new_name: str) -> None:
+        """Give a file or folder another name here, which must not be taken."""
+        target = self._at(new_name)
+        self._fs.mkdirs(target.getParent())
+        if self.has(new_name) or not self._fs.rename(self._at(name), target):
+            raise FileExistsError(f"{self.path}/{new_name}")
 
     def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named subfolder. It is the only kind of folder that is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
+        self._fs.mkdirs(self._at(""))
+
+    def remove(self) -> None:
+        """Remove the folder with all that has been written to it."""
+        self._fs.delete(self._at(""), True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder removed when the application ends."""
+        self._fs.deleteOnExit(self._at(""))

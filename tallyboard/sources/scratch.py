@@ -10,7 +10,7 @@ from weakref import WeakKeyDictionary
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.sources.files import Folder
+from tallyboard.sources.files import ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -32,18 +32,24 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path that lasts until the application, or an enclosing ``scratch_block``, ends."""
-    return f"{_block_folder.get() or _application_folder(spark)}/{label}-{uuid4().hex}"
+    return f"{_current_folder(spark)}/{label}-{uuid4().hex}"
+
+
+def lasting_path(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the application ends, whatever block asks for it."""
+    return f"{_application_folder(spark)}/{label}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_block(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space that a block takes when it ends, so that a long run piles up none."""
-    with Folder(spark, _application_folder(spark)).subfolder_for_block("block") as path:
-        token = _block_folder.set(path)
-        try:
-            yield
-        finally:
-            _block_folder.reset(token)
+    folder = ScratchFolder(spark, _application_folder(spark), "block")
+    token = _block_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _block_folder.reset(token)
+        folder.remove()
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -52,10 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     A written table, unlike a checkpoint, also gives later steps column pruning and its true size,
     by which Spark decides whether a join may broadcast it.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_path(rows.sparkSession, "step"))
 
 
 def materialize_and_release(rows: DataFrame) -> DataFrame:
@@ -72,9 +75,36 @@ def materialize_and_release(rows: DataFrame) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES_SETTING, before)
 
 
+class LoopState:
+    """The rows that a loop hands from pass to pass. Only the latest take up scratch space."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` the next rows, after which the previous ones can no longer be read."""
+        spark = rows.sparkSession
+        previous, self._folder = self._folder, ScratchFolder(spark, _current_folder(spark), "pass")
+        written = _written(rows, f"{self._folder.path}/rows")
+        if previous is not None:
+            previous.remove()
+        return written
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _current_folder(spark: SparkSession) -> str:
+    return _block_folder.get() or _application_folder(spark)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = shared_folder(spark)
     made = _application_folders.setdefault(spark.sparkContext, {})
     if shared not in made:
-        made[shared] = Folder(spark, shared).subfolder_for_application("tallyboard")
+        folder = ScratchFolder(spark, shared, "tallyboard")
+        folder.remove_on_exit()
+        made[shared] = folder.path
     return made[shared]

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from functools import cached_property
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.schema import STORED_TABLES, Table
 from tallyboard.sources.files import Folder
+from tallyboard.sources.published import PublishedTable
 from tallyboard.sources.scratch import scratch_path
-from tallyboard.sources.versioned import VersionedTable
+from tallyboard.sources.versioned import VersionedTable, within
+
+_COMMITS = "_committed"
 
 
 @dataclass(frozen=True)
@@ -19,11 +25,12 @@ class Folders:
 
     ``source`` holds each given table as ``NAME.parquet``, a file or a folder, and is never
     changed. Whatever jobs write goes to ``warehouse``, and a table that has been written there
-    takes the place of the given one.
+    takes the place of the given one. ``Store.transaction`` sets ``transaction``.
     """
 
     source: str
     warehouse: str | None = None
+    transaction: str | None = None
 
 
 # A plain path is a source folder without a warehouse. Jobs that write then make a trial run:
@@ -46,13 +53,12 @@ class Store:
             self._folders = Folders(self._folders.source, scratch_path(self.spark, "warehouse"))
         return self._folders
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows."""
-        if self._folders.warehouse is not None:
-            stored = VersionedTable(self.spark, self.path(table.name), table)
-            if stored.written:
-                return stored.read()
-        return self._given(table)
+    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table's current rows. With ``partitions``, such as days, no other folder is read."""
+        if self._folders.warehouse is not None and (stored := self._versioned(table)).written:
+            return stored.read(partitions)
+        rows = self._given(table)
+        return rows if partitions is None else rows.where(within(table.partition, partitions))
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A given table as a stream of the files that it has now and that arrive later."""
@@ -68,7 +74,23 @@ class Store:
     def open(self, table: Table) -> VersionedTable:
         """The warehouse's table. The four stored tables start as copies of the given ones."""
         origin = self._given(table) if table in STORED_TABLES and self._is_given(table) else None
-        return VersionedTable(self.spark, self.path(table.name), table, origin)
+        self._committed.update(self._list_commits())
+        return self._versioned(table, origin)
+
+    def published(self, table: Table) -> PublishedTable:
+        """The warehouse's folder of a table that other tools read as plain Parquet."""
+        return PublishedTable(self.spark, self.folders.warehouse, table.name, table)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Store]:
+        """A store whose writes, to whatever tables, all show at once when the block ends well.
+
+        Until then only that store, and jobs that are given its ``folders``, see them.
+        """
+        pending = replace(self.folders, transaction=uuid4().hex)
+        yield Store(self.spark, pending)
+        Folder(self.spark, self.path(_COMMITS)).create_text(pending.transaction, "")
+        self._committed.add(pending.transaction)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make rows the table's whole content, and return them as read back."""
@@ -80,6 +102,18 @@ class Store:
         """The path of something inside the warehouse."""
         return f"{self.folders.warehouse}/{name}"
 
+    @cached_property
+    def _committed(self) -> set[str]:
+        """A reader lists them once, so that a transaction that ends meanwhile shows in no table."""
+        return set(self._list_commits())
+
+    def _list_commits(self) -> list[str]:
+        return Folder(self.spark, self.folders.warehouse).names(_COMMITS)
+
+    def _versioned(self, table: Table, origin: DataFrame | None = None) -> VersionedTable:
+        path, transaction = self.path(table.name), self.folders.transaction
+        return VersionedTable(self.spark, path, table, origin, transaction, self._committed)
+
     def _is_given(self, table: Table) -> bool:
         return Folder(self.spark, self._folders.source).has(f"{table.name}.parquet")
 

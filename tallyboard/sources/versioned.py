@@ -5,7 +5,8 @@ every write goes to a new folder, and then a small numbered file lists the folde
 the table from now on::
 
     agent_sales/_versions/00000002.json
-    agent_sales/write_id=3f.../sale_year=2025/part-...parquet
+    agent_sales/write_id=runs-9c.../day_no=20416/part-...parquet    (64 days from that one)
+    agent_sales/write_id=3f.../day_no=20458/part-...parquet         (one day)
 
 A job that stops before that file exists has changed nothing. No file is ever altered or removed,
 so readers are never disturbed. Each table takes one writer at a time.
@@ -17,28 +18,54 @@ import json
 import logging
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Container, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.schema import Table
+from tallyboard.schema import TIME, Partition, Table, days_between
 from tallyboard.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
 _WRITE = "write_id"
+_RUNS = "runs-"
+_NO_BATCH = -1
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of a table at one moment, and the last micro-batch that they include."""
+    """The folders of a table at one moment, and the last numbered batch that they include.
+
+    The ``superseded`` partitions have been written anew, so their rows in folders of whole runs no
+    longer count. A version that names a ``transaction`` counts only once that is committed.
+    """
 
     number: int = 0
     folders: Sequence[str] = ()
-    batch_id: int = -1
+    batch_id: int = _NO_BATCH
+    superseded: Sequence[int] = ()
+    transaction: str | None = None
+
+
+def within(partition: Partition, values: Collection[int]) -> Column:
+    """Whether a row lies in some partitions. Bounds on a time reach the Parquet scan."""
+    if not values:
+        return F.lit(False)
+    if isinstance(values, range):
+        first, last = values[0], values[-1]
+        conditions = [f"{partition.expression} BETWEEN {first} AND {last}"]
+    else:
+        first, last = min(values), max(values)
+        conditions = [f"{partition.expression} IN ({', '.join(map(str, values))})"]
+    conditions += [
+        f"{partition.time} {comparison} CAST(date_from_unix_date({day}) AS {TIME})"
+        for day, comparison in ((first, ">="), (last + 1, "<"))
+        if partition.time is not None and day in days_between()
+    ]
+    return F.expr(" AND ".join(conditions))
 
 
 class VersionedTable:
@@ -46,16 +73,31 @@ class VersionedTable:
 
     Until its first write the table consists of the rows of ``origin``, if there is one. That
     write copies whichever of them it keeps, so the origin itself never changes.
+
+    Writes belong to ``transaction``, if one is given. Those of other transactions show only if
+    they are among the ``committed``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, table: Table, origin: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        table: Table,
+        origin: DataFrame | None = None,
+        transaction: str | None = None,
+        committed: Container[str] = (),
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._table = table
         self._origin = origin
-        self.version = self._latest_version()
+        self._transaction = transaction
+        self._last_number = self._find_last_number()
+        self.version = self._version(self._last_number)
+        while (owner := self.version.transaction) not in (None, transaction):
+            if owner in committed:
+                break
+            self.version = self._version(self.version.number - 1)
 
     @property
     def written(self) -> bool:
@@ -63,28 +105,45 @@ class VersionedTable:
         return self.version.number > 0
 
     def includes(self, batch_id: int) -> bool:
-        """Whether a write has recorded this micro-batch, which a replay must not add again."""
+        """Whether a write has recorded this batch, which a replay must not add again."""
         return batch_id <= self.version.batch_id
 
     def partitions(self) -> set[int]:
-        """The values of the partitions that hold rows."""
-        return {_partition_value(folder) for folder in self.version.folders}
+        """The values of the partitions that may hold rows."""
+        return {value for folder in self.version.folders for value in self._values_in(folder)}
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows fall into. There is at most one per calendar day."""
+        """The partitions that rows fall into. The calendar, or a bucket count, bounds them."""
         values = rows.selectExpr(self._table.partition.expression).distinct()
-        return {value for (value,) in values.collect()}
+        return {value for (value,) in values.collect()} - {None}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as they are now, of some partitions or of all. Later writes do not show."""
-        if self._is_borrowed:
-            everything = partitions is None
-            return self._origin if everything else self._origin.where(self._within(partitions))
-        return self._scan(self._folders_in(partitions)).select(*self._table.columns)
+        rows = self._origin if self._is_borrowed else self._scan(self._folders_in(partitions))
+        if partitions is not None:
+            rows = rows.where(within(self._table.partition, partitions))
+        return rows.select(*self._table.columns)
+
+    def changed_since(self, number: int) -> DataFrame | None:
+        """Old and new rows that include all that differ from a version's; None if it is gone."""
+        earlier = self._version(number)
+        folders = set(earlier.folders) ^ set(self.version.folders)
+        values = set(earlier.superseded) ^ set(self.version.superseded)
+        runs = [
+            folder
+            for folder in earlier.folders
+            if _holds_run(folder) and not values.isdisjoint(self._span(folder))
+        ]
+        if not number or not all(map(self._folder.has, folders)):
+            return None
+        rows = self._files(sorted(folders))
+        if runs:
+            rows = rows.union(self._files(runs).where(within(self._table.partition, values)))
+        return rows.select(*self._table.columns)
 
     def clear(self) -> None:
-        """Leave the table without rows."""
-        self._publish([], None)
+        """Leave the table without rows, and without any batch."""
+        self._publish(Version())
 
     def replace(
         self,
@@ -92,10 +151,15 @@ class VersionedTable:
         partitions: Collection[int] | None = None,
         batch_id: int | None = None,
     ) -> None:
-        """Put rows in the place of some partitions, or of the whole table."""
-        if self._is_borrowed and partitions is not None:
-            rows = self._origin.where(~self._within(partitions)).union(self._table.conform(rows))
-        self._write(rows, self._folders_in(partitions), batch_id)
+        """Put rows in the place of some partitions, or of the whole table and its batches."""
+        if partitions is None:
+            self._write(rows, self.version.folders, _NO_BATCH if batch_id is None else batch_id)
+            return
+        if self._is_borrowed:
+            others = self._origin.where(~within(self._table.partition, partitions))
+            rows = others.union(self._table.conform(rows))
+        single = [folder for folder in self._folders_in(partitions) if not _holds_run(folder)]
+        self._write(rows, single, batch_id, partitions)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows."""
@@ -103,34 +167,41 @@ class VersionedTable:
             rows = self._origin.union(self._table.conform(rows))
         self._write(rows, [], batch_id)
 
-    def merge(self, rows: DataFrame, superseded: DataFrame | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, superseded: DataFrame | None = None, batch_id: int | None = None
+    ) -> None:
         """Add rows and drop the stored ones whose key is in ``superseded``.
 
-        By default those are the keys of the new rows. Only folders that hold such a key are
+        By default those are the keys of the new rows. Only partitions that hold such a key are
         written again. Both arguments are read more than once, so they should be cheap to read.
         """
         stale = rows if superseded is None else superseded
         rows = self._table.conform(rows)
-        affected = self._folders_holding(stale)
-        if affected or self._is_borrowed:
-            stored = self._origin if self._is_borrowed else self._scan(affected)
+        single, in_runs = self._places_of(stale)
+        if single or in_runs or self._is_borrowed:
+            stored = self._origin if self._is_borrowed else self._files(single)
+            if in_runs:
+                runs = self._files(list(filter(_holds_run, self._folders_in(in_runs))))
+                stored = stored.union(runs.where(within(self._table.partition, in_runs)))
             kept = stored.join(stale, list(self._table.key), "left_anti")
             rows = self._table.conform(kept).union(rows)
-        self._write(rows, affected, None)
+        self._write(rows, single, batch_id, in_runs)
 
     def compact(self) -> None:
-        """Write each partition that is spread over several folders anew as one."""
+        """Write each partition that has several folders of its own anew as one."""
         folders_of = defaultdict(list)
         for folder in self.version.folders:
-            folders_of[folder.partition("/")[2]].append(folder)
+            if not _holds_run(folder):
+                folders_of[folder.partition("/")[2]].append(folder)
         spread = [folder for group in folders_of.values() if len(group) > 1 for folder in group]
         if spread:
-            self._write(self._scan(spread), spread, None)
+            self._write(self._files(spread), spread, None)
 
     def as_one_folder(self) -> str:
         """The path of a folder with exactly the table's rows, written now if there is none."""
         writes = {folder.partition("/")[0] for folder in self.version.folders}
-        if len(writes) == 1 and self._folders_of(*writes) == sorted(self.version.folders):
+        is_whole = len(writes) == 1 and self._folders_of(*writes) == sorted(self.version.folders)
+        if is_whole and not self.version.superseded:
             return f"{self._folder.path}/{writes.pop()}"
         return self._write(self.read(), self.version.folders, None)
 
@@ -150,33 +221,52 @@ class VersionedTable:
         partition = self._table.partition
         return {_WRITE: "string", **({partition.name: "int"} if partition else {})}
 
-    def _within(self, partitions: Collection[int]) -> Column:
-        return F.expr(self._table.partition.expression).isin(list(partitions))
-
     def _folders_of(self, write: str) -> list[str]:
         if self._table.partition is None:
             return [write]
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
+    def _span(self, folder: str) -> range:
+        first = int(folder.rpartition("=")[2])
+        return range(first, first + (self._table.partition.run if _holds_run(folder) else 1))
+
+    def _values_in(self, folder: str) -> set[int]:
+        superseded = self.version.superseded if _holds_run(folder) else ()
+        return set(self._span(folder)).difference(superseded)
+
     def _folders_in(self, partitions: Collection[int] | None) -> list[str]:
         return [
             folder
             for folder in self.version.folders
-            if partitions is None or _partition_value(folder) in partitions
+            if partitions is None or any(value in partitions for value in self._values_in(folder))
         ]
 
-    def _folders_holding(self, keys: DataFrame) -> list[str]:
+    def _places_of(self, keys: DataFrame) -> tuple[list[str], set[int]]:
+        """Where keys are stored: in which single folders, and in which partitions of runs."""
         if not self.version.folders:
-            return []
-        partitions = self.partitions_of(keys) if self._table.partition else None
-        leading = self._table.key[0]
+            return [], set()
+        partition, leading = self._table.partition, self._table.key[0]
         in_range = F.col(leading).between(*(keys.agg(f(leading)).scalar() for f in (F.min, F.max)))
-        nearby = self._scan(self._folders_in(partitions)).where(in_range)
-        matches = nearby.join(keys, list(self._table.key), "left_semi")
-        places = matches.select(*self._folder_columns).distinct().collect()
-        return ["/".join(f"{name}={row[name]}" for name in self._folder_columns) for row in places]
+        nearby = self._scan(self._folders_in(self.partitions_of(keys) if partition else None))
+        matches = nearby.where(in_range).join(keys, list(self._table.key), "left_semi")
+        places = matches.selectExpr(_WRITE, partition.expression if partition else "0").distinct()
+        single, in_runs = [], set()
+        for write, value in places.collect():
+            if write.startswith(_RUNS):
+                in_runs.add(value)
+            else:
+                subfolder = f"/{partition.name}={value}" if partition else ""
+                single.append(f"{_WRITE}={write}{subfolder}")
+        return single, in_runs
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some folders that still count."""
+        if not self.version.superseded:
+            return self._files(folders)
+        is_superseded = within(self._table.partition, self.version.superseded)
+        return self._files(folders).where(~(F.col(_WRITE).startswith(_RUNS) & is_superseded))
+
+    def _files(self, folders: Sequence[str]) -> DataFrame:
         layout = replace(self._table, columns={**self._table.columns, **self._folder_columns})
         if not folders:
             return layout.empty(self._spark)
@@ -186,32 +276,48 @@ class VersionedTable:
             .parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
         )
 
-    def _write(self, rows: DataFrame, replaced: Sequence[str], batch_id: int | None) -> str:
-        """Write rows to a new folder, put it in the place of others, and return its path."""
-        write = f"{_WRITE}={uuid4().hex}"
-        path = f"{self._folder.path}/{write}"
-        rows = self._table.conform(rows)
-        partition = self._table.partition
+    def _write(
+        self,
+        rows: DataFrame,
+        replaced: Sequence[str],
+        batch_id: int | None,
+        in_runs: Collection[int] = (),
+    ) -> str:
+        """Write rows to a new folder and return its path.
+
+        It takes the place of the ``replaced`` folders, and of the partitions ``in_runs``.
+        """
+        kept, superseded = [], []
+        for folder in sorted(set(self.version.folders) - set(replaced)):
+            if not _holds_run(folder):
+                kept.append(folder)
+            elif left := {value for value in self._values_in(folder) if value not in in_runs}:
+                kept.append(folder)
+                superseded += set(self._span(folder)) - left
+
+        rows, partition = self._table.conform(rows), self._table.partition
+        run = 1 if kept or partition is None else partition.run
+        write = f"{_WRITE}={_RUNS if run > 1 else ''}{uuid4().hex}"
         if partition is None:
             writer = rows.write
         else:
-            rows = rows.withColumn(partition.name, F.expr(partition.expression))
-            if partition.gather:
-                rows = rows.hint("rebalance", partition.name)
+            value = F.expr(partition.expression)
+            rows = rows.withColumn(partition.name, value - F.pmod(value, F.lit(run)))
+            rows = rows.hint("rebalance", partition.name)
+            rows = rows.sortWithinPartitions(partition.name, value, *self._table.order)
             writer = rows.write.partitionBy(partition.name)
-        writer.options(**self._table.write_options).parquet(path)
-        kept = sorted(set(self.version.folders) - set(replaced))
-        self._publish(kept + self._folders_of(write), batch_id)
-        return path
-
-    def _publish(self, folders: Sequence[str], batch_id: int | None) -> None:
+        writer.options(**self._table.write_options).parquet(f"{self._folder.path}/{write}")
         last_batch = self.version.batch_id if batch_id is None else batch_id
-        version = Version(self.version.number + 1, folders, last_batch)
+        self._publish(Version(0, kept + self._folders_of(write), last_batch, sorted(superseded)))
+        return f"{self._folder.path}/{write}"
+
+    def _publish(self, content: Version) -> None:
+        version = replace(content, number=self._last_number + 1, transaction=self._transaction)
         self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self.version = version
+        self.version, self._last_number = version, version.number
         logger.info("%s is now at version %d", self._table.name, version.number)
 
-    def _latest_version(self) -> Version:
+    def _find_last_number(self) -> int:
         """Numbers have no gaps, so the last of a stream's many versions is found by bisection."""
 
         def is_missing(number: int) -> bool:
@@ -220,7 +326,9 @@ class VersionedTable:
         limit = 1
         while not is_missing(limit):
             limit *= 2
-        number = bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
+        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
+
+    def _version(self, number: int) -> Version:
         if number == 0:
             return Version()
         return Version(**json.loads(self._folder.read_text(_version_file(number))))
@@ -230,5 +338,5 @@ def _version_file(number: int) -> str:
     return f"_versions/{number:08d}.json"
 
 
-def _partition_value(folder: str) -> int:
-    return int(folder.rpartition("=")[2])
+def _holds_run(folder: str) -> bool:
+    return folder.startswith(f"{_WRITE}={_RUNS}")

@@ -28,7 +28,8 @@ def spark(tmp_path_factory):
             "spark.buffer.pageSize": "1m",
             "spark.driver.memory": "3g",
             "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m "
+                "-XX:+UseParallelGC -Xmn600m -XX:TieredStopAtLevel=1 "
+                "-XX:ReservedCodeCacheSize=512m "
                 "-Dderby.stream.error.method=java.io.Writer.nullWriter"
             ),
         },
@@ -38,16 +39,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
     """The smallest of the sample databases."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium() -> str:
     """A sample database with enough agents to measure a model on."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,6 @@
 """Tables that change all at once, and the scratch space."""
 
+from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,7 +8,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tallyboard.schema import Partition, Table
-from tallyboard.sources.scratch import materialize, scratch_block, shared_folder
+from tallyboard.sources.scratch import LoopState, materialize, scratch_block, shared_folder
 from tallyboard.sources.versioned import VersionedTable
 from tests.support.compare import tuples
 
@@ -63,6 +64,25 @@ def test_first_write_copies_what_it_keeps_of_the_origin(notes, reopen, change, e
     assert tuples(reopen().read()) == expected
 
 
+def test_changes_to_single_partitions_supersede_them_in_their_run(spark, notes, tmp_path):
+    in_runs = replace(NOTES, partition=replace(NOTES.partition, run=3))
+    table = VersionedTable(spark, str(tmp_path / "notes"), in_runs)
+    table.replace(notes("(1, 'a'), (11, 'b'), (12, 'c'), (21, 'd'), (31, 'e')"))
+    runs = set(table.version.folders)
+    table.merge(notes("(11, 'B')"))
+    table.append(notes("(2, 'f')"))
+    table.merge(notes("(12, 'C')"), superseded=notes("(12, ''), (21, '')"))
+    expected = [(1, "a"), (2, "f"), (11, "B"), (12, "C"), (31, "e")]
+    assert tuples(table.read()) == expected and tuples(table.read([1, 2])) == expected[2:4]
+    assert len(runs) == 2 and runs < set(table.version.folders)
+    assert {row[0] for row in tuples(table.changed_since(1))} == {2, 11, 12, 21}
+
+    table.replace(notes("(3, 'g')"), partitions=[0])
+    assert len(runs & set(table.version.folders)) == 1
+    whole = spark.read.parquet(table.as_one_folder()).drop("tens")
+    assert tuples(whole) == tuples(table.read()) == [(3, "g"), *expected[2:]]
+
+
 def test_a_stopped_write_changes_nothing(notes, reopen, stop_before):
     reopen().append(notes("(1, 'a')"), batch_id=0)
     stop_before("notes")
@@ -121,6 +141,13 @@ def test_a_block_frees_only_its_own_scratch_space(spark):
     assert not inside.exists() and outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_latest_pass(spark):
+    loop = LoopState()
+    first = loop.advance(spark.range(3))
+    file = Path(urlparse(first.inputFiles()[0]).path)
+    assert loop.advance(first.where("id > 0")).count() == 2 and not file.exists()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
