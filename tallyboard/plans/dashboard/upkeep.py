@@ -1,12 +1,13 @@
 """Keeping stored figures current, publishing the rows behind them, and explaining them."""
 
 from dataclasses import replace
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import as_total, list_amount, net_amount
-from tallyboard.functions.times import day_of, in_year
+from tallyboard.functions.times import day_of
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_figures
 from tallyboard.plans.dashboard.periods import open_end, periods_of, within_period
@@ -14,16 +15,19 @@ from tallyboard.plans.database import SalesDatabase
 from tallyboard.plans.loading.corrections import corrected, final_changes, screen_corrections
 from tallyboard.plans.loading.targets import latest_revisions, revised, screen_targets
 from tallyboard.schema import (
-    BY_SALE_YEAR,
     CORRECTIONS,
     DATE,
     ID,
+    PRODUCTS,
     SALES,
+    STORED_TABLES,
     TARGET_FEED,
     TARGETS,
     TEXT,
     TIME,
+    Partition,
     Table,
+    days_of,
 )
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -41,7 +45,11 @@ PRICED_SALES = Table(
         from_date=DATE,
     ),
     key=SALES.key,
-    partition=BY_SALE_YEAR,
+    partition=Partition("sale_year", "year(sale_ts)"),
+)
+# The state of each stored table that the stored dashboard was last worked out from.
+DASHBOARD_BASIS = Table(
+    "dashboard_basis", dict(table_name=TEXT, version="int", files=TEXT), key=("table_name",)
 )
 
 _RESTATABLE = ("to_date", "target_amount", "sales", "sales_prev_year")
@@ -50,15 +58,20 @@ _RESTATABLE = ("to_date", "target_amount", "sales", "sales_prev_year")
 def refresh_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """Bring the stored dashboard in line with sale corrections and target revisions.
 
-    The table ``sales_dashboard`` is built first if there is none. Only agents whom a change
-    touches are worked out again, and it does not matter whether the changes have already been
-    applied to the stored tables. Each row says whether it is new, restated or the same.
+    The table ``sales_dashboard`` is built first if there is none. Only those agents are worked out
+    again whom a change touches, or whose stored rows have changed since the last refresh. It does
+    not matter whether the changes have already been applied to the stored tables. Each row says
+    whether it is new, restated or the same.
     """
     store = Store(spark, location)
     database = SalesDatabase.read(spark, location)
     dashboard = store.open(DASHBOARD)
+    basis = _basis_of(store, database)
     if not dashboard.written:
         dashboard.replace(period_figures(database))
+        recorded = basis
+    else:
+        recorded = {tuple(row) for row in store.open(DASHBOARD_BASIS).read().collect()}
     before = dashboard.read()
 
     corrections = screen_corrections(store.read(CORRECTIONS), database.agents, database.products)
@@ -66,7 +79,9 @@ def refresh_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     revisions = materialize(
         latest_revisions(screen_targets(store.read(TARGET_FEED), database.agents).passed())
     )
-    touched = union_all(rows.select("agent_id") for rows in (changes, revisions)).distinct()
+    rewritten = _changed_rows(store, recorded, basis)
+    causes = [changes, revisions, *([database.agents, before] if rewritten is None else rewritten)]
+    touched = materialize(union_all(rows.select("agent_id") for rows in causes).distinct())
     theirs = database.of_agents(touched)
     changed = replace(
         theirs,
@@ -75,9 +90,32 @@ def refresh_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     )
     kept = before.join(touched, "agent_id", "left_anti")
     dashboard.replace(union_all([kept, DASHBOARD.conform(period_figures(changed))]))
+    store.open(DASHBOARD_BASIS).replace(DASHBOARD_BASIS.of(spark, basis))
     return _compare_dashboards(before, dashboard.read())
 
 
+def _basis_of(store: Store, database: SalesDatabase) -> set[tuple[str, int, str]]:
+    """Each stored table's version, and a digest of its files, by which a given table is known."""
+
+    def digest(rows: DataFrame) -> str:
+        return sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+
+    tables = database.by_table().items()
+    return {(table.name, store.open(table).version.number, digest(rows)) for table, rows in tables}
+
+
+def _changed_rows(store: Store, recorded: set[tuple], basis: set[tuple]) -> list[DataFrame] | None:
+    """Stored rows of all agents whose figures may have changed; None if anyone's may have."""
+    outdated = {name for name, _, _ in basis - recorded}
+    versions = {name: version for name, version, _ in recorded}
+    changed = [
+        store.open(table).changed_since(versions.get(table.name, 0))
+        for table in STORED_TABLES
+        if table.name in outdated
+    ]
+    return None if PRODUCTS.name in outdated or None in changed else changed
+
+
 def _compare_dashboards(before: DataFrame, after: DataFrame) -> DataFrame:
     figures = F.struct(*_RESTATABLE)
     old = before.select(*DASHBOARD.key, figures.alias("old"))
@@ -96,17 +134,15 @@ def publish_priced_sales(
 ) -> DataFrame:
     """Publish each sale with its amounts and its target period as the table ``priced_sales``.
 
-    The table has one folder per year. With ``year``, only that year's folder is replaced.
+    The table is plain Parquet, one folder per year. With ``year``, only that folder is replaced.
     """
-    database = SalesDatabase.read(spark, location)
-    sales = database.sales if year is None else database.sales.where(in_year("sale_ts", year))
-    priced = lookup(sales, database.products, ["product_id"])
-    periods = periods_of(database.targets)
+    store = Store(spark, location)
+    sales = store.read(SALES, None if year is None else days_of(year))
+    priced = lookup(sales, store.read(PRODUCTS), ["product_id"])
+    periods = periods_of(store.read(TARGETS))
     rows = lookup(priced, periods, ["agent_id"], "left", where=within_period("sale_ts"))
     amounts = dict(sale_year=F.year("sale_ts"), net_amount=net_amount(), list_amount=list_amount())
-    published = Store(spark, location).open(PRICED_SALES)
-    published.replace(rows.withColumns(amounts), None if year is None else [year])
-    return published.read()
+    return store.published(PRICED_SALES).replace(rows.withColumns(amounts), year)
 
 
 def reconcile_dashboard(spark: SparkSession, location: Location) -> DataFrame:

@@ -33,11 +33,11 @@ def with_user_names(roster: DataFrame, everyone: DataFrame) -> DataFrame:
     )
 
 
-def initial_credential(secret: str | None = None) -> Column:
+def initial_credential(secret: Column | None = None) -> Column:
     """A new account's token: securely random, or repeatable by whoever knows ``secret``."""
     if secret is None:
         return F.reflect(F.lit("java.util.UUID"), F.lit("randomUUID"))
-    return F.sha2(F.concat_ws("/", F.lit(secret), "agent_id", "user_name"), 256)
+    return F.sha2(F.concat_ws("/", secret, "agent_id", "user_name"), 256)
 
 
 def _screen_people(named: DataFrame) -> Screening:
@@ -91,6 +91,7 @@ def onboard_agents(spark: SparkSession, location: Location) -> DataFrame:
     )
     judged = (
         _screen_people(named)
+        .reject_stored("duplicate", agents_by_name(done), ["user_key"])
         .reject_stored("taken", agents_by_name(stored), ["user_key"])
         .reject_repeats("duplicate", ["user_key"])
         .accept(ADDED)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.operators.claims import losing_claimants
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.screening import OUTCOME, Screening
-from tallyboard.plans.loading.intake import set_aside
+from tallyboard.plans.loading.intake import WAS_LOADED, AppendingLoad, set_aside
 from tallyboard.plans.loading.sales import already_stored, as_sent, screened_lines
 from tallyboard.schema import SALES, SALES_FEED
 from tallyboard.sources.scratch import materialize
@@ -21,11 +21,12 @@ def commit_sales_batches(spark: SparkSession, location: Location) -> DataFrame:
     The result is that of trying the batches one by one in the order of their ids: a batch is
     refused for a key that an earlier batch committed, but not for one that was only attempted.
     All committed batches are appended in one atomic write. Refused ones are quarantined whole.
+    A batch that an earlier run committed stays committed, and is not written again.
     """
     store = Store(spark, location)
-    sales = store.open(SALES)
-    lines = screened_lines(store, store.read(SALES_FEED))
-    alone = Screening(materialize(_screen_batches(lines, sales.read()).lines))
+    load = AppendingLoad(store, SALES)
+    lines = load.marked(screened_lines(store, store.read(SALES_FEED)))
+    alone = Screening(materialize(_screen_batches(lines, already_stored(load.target, lines)).lines))
 
     claims = lookup(lines, alone.passed(), ["batch_id"], "left_semi")
     beaten = losing_claimants(claims, "batch_id", SALES.key)
@@ -35,29 +36,43 @@ def commit_sales_batches(spark: SparkSession, location: Location) -> DataFrame:
     judged = lookup(lines.drop(OUTCOME), batches, ["batch_id"])
     set_aside(store, SALES_FEED, as_sent(judged), COMMITTED)
     is_committed = F.col(OUTCOME) == COMMITTED
-    sales.append(judged.where(is_committed))
+    load.append(judged.where(is_committed))
     written = F.when(is_committed, F.col("line_count")).otherwise(0)
     return batches.select("batch_id", "line_count", OUTCOME, written.alias("rows_written"))
 
 
-def _screen_batches(lines: DataFrame, sales: DataFrame) -> Screening:
-    """The rules that a batch has to meet whatever becomes of the other batches."""
-    stored = already_stored(sales, lines).select(*SALES.key, F.lit(True).alias("is_stored"))
+def _screen_batches(lines: DataFrame, stored: DataFrame) -> Screening:
+    """The rules that a batch has to meet whatever becomes of the other batches of this run."""
+    from_feed = lines.where(WAS_LOADED).select(*SALES.key, WAS_LOADED)
+    taken = (
+        stored.select(*SALES.key, F.lit(False).alias(WAS_LOADED))
+        .union(from_feed)
+        .groupBy(*SALES.key)
+        .agg(F.bool_or(WAS_LOADED).alias("taken_by_feed"))
+    )
     summaries = (
         lines.groupBy("batch_id", *SALES.key)
-        .agg(F.count("*").alias("copies"), F.count(OUTCOME).alias("faults"))
-        .transform(lookup, stored, SALES.key, "left")
+        .agg(
+            F.count("*").alias("copies"),
+            F.count(OUTCOME).alias("faults"),
+            F.bool_and(WAS_LOADED).alias(WAS_LOADED),
+        )
+        .transform(lookup, taken, SALES.key, "left")
         .groupBy("batch_id")
         .agg(
             F.sum("copies").alias("line_count"),
             F.sum("faults").alias("faults"),
             F.max("copies").alias("most_copies"),
-            F.count("is_stored").alias("stored_keys"),
+            F.bool_and(WAS_LOADED).alias("is_written"),
+            F.bool_or(~F.col("taken_by_feed")).alias("has_stored_key"),
+            F.bool_or("taken_by_feed").alias("has_committed_key"),
         )
     )
     return (
         Screening(summaries)
+        .settle(COMMITTED, F.col("is_written"))
         .reject("bad_line", F.col("faults") > 0)
         .reject("repeats_key", F.col("most_copies") > 1)
-        .reject("key_stored", F.col("stored_keys") > 0)
+        .reject("key_stored", F.col("has_stored_key"))
+        .reject("key_committed", F.col("has_committed_key"))
     )

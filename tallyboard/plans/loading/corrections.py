@@ -47,22 +47,25 @@ def corrected(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([sales.join(changes, list(SALES.key), "left_anti"), _upserts(changes)])
 
 
+def store_corrections(store: Store) -> DataFrame:
+    """Merge the corrections into the stored sales, and return the sales that they wrote."""
+    screened = screen_corrections(store.read(CORRECTIONS), store.read(AGENTS), store.read(PRODUCTS))
+    set_aside(store, CORRECTIONS, screened, USABLE)
+    changes = materialize(final_changes(screened))
+    store.open(SALES).merge(_upserts(changes), superseded=changes)
+    return _upserts(changes)
+
+
 def apply_sale_corrections(spark: SparkSession, location: Location) -> DataFrame:
     """Update, insert and delete sales, and return all sales with the ``origin`` of each.
 
-    Only the folders that hold a changed sale are written again, and the table switches to them
+    Only the days that hold a changed sale are written again, and the table switches to them
     at once. Applying the same corrections again leaves the same sales.
     """
     store = Store(spark, location)
-    sales = store.open(SALES)
-    before = sales.read()
-    screened = screen_corrections(store.read(CORRECTIONS), store.read(AGENTS), store.read(PRODUCTS))
-    set_aside(store, CORRECTIONS, screened, USABLE)
-    changes = materialize(final_changes(screened))
-    upserts = _upserts(changes)
-    sales.merge(upserts, superseded=changes)
-
+    before = store.open(SALES)
+    upserts = store_corrections(store)
     key = list(SALES.key)
     updated = already_stored(before, upserts).select(*key, F.lit("updated").alias("origin"))
     origins = upserts.select(*key).join(updated, key, "left").fillna({"origin": "inserted"})
-    return sales.read().join(origins, key, "left").fillna({"origin": "stored"})
+    return store.read(SALES).join(origins, key, "left").fillna({"origin": "stored"})

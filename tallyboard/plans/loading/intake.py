@@ -1,15 +1,17 @@
-"""What all loads share: numbering new rows, and setting rejected lines aside."""
+"""What all loads share: numbering new rows, remembering loaded lines, and quarantining others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.joins import lookup
 from tallyboard.operators.ordered import running, sum_so_far
 from tallyboard.operators.screening import OUTCOME
-from tallyboard.schema import TEXT, Table
+from tallyboard.schema import ID, TEXT, Partition, Table
 from tallyboard.sources.store import Store
 
 LOADED = "loaded"
 USABLE = "usable"
+WAS_LOADED = "was_loaded"
 
 
 class RejectedLinesError(ValueError):
@@ -26,6 +28,52 @@ def quarantine_of(feed: Table) -> Table:
     return Table(f"rejected_{feed.name}", {**feed.columns, OUTCOME: TEXT}, feed.key)
 
 
+def load_log_of(table: Table) -> Table:
+    """The table that remembers the lines from which loads have appended rows to another."""
+    columns = dict(line_id=ID, content_hash=ID, load_no="int")
+    return Table(f"loaded_{table.name}", columns, ("line_id",), Partition("load", "load_no"))
+
+
+class AppendingLoad:
+    """Appends lines to a table, and knows them again, so that a rerun repeats the first verdicts.
+
+    Loads are numbered. The lines are logged first, and the append then records the load's number
+    with the table, so the log of a load that stopped in between never counts. Nor does any, once
+    the whole table has been replaced.
+    """
+
+    def __init__(self, store: Store, table: Table):
+        self.target = store.open(table)
+        self._table = table
+        self._log = store.open(load_log_of(table))
+        self._number = self.target.version.batch_id + 1
+
+    def marked(self, lines: DataFrame) -> DataFrame:
+        """Add ``WAS_LOADED``: whether an earlier load appended this line, with the same values."""
+        if not self._number:
+            return lines.withColumn(WAS_LOADED, F.lit(False))
+        hashed = lines.withColumn("content_hash", self._content_hash())
+        completed = self._log.read(range(self._number))
+        known = lookup(hashed, completed, ["line_id", "content_hash"], "left")
+        return known.select(*lines.columns, F.isnotnull("load_no").alias(WAS_LOADED))
+
+    def append(self, accepted: DataFrame) -> None:
+        """Append those of the marked lines that no earlier load has."""
+        new = accepted.where(~F.col(WAS_LOADED))
+        entries = {"content_hash": self._content_hash(), "load_no": F.lit(self._number)}
+        self._log.replace(new.withColumns(entries), [self._number])
+        self.target.append(new, self._number)
+
+    def _content_hash(self) -> Column:
+        columns = self._table.columns.items()
+        return F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in columns))
+
+
+def keeping_loaded(marked: DataFrame) -> DataFrame:
+    """Judged lines, of which those that an earlier load appended are not their own duplicates."""
+    return marked.withColumn(OUTCOME, F.when(F.col(WAS_LOADED), LOADED).otherwise(F.col(OUTCOME)))
+
+
 def set_aside(
     store: Store, feed: Table, lines: DataFrame, accepted: str, strict: bool = False
 ) -> DataFrame:

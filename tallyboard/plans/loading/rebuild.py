@@ -1,9 +1,12 @@
 """Setting up a whole sales database from a roster and a catalogue feed."""
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.defaults import OPEN_END, PLAN_YEAR, SEED
 from tallyboard.functions.money import WORKING
+from tallyboard.functions.text import hidden_text
 from tallyboard.plans.dashboard.figures import DASHBOARD
 from tallyboard.plans.loading.agents import initial_credential, replace_agents
 from tallyboard.plans.loading.products import load_products
@@ -12,11 +15,13 @@ from tallyboard.plans.quality.stored import require_intact, verify_stored_tables
 from tallyboard.plans.targets.planning import plan_targets
 from tallyboard.schema import STORED_TABLES, TOTAL
 from tallyboard.sources.catalog import Namespace
+from tallyboard.sources.files import Folder
 from tallyboard.sources.store import Location, Store
 
 DEFAULT_NAMESPACE = "tallyboard"
 # A trial run must not take the place of the tables that SQL clients use.
 TRIAL_NAMESPACE = "tallyboard_trial"
+CREDENTIAL_SECRET = "_secrets/initial_credentials"
 
 
 def dashboard_view(namespace: str) -> str:
@@ -52,6 +57,14 @@ def _default_namespace(store: Store) -> str:
     return TRIAL_NAMESPACE if store.is_trial else DEFAULT_NAMESPACE
 
 
+def _credential_secret(store: Store) -> str:
+    """The warehouse's own random secret, which is made on first use."""
+    warehouse = Folder(store.spark, store.folders.warehouse)
+    if not warehouse.has(CREDENTIAL_SECRET):
+        warehouse.create_text(CREDENTIAL_SECRET, secrets.token_hex(32))
+    return warehouse.read_text(CREDENTIAL_SECRET)
+
+
 def _emptied_namespace(store: Store, name: str) -> Namespace:
     namespace = Namespace(store.spark, name, store.path("_catalog"))
     namespace.drop_view(DASHBOARD.name)
@@ -87,8 +100,8 @@ def rebuild_sales_database(
     """Start from empty tables, load agents and products, derive targets and sales, and verify all.
 
     The namespace stays empty until the new tables have passed, so a run that stops midway shows
-    nothing partial. The same seed gives the same tables. That includes the initial credentials,
-    so keep the seed secret if anyone is to sign in. Returns the rows of the dashboard view.
+    nothing partial. The same seed gives the same tables in the same warehouse. Initial credentials
+    come from a random secret that is kept there. Returns the rows of the dashboard view.
     """
     store = Store(spark, location)
     namespace = namespace or _default_namespace(store)
@@ -96,7 +109,7 @@ def rebuild_sales_database(
     for table in reversed(STORED_TABLES):
         store.open(table).clear()
 
-    replace_agents(store, initial_credential(secret=str(seed)))
+    replace_agents(store, initial_credential(hidden_text(spark, _credential_secret(store))))
     load_products(spark, store.folders)
     plan_targets(spark, store.folders, year=year)
     synthesize_sales(spark, store.folders, year=year, seed=seed)

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.conversion import read_amount, read_time, storable_time
-from tallyboard.functions.times import day_of
 from tallyboard.operators.screening import OUTCOME, Screening
-from tallyboard.plans.loading.intake import LOADED, set_aside
+from tallyboard.plans.loading.intake import LOADED, AppendingLoad, keeping_loaded, set_aside
 from tallyboard.schema import AGENTS, PRODUCTS, SALES, SALES_FEED
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
+from tallyboard.sources.versioned import VersionedTable
 
 # The columns that arrive as text, and where a typed line keeps each text.
 RAW = {name: f"raw_{name}" for name in ("sale_ts", "quantity", "unit_price")}
@@ -62,20 +62,10 @@ def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def already_stored(sales: DataFrame, lines: DataFrame) -> DataFrame:
-    """The stored sales whose key is on an incoming line.
-
-    A feed covers few of the days in the history. The scan skips files outside their range, and
-    sales on other days are dropped before any shuffle. The list of days is safe to broadcast,
-    as the calendar bounds it.
-    """
-    days = lines.select(day_of("sale_ts").alias("day")).distinct()
-    first, last = (lines.agg(edge("sale_ts")).scalar() for edge in (F.min, F.max))
-    return (
-        sales.where(F.col("sale_ts").between(first, last))
-        .join(F.broadcast(days), day_of("sale_ts") == F.col("day"), "left_semi")
-        .join(lines.select(*SALES.key).distinct(), list(SALES.key), "left_semi")
-    )
+def already_stored(sales: VersionedTable, lines: DataFrame) -> DataFrame:
+    """The stored sales whose key is on an incoming line. Only the days of the lines are read."""
+    keys = lines.select(*SALES.key).distinct()
+    return sales.read(sales.partitions_of(lines)).join(keys, list(SALES.key), "left_semi")
 
 
 def conform_sales_feed(spark: SparkSession, location: Location) -> DataFrame:
@@ -95,12 +85,13 @@ def load_sales(spark: SparkSession, location: Location, *, strict: bool = False)
     """Append the valid till lines to the sales, and report every line's outcome.
 
     A sale that is already stored, or that came on an earlier line, is a duplicate. Loading a
-    feed again therefore adds nothing.
+    feed again adds nothing, and leaves the same outcomes and quarantine.
     """
     store = Store(spark, location)
-    sales = store.open(SALES)
+    load = AppendingLoad(store, SALES)
     screened = screened_lines(store, store.read(SALES_FEED))
-    lines = settle_keys(screened, already_stored(sales.read(), screened))
+    stored = already_stored(load.target, screened)
+    lines = keeping_loaded(settle_keys(load.marked(screened), stored))
     set_aside(store, SALES_FEED, as_sent(lines), LOADED, strict)
-    sales.append(lines.where(F.col(OUTCOME) == LOADED))
+    load.append(lines.where(F.col(OUTCOME) == LOADED))
     return lines.select("line_id", OUTCOME, *SALES.columns)

@@ -6,7 +6,13 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.money import to_cents
 from tallyboard.operators.screening import OUTCOME, Screening
-from tallyboard.plans.loading.intake import LOADED, USABLE, set_aside
+from tallyboard.plans.loading.intake import (
+    LOADED,
+    USABLE,
+    AppendingLoad,
+    keeping_loaded,
+    set_aside,
+)
 from tallyboard.schema import AGENTS, STARTS_ON_NEW_YEAR, TARGET_FEED, TARGETS
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -24,16 +30,20 @@ def screen_targets(feed: DataFrame, agents: DataFrame) -> Screening:
 
 
 def load_targets(spark: SparkSession, location: Location, *, strict: bool = False) -> DataFrame:
-    """Append the feed's valid targets. A stored target, or the first one sent, is never changed."""
+    """Append the feed's valid targets. A stored target, or the first one sent, is never changed.
+
+    Loading a feed again adds nothing, and leaves the same outcomes and quarantine.
+    """
     store = Store(spark, location)
-    targets = store.open(TARGETS)
-    lines = materialize(
+    load = AppendingLoad(store, TARGETS)
+    judged = (
         screen_targets(store.read(TARGET_FEED), store.read(AGENTS))
         .reject_repeats("duplicate", TARGETS.key)
-        .reject_stored("duplicate", targets.read(), TARGETS.key)
+        .reject_stored("duplicate", load.target.read(), TARGETS.key)
         .accept(LOADED)
     )
-    targets.append(set_aside(store, TARGET_FEED, lines, LOADED, strict))
+    lines = materialize(keeping_loaded(load.marked(judged)))
+    load.append(set_aside(store, TARGET_FEED, lines, LOADED, strict))
     stored_amount = F.when(F.col(OUTCOME) == LOADED, to_cents("target_amount"))
     return lines.select("line_id", OUTCOME, *TARGETS.key, stored_amount.alias("target_amount"))
 
@@ -70,5 +80,5 @@ def merge_targets(spark: SparkSession, location: Location) -> DataFrame:
     lines = screen_targets(store.read(TARGET_FEED), store.read(AGENTS)).accept(USABLE)
     revisions = latest_revisions(set_aside(store, TARGET_FEED, lines, USABLE))
     merged = materialize(revised(targets.read(), revisions))
-    targets.replace(merged)
+    targets.merge(merged.where(F.col("merge_result") != "unchanged"))
     return merged

@@ -4,6 +4,7 @@ from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,8 +29,9 @@ from tallyboard.schema import (
     SALES_FEED,
     TARGET_FEED,
     TARGETS,
+    days_of,
 )
-from tallyboard.specs import expand
+from tallyboard.specs import expand, spec_sql
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.tables import deliver
 
@@ -136,15 +138,36 @@ def test_a_load_that_is_stopped_restarted_and_repeated_writes_each_row_once(
         load(spark, folders)
     assert not store.open(table).written
 
-    load(spark, folders)
-    assert_holds(table, table_sql)
     rejected = f"{feed.name} f JOIN ({rejected_sql}) USING ({feed.key[0]})"
-    assert_holds(quarantine_of(feed), f"SELECT DISTINCT f.*, outcome FROM {rejected}")
-
-    load(spark, folders)
-    assert_holds(table, table_sql)
-    quarantined = store.read(quarantine_of(feed))
-    assert quarantined.count() == quarantined.select(*feed.key).distinct().count()
+    for _ in range(2):
+        report = load(spark, folders)
+        assert_holds(table, table_sql)
+        assert_holds(quarantine_of(feed), f"SELECT DISTINCT f.*, outcome FROM {rejected}")
+    if "outcome" in report.columns:
+        assert_matches_sql(report, spec_sql(load.__name__), awkward)
+
+
+def test_lines_are_loaded_anew_once_the_whole_table_has_been_replaced(spark, shop_with):
+    folders = shop_with(target_feed=[(1, 1000, "2030-01-01", 5)])
+    load_targets(spark, folders)
+    Store(spark, folders).open(TARGETS).clear()
+    load_targets(spark, folders)
+    assert Store(spark, folders).read(TARGETS).count() == 1
+
+
+def test_one_correction_rewrites_one_day_and_a_year_reads_its_own_folders(spark, shop_with):
+    days = ["2021-05-04", "2021-05-05", "2023-05-04", "2023-05-05"]
+    folders = shop_with(agent_sales=[(day, 1000, 2000, 1, 1) for day in days])
+    apply_sale_corrections(spark, folders)
+    table = Path(folders.warehouse, SALES.name)
+    before = set(table.rglob("*.parquet"))
+    deliver(folders.source, CORRECTIONS, [(1, "2026-01-01", "upsert", days[3], 1000, 2000, 7, 1)])
+    assert sorted(row[3] for row in tuples(apply_sale_corrections(spark, folders))) == [1, 1, 1, 7]
+    (written,) = set(table.rglob("*.parquet")) - before
+    assert pq.read_metadata(written).num_rows == 1
+
+    year = Store(spark, folders).read(SALES, days_of(2021))
+    assert len(year.inputFiles()) == 1 and year.count() == 2
 
 
 @pytest.mark.parametrize("load", [load_agents, load_products, load_targets, load_sales])
