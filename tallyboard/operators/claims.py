@@ -5,51 +5,53 @@ one of its keys. A loser holds nothing, so a verdict can hang on a long chain of
 """
 
 from collections.abc import Sequence
+from itertools import groupby
+from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyboard.operators.components import connected_components
 from tallyboard.operators.joins import lookup, union_all
-from tallyboard.sources.scratch import materialize
-
-# The most claims that one task settles in sequence.
-SEQUENTIAL_CLAIMS = 50_000
+from tallyboard.operators.ordered import top_per_group
+from tallyboard.sources.scratch import LoopState, materialize
 
 _EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def losing_claimants(
-    claims: DataFrame, claimant: str, key: Sequence[str], sequential: int = SEQUENTIAL_CLAIMS
+    claims: DataFrame, claimant: str, key: Sequence[str], block_claims: int = 500_000
 ) -> DataFrame:
     """The ids of the claimants who lose. No claimant may name a key twice.
 
-    Each pass settles, in parallel, everyone who is first in line for all their keys and everyone
-    whom they beat. What the first pass leaves are chains, of which a pass would settle only one
-    link. Later passes therefore also walk through the earliest ``sequential`` claims in order.
+    Whoever is first in line for all their keys wins, which settles most conflicts at once, however
+    many want one key. What remains are chains. Claimants who are connected by keys form a conflict,
+    and the conflicts are settled side by side, each in the order of its ids and in blocks of
+    ``block_claims``, which bounds a task and does not affect the result.
     """
     key_text = F.to_json(F.struct(*key), _EXACT_TIMES)
-    pending = claims.select(F.col(claimant).alias("claimant"), key_text.alias("key"))
-    losers = [pending.select("claimant").limit(0)]
-    is_first_pass = True
-    while size := (contested := materialize(_contested(pending))).count():
-        if not is_first_pass and size <= sequential:
-            losers.append(materialize(_beaten_in_turn(contested, sequential)))
-            break
-        beaten = _beaten_by_leaders(contested)
-        if not is_first_pass:
-            beaten = beaten.union(_beaten_in_turn(contested, sequential))
+    loop, losers = LoopState(), []
+
+    def without(beaten: DataFrame, contested: DataFrame) -> DataFrame:
         losers.append(materialize(beaten.distinct()))
-        pending = lookup(contested.select("claimant", "key"), losers[-1], ["claimant"], "left_anti")
-        is_first_pass = False
+        return loop.advance(_contested(lookup(contested, losers[-1], ["claimant"], "left_anti")))
+
+    named = claims.select(F.col(claimant).cast("bigint").alias("claimant"), key_text.alias("key"))
+    pending = loop.advance(_contested(named))
+    while not (pending := without(_beaten_by_leaders(pending), pending)).isEmpty():
+        conflicts = connected_components(pending.selectExpr("claimant AS a", "first AS b"))
+        grouped = lookup(pending, conflicts.toDF("claimant", "conflict"), ["claimant"])
+        pending = loop.advance(grouped.drop("first"))
+        blocks = top_per_group(pending, ["conflict"], ["claimant", "key"], block_claims, "turn")
+        pending = without(_beaten_in_turn(blocks), pending)
     return union_all(losers).withColumnRenamed("claimant", claimant)
 
 
 def _contested(claims: DataFrame) -> DataFrame:
-    """The claims on keys that several claimants want, with the ``first`` and ``last`` of those."""
-    queues = claims.groupBy("key").agg(
-        F.min("claimant").alias("first"), F.max("claimant").alias("last")
-    )
-    return lookup(claims, queues.where(F.col("first") < F.col("last")), ["key"])
+    """The claims on keys that several claimants want, with the ``first`` of those."""
+    queues = claims.groupBy("key").agg(F.min("claimant").alias("first"), F.count("*").alias("size"))
+    return lookup(claims.select("claimant", "key"), queues.where("size > 1").drop("size"), ["key"])
 
 
 def _beaten_by_leaders(contested: DataFrame) -> DataFrame:
@@ -61,28 +63,20 @@ def _beaten_by_leaders(contested: DataFrame) -> DataFrame:
     return beaten.select("claimant")
 
 
-def _beaten_in_turn(contested: DataFrame, count: int) -> DataFrame:
-    """The claimants whom the earliest ``count`` claims show to lose, taken one after another."""
-    turns = (
-        contested.orderBy("claimant")
-        .limit(count)
-        .groupBy("claimant")
-        .agg(F.collect_list(F.struct("key", "last")).alias("wanted"))
-        .agg(F.sort_array(F.collect_list(F.struct("claimant", "wanted"))).alias("turns"))
-    )
-    start = F.struct(
-        F.array().cast("array<struct<key: string, last: bigint>>").alias("held"),
-        F.array().cast("array<bigint>").alias("losers"),
-    )
-    return turns.select(
-        F.explode(F.aggregate("turns", start, _take_turn)["losers"]).alias("claimant")
-    )
-
-
-def _take_turn(state: Column, turn: Column) -> Column:
-    """The state after one more turn. Keys that nobody later wants are forgotten."""
-    held = F.concat(state["held"], turn["wanted"])
-    as_winner = state.withField("held", F.filter(held, lambda key: key["last"] > turn["claimant"]))
-    as_loser = state.withField("losers", F.array_append(state["losers"], turn["claimant"]))
-    is_beaten = F.arrays_overlap(state["held"]["key"], turn["wanted"]["key"])
-    return F.when(is_beaten, as_loser).otherwise(as_winner)
+def _beaten_in_turn(blocks: DataFrame) -> DataFrame:
+    """The claimants who lose when the claims of each block are taken one after another."""
+
+    # Being local, the function travels to the executors by itself, without this package.
+    def settle(block: pa.Table) -> pa.Table:
+        block = block.sort_by("turn")
+        claims = zip(block["claimant"].to_pylist(), block["key"].to_pylist(), strict=True)
+        held, beaten = set(), []
+        for claimant, own in groupby(claims, itemgetter(0)):
+            keys = set(map(itemgetter(1), own))
+            if held.isdisjoint(keys):
+                held |= keys
+            else:
+                beaten.append(claimant)
+        return pa.table({"claimant": pa.array(beaten, pa.int64())})
+
+    return blocks.groupBy("conflict").applyInArrow(settle, "claimant bigint")
