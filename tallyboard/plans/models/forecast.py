@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import REPORT_YEAR
 from tallyboard.functions.money import as_total, net_amount, or_zero
-from tallyboard.functions.times import before_year
-from tallyboard.schema import SALES, Table
+from tallyboard.schema import SALES, Table, days_before
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
@@ -27,7 +26,6 @@ FORECAST_ERRORS = Table(
     key=("forecast_year",),
 )
 
-HISTORY_YEARS = 4
 _LEAST_SEASON = 0.01
 
 
@@ -37,14 +35,12 @@ def forecast_agent_sales(
     """Forecast the quarters of ``year`` for every agent who sold in the year before.
 
     The forecast is the agent's level times the company's seasonal pattern. The level is a mean
-    over the quarters since the agent started, each weighing ``decay`` times the one after it. No
-    sale of ``year`` itself is used. The summed absolute error, beside that of simply repeating
-    last year, is logged and written to the table ``forecast_errors``.
+    over the quarters since the agent started, each weighing ``decay`` times the one after it.
+    Every sale before ``year`` is used, and no later one. The summed absolute error, beside that of
+    simply repeating last year, is logged and written to the table ``forecast_errors``.
     """
     store = Store(spark, location)
-    sales = store.read(SALES).where(
-        ~before_year("sale_ts", year - HISTORY_YEARS) & before_year("sale_ts", year + 1)
-    )
+    sales = store.read(SALES, days_before(year + 1))
     # Quarters are counted from the first one of the forecast year, so history is negative.
     quarter = (F.year("sale_ts") - year) * 4 + F.quarter("sale_ts") - 1
     agents = materialize(
@@ -80,13 +76,21 @@ def _sold_in(quarter: Column) -> Column:
 
 
 def _seasonal_pattern(agents: DataFrame) -> list[float]:
-    """How each quarter of the year compares with an average one; flat without a year of sales."""
+    """How each quarter of the year compares with an average one; flat without a year of sales.
+
+    It adds up all runs of four quarters with sales. Each holds every season once, so a history
+    that starts in autumn does not favour autumn.
+    """
     history = agents.select(F.explode("sold").alias("quarter", "sales")).where("quarter < 0")
-    totals = dict(history.groupBy(F.pmod("quarter", F.lit(4))).sum("sales").collect())
-    if len(totals) < 4 or min(totals.values()) <= 0:
+    sold = dict(history.groupBy("quarter").sum("sales").collect())
+    totals = [0.0] * 4
+    for run in (range(first, first + 4) for first in sorted(sold)):
+        if all(sold.get(quarter, 0) > 0 for quarter in run):
+            for quarter in run:
+                totals[quarter % 4] += float(sold[quarter])
+    if not any(totals):
         return [1.0] * 4
-    overall = sum(totals.values())
-    return [max(float(4 * totals[season] / overall), _LEAST_SEASON) for season in range(4)]
+    return [max(4 * total / sum(totals), _LEAST_SEASON) for total in totals]
 
 
 def _level(seasons: Column, decay: float) -> Column:

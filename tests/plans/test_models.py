@@ -18,6 +18,7 @@ from tallyboard.plans.models.segments import STYLE, segment_agents
 from tallyboard.plans.models.unusual_sales import score_unusual_sales
 from tallyboard.schema import INPUT_TABLES
 from tests.support.compare import assert_matches_sql, duck, records, tuples
+from tests.support.tables import write_source
 
 SELLING_STYLES = """
     SELECT agent_id, avg(ln(quantity)) AS log_quantity,
@@ -100,6 +101,17 @@ def test_forecast_beats_last_year_without_looking_ahead(spark, medium, warehouse
     assert tuples(blind.drop("actual_sales")) == tuples(forecast.drop("actual_sales"))
 
 
+def test_the_oldest_sales_count_and_a_partial_year_favours_no_season(spark, tmp_path):
+    def forecasts(first_amount: int) -> list[float]:
+        quarters = [datetime(2021 + n // 4, 1 + n % 4 * 3, 1) for n in range(16)]
+        sales = [("2020-10-01", 1, 1, 1, first_amount), *((day, 1, 1, 1, 100) for day in quarters)]
+        source = write_source(tmp_path / str(first_amount), agent_sales=sales)
+        return [row[-1] for row in tuples(forecast_agent_sales(spark, source))]
+
+    assert forecasts(100) == pytest.approx([100] * 4)
+    assert forecasts(1000)[3] > 101
+
+
 def test_forecast_reports_the_facts_for_awkward_rows(spark, awkward):
     forecast = forecast_agent_sales(spark, awkward)
     facts = """
@@ -216,6 +228,15 @@ def test_sales_are_unusual_only_against_their_own_agent(spark, shop_with):
     assert ranked[3][5] > ranked[4][5] + 5
 
 
+def test_a_quantity_that_is_usual_only_for_another_product_ranks_first(spark, shop_with):
+    days = [datetime(2025, 1, 1, 10) + timedelta(days=day) for day in range(200)]
+    usual = [(day, 1000, *terms) for day in days for terms in ((2000, 1, 100), (2001, 500, 50))]
+    planted = (datetime(2024, 1, 1, 10), 1000, 2000, 500, 100)
+    scored = score_unusual_sales(spark, shop_with(agent_sales=[*usual, planted]))
+    first, second, *_ = sorted(tuples(scored), key=lambda row: -row[5])
+    assert (first[:5], first[-1]) == (planted, "quantity") and first[5] > second[5] + 5
+
+
 def test_every_awkward_sale_gets_a_score(spark, awkward):
     scored = score_unusual_sales(spark, awkward)
     assert_matches_sql(scored.select(scored.columns[:5]), "FROM agent_sales", awkward)
