@@ -1,5 +1,6 @@
 """Answering questions put to the dashboard: one page, a log of page views, or free SQL."""
 
+import json
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -72,6 +73,12 @@ REVIEW_PARAMETERS = (
     Parameter("warn_ratio", "numeric(5,4)", WARN_RATIO),
 )
 
+_EXACT_JSON = {
+    "ignoreNullFields": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+
 
 def query_database(
     spark: SparkSession,
@@ -79,10 +86,11 @@ def query_database(
     statements: Sequence[str],
     parameters: Sequence[Parameter] = (),
 ) -> list[DataFrame]:
-    """Run statements over the four stored tables and the view ``sales_dashboard``."""
+    """Run queries over the four stored tables and the view ``sales_dashboard``."""
     store = Store(spark, location)
     for table in STORED_TABLES:
-        store.read(table).createOrReplaceTempView(table.name)
+        # Spark would insert into a view of a bare table, but not into one of a projection.
+        table.conform(store.read(table)).createOrReplaceTempView(table.name)
     sales_dashboard(spark, location)
     return run_statements(spark, statements, parameters)
 
@@ -94,19 +102,22 @@ def run_statement_batch(
     statements: Sequence[str] = REVIEW_STATEMENTS,
     parameters: Sequence[Parameter] = REVIEW_PARAMETERS,
 ) -> DataFrame:
-    """Run SQL statements that share typed parameters; by default those of the year-end review.
+    """Run SQL queries that share typed parameters; by default those of the year-end review.
 
-    The results differ in their columns, so each row comes back as JSON beside the number of its
-    statement. ``query_database`` returns them as separate, typed DataFrames instead.
+    The results differ in their columns, so they come back as JSON beside the number of their
+    statement: one ``header`` with the columns' names and types, and any number of ``row``.
+    ``query_database`` returns them as separate, typed DataFrames instead.
     """
     if not statements:
         raise ValueError("give at least one statement")
-    as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
-    results = query_database(spark, location, statements, parameters)
-    return union_all(
-        result.select(F.lit(number).alias("result_set"), as_json.alias("result_row"))
-        for number, result in enumerate(results, start=1)
-    )
+    parts = []
+    for number, result in enumerate(query_database(spark, location, statements, parameters), 1):
+        contents = {
+            "header": spark.sql("VALUES (0)").select(F.lit(json.dumps(result.dtypes))),
+            "row": result.select(F.to_json(F.struct("*"), _EXACT_JSON)),
+        }
+        parts += [rows.select(F.lit(number), F.lit(kind), "*") for kind, rows in contents.items()]
+    return union_all(part.toDF("result_set", "row_kind", "result_row") for part in parts)
 
 
 def agent_page(
@@ -133,10 +144,8 @@ def agent_page_queries(
 ) -> DataFrame:
     """One user's page: the figures as result set 1, above the sales history as result set 2.
 
-    Without a name it is the page of the agent with the most sales. An unknown name gives no rows.
+    An anonymous or unknown user gets no rows.
     """
-    if user_name is None:
-        user_name = _busiest_user(Store(spark, location))
     stacked = union_all(
         result.withColumn("result_set", F.lit(number))
         for number, result in enumerate(agent_page(spark, location, user_name, as_of), start=1)
@@ -144,10 +153,12 @@ def agent_page_queries(
     return stacked.select("result_set", "row_no", "agent_id", *SHOWN_FIGURES, *SHOWN_DETAILS)
 
 
-def _busiest_user(store: Store) -> str | None:
+def busiest_agent_page(spark: SparkSession, location: Location) -> DataFrame:
+    """The page of the agent with the most sales, which is the heaviest one to answer."""
+    store = Store(spark, location)
     counts = store.read(SALES).groupBy("agent_id").count().join(store.read(AGENTS), "agent_id")
     busiest = counts.orderBy(F.desc("count"), "agent_id").select("user_name").first()
-    return None if busiest is None else busiest.user_name
+    return agent_page_queries(spark, location, user_name=busiest and busiest.user_name)
 
 
 def answer_dashboard_requests(spark: SparkSession, location: Location) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Running SQL statements with named, typed parameters. Values are bound, never pasted in."""
+"""Running SQL queries with named, typed parameters. Values are bound, never pasted in."""
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 # The type names of Transact-SQL databases, and the Spark type that holds the values of each.
 SPARK_TYPES = {
@@ -40,18 +40,25 @@ SPARK_TYPES = {
     "xml": "string",
 }
 
-# Spark binds only literals. These are the literals of the types that no Python value stands for.
-_LITERAL_FORMS = {
-    "smallint": "{}S",
-    "bigint": "{}L",
-    "float": "{}F",
-    "date": "DATE '{}'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '{}'",
-    "timestamp_ltz": "TIMESTAMP_LTZ '{}'",
-    "interval hour to second": "{}",
+# The least and greatest values of the types that hold less than their Spark types do.
+RANGES = {
+    "tinyint": ("0", "255"),
+    "smallmoney": ("-214748.3648", "214748.3647"),
+    "money": ("-922337203685477.5808", "922337203685477.5807"),
+    "smalldatetime": ("1900-01-01", "2079-06-06 23:59:00"),
+    "datetime": ("1753-01-01", "9999-12-31 23:59:59.997"),
 }
+
+# A marker, or else a string, quoted name or comment, inside which a colon is none.
+_MARKER = re.compile(
+    r"""(?<![\w:`)\]]):(?P<name>\w+) | \b[rR]'[^']*' | \b[rR]"[^"]*"
+      | '(?:[^'\\]|\\.)*' | "(?:[^"\\]|\\.)*" | `[^`]*` | --[^\n]* | /\*.*?\*/""",
+    re.DOTALL | re.VERBOSE,
+)
 _TYPE_NAME = re.compile(r"(\w+)(\([\w, ]+\))?")
 _DEFAULT_DECIMAL_SIZE = "(18,0)"
+# Spark cannot compare variants, so such a parameter keeps the type of its value.
+_UNTYPED = "variant"
 
 
 def spark_type(type_name: str) -> str:
@@ -77,23 +84,51 @@ def run_statements(
 ) -> list[DataFrame]:
     """One result per statement, in order, also where it is empty.
 
-    A value that does not fit its parameter's type raises before any statement is run.
+    Nothing is run if a statement is anything but a query, or a value does not fit its type. Spark
+    would take a parameter's type from its value, so each marker is cast to the declared one.
     """
-    bound = {parameter.name: _literal(spark, parameter) for parameter in parameters}
-    return [spark.sql(statement, args=bound) for statement in statements]
-
-
-def _literal(spark: SparkSession, parameter: Parameter) -> Column:
-    kind, value = spark_type(parameter.type_name), parameter.value
-    if value is None or kind == "variant":
-        return F.lit(value)
-    typed = F.lit(value if isinstance(value, bytes) else str(value)).cast(kind)
-    if kind == "timestamp_ltz":
-        typed = F.date_format(typed, "yyyy-MM-dd HH:mm:ss.SSSSSSXXX")
-    elif kind in _LITERAL_FORMS:
-        typed = typed.cast("string")
-    (converted,) = spark.sql("VALUES (0)").select(typed).first()
-    if converted is None:
-        raise ValueError(f"parameter {parameter.name} is no valid {parameter.type_name}")
-    form = _LITERAL_FORMS.get(kind)
-    return F.lit(converted) if form is None else F.expr(form.format(converted))
+    types = {parameter.name: spark_type(parameter.type_name) for parameter in parameters}
+    values = {parameter.name: _bindable(parameter) for parameter in parameters}
+
+    def typed(found: re.Match) -> str:
+        kind = types.get(found["name"], _UNTYPED)
+        return found[0] if kind == _UNTYPED else f"CAST({found[0]} AS {kind})"
+
+    def run(statement: str) -> DataFrame:
+        return spark.sql(_MARKER.sub(typed, statement), args=values)
+
+    for number, statement in enumerate(statements, start=1):
+        _require_query(spark, number, statement)
+    if parameters:
+        fitting = run(f"SELECT {', '.join(map(_fits, parameters))} FROM VALUES (0)").first()
+        for parameter, fits in zip(parameters, fitting, strict=True):
+            if not fits and parameter.value is not None:
+                raise ValueError(f"parameter {parameter.name} is no valid {parameter.type_name}")
+    return [run(statement) for statement in statements]
+
+
+def _require_query(spark: SparkSession, number: int, statement: str) -> None:
+    """Ask Spark's own parser, since ``spark.sql`` would carry out a command at once."""
+    try:
+        spark._jsparkSession.sessionState().sqlParser().parseQuery(statement.rstrip("; \t\n"))
+    except ParseException as error:
+        raise ValueError(f"statement {number} is not a query: {error.getMessage()}") from error
+
+
+def _bindable(parameter: Parameter) -> object:
+    """The value as text, which a cast converts exactly and past any time zone."""
+    is_untyped = spark_type(parameter.type_name) == _UNTYPED
+    as_given = is_untyped or isinstance(parameter.value, bytes | None)
+    return parameter.value if as_given else str(parameter.value)
+
+
+def _fits(parameter: Parameter) -> str:
+    """SQL for whether a value lies within the range or length of its declared type."""
+    name, size = _TYPE_NAME.fullmatch(parameter.type_name.strip().lower()).groups("")
+    kind = spark_type(parameter.type_name)
+    if name in RANGES:
+        least, greatest = (f"CAST('{bound}' AS {kind})" for bound in RANGES[name])
+        return f":{parameter.name} BETWEEN {least} AND {greatest}"
+    if kind in ("string", "binary") and size[1:-1].isdigit():
+        return f"length(:{parameter.name}) <= {size}"
+    return f":{parameter.name} IS NOT NULL"

@@ -3,8 +3,10 @@
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tallyboard import Store
 from tallyboard.plans.dashboard.documents import STATEMENTS, dashboard_tiles, render_statements
@@ -18,8 +20,10 @@ from tallyboard.plans.dashboard.history import page_of_sales, sales_details
 from tallyboard.plans.dashboard.questions import agent_page_queries, run_statement_batch
 from tallyboard.plans.dashboard.upkeep import PRICED_SALES, publish_priced_sales, refresh_dashboard
 from tallyboard.plans.loading.corrections import apply_sale_corrections
+from tallyboard.plans.loading.products import upsert_products
+from tallyboard.plans.loading.sales import load_sales
 from tallyboard.plans.loading.targets import merge_targets
-from tallyboard.schema import SALES
+from tallyboard.schema import SALES, SALES_FEED
 from tallyboard.sources.statements import Parameter
 from tests.support.compare import assert_same_rows, tuples
 from tests.support.tables import deliver
@@ -91,7 +95,12 @@ def test_consecutive_pages_cover_the_sales_once(spark, shop):
 # The last name is an injection attempt, made up for the test.
 @pytest.mark.parametrize(
     ("user_name", "rows"),
-    [("ÅSA ", [(1, 1, 1002), (2, 1, 1002)]), ("bo", [(2, 1, 1003)]), ("x' OR '1'='1' --", [])],
+    [
+        ("ÅSA ", [(1, 1, 1002), (2, 1, 1002)]),
+        ("bo", [(2, 1, 1003)]),
+        (None, []),
+        ("x' OR '1'='1' --", []),
+    ],
 )
 def test_page_keeps_its_result_numbers_and_treats_names_as_data(spark, shop, user_name, rows):
     page = agent_page_queries(spark, shop, user_name=user_name)
@@ -102,10 +111,39 @@ def test_statement_batch(spark, shop):
     statements = [
         "SELECT sku FROM products WHERE list_price > :least",
         "SELECT user_name, sales_prev_year FROM sales_dashboard WHERE sales > :least",
+        "SELECT TIMESTAMP_NTZ '2025-03-09 02:30:00.123456' AS at",
     ]
     least = Parameter("least", "money", "900")
     results = run_statement_batch(spark, shop, statements=statements, parameters=[least])
-    assert tuples(results) == [(2, '{"user_name":"eva.berg","sales_prev_year":null}')]
+    assert tuples(results) == [
+        (1, "header", '[["sku", "string"]]'),
+        (2, "header", '[["user_name", "string"], ["sales_prev_year", "decimal(38,4)"]]'),
+        (2, "row", '{"user_name":"eva.berg","sales_prev_year":null}'),
+        (3, "header", '[["at", "timestamp_ntz"]]'),
+        (3, "row", '{"at":"2025-03-09T02:30:00.123456"}'),
+    ]
+
+
+@pytest.mark.parametrize(
+    "command",
+    [
+        "INSERT INTO sales_targets VALUES (999, DATE '2021-03-03', NULL)",
+        "WITH t AS (FROM sales_targets) INSERT INTO sales_targets SELECT * FROM t",
+        "FROM sales_targets INSERT INTO sales_targets SELECT *",
+        "INSERT OVERWRITE DIRECTORY '{source}/products.parquet' USING parquet SELECT 1 AS n",
+        "EXECUTE IMMEDIATE 'DROP VIEW products'",
+        "SELECT 1; DROP VIEW products",
+    ],
+)
+def test_a_batch_refuses_anything_but_queries(spark, shop_with, command):
+    folders = shop_with()
+    files = set(Path(folders.source).rglob("*"))
+    statements = ["SELECT 1", command.format(source=folders.source)]
+    with pytest.raises(ValueError, match="statement 2 is not a query"):
+        run_statement_batch(spark, folders, statements=statements, parameters=[])
+    with pytest.raises(AnalysisException):
+        spark.sql("INSERT INTO sales_targets VALUES (999, DATE '2021-03-03', NULL)")
+    assert set(Path(folders.source).rglob("*")) == files
 
 
 def test_year_end_review(spark, shop_with):
@@ -113,7 +151,7 @@ def test_year_end_review(spark, shop_with):
         sales_targets=[(1000, "2025-01-01", 100), (1001, "2025-01-01", 100)],
         agent_sales=[("2025-02-01", 1000, 2000, 1, 90), ("2025-03-01", 1003, 2000, -2, 5)],
     )
-    results = tuples(run_statement_batch(spark, folders))
+    results = tuples(run_statement_batch(spark, folders).where("row_kind = 'row'").drop("row_kind"))
     assert [(number, list(json.loads(row).values())) for number, row in results] == [
         (1, ["eva.lind", 100, None, None]),
         (2, ["00000001", "Desk", 2]),
@@ -124,8 +162,8 @@ def test_year_end_review(spark, shop_with):
 def test_statements_are_paged_and_replace_earlier_ones(spark, shop_with):
     folders = shop_with(report_templates=[("statement", "<%=Status%>:<%=SalesDetails%>")])
     render_statements(spark, folders, page_size=1)
-    render_statements(spark, folders, page_size=3)
-    pages = tuples(Store(spark, folders).read(STATEMENTS))
+    pages = tuples(render_statements(spark, folders, page_size=3))
+    assert tuples(spark.read.parquet(f"{folders.warehouse}/{STATEMENTS.name}")) == pages
     assert [page[:3] for page in pages] == [(1000, 1, 3), (1000, 2, 1), (1001, 1, 3), (1002, 1, 1)]
     assert pages[1][3] == (
         "green:<tr><td>2020-12-31</td><td>Desk</td>"
@@ -136,12 +174,18 @@ def test_statements_are_paged_and_replace_earlier_ones(spark, shop_with):
 def test_publishing_one_year_leaves_the_others(spark, shop_with):
     folders = shop_with()
     publish_priced_sales(spark, folders)
-    before = set(Store(spark, folders).open(PRICED_SALES).version.folders)
+    table = Path(folders.warehouse, PRICED_SALES.name)
+    before = set(table.rglob("*.parquet"))
     deliver(folders.source, SALES, [(f"{year}-07-01", 1000, 2000, 1, 1) for year in (2021, 2022)])
-    years = tuples(publish_priced_sales(spark, folders, year=2022).groupBy("sale_year").count())
+    publish_priced_sales(spark, folders, year=2024)
+    published = publish_priced_sales(spark, folders, year=2022)
+    years = tuples(published.groupBy("sale_year").count())
     assert years == [(2020, 1), (2021, 1), (2022, 2), (2023, 4), (2025, 1), (2099, 1)]
-    after = set(Store(spark, folders).open(PRICED_SALES).version.folders)
-    assert [folder.partition("/")[2] for folder in before ^ after] == ["sale_year=2022"] * 2
+    assert_same_rows(spark.read.parquet(str(table)).select(published.columns), published)
+    changed = before ^ set(table.rglob("*.parquet"))
+    assert {file.parent for file in changed} == {table / "sale_year=2022"}
+    everything = {file.name for file in Path(folders.warehouse).rglob("*.parquet")}
+    assert {file.name for file in before} < everything
 
 
 def test_a_repeated_refresh_equals_a_dashboard_of_the_changed_tables(spark, awkward, warehouse_on):
@@ -154,3 +198,17 @@ def test_a_repeated_refresh_equals_a_dashboard_of_the_changed_tables(spark, awkw
     again = refresh_dashboard(spark, folders)
     assert tuples(again.select("refresh_result").distinct()) == [("same",)]
     assert_same_rows(Store(spark, folders).read(DASHBOARD), refreshed)
+
+
+def test_a_refresh_takes_in_whatever_was_loaded_since_the_last(spark, shop_with):
+    folders = shop_with(product_feed=[(1, "2026-01-01", "00000001", "Desk", None, None, 200)])
+    refresh_dashboard(spark, folders)
+    for agent_id in (1000, 1001):
+        line = (agent_id, 1, "2026-01-05", "", agent_id, 2000, "9", "100")
+        deliver(folders.source, SALES_FEED, [line])
+        load_sales(spark, folders)
+        restated = refresh_dashboard(spark, folders).where("refresh_result = 'restated'")
+        assert tuples(restated.select("agent_id", "from_date")) == [(agent_id, Y2023)]
+    upsert_products(spark, folders)
+    refresh_dashboard(spark, folders)
+    assert_same_rows(Store(spark, folders).read(DASHBOARD), sales_dashboard(spark, folders))

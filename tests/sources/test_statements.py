@@ -22,7 +22,9 @@ BINDINGS = [
     ("int", "-7", "int", -7),
     ("bigint", -5, "bigint", -5),
     ("numeric(5,2) decimal(5,2)", "123.455", "decimal(5,2)", Decimal("123.46")),
-    ("smallmoney money", 0.5, "decimal(4,4)", Decimal("0.5")),
+    ("numeric(9,3)", 1, "decimal(9,3)", Decimal(1)),
+    ("smallmoney", 0.5, "decimal(10,4)", Decimal("0.5")),
+    ("money", 0.5, "decimal(19,4)", Decimal("0.5")),
     ("float", "1e3", "double", 1000.0),
     ("real", 1.5, "float", 1.5),
     ("smalldatetime datetime datetime2(7)", SKIPPED_HOUR, "timestamp_ntz", SKIPPED_HOUR),
@@ -63,3 +65,31 @@ def test_a_value_that_does_not_fit_raises(spark, type_name, value):
 def test_an_unknown_type_raises():
     with pytest.raises(ValueError, match="unknown type"):
         spark_type("geography")
+
+
+@pytest.mark.parametrize("type_name", ["int", "money", "datetime2", "time", "nvarchar(5)", "image"])
+def test_a_null_keeps_its_declared_type(spark, type_name):
+    (result,) = run_statements(spark, ["SELECT :p AS p"], [Parameter("p", type_name, None)])
+    assert (result.dtypes, tuples(result)) == ([("p", spark_type(type_name))], [(None,)])
+
+
+@pytest.mark.parametrize(
+    ("type_name", "value"),
+    [
+        ("tinyint", -300),
+        ("tinyint", 256),
+        ("smallmoney", 214749),
+        ("datetime", "1752-12-31"),
+        ("char(2)", "abc"),
+    ],
+)
+def test_a_value_beyond_its_declared_range_raises(spark, type_name, value):
+    with pytest.raises(ValueError, match="no valid"):
+        run_statements(spark, ["SELECT :p"], [Parameter("p", type_name, value)])
+
+
+def test_a_colon_in_a_string_name_comment_or_type_is_no_marker(spark):
+    statement = r"SELECT 'it\'s :p' AS `:p`, /* ' */ :p, CAST(NULL AS struct<a:int>) LIMIT :int;"
+    parameters = [Parameter("p", "bigint", 1), Parameter("int", "int", 5)]
+    (result,) = run_statements(spark, [statement], parameters)
+    assert (result.columns[0], tuples(result)) == (":p", [("it's :p", 1, None)])
