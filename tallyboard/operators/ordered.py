@@ -44,6 +44,11 @@ def sum_so_far(value: ColumnLike) -> Running:
     return Running(as_column(value), F.sum, _add)
 
 
+def group_sum(value: ColumnLike) -> Running:
+    """The sum over all rows of the group, the later ones too."""
+    return Running(as_column(value), F.sum, _add, last_row=Window.unboundedFollowing)
+
+
 def max_so_far(value: ColumnLike) -> Running:
     """The largest value in this row and the earlier ones. Nulls are skipped."""
     return Running(as_column(value), F.max, F.greatest)
@@ -109,17 +114,26 @@ def _within_slices(
 def _carried_into_slices(
     rows: DataFrame, by: Sequence[str], step: Mapping[str, Running]
 ) -> DataFrame:
-    """For each slice, the aggregates over all earlier slices of its group."""
+    """For each slice, the aggregates over the other slices that count towards its rows."""
     totals = rows.groupBy(_group(by).alias("_group"), F.col(SLICE).alias("_into")).agg(
         *(part.aggregate(part.value).alias(name) for name, part in step.items()),
         F.max(F.lit(0)).alias("_same"),
     )
     # This window has one row per slice. Without ``by``, only a key that Spark cannot fold into a
     # constant keeps it from warning, needlessly, that a whole table goes to one task.
-    earlier = Window.partitionBy("_group", "_same").orderBy("_into")
-    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (part.aggregate(F.col(name)).over(earlier).alias(name) for name, part in step.items())
-    return totals.select("_group", "_into", F.struct(*carried).alias("_carried"))
+    in_order = Window.partitionBy("_group", "_same").orderBy("_into")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    later = earlier.orderBy(F.desc("_into"))
+
+    def carried(name: str, part: Running) -> Column:
+        before, after = (part.aggregate(F.col(name)).over(side) for side in (earlier, later))
+        if part.last_row != Window.unboundedFollowing:
+            return before
+        kind = totals.schema[name].dataType
+        return part.combine(_with_room(before, kind), _with_room(after, kind))
+
+    columns = (carried(name, part).alias(name) for name, part in step.items())
+    return totals.select("_group", "_into", F.struct(*columns).alias("_carried"))
 
 
 def _with_carried(
@@ -142,11 +156,11 @@ def _group(by: Sequence[str]) -> Column:
     return F.struct(*by, F.isnull(SLICE).alias("is_whole"))
 
 
-def _with_room(name: str, kind: DataType) -> Column:
+def _with_room(value: ColumnLike, kind: DataType) -> Column:
     """Leave a decimal one spare digit, without which an addition would round it."""
-    if isinstance(kind, DecimalType) and kind.precision == 38:
-        return F.col(name).cast(DecimalType(37, kind.scale))
-    return F.col(name)
+    if isinstance(kind, DecimalType) and kind.precision >= 28:
+        return as_column(value).cast(DecimalType(37, kind.scale))
+    return as_column(value)
 
 
 def number_rows(
@@ -183,17 +197,19 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 
 
 def fetch_page(
-    rows: DataFrame, order: Sequence[str], skip: int, fetch: int, name: str
+    rows: DataFrame, order: Sequence[str], skip: int | Callable[[int], int], fetch: int, name: str
 ) -> DataFrame:
     """The rows at positions ``skip + 1`` to ``skip + fetch``, with their position as ``name``.
 
     ``offset`` would pass every skipped row through one task. Here the slices are only counted,
-    and just those that overlap the page are sorted.
+    and just those that overlap the page are sorted. ``skip`` may be a function of the row count.
     """
-    if skip < 0 or fetch < 0:
-        raise ValueError("the rows to skip and to fetch must not be negative")
     slices = Slices(rows, [], order)
     sizes = sorted(slices.assign(rows).groupBy(SLICE).count().collect())
+    if callable(skip):
+        skip = skip(sum(size for _, size in sizes))
+    if skip < 0 or fetch < 0:
+        raise ValueError("the rows to skip and to fetch must not be negative")
     ends = accumulate(size for _, size in sizes)
     rows_before = {
         number: end - size

@@ -11,8 +11,9 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 from functools import cached_property
+from operator import ge, le
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, TimestampNTZType
 
@@ -28,7 +29,11 @@ MAX_CUTS = 32767
 # A group that draws fewer cut points than this is far smaller than a shuffle partition.
 MIN_CUTS_PER_GROUP = 4
 
-_JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_NULL_LEAD = "{}"
+_JSON_OPTIONS = {
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
 
 
 def sort_columns(order: Sequence[str]) -> list[Column]:
@@ -53,13 +58,25 @@ class Slices:
             *(_rising(name, types).alias(f"order_{i}") for i, name in enumerate(order)),
         )
         draw = uniform(0, "cut", *by, *(name.removeprefix("-") for name in order))
-        keys = rows.select(self._key.alias(_KEY), draw.alias("draw"))
-        self._key_type = keys.schema[_KEY].dataType.simpleString()
+        # Conditions on hashes and structs never reach a scan, but those on this column do.
+        self._leading = (by or order)[0]
+        name = self._leading.removeprefix("-")
+        keys = rows.select(
+            self._key.alias(_KEY),
+            F.struct(F.col(name).alias("value")).alias("lead"),
+            draw.alias("draw"),
+        )
+        self._types = {field.name: field.dataType.simpleString() for field in keys.schema}
         sample = _sample_keys(keys)
-        drawn = Counter(group for group, _ in sample)
+        drawn = Counter(cut.group for cut in sample)
         large = {group for group, cuts in drawn.items() if cuts >= MIN_CUTS_PER_GROUP or not by}
-        self._cuts = [key for group, key in sample if group in large]
-        self.is_cut = self._group.isin(sorted(large)) if by else F.lit(True)
+        self._cuts = [cut for cut in sample if cut.group in large]
+        self.is_cut = F.lit(True)
+        if by:
+            leads = sorted({cut.lead for cut in self._cuts})
+            listed = F.col(name).isin([self._lead(lead) for lead in leads if lead != _NULL_LEAD])
+            listed |= F.isnull(name) & (_NULL_LEAD in leads)
+            self.is_cut = listed & self._group.isin(sorted(large))
 
     @property
     def has_cuts(self) -> bool:
@@ -78,12 +95,18 @@ class Slices:
         return rows.drop(_KEY)
 
     def between(self, first: int, last: int) -> Column:
-        """Whether a row lies in the slices from ``first`` through ``last``."""
+        """Whether a row of the one group lies in the slices from ``first`` through ``last``."""
+        leading = F.col(self._leading.removeprefix("-"))
+        not_before = le if self._leading.startswith("-") else ge
         condition = F.lit(True)
         if first > 0:
-            condition &= self._key > self._literal([self._cuts[first - 1]])[0]
+            cut = self._cuts[first - 1]
+            condition &= self._key > self._literal([cut])[0]
+            condition &= not_before(leading, self._lead(cut.lead)) | (cut.lead == _NULL_LEAD)
         if last < len(self._cuts):
-            condition &= self._key <= self._literal([self._cuts[last]])[0]
+            cut = self._cuts[last]
+            condition &= self._key <= self._literal([cut])[0]
+            condition &= not_before(self._lead(cut.lead), leading) | leading.isNull()
         return condition
 
     @cached_property
@@ -97,8 +120,12 @@ class Slices:
             steps.append({SLICE: doubled + F.when(key > middle, 1).otherwise(0)})
         return steps
 
-    def _literal(self, cuts: Sequence[str]) -> Column:
-        return F.from_json(F.lit(f"[{','.join(cuts)}]"), f"array<{self._key_type}>")
+    def _literal(self, cuts: Sequence[Row]) -> Column:
+        keys = ",".join(cut.key for cut in cuts)
+        return F.from_json(F.lit(f"[{keys}]"), f"array<{self._types[_KEY]}>")
+
+    def _lead(self, lead: str) -> Column:
+        return F.from_json(F.lit(lead), self._types["lead"])["value"]
 
 
 def _rising(name: str, types: dict[str, DataType]) -> Column:
@@ -111,8 +138,8 @@ def _rising(name: str, types: dict[str, DataType]) -> Column:
     return F.bitwise_not(column) if isinstance(kind, IntegralType) else -column
 
 
-def _sample_keys(keys: DataFrame) -> list[tuple[int, str]]:
-    """A sorted uniform sample of at most ``MAX_CUTS`` keys, each as its group and its JSON.
+def _sample_keys(keys: DataFrame) -> list[Row]:
+    """A sorted uniform sample of at most ``MAX_CUTS`` keys: group, and key and lead as JSON.
 
     The keys are dealt into as many lots as are wanted, and each lot gives up one. That needs no
     row count, and no task sees more than its share.
@@ -122,9 +149,10 @@ def _sample_keys(keys: DataFrame) -> list[tuple[int, str]]:
     sample = (
         keys.where(F.col("draw") < CANDIDATE_SHARE)
         .groupBy(F.floor(F.col("draw") * (size / CANDIDATE_SHARE)))
-        .agg(F.min_by(_KEY, "draw").alias(_KEY))
-        .orderBy(_KEY)
-        .select(f"{_KEY}.group", F.to_json(_KEY, _JSON_OPTIONS))
+        .agg(F.min_by(F.struct(_KEY, "lead"), "draw").alias("cut"))
+        .orderBy("cut")
+        .select("cut.*")
+        .select(f"{_KEY}.group", F.to_json(_KEY, _JSON_OPTIONS), F.to_json("lead", _JSON_OPTIONS))
         .limit(size)
     )
-    return [tuple(row) for row in sample.collect()]
+    return sample.toDF("group", "key", "lead").collect()

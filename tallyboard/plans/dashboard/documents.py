@@ -8,11 +8,21 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import CLOSING_TIME
 from tallyboard.functions.markup import escaped, fill_template
-from tallyboard.functions.money import fixed_text, or_zero, rounded_percent, status_color, working
-from tallyboard.functions.times import day_of
+from tallyboard.functions.money import (
+    fixed_text,
+    list_amount,
+    net_amount,
+    or_zero,
+    rounded_percent,
+    status_color,
+    working,
+)
+from tallyboard.functions.times import day_of, instant
 from tallyboard.operators.joins import lookup, union_all
+from tallyboard.operators.ordered import count_so_far, group_sum, running, top_per_group
 from tallyboard.plans.dashboard.figures import figures_in_force
-from tallyboard.plans.dashboard.history import history_lines
+from tallyboard.plans.dashboard.history import NEWEST_FIRST
+from tallyboard.plans.dashboard.periods import period_order, periods_of, shown_at, within_period
 from tallyboard.plans.database import SalesDatabase
 from tallyboard.schema import ID, TEMPLATES, TEXT, Table
 from tallyboard.sources.store import Location, Store
@@ -35,6 +45,7 @@ TILE_SLOTS = {
     "Discount": "discount_text",
     "Status": "status",
 }
+_TILE_FIGURES = ("from_date", "target_amount", "sales", "listed", "sales_prev_year")
 
 # The markup of one sale in a statement.
 LINE_TEMPLATE = (
@@ -78,32 +89,52 @@ def render_statements(
 ) -> DataFrame:
     """Write every agent's statement, tiles and whole history, to the table ``statements``.
 
-    A history is cut into pages, so no document and no task grows with the size of an agent.
+    A history is cut into pages, so no document and no task grows with the size of an agent. The
+    table is plain Parquet, and a rerun takes the place of the earlier documents.
     """
     if page_size < 1:
         raise ValueError("a page must hold at least one line")
     store = Store(spark, location)
     database = SalesDatabase.read(spark, location)
-    lines = history_lines(database).select(
-        "agent_id",
-        F.expr(f"(line_no - 1) DIV {page_size} + 1").alias("page_no"),
-        "line_no",
-        _sale_markup().alias("markup"),
+    shown = _periods_shown(database, as_of)
+    lines = _lines_with_totals(database, shown).withColumns(
+        {"page_no": F.expr(f"(line_no - 1) DIV {page_size} + 1"), "markup": _sale_markup()}
     )
-    first_pages = database.agents.select("agent_id", F.lit(1).alias("page_no"))
     pages = (
-        union_all([lines, first_pages])
+        union_all([lines, shown.withColumn("page_no", F.lit(1))])
         .groupBy("agent_id", "page_no")
         .agg(
             F.count("line_no").alias("line_count"),
             F.expr("listagg(markup) WITHIN GROUP (ORDER BY line_no)").alias("details"),
+            *(F.any_value(name, ignoreNulls=True).alias(name) for name in _TILE_FIGURES),
         )
     )
     template = _read_templates(store, ["statement"]).get("statement")
     document = fill_template(template, {**TILE_SLOTS, "SalesDetails": "details"})
-    tiles = tiles_of(figures_in_force(database, as_of))
-    documents = lookup(pages, tiles, ["agent_id"]).withColumn("document", document)
-    return store.replace(STATEMENTS, documents.sortWithinPartitions(*STATEMENTS.key))
+    documents = tiles_of(pages).withColumn("document", document)
+    return store.published(STATEMENTS).replace(documents.sortWithinPartitions(*STATEMENTS.key))
+
+
+def _periods_shown(database: SalesDatabase, as_of: datetime) -> DataFrame:
+    """Each known agent's period at ``as_of``, with the ``previous_start`` of the one before."""
+    periods = periods_of(database.targets.join(database.agents, "agent_id", "left_semi"))
+    periods = periods.withColumn("previous_start", F.lag("from_date").over(period_order()))
+    matching = periods.where(shown_at(instant(as_of)))
+    return top_per_group(matching, ["agent_id"], ["-from_date"], 1, "_rank").drop("_rank")
+
+
+def _lines_with_totals(database: SalesDatabase, shown: DataFrame) -> DataFrame:
+    """The numbered sales of known products. The pass that numbers them also sums the tiles."""
+    sales = lookup(lookup(database.sales, shown, ["agent_id"]), database.products, ["product_id"])
+    is_current = within_period("sale_ts")
+    is_previous = F.expr("sale_ts >= previous_start AND sale_ts < from_date")
+    step = {
+        "line_no": count_so_far(),
+        "sales": group_sum(F.when(is_current, net_amount())),
+        "listed": group_sum(F.when(is_current, list_amount())),
+        "sales_prev_year": group_sum(F.when(is_previous, net_amount())),
+    }
+    return running(sales, ["agent_id"], NEWEST_FIRST, step, spread_like=database.sales)
 
 
 def _sale_markup() -> Column:

@@ -41,7 +41,7 @@ DASHBOARD = Table(
 
 
 def period_totals(targets: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Every period with its ``sales`` and ``listed`` totals, which are null without sales.
+    """Every period's ``sale_count``, and its ``sales`` and ``listed`` totals, null without sales.
 
     Sales are summed before they meet the periods, so even the largest agent reaches the range
     join as a few rows: one per year if all periods start on 1 January, else one per day.
@@ -53,11 +53,12 @@ def period_totals(targets: DataFrame, sales: DataFrame, products: DataFrame) ->
         with_list_price(sales, products)
         .withColumn("counted_on", counted_on)
         .groupBy(F.col("agent_id").alias("seller_id"), "counted_on")
-        .agg(*amount_sums())
+        .agg(*amount_sums(), F.count("*").alias("sale_count"))
     )
     periods = periods_of(targets)
     covered = (F.col("agent_id") == F.col("seller_id")) & within_period("counted_on")
-    return periods.join(subtotals, covered, "left").groupBy(*periods.columns).agg(*subtotal_sums())
+    by_period = periods.join(subtotals, covered, "left").groupBy(*periods.columns)
+    return by_period.agg(*subtotal_sums(), or_zero(F.sum("sale_count")).alias("sale_count"))
 
 
 def with_comparisons(totals: DataFrame) -> DataFrame:
@@ -71,7 +72,7 @@ def with_comparisons(totals: DataFrame) -> DataFrame:
 
 
 def period_figures(database: SalesDatabase) -> DataFrame:
-    """The dashboard's columns, and ``listed``, for every period of a known agent."""
+    """The dashboard's columns, ``listed`` and ``sale_count``, for every period of a known agent."""
     totals = period_totals(database.targets, database.sales, database.products)
     return with_comparisons(totals).join(database.agents.drop("credential"), "agent_id")
 

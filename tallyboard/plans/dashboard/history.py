@@ -10,7 +10,7 @@ from tallyboard.functions.times import day_of, instant
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.ordered import fetch_page, number_rows, top_per_group
 from tallyboard.plans.database import SalesDatabase
-from tallyboard.schema import AGENTS, SALES
+from tallyboard.schema import AGENTS, SALES, days_between
 from tallyboard.sources.store import Location, Store
 
 NEWEST_FIRST = ["-sale_ts", "product_id"]
@@ -51,9 +51,8 @@ def page_of_sales(
 ) -> DataFrame:
     """One page of all sales, newest first. Without ``skip`` it starts halfway down."""
     sales = Store(spark, location).read(SALES)
-    if skip is None:
-        skip = sales.count() // 2
-    page = fetch_page(sales, ["-sale_ts", "agent_id", "product_id"], skip, fetch, "row_no")
+    start = (lambda count: count // 2) if skip is None else skip
+    page = fetch_page(sales, ["-sale_ts", "agent_id", "product_id"], start, fetch, "row_no")
     return page.select("row_no", *SALES.columns).orderBy("row_no")
 
 
@@ -62,7 +61,8 @@ def latest_sale_per_agent(
 ) -> DataFrame:
     """Each agent's newest sale up to ``as_of``, if any, and the days they have been idle since."""
     store = Store(spark, location)
-    past = store.read(SALES).where(F.col("sale_ts") <= instant(as_of))
+    days = days_between(last=as_of.date())
+    past = store.read(SALES, days).where(F.col("sale_ts") <= instant(as_of))
     newest = top_per_group(past, ["agent_id"], NEWEST_FIRST, 1, "line_no")
     return (
         store.read(AGENTS)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyboard.operators.ordered import (
     count_so_far,
     fetch_page,
+    group_sum,
     last_per_key,
     max_before,
     max_so_far,
@@ -44,7 +45,7 @@ def test_running_aggregates_equal_plain_windows(rows, by, order):
         by,
         order,
         {"n": count_so_far(), "total": sum_so_far("amount"), "earlier": max_before("amount")},
-        {"peak": max_so_far("total"), "trough": min_so_far("total")},
+        {"peak": max_so_far("total"), "trough": min_so_far("total"), "all": group_sum("amount")},
     )
     window = Window.partitionBy(*by).orderBy(*sort_columns(order))
     expected = rows.withColumns(
@@ -54,6 +55,7 @@ def test_running_aggregates_equal_plain_windows(rows, by, order):
             "earlier": F.max("amount").over(window.rowsBetween(Window.unboundedPreceding, -1)),
         }
     ).withColumns({"peak": F.max("total").over(window), "trough": F.min("total").over(window)})
+    expected = expected.withColumn("all", F.sum("amount").over(Window.partitionBy(*by)))
     assert_same_rows(result, expected)
 
 
@@ -81,6 +83,13 @@ def test_a_page_holds_exactly_its_rows(rows, skip, fetch):
     assert tuples(page) == [(ROWS - position, position) for position in positions]
 
 
+@pytest.mark.parametrize("leading", ["amount", "-amount", "team"])
+@pytest.mark.parametrize("skip", [100, 3900, 6800])
+def test_pages_may_start_or_end_among_nulls(rows, leading, skip):
+    page = fetch_page(rows, [leading, "id"], skip, 200, "n").drop("n")
+    assert_same_rows(page, rows.orderBy(*sort_columns([leading, "id"])).offset(skip).limit(200))
+
+
 @pytest.mark.parametrize("count", [2, 1500])
 def test_top_rows_of_any_number(rows, count):
     position = F.row_number().over(Window.partitionBy("team").orderBy(F.desc("id")))

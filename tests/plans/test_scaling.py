@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tallyboard.jobs import JOBS
+from tallyboard.sources.published import PublishedTable
 from tests.support.plans import cluster_like, executed_plan
 
 ORDER_DEPENDENT_JOBS = [
@@ -26,7 +27,8 @@ def cluster(spark):
 
 
 def sales_scans(plan: str) -> list[str]:
-    return re.findall(r"FileScan parquet .*agent_sales\.parquet.*", plan)
+    final = plan.split("\n+- == Initial Plan")[0]
+    return re.findall(r"FileScan parquet .*agent_sales\.parquet.*", final)
 
 
 @pytest.mark.parametrize("job", ORDER_DEPENDENT_JOBS)
@@ -56,3 +58,20 @@ def test_one_user_reaches_the_scan_of_the_sales(cluster, awkward):
 def test_only_the_needed_columns_and_rows_are_read(cluster, awkward):
     scans = sales_scans(executed_plan(JOBS["agent_cohorts"](cluster, awkward)))
     assert scans and all("GreaterThan(quantity" in s and "product_id" not in s for s in scans)
+
+
+@pytest.mark.parametrize("job", ["sales_details", "render_statements"])
+def test_histories_scan_all_once_and_the_largest_agents_again(cluster, awkward, job, monkeypatch):
+    monkeypatch.setattr(PublishedTable, "replace", lambda _, rows: rows)
+    scans = sales_scans(executed_plan(JOBS[job](cluster, awkward)))
+    narrowed = [bool(re.search(r"PushedFilters: .*(In|EqualTo)\(agent_id", scan)) for scan in scans]
+    assert sorted(narrowed) == [False, True]
+
+
+def test_a_page_scans_only_its_span_of_time(cluster, small):
+    (scan,) = sales_scans(executed_plan(JOBS["page_of_sales"](cluster, small)))
+    assert "GreaterThanOrEqual(sale_ts" in scan and "LessThanOrEqual(sale_ts" in scan
+
+
+def test_unusual_sales_are_scored_in_one_scan_after_the_one_that_counts(cluster, awkward):
+    assert len(sales_scans(executed_plan(JOBS["score_unusual_sales"](cluster, awkward)))) == 1
