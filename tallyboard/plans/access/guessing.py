@@ -14,6 +14,14 @@ from tallyboard.schema import AGENTS, LOGINS
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
+# An address that is refused this often within one ``burst_window`` is guessing.
+BURST_REFUSALS = 10
+
+
+def burst_window() -> Column:
+    """The windows of ten minutes that a request falls into. One starts every five minutes."""
+    return F.window("requested_at", "10 minutes", "5 minutes")
+
 
 def logins_after_failures(
     spark: SparkSession, location: Location, *, minutes: int = 10, min_failures: int = 5

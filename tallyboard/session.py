@@ -9,13 +9,8 @@ SETTINGS = {
     # Joins leave it to adaptive execution to split the partitions of hot keys.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Bind statement parameters as values. Written into the text, an instant loses its offset.
+    # Bind statement parameters as values, rather than writing them into the statement's text.
     "spark.sql.legacy.parameterSubstitution.constantsOnly": "true",
-    # Streams remember every id that they have seen, which is more than executor memory holds.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One micro-batch generates more classes than the default cache holds until the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression slows down planning.

@@ -6,7 +6,19 @@ from tallyboard.functions.money import status_color
 from tallyboard.operators.joins import union_all
 from tallyboard.plans.amounts import subtotal_sums
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_totals, with_comparisons
-from tallyboard.schema import AGENTS, DATE, ID, MONEY, PRODUCTS, SALES, TARGETS, TEXT, TOTAL, Table
+from tallyboard.schema import (
+    AGENTS,
+    DATE,
+    ID,
+    MONEY,
+    PRODUCTS,
+    SALES,
+    TARGETS,
+    TEXT,
+    TOTAL,
+    Partition,
+    Table,
+)
 from tallyboard.sources.store import Location, Store
 from tallyboard.streaming.runner import keep_current
 
@@ -22,6 +34,8 @@ LIVE_DASHBOARD = Table(
         listed=TOTAL,
     ),
     key=DASHBOARD.key,
+    partition=Partition("agent_bucket", "pmod(hash(agent_id), 256)", run=64),
+    order=DASHBOARD.key,
 )
 
 
@@ -34,13 +48,13 @@ def stream_dashboard(
 ) -> DataFrame:
     """Keep every period's figures and status in ``live_dashboard`` as files of sales arrive.
 
-    The table is the only state: each batch's totals are added to it, and no sale is read twice.
-    Agents, products and targets are taken not to change meanwhile.
+    The table is the only state: each batch's totals are added to it, and only the buckets of the
+    batch's agents are written again. Agents, products and targets are taken not to change.
     """
     store = Store(spark, location)
     keep_current(store, LIVE_DASHBOARD, store.stream(SALES, files_per_batch), add_sales, every)
     if not store.open(LIVE_DASHBOARD).written:
-        store.replace(LIVE_DASHBOARD, _figures(_totals(store, SALES.empty(spark))))
+        store.replace(LIVE_DASHBOARD, _first_figures(store, SALES.empty(spark)))
     return store.read(LIVE_DASHBOARD).drop("listed")
 
 
@@ -49,13 +63,20 @@ def add_sales(store: Store, sales: DataFrame, batch_id: int) -> None:
     live = store.open(LIVE_DASHBOARD)
     if live.includes(batch_id):
         return
-    totals = union_all([live.read(), _totals(store, sales)]).groupBy(*_PERIOD).agg(*subtotal_sums())
-    live.replace(_figures(totals), batch_id=batch_id)
+    if not live.written:
+        live.replace(_first_figures(store, sales), batch_id=batch_id)
+        return
+    buckets = live.partitions_of(sales)
+    stored = live.read(buckets)
+    targets = stored.selectExpr("agent_id", "from_date AS target_year", "target_amount")
+    added = period_totals(targets, sales, store.read(PRODUCTS))
+    totals = union_all([stored, added]).groupBy(*_PERIOD).agg(*subtotal_sums())
+    live.replace(_figures(totals), buckets, batch_id)
 
 
-def _totals(store: Store, sales: DataFrame) -> DataFrame:
+def _first_figures(store: Store, sales: DataFrame) -> DataFrame:
     targets = store.read(TARGETS).join(store.read(AGENTS), "agent_id", "left_semi")
-    return period_totals(targets, sales, store.read(PRODUCTS))
+    return _figures(period_totals(targets, sales, store.read(PRODUCTS)))
 
 
 def _figures(totals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.times import millis_between, span
 from tallyboard.operators.joins import asof_join, lookup, union_all
 from tallyboard.plans.access.accounts import with_account
+from tallyboard.plans.access.guessing import BURST_REFUSALS, burst_window
 from tallyboard.plans.access.views import user_events
 from tallyboard.schema import AGENTS, COUNT, ID, LOGINS, PAGE_VIEWS, TEXT, TIME, Table, by_day
 from tallyboard.sources.scratch import materialize
@@ -16,10 +17,6 @@ from tallyboard.sources.store import Location, Store
 from tallyboard.sources.versioned import VersionedTable
 from tallyboard.streaming.runner import keep_current
 
-BURST_WINDOW = "10 minutes"
-BURST_STEP = "5 minutes"
-BURST_REFUSALS = 10
-
 _WINDOW = dict(client_addr=TEXT, window_start=TIME)
 WINDOWED_ATTEMPTS = Table(
     "windowed_attempts",
@@ -68,9 +65,8 @@ def stream_failed_login_bursts(
 
 def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
     """Log new requests under their windows, and count those windows anew from the log."""
-    window = F.window("requested_at", BURST_WINDOW, BURST_STEP)
     attempts = with_account(requests.distinct(), store.read(AGENTS)).withColumns(
-        {"window_start": window["start"], "is_refused": F.isnull("agent_id")}
+        {"window_start": burst_window()["start"], "is_refused": F.isnull("agent_id")}
     )
     new = materialize(WINDOWED_ATTEMPTS.conform(attempts))
     log = _logged(store, WINDOWED_ATTEMPTS, new, batch_id)

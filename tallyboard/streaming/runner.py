@@ -1,27 +1,34 @@
 """Running a stream into the warehouse."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyboard.schema import Table
-from tallyboard.sources.scratch import scratch_block
+from tallyboard.schema import Table, by_day
+from tallyboard.sources.scratch import materialize, scratch_block
 from tallyboard.sources.store import Store
 
-# Over how many tasks the deliveries of a single row may be spread.
-SALTS = 1024
 
+def delivery_log(name: str, stream: Table, time: str) -> Table:
+    """A table for the ids that a stream has delivered, divided by the day of a time they carry."""
+    columns = {column: stream.columns[column] for column in (*stream.key, time)}
+    return Table(name, columns, stream.key, by_day(time), order=stream.key)
 
-def first_deliveries(stream: DataFrame, table: Table) -> DataFrame:
-    """Each row of a stream once, however often and however late it is delivered again.
 
-    A stream drops duplicates only after its shuffle. A salted step therefore goes first, so that
-    a sender stuck on one row cannot flood a single task.
+@contextmanager
+def first_deliveries(store: Store, log: Table, batch: DataFrame) -> Iterator[DataFrame]:
+    """The rows of a batch that have not been delivered before, however late they come again.
+
+    Copies of a row are identical, so only the days of the batch are looked up in the log. The rows
+    are logged once the block has ended well, after which a replay of the batch finds none.
     """
-    salted = stream.withColumn("_salt", F.spark_partition_id() % SALTS)
-    return salted.dropDuplicates([*table.key, "_salt"]).drop("_salt").dropDuplicates([*table.key])
+    seen, rows = store.open(log), materialize(batch.distinct())
+    earlier = seen.read(seen.partitions_of(rows))
+    new = rows.join(earlier.select(*log.key), list(log.key), "left_anti")
+    yield new
+    seen.append(new)
 
 
 def keep_current(
@@ -35,12 +42,11 @@ def keep_current(
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_block(store.spark):
-            absorb(store, _moved_to(store.spark, batch), batch_id)
+            absorb(Store(store.spark, store.folders), _moved_to(store.spark, batch), batch_id)
 
     trigger = {"availableNow": True} if every is None else {"processingTime": every}
     query = (
-        stream.writeStream.outputMode("update")
-        .option("checkpointLocation", store.path(f"_checkpoints/{table.name}"))
+        stream.writeStream.option("checkpointLocation", store.path(f"_checkpoints/{table.name}"))
         .foreachBatch(run_batch)
         .trigger(**trigger)
         .start()
@@ -55,8 +61,8 @@ def keep_current(
 def _moved_to(spark: SparkSession, batch: DataFrame) -> DataFrame:
     """A batch as a DataFrame of the job's session.
 
-    A stateful stream runs in a session without adaptive execution, where joins would not split
-    their hot keys.
+    A stream runs in a session of its own, which may lack the adaptive execution by which joins
+    split their hot keys.
     """
     name = f"batch_{uuid4().hex}"
     batch.createGlobalTempView(name)

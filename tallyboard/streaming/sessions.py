@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import IDLE_MINUTES
 from tallyboard.functions.text import folded
-from tallyboard.functions.times import day_of, floor_minutes, span
+from tallyboard.functions.times import day_of, floor_minutes, instant, span
 from tallyboard.operators.joins import lookup, union_all
-from tallyboard.schema import COUNT, PAGE_VIEWS, TEXT, TIME, Table, by_day
+from tallyboard.schema import COUNT, PAGE_VIEWS, TEXT, TIME, Table, by_day, days_between
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
-from tallyboard.streaming.runner import first_deliveries, keep_current
+from tallyboard.sources.versioned import VersionedTable
+from tallyboard.streaming.runner import delivery_log, first_deliveries, keep_current
 
 _SESSION = dict(user_key=TEXT, session_start=TIME, last_view_at=TIME)
 SESSIONS = Table(
@@ -21,12 +22,14 @@ SESSIONS = Table(
     key=("user_key", "session_start"),
     partition=by_day("last_view_at"),
 )
+# One row for each address of a session. They are always replaced together, by the session's key.
 SESSION_ADDRESSES = Table(
     "session_addresses",
     dict(**_SESSION, client_addr=TEXT, view_count=COUNT),
-    key=(*SESSIONS.key, "client_addr"),
+    key=SESSIONS.key,
     partition=SESSIONS.partition,
 )
+COUNTED_VIEWS = delivery_log("counted_views", PAGE_VIEWS, "requested_at")
 
 
 def stream_dashboard_sessions(
@@ -42,13 +45,33 @@ def stream_dashboard_sessions(
     """
     store = Store(spark, location)
     views = store.stream(PAGE_VIEWS, files_per_batch).where(F.isnotnull("user_name"))
-    return keep_current(store, SESSIONS, first_deliveries(views, PAGE_VIEWS), add_views, every)
+    return keep_current(store, SESSIONS, views, add_views, every)
 
 
-def add_views(store: Store, views: DataFrame, batch_id: int) -> None:
-    """Merge new views into the sessions. Days that ended over an hour before them stay unread."""
+def add_views(store: Store, batch: DataFrame, batch_id: int) -> None:
+    """Merge new views with the sessions that they touch. Only those sessions' days are rewritten.
+
+    The addresses are written last, so a replay works out the same sessions as the first attempt.
+    """
+    addresses = store.open(SESSION_ADDRESSES)
+    with first_deliveries(store, COUNTED_VIEWS, batch) as views:
+        if not addresses.includes(batch_id):
+            visits = materialize(_visits(views))
+            touched = materialize(_touched_by(visits, addresses))
+            joined = materialize(joined_sessions(union_all([touched, visits])))
+            summaries = joined.groupBy(*_SESSION).agg(
+                F.sum("view_count").alias("view_count"),
+                F.count("client_addr").alias("address_count"),
+            )
+            stale = union_all([touched, joined]).select(*_SESSION).distinct()
+            store.open(SESSIONS).merge(summaries, stale)
+            addresses.merge(joined, stale, batch_id)
+
+
+def _visits(views: DataFrame) -> DataFrame:
+    """Pieces of sessions: the views of one user from one address within an hour of the clock."""
     slot = floor_minutes("requested_at", IDLE_MINUTES)
-    visits = materialize(
+    return (
         views.groupBy(folded("user_name").alias("user_key"), "client_addr", slot)
         .agg(
             F.min("requested_at").alias("session_start"),
@@ -57,23 +80,22 @@ def add_views(store: Store, views: DataFrame, batch_id: int) -> None:
         )
         .select(*SESSION_ADDRESSES.columns)
     )
-    (first_day,) = visits.agg(F.unix_date(day_of(F.min("session_start") - _idle()))).first()
-    if first_day is None:
-        return
-    addresses, sessions = store.open(SESSION_ADDRESSES), store.open(SESSIONS)
-
-    def reachable_days() -> set[int]:
-        return {day for day in addresses.partitions() | sessions.partitions() if day >= first_day}
-
-    if not addresses.includes(batch_id):
-        pieces = union_all([addresses.read(reachable_days()), visits])
-        addresses.replace(joined_sessions(pieces), reachable_days(), batch_id)
-    summaries = (
-        addresses.read(reachable_days())
-        .groupBy(*_SESSION)
-        .agg(F.sum("view_count").alias("view_count"), F.count("client_addr").alias("address_count"))
+
+
+def _touched_by(visits: DataFrame, addresses: VersionedTable) -> DataFrame:
+    """The stored sessions within an hour of the span of their user's new visits on some day."""
+    bounds = (
+        (F.min("session_start") - _idle()).alias("since"),
+        (F.max("last_view_at") + _idle()).alias("until"),
     )
-    sessions.replace(summaries, reachable_days())
+    since, until = visits.agg(*bounds).first()
+    if since is None:
+        return visits
+    ending_later = addresses.read(days_between(since.date()))
+    nearby = ending_later.where(F.col("session_start") <= instant(until))
+    spans = visits.groupBy("user_key", day_of("session_start").alias("day")).agg(*bounds)
+    overlaps = F.expr("session_start <= until AND last_view_at >= since")
+    return lookup(nearby, spans, ["user_key"], "left_semi", where=overlaps)
 
 
 def joined_sessions(pieces: DataFrame) -> DataFrame:

@@ -18,10 +18,10 @@ from tallyboard.plans.loading.sales import (
     settle_keys,
     typed_lines,
 )
-from tallyboard.schema import BY_SALE_YEAR, COUNT, SALES, SALES_FEED, TEXT, TIME, TOTAL, Table
+from tallyboard.schema import COUNT, SALES, SALES_FEED, TEXT, TIME, TOTAL, Table, by_day
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
-from tallyboard.streaming.runner import first_deliveries, keep_current
+from tallyboard.streaming.runner import delivery_log, first_deliveries, keep_current
 
 STREAMED_LINES = Table(
     "streamed_lines",
@@ -32,13 +32,15 @@ STREAMED_LINES = Table(
         "arrived_in": "bigint",
     },
     key=SALES.key,
-    partition=BY_SALE_YEAR,
+    partition=SALES.partition,
 )
 HOURLY_SALES = Table(
     "hourly_sales",
     dict(hour_start=TIME, line_count=COUNT, sales=TOTAL, late_count=COUNT, late_sales=TOTAL),
     key=("hour_start",),
+    partition=by_day("hour_start"),
 )
+COUNTED_LINES = delivery_log("counted_lines", SALES_FEED, "received_at")
 
 LATE_AFTER = timedelta(hours=24)
 
@@ -70,8 +72,8 @@ def load_lines(store: Store, batch: DataFrame, batch_id: int) -> None:
     """
     sales, streamed = store.open(SALES), store.open(STREAMED_LINES)
     arrived = screened_lines(store, batch).withColumn("arrived_in", F.lit(batch_id))
-    rivals = materialize(already_stored(streamed.read(), arrived))
-    stored = already_stored(sales.read(), arrived).join(rivals, list(SALES.key), "left_anti")
+    rivals = materialize(already_stored(streamed, arrived))
+    stored = already_stored(sales, arrived).join(rivals, list(SALES.key), "left_anti")
     lines = settle_keys(union_all([rivals, arrived.join(rivals, "line_id", "left_anti")]), stored)
     set_aside(store, SALES_FEED, as_sent(lines), LOADED)
 
@@ -90,22 +92,28 @@ def stream_hourly_sales(
 ) -> DataFrame:
     """Keep what the tills report per hour of sale, and how much came late, in ``hourly_sales``."""
     store = Store(spark, location)
-    typed = typed_lines(store.stream(SALES_FEED, files_per_batch))
-    lines = first_deliveries(typed.select("line_id", "received_at", *RAW), SALES_FEED)
-    is_late = F.col("received_at") > F.col("sale_ts") + span(LATE_AFTER)
-    hours = (
-        lines.dropna(subset=list(RAW))
-        .groupBy(floor_minutes("sale_ts", 60).alias("hour_start"))
-        .agg(
-            F.count("*").alias("line_count"),
-            F.sum(net_amount()).alias("sales"),
-            F.count_if(is_late).alias("late_count"),
-            or_zero(F.sum(F.when(is_late, net_amount()))).alias("late_sales"),
-        )
-    )
-    return keep_current(store, HOURLY_SALES, hours, revise_hours, every)
+    feed = store.stream(SALES_FEED, files_per_batch)
+    lines = typed_lines(feed).select("line_id", "received_at", *RAW)
+    return keep_current(store, HOURLY_SALES, lines, add_to_hours, every)
+
 
+def add_to_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
+    """Add a batch's new lines to the totals. Only the days of those lines are written again."""
+    hours = store.open(HOURLY_SALES)
+    with first_deliveries(store, COUNTED_LINES, batch) as lines:
+        if not hours.includes(batch_id):
+            added = materialize(_hourly_totals(lines.dropna(subset=list(RAW))))
+            days = hours.partitions_of(added)
+            sums = (F.sum(name).alias(name) for name in added.columns[1:])
+            totals = union_all([hours.read(days), added]).groupBy("hour_start").agg(*sums)
+            hours.replace(totals, days, batch_id)
 
-def revise_hours(store: Store, hours: DataFrame, _batch_id: int) -> None:
-    """Store the new totals of the hours that a batch has changed."""
-    store.open(HOURLY_SALES).merge(materialize(hours))
+
+def _hourly_totals(lines: DataFrame) -> DataFrame:
+    is_late = F.col("received_at") > F.col("sale_ts") + span(LATE_AFTER)
+    return lines.groupBy(floor_minutes("sale_ts", 60).alias("hour_start")).agg(
+        F.count("*").alias("line_count"),
+        F.sum(net_amount()).alias("sales"),
+        F.count_if(is_late).alias("late_count"),
+        or_zero(F.sum(F.when(is_late, net_amount()))).alias("late_sales"),
+    )

@@ -5,6 +5,7 @@ from datetime import datetime
 from pathlib import Path
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -21,7 +22,7 @@ from tests.support.awkward import awkward_rows
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.tables import deliver, write_source
 
-# Each job, the tables that it streams, and the last table that it writes in a batch.
+# Each job, the tables that it streams, and a table before whose writing it is stopped.
 STREAMS = [
     (stream_dashboard, [SALES], "live_dashboard"),
     (stream_load_sales, [SALES_FEED], "agent_sales"),
@@ -29,11 +30,13 @@ STREAMS = [
     (stream_failed_login_bursts, [LOGINS], "login_bursts"),
     (stream_login_landings, [LOGINS, PAGE_VIEWS], "login_landings"),
     (stream_dashboard_sessions, [PAGE_VIEWS], "dashboard_sessions"),
+    (stream_dashboard_sessions, [PAGE_VIEWS], "session_addresses"),
+    (stream_hourly_sales, [SALES_FEED], "counted_lines"),
 ]
 
 
 @pytest.mark.parametrize(
-    ("job", "streamed", "last_written"), STREAMS, ids=[job.__name__ for job, *_ in STREAMS]
+    ("job", "streamed", "last_written"), STREAMS, ids=[table for *_, table in STREAMS]
 )
 def test_result_depends_neither_on_arrival_nor_on_a_stop(
     spark, tmp_path, warehouse_on, stop_before, job, streamed, last_written
@@ -101,3 +104,25 @@ def test_a_view_after_midnight_lands_the_sign_in_before_it(spark, shop_with):
     assert tuples(stream_login_landings(spark, folders)) == [(1, 1003, None, None)]
     deliver(folders.source, PAGE_VIEWS, [(7, "2026-01-01 00:00:30", None, "Bo")])
     assert tuples(stream_login_landings(spark, folders)) == [(1, 1003, 7, 60_000)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row_at"),
+    [
+        (stream_dashboard, SALES, lambda n, time: (time, 1000 + n % 3, 2000, 1, 1)),
+        (stream_hourly_sales, SALES_FEED, lambda n, time: (n, 1, time, "", 1, 1, "1", "1")),
+        (stream_dashboard_sessions, PAGE_VIEWS, lambda n, time: (n, time, "a", "bo")),
+    ],
+    ids=["dashboard", "hours", "sessions"],
+)
+def test_one_late_row_rewrites_one_row_and_keeps_no_state(spark, shop_with, job, table, row_at):
+    history = [row_at(day, datetime(2025, 12, day)) for day in range(1, 30)]
+    folders = shop_with(**{table.name: history})
+    job(spark, folders)
+    warehouse = Path(folders.warehouse)
+    before = set(warehouse.rglob("*.parquet"))
+    deliver(folders.source, table, [row_at(32, datetime(2025, 12, 2, 0, 5))])
+    assert_matches_sql(job(spark, folders), spec_sql(job.__name__), folders.source)
+    written = set(warehouse.rglob("*.parquet")) - before
+    assert [pq.read_metadata(file).num_rows for file in written] in ([1], [1, 1], [1, 1, 1])
+    assert not list(warehouse.rglob("state"))
