@@ -2,6 +2,7 @@
 
 import unicodedata
 from functools import cache
+from string import ascii_lowercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,34 +17,57 @@ CYRILLIC = dict(
         strict=True,
     )
 )
+# The usual Latin spelling of the Greek alphabet.
+GREEK = dict(
+    zip(
+        "αβγδεζηθικλμνξοπρσςτυφχψω",
+        "a,v,g,d,e,z,i,th,i,k,l,m,n,x,o,p,r,s,s,t,y,f,ch,ps,o".split(","),
+        strict=True,
+    )
+)
 # Latin letters that Unicode does not take apart into a base letter and an accent.
 SPECIAL_LATIN = dict(ß="ss", æ="ae", ð="d", ø="o", þ="th", đ="d", ı="i", ł="l", œ="oe")
+# The other common spelling of some letters and Greek diphthongs.
+DIGRAPHS = dict(ä="ae", å="aa", ö="oe", ø="oe", ü="ue", ου="ou", ού="ou", αυ="av", αύ="av", ευ="ev")
 
-# The Unicode blocks that hold accented Latin letters.
-_LATIN_BLOCKS = (range(0x00C0, 0x0250), range(0x1E00, 0x1F00))
+# The Unicode blocks that hold accented Latin and Greek letters.
+_ACCENTED_BLOCKS = (range(0x00C0, 0x0250), range(0x0370, 0x0400), range(0x1E00, 0x1F00))
 
 ANY_LETTER = "*"
+_NO_LETTER = r"[^\p{L}\p{M}]"
 
 
 @cache
 def _plain_spellings() -> dict[str, str]:
-    letters = (chr(code) for block in _LATIN_BLOCKS for code in block)
+    plain = {letter: letter for letter in ascii_lowercase} | GREEK
+    letters = (chr(code) for block in _ACCENTED_BLOCKS for code in block)
     bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    accented = {letter: base for letter, base in bases.items() if "a" <= base <= "z"}
+    accented = {letter: plain[base] for letter, base in bases.items() if base in plain}
     return accented | SPECIAL_LATIN | CYRILLIC
 
 
-def plain_name(first_name: ColumnLike, last_name: ColumnLike) -> Column:
-    """A full name in lower case, without accents or punctuation, with Cyrillic spelled in Latin."""
-    letters = [F.regexp_replace(F.lower(part), r"\P{L}", "") for part in (first_name, last_name)]
-    name = F.concat(letters[0], F.lit(" "), letters[1])
+def latin_names(first_name: ColumnLike, last_name: ColumnLike) -> Column:
+    """The one or two ways to write a full name in lower-case Latin letters without accents.
+
+    One drops the accents, as in ``bjorn``, and the other writes digraphs, as in ``bjoern``.
+    """
+    parts = [F.regexp_replace(F.lower(part), _NO_LETTER, "") for part in (first_name, last_name)]
+    name = with_digraphs = F.concat(parts[0], F.lit(" "), parts[1])
+    for letters, spelling in DIGRAPHS.items():
+        either_form = f"{letters}|{unicodedata.normalize('NFD', letters)}"
+        with_digraphs = F.regexp_replace(with_digraphs, either_form, spelling)
+    return F.array_distinct(F.transform(F.array(name, with_digraphs), _plain))
+
+
+def _plain(name: Column) -> Column:
     single = {}
     for letter, spelling in _plain_spellings().items():
         if len(spelling) == 1:
             single[letter] = spelling
         else:
             name = F.replace(name, F.lit(letter), F.lit(spelling))
-    return F.translate(name, "".join(single), "".join(single.values()))
+    unmarked = F.regexp_replace(name, r"\p{M}", "")
+    return F.translate(unmarked, "".join(single), "".join(single.values()))
 
 
 def _edited(name: str, length: int, replacement: str) -> Column:

@@ -3,16 +3,15 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.names import masked_forms, plain_name, repairs
+from tallyboard.functions.names import latin_names, masked_forms, repairs
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.ordered import top_per_group
 from tallyboard.schema import AGENTS, ROSTER
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
-_MATCH = """struct<
-    account: struct<agent_id: bigint, user_name: string>, match_kind: string, confidence: double
->"""
+_RESPELLED = "respelled"
+_MATCH = "struct(account, match_kind, confidence, candidate_count)"
 
 
 def link_roster_to_agents(
@@ -23,77 +22,103 @@ def link_roster_to_agents(
     ``match_kind`` is ``same_name``; ``respelled``, for other accents, punctuation or script; or
     one slip on top of that: ``missing_letter``, ``extra_letter``, ``swapped_letters`` or
     ``wrong_letter``. Different people can be one slip apart too. How often that happens among the
-    stored agents gives the ``confidence`` that such a match is no coincidence.
+    stored agents tells how likely such a match is no coincidence, which must be at least
+    ``min_confidence``. If ``candidate_count`` agents fit equally well, such as namesakes, the one
+    with the smallest id is named, and the ``confidence`` is divided among them all.
     """
     store = Store(spark, location)
     people = materialize(
         union_all([store.read(ROSTER), store.read(AGENTS).drop("credential")])
+        .where(F.col("first_name").rlike(r"\p{L}") & F.col("last_name").rlike(r"\p{L}"))
         .withColumns(
             {
                 "spelling": F.expr("lower(concat(trim(first_name), '/', trim(last_name)))"),
-                "name": plain_name("first_name", "last_name"),
+                "names": latin_names("first_name", "last_name"),
                 "is_stored": F.isnotnull("agent_id"),
             }
         )
-        .withColumn("name_id", F.md5("name"))
-        .where(F.col("first_name").rlike(r"\p{L}") & F.col("last_name").rlike(r"\p{L}"))
+        .withColumn("name_id", F.md5(F.array_join("names", "/")))
     )
-    lines = people.where("NOT is_stored").select(*ROSTER.columns, "spelling", "name", "name_id")
-    for key, kind in (("spelling", "same_name"), ("name", "respelled")):
-        match = F.struct(_first_account(), F.lit(kind), F.lit(1.0)).cast(_MATCH)
-        certain = people.where("is_stored").groupBy(key).agg(match.alias(kind))
-        lines = lookup(lines, certain, [key], "left")
+    same = people.where("is_stored").groupBy("spelling").agg(*_accounts())
+    same = same.withColumns({"match_kind": F.lit("same_name"), "confidence": F.lit(1.0)})
 
-    names = people.groupBy("is_stored", "name", "name_id").agg(_first_account().alias("account"))
-    likely = _with_confidence(_slips(names), names).where(F.col("confidence") >= min_confidence)
-    best = top_per_group(likely, ["name_id"], ["-confidence", "account", "match_kind"], 1, "rank")
-    slipped = best.selectExpr("name_id", "struct(account, match_kind, confidence) AS slipped")
+    names = people.groupBy("is_stored", "names", "name_id").agg(*_accounts())
+    likely = (
+        _with_confidence(_near_names(names), names)
+        .where(F.col("confidence") >= min_confidence)
+        .groupBy("name_id", "confidence", (F.col("match_kind") != _RESPELLED).alias("is_slip"))
+        .agg(
+            F.min("account").alias("account"),
+            F.min_by("match_kind", "account").alias("match_kind"),
+            F.sum("candidate_count").alias("candidate_count"),
+        )
+    )
+    best = top_per_group(likely, ["name_id"], ["is_slip", "-confidence"], 1, "rank")
+    lines = people.where("NOT is_stored").select(*ROSTER.columns, "spelling", "name_id")
+    lines = lookup(lines, same.selectExpr("spelling", f"{_MATCH} AS same"), ["spelling"], "left")
     return (
-        lookup(lines, slipped, ["name_id"], "left")
-        .withColumn("match", F.coalesce("same_name", "respelled", "slipped"))
+        lookup(lines, best.selectExpr("name_id", f"{_MATCH} AS near"), ["name_id"], "left")
+        .withColumn("match", F.coalesce("same", "near"))
         .where(F.isnotnull("match"))
-        .select(*ROSTER.columns, "match.account.*", "match.match_kind", "match.confidence")
+        .selectExpr(
+            *ROSTER.columns,
+            "match.account.*",
+            "match.match_kind",
+            "match.confidence / match.candidate_count AS confidence",
+            "match.candidate_count",
+        )
     )
 
 
-def _first_account() -> Column:
-    return F.min(F.struct("agent_id", "user_name"))
+def _accounts() -> list[Column]:
+    first = F.min(F.struct("agent_id", "user_name"))
+    return [first.alias("account"), F.count("*").alias("candidate_count")]
 
 
-def _slips(names: DataFrame) -> DataFrame:
-    """Every name, stored or not, with each stored name that is exactly one slip away.
+def _near_names(names: DataFrame) -> DataFrame:
+    """Every name, stored or not, with each stored name that is respelled or one slip away.
 
     Names are distinct here, so the alphabet bounds how many stored ones share a form.
     """
-    stored = names.where("is_stored").withColumn("first", F.substring_index("name", " ", 1))
-    commonness = stored.groupBy("first").agg((F.count("*") > 1).alias("is_common"))
+    spelled = names.withColumn("name", F.explode("names"))
+    first_name = F.substring_index(F.col("names")[0], " ", 1).alias("first")
+    is_common = (F.count("*") > 1).alias("is_common")
+    commonness = names.where("is_stored").groupBy(first_name).agg(is_common)
+    stored = spelled.where("is_stored").select("*", first_name)
     index = lookup(stored, commonness, ["first"]).select(
         F.explode(masked_forms("name")).alias("form"),
         F.col("name_id").alias("stored_id"),
         "account",
+        "candidate_count",
         "is_common",
     )
     kinds = (
         F.struct(F.lit(kind).alias("match_kind"), forms.alias("forms"))
-        for kind, forms in repairs("name").items()
+        for kind, forms in {_RESPELLED: F.array(F.md5("name")), **repairs("name")}.items()
     )
-    probes = names.select("is_stored", "name_id", F.inline(F.array(*kinds))).select(
+    probes = spelled.select("is_stored", "name_id", F.inline(F.array(*kinds))).select(
         "is_stored", "name_id", "match_kind", F.explode(F.array_distinct("forms")).alias("form")
     )
+    closest = F.min_by("match_kind", F.struct(F.col("match_kind") != _RESPELLED, "match_kind"))
     # Spark estimates both sides at their size before the explode, and would broadcast too much.
-    hits = probes.join(index.hint("merge"), "form").where(F.col("name_id") != F.col("stored_id"))
-    return materialize(hits.drop("form", "stored_id").distinct())
+    return materialize(
+        probes.join(index.hint("merge"), "form")
+        .where("NOT is_stored OR name_id != stored_id")
+        .groupBy("is_stored", "name_id", "account", "candidate_count", "is_common")
+        .agg(closest.alias("match_kind"))
+    )
 
 
-def _with_confidence(slips: DataFrame, names: DataFrame) -> DataFrame:
-    """The roster's slips, each with the share of such matches that chance does not explain.
+def _with_confidence(near: DataFrame, names: DataFrame) -> DataFrame:
+    """The roster's near names, each with the share of such matches that chance does not explain.
 
     Matches are alike if they have the same kind of slip and their first names are equally common.
     """
     alike = ["match_kind", "is_common"]
     stored, listed = F.count_if("is_stored"), F.count_if(~F.col("is_stored"))
     listed_per_stored = names.agg(F.try_divide(listed, stored)).scalar()
-    rates = slips.groupBy(*alike).agg(F.try_divide(stored, listed).alias("stored_per_listed"))
-    by_chance = F.col("stored_per_listed") * listed_per_stored
-    confidences = rates.select(*alike, F.greatest(1 - by_chance, F.lit(0.0)).alias("confidence"))
-    return lookup(slips.where("NOT is_stored"), confidences, alike)
+    rates = near.groupBy(*alike).agg(F.try_divide(stored, listed).alias("stored_per_listed"))
+    beyond_chance = F.greatest(1 - F.col("stored_per_listed") * listed_per_stored, F.lit(0.0))
+    confidence = F.when(F.col("match_kind") == _RESPELLED, 1.0).otherwise(beyond_chance)
+    confidences = rates.select(*alike, confidence.alias("confidence"))
+    return lookup(near.where("NOT is_stored"), confidences, alike)

@@ -36,6 +36,30 @@ def test_each_kind_of_respelling_is_recognised(spark, shop_with):
     assert [links.get(number) for number in range(len(cases))] == list(cases.values())
 
 
+def test_digraphs_and_greek_link_both_ways(spark, shop_with):
+    pairs = [
+        ("Björn Sjöberg", "Bjoern Sjoeberg"),
+        ("Aasa Lindstroem", "A\u030asa Lindström"),
+        ("Jürgen Müller", "JUERGEN MUELLER"),
+        ("Nikos Papas", "Νίκος Παπάς"),
+        ("ΛΟΥΚΆΣ ΔΉΜΟΥ", "Loukas Dimou"),
+    ]
+    folders = shop_with(
+        sales_agents=accounts([stored.split() for stored, _ in pairs]),
+        agent_roster=[(number, *listed.split()) for number, (_, listed) in enumerate(pairs)],
+    )
+    assert links_of(spark, folders) == {number: (number, "respelled") for number in range(5)}
+
+
+def test_namesakes_share_the_confidence(spark, shop_with):
+    stored = [("Eva", "Berg"), ("Eva", "Berg"), ("Éva", "Berg"), ("Rurik", "Holm")]
+    roster = [(0, "Eva", "Berg"), (1, "Èva", "Berg"), (2, "Rurik", "Holm")]
+    folders = shop_with(sales_agents=accounts(stored), agent_roster=roster)
+    linked = link_roster_to_agents(spark, folders)
+    found = tuples(linked.select("line_id", "agent_id", "candidate_count", "confidence"))
+    assert found == [(0, 0, 2, 1 / 2), (1, 0, 3, 1 / 3), (2, 3, 1, 1)]
+
+
 def test_a_slip_is_no_evidence_where_different_people_are_that_close(spark, shop_with):
     stored = [("Eva", f"{letter}erg") for letter in "BFHK"] + [("Rurik", "Holm")]
     roster = [(0, "Eva", "Merg"), (1, "Rurik", "Halm"), (2, "Ola", "Ek"), (3, "Siv", "Ek")]
