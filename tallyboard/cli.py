@@ -12,6 +12,7 @@ from tallyboard.jobs import JOBS, Job
 from tallyboard.plans.loading.intake import RejectedLinesError
 from tallyboard.plans.quality.stored import BrokenRulesError
 from tallyboard.session import build_session
+from tallyboard.sources.mapping import SourceMapping
 from tallyboard.sources.statements import Parameter
 from tallyboard.sources.store import Folders
 
@@ -45,6 +46,7 @@ _OPTION_READERS = {
     date: date.fromisoformat,
     Decimal: decimal_option,
     Parameter: parameter_option,
+    SourceMapping: SourceMapping.from_file,
 }
 
 

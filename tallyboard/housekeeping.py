@@ -2,29 +2,34 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.plans.dashboard.documents import STATEMENTS
 from tallyboard.plans.dashboard.figures import DASHBOARD
-from tallyboard.plans.dashboard.upkeep import PRICED_SALES
+from tallyboard.plans.dashboard.upkeep import DASHBOARD_BASIS
 from tallyboard.plans.loading.agents import ONBOARDED
-from tallyboard.plans.loading.intake import quarantine_of
+from tallyboard.plans.loading.archiving import archive_of
+from tallyboard.plans.loading.intake import load_log_of, quarantine_of
+from tallyboard.plans.loading.nightly import FEED_RUNS
 from tallyboard.plans.loading.products import PRICE_HISTORY
 from tallyboard.plans.models.forecast import FORECAST_ERRORS
 from tallyboard.plans.models.hostile_logins import LOGIN_MODEL
 from tallyboard.plans.trends.company import REACH_SKETCHES
-from tallyboard.schema import FEEDS, STORED_TABLES
+from tallyboard.schema import FEEDS, SALES, STORED_TABLES, TARGETS
+from tallyboard.sources.files import Folder
+from tallyboard.sources.published import DRAFTS, EARLIER_EDITIONS
 from tallyboard.sources.store import Location, Store
 from tallyboard.streaming.dashboard import LIVE_DASHBOARD
 from tallyboard.streaming.logins import LANDINGS, LOGIN_BURSTS, USER_EVENTS, WINDOWED_ATTEMPTS
-from tallyboard.streaming.sessions import SESSION_ADDRESSES, SESSIONS
-from tallyboard.streaming.tills import HOURLY_SALES, STREAMED_LINES
+from tallyboard.streaming.sessions import COUNTED_VIEWS, SESSION_ADDRESSES, SESSIONS
+from tallyboard.streaming.tills import COUNTED_LINES, HOURLY_SALES, STREAMED_LINES
 
 WAREHOUSE_TABLES = (
     *STORED_TABLES,
     *map(quarantine_of, FEEDS),
-    *(ONBOARDED, DASHBOARD, STATEMENTS, PRICED_SALES, PRICE_HISTORY),
+    *map(archive_of, STORED_TABLES),
+    *map(load_log_of, (TARGETS, SALES)),
+    *(ONBOARDED, FEED_RUNS, DASHBOARD, DASHBOARD_BASIS, PRICE_HISTORY),
     *(REACH_SKETCHES, FORECAST_ERRORS, LOGIN_MODEL),
     *(LIVE_DASHBOARD, STREAMED_LINES, HOURLY_SALES, SESSIONS, SESSION_ADDRESSES),
-    *(WINDOWED_ATTEMPTS, LOGIN_BURSTS, USER_EVENTS, LANDINGS),
+    *(WINDOWED_ATTEMPTS, LOGIN_BURSTS, USER_EVENTS, LANDINGS, COUNTED_LINES, COUNTED_VIEWS),
 )
 
 
@@ -40,4 +45,7 @@ def tidy_warehouse(spark: SparkSession, location: Location) -> DataFrame:
         stored = store.open(table)
         stored.compact()
         unused += [(table.name, path) for path in stored.unused_folders()]
+    for place in map(store.path, (DRAFTS, EARLIER_EDITIONS)):
+        names = Folder(spark, place).names()
+        unused += [(name.rpartition("-")[0], f"{place}/{name}") for name in names]
     return spark.createDataFrame(unused, "table_name string, unused_folder string")

@@ -5,15 +5,19 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tallyboard import housekeeping
-from tallyboard.plans.access import accounts, guessing, tampering, views
+from tallyboard.plans.access import accounts, exposure, guessing, tampering, views
 from tallyboard.plans.dashboard import documents, figures, history, questions, replay, upkeep
 from tallyboard.plans.loading import (
     agents,
+    archiving,
     batches,
     corrections,
     importing,
     inserting,
     linking,
+    masking,
+    migrating,
+    nightly,
     products,
     rebuild,
     sales,
@@ -50,6 +54,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         history.page_of_sales,
         history.latest_sale_per_agent,
         questions.agent_page_queries,
+        questions.busiest_agent_page,
         questions.answer_dashboard_requests,
         replay.figures_as_viewed,
         questions.run_statement_batch,
@@ -59,6 +64,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Loading": (
         importing.import_from_database,
+        migrating.migrate_mapped_database,
         rebuild.rebuild_sales_database,
         rebuild.register_sales_database,
         agents.derive_user_names,
@@ -76,6 +82,9 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         corrections.apply_sale_corrections,
         starter.synthesize_sales,
         inserting.insert_select,
+        nightly.apply_all_feeds,
+        archiving.archive_closed_periods,
+        masking.export_masked_copy,
         housekeeping.tidy_warehouse,
     ),
     "Data quality": (
@@ -132,6 +141,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         tampering.flag_tampered_logins,
         guessing.logins_after_failures,
         views.views_without_sign_in,
+        exposure.trace_account_exposure,
     ),
     "Models": (
         outlook.predict_target_attainment,
