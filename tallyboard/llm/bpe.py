@@ -219,7 +219,9 @@ def _require_supported(settings: dict) -> None:
             for step in _steps(settings["normalizer"])
         )
         and not any(
-            part.get(name) for part in (model, *splits, *settings["added_tokens"]) for name in options
+            part.get(name)
+            for part in (model, *splits, *settings["added_tokens"])
+            for name in options
         )
     )
     if not supported:

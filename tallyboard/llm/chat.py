@@ -79,7 +79,7 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
 
 def _render(
-    template: Template, trained: frozenset[str], max_turns: int, max_chars: int, rows: Iterable[dict]
+    template: Template, trained: set[str], max_turns: int, max_chars: int, rows: Iterable[dict]
 ) -> Iterator[dict]:
     for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
         for part, turns in enumerate(_parts(own, max_turns, max_chars)):

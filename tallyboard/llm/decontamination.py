@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 from tallyboard.llm import arrays, frames
 from tallyboard.llm.fm_index import FMIndex
 from tallyboard.llm.frames import Columns
-from tallyboard.llm.words import ALPHANUMERIC, Words
+from tallyboard.llm.words import ALPHANUMERIC, SPANS, Words
 from tallyboard.sources.scratch import materialize
 
-_SPANS = "array<struct<start:int,stop:int>>"
 _BOUNDARY, _FIRST_WORD = 1, 2
 
 
@@ -63,7 +62,7 @@ def decontaminate(
         }
 
     rows = documents.withColumns(
-        {"hit_spans": F.array().cast(_SPANS), "item_ids": F.array().cast(ids_type)}
+        {"hit_spans": F.array().cast(SPANS), "item_ids": F.array().cast(ids_type)}
     )
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
@@ -73,7 +72,7 @@ def decontaminate(
             rows,
             {"text": text, "earlier": F.col("hit_spans")},
             partial(_search_shard, shared),
-            f"n_words long, n_hit long, hit_spans {_SPANS}, items {ids_type}, rest binary",
+            f"n_words long, n_hit long, hit_spans {SPANS}, items {ids_type}, rest binary",
             outputs,
             shard_bytes,
         )

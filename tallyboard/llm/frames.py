@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, NumericType, StructType
 
 from tallyboard.sources.files import Folder
-from tallyboard.sources.scratch import scratch_path
+from tallyboard.sources.scratch import lasting_path
 
 Columns = Mapping[str, Any]
 
@@ -146,7 +146,7 @@ def supply_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, scratch_path(spark, _PACKAGE.name))
+    folder = Folder(spark, lasting_path(spark, _PACKAGE.name))
     name = f"{Path(folder.path).name}.zip"
     folder.create_bytes(name, content.getvalue())
     context.addPyFile(f"{folder.absolute()}/{name}")

@@ -171,7 +171,7 @@ def _clans(joinable: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_cells(sets: DataFrame, similarity: Similarity, clans: DataFrame | None = None) -> DataFrame:
-    """Give each set a ``cell``, and a ``side``: the clan that its cell belongs to, else the cell."""
+    """Give each set a ``cell``, and a ``side``: its cell's clan, or else the cell itself."""
     if clans is None:
         sets = sets.withColumn("clan", F.lit(None).cast("binary"))
     else:

@@ -1,4 +1,4 @@
-"""The most probable yes-or-no labelling of a graph's nodes, as a minimum cut (Greig et al., 1989)."""
+"""The best yes-or-no labelling of a graph's nodes, as a minimum cut (Greig et al., 1989)."""
 
 from collections.abc import Iterable, Sequence
 

@@ -1,6 +1,6 @@
 """Nearest neighbours by inner product, through a distributed multi-probe hash index.
 
-The buckets of each table are dealt to *cells* of bounded size. A row goes to one cell of each table,
+Each table's buckets are dealt to *cells* of bounded size. A row goes to one cell of each table,
 and a query to the cells that hold buckets it probes. There the candidates are ranked exactly, and
 Spark merges the cells' best. A crowded cell is split on both sides, so no candidate is dropped.
 """
@@ -185,7 +185,7 @@ def _deal(
         for start in range(0, len(batch), _VECTORS_AT_ONCE):
             part = batch[start : start + _VECTORS_AT_ONCE]
             vectors = _matrix(part["vector"], tables.dimensions)
-            keys = tables.probe_sequences(vectors) if probing else tables.buckets(vectors)[..., None]
+            keys = np.atleast_3d((tables.probe_sequences if probing else tables.buckets)(vectors))
             lists = np.arange(keys.shape[0] * keys.shape[1]).reshape(*keys.shape[:2], 1)
             addresses = (lists * cells + (keys >> 8) % cells).ravel()
             order, offsets = arrays.grouped(addresses)
@@ -220,7 +220,7 @@ class _Ranking:
         held, count = [], 0
         for askers, start, stop in self._visits():
             scores = self._queries[askers] @ self._rows[start:stop].T
-            query, row = np.divmod(np.flatnonzero(scores >= self._floors[askers, None]), stop - start)
+            query, row = np.nonzero(scores >= self._floors[askers, None])
             held.append((askers[query], start + row))
             count += len(query)
             if count > self._k * len(self._queries):

@@ -96,7 +96,7 @@ class HashTables:
         recall: float,
         seed: int,
     ) -> Self:
-        """Tables that find ``recall`` of the true neighbours of some queries with the fewest probes.
+        """Tables that find ``recall`` of some queries' true neighbours with the fewest probes.
 
         The slots' width follows the distance to those neighbours. There are enough hashes for a
         bucket to hold about ``bucket_share`` of all rows, or fewer if probing would take too long.
@@ -104,7 +104,8 @@ class HashTables:
         drawn = cls.draw(tables, _MAX_HASHES, queries.shape[1], max_norm, seed)
         owners = np.repeat(np.arange(len(queries)), list(map(len, neighbours)))
         found = np.concatenate(neighbours)
-        distances = np.linalg.norm(drawn._lift_queries(queries)[owners] - drawn._lift(found), axis=1)
+        offsets = drawn._lift_queries(queries)[owners] - drawn._lift(found)
+        distances = np.linalg.norm(offsets, axis=1)
         width = max(_SLOT_WIDTH_IN_DISTANCES * np.quantile(distances, 0.9), 1e-3)
         drawn = replace(drawn, directions=drawn.directions / width)
 

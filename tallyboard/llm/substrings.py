@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import arrays, frames, parcels
 from tallyboard.llm.frames import Columns
-from tallyboard.llm.words import SPACED, Words
+from tallyboard.llm.words import SPACED, SPANS, Words
 from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _MINIMISER_WORDS = 4
 _TIMES_SHUFFLED = 3
-_SPANS = "doc long, variant int, start int, stop int"
+_REPEATS = "doc long, variant int, start int, stop int"
 # A run of windows of one document. Without ``packed`` words, it is known to be a repeat already.
 _RUNS = pa.schema(
     {
@@ -78,7 +78,7 @@ def remove_repeated_passages(
         documents.join(materialize_and_release(spans), key == F.col(found)["key"], "left"),
         {"text": text, "spans": F.col(found)["spans"]},
         _cut,
-        "n_words long, n_removed long, removed_spans array<struct<start:int,stop:int>>, rest binary",
+        f"n_words long, n_removed long, removed_spans {SPANS}, rest binary",
         outputs,
     ).drop(found)
 
@@ -108,7 +108,7 @@ def _repeated_spans(
         lambda batches: parcels.pack(part for batch in batches for part in router.route(batch)),
         parcels.PARCELS,
     )
-    return parcels.deliver(sent, _RUNS, partial(_settle, window), _SPANS, 2 * bucket_bytes)
+    return parcels.deliver(sent, _RUNS, partial(_settle, window), _REPEATS, 2 * bucket_bytes)
 
 
 class _Windows:

@@ -62,7 +62,7 @@ class Lexicon:
             steps = np.empty(2 * len(own) - 1)
             steps[0::2], steps[1::2] = scores[own], (np.diff(own) - 1) * _NEUTRAL_SCORE
             own, segments = own - words.offsets[text], maximal_segments(steps.tolist())
-            found += [(own[start // 2], own[stop // 2] + 1, score) for start, stop, score in segments]
+            found += [(own[a // 2], own[b // 2] + 1, score) for a, b, score in segments]
             counts[text] = len(segments)
         starts, stops, log_odds = np.reshape(found, (-1, 3)).T
         spans = {"start": starts.astype(np.int32), "stop": stops.astype(np.int32)}

@@ -9,6 +9,9 @@ import pyarrow.compute as pc
 
 from tallyboard.llm import arrays
 
+# The Spark type of what ``Words.spans`` returns.
+SPANS = "array<struct<start:int,stop:int>>"
+
 _SPACE = 0x20
 _BASE = 0x9E3779B97F4A7C15
 
