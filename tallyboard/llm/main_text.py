@@ -7,8 +7,9 @@ content from boilerplate. Pages are independent, and nothing is shuffled.
 """
 
 import math
+import re
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -28,11 +29,13 @@ DEFAULT_WEIGHTS = {
     "log_length": 0.9,
     "link_share": -5.0,
     "ends_sentence": 0.7,
-    "copyright_sign": -3.0,
+    "stock_phrase": -4.0,
     "paragraph": 1.5,
     "heading": 1.5,
     "in_article": 5.5,
     "beside_article": -6.0,
+    "in_densest_part": 2.5,
+    "beside_densest_part": -5.0,
     "in_furniture": -25.0,
 }
 _FURNITURE = list(DEFAULT_WEIGHTS).index("in_furniture")
@@ -41,6 +44,17 @@ _NEIGHBOUR_TIE, _SIBLING_TIE = 1.0, 0.6
 _FAR = 8
 _UNITS = 1000
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# The wording of short notices, and of the headings over comments and teasers.
+_STOCK_PHRASE = re.compile(
+    r"\u00a9|rights reserved|cookies|privacy policy|newsletter|subscribe|advertisement|sponsored",
+    re.IGNORECASE,
+)
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader )?(comments?|responses?|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"|(related|popular|recent|more) (articles|posts|stories)|related",
+    re.IGNORECASE,
+)
+_LONGEST_NOTICE = 400
 
 
 def extract_main_text(
@@ -93,65 +107,121 @@ def main_text(html: str, weights: np.ndarray) -> str:
 
 def block_features(page: Page) -> np.ndarray:
     """A row for each block, with a column for each weight."""
-    settings = _settings(page)
-    around = [settings[block.element] for block in page.blocks]
-    has_article = any(setting.article and not setting.furniture for setting in around)
-    rows = []
-    for block, setting in zip(page.blocks, around, strict=True):
-        heading = block.element.tag in _HEADINGS
+    layout, rows = _layout(page), []
+    for block in page.blocks:
+        element, text = block.element, block.text
+        heading, headline = element.tag in _HEADINGS, element.tag == "h1"
+        in_article, in_densest, in_header, in_furniture = (element in part for part in layout)
+        may_be_notice = len(text) <= _LONGEST_NOTICE and not in_article
         rows += [
             1,
-            min(math.log(len(block.text)), 6),
+            min(math.log(len(text)), 6),
             block.link_share,
-            block.text[-1] in ".!?:\u2026\u3002\"\u201d",
-            "\u00a9" in block.text and not setting.article,
-            block.element.tag in ("p", "pre", "blockquote"),
+            text[-1] in '.!?:"\u201d\u2026\u3002',
+            may_be_notice and _STOCK_PHRASE.search(text) is not None,
+            element.tag in ("p", "pre", "blockquote"),
             heading,
-            setting.article,
-            has_article and not setting.article and block.element.tag != "h1",
-            setting.furniture or (setting.header and not (heading and setting.article)),
+            in_article,
+            bool(layout.article) and not (in_article or headline),
+            in_densest,
+            bool(layout.densest) and not (in_densest or headline),
+            in_furniture or (in_header and not (heading and in_article)),
         ]
     return np.array(rows, dtype=float).reshape(-1, len(DEFAULT_WEIGHTS))
 
 
-class _Setting(NamedTuple):
-    article: bool = False
-    header: bool = False
-    furniture: bool = False
+class _Layout(NamedTuple):
+    article: set[Element]
+    densest: set[Element]
+    header: set[Element]
+    furniture: set[Element]
+
+
+def _layout(page: Page) -> _Layout:
+    """The elements of each part. Where no markup names the article, the densest part stands in."""
+    around_main = _ancestors(element for element in page.elements if element.tag == "main")
+    around_headline = _ancestors(element.parent for element in page.elements if element.tag == "h1")
+    furniture = _furniture(page, around_headline, around_main)
+    headers = {element for element in page.elements if element.purpose is Purpose.HEADER}
+    articles = _articles(page, furniture, around_headline)
+    densest = set() if articles else _densest_part(page, furniture)
+    parts = articles, densest, headers - around_main
+    return _Layout(*(_descendants(page, roots) for roots in parts), furniture)
+
+
+def _descendants(page: Page, roots: set[Element]) -> set[Element]:
+    """The elements, and all that they contain."""
+    found = set(roots)
+    for element in page.elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _ancestors(elements: Iterable[Element]) -> set[Element]:
+    """The elements, and all that contain one."""
+    found = set()
+    for element in elements:
+        while element is not None and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
-def _settings(page: Page) -> dict[Element, _Setting]:
-    """What each element lies in, going by the markup where that is believable.
+def _furniture(
+    page: Page, around_headline: set[Element], around_main: set[Element]
+) -> set[Element]:
+    """All that lies in an element whose markup or opening heading marks it as furniture.
 
-    A wrapper of the page's main part is not furniture, whatever its class says. Nor is a teaser
-    with a small share of the text the article.
+    A wrapper of the main part, or of the headline and most of the text, is none in any case.
     """
+    marked = {element for element in page.elements if element.purpose is Purpose.FURNITURE}
+    begun: set[Element] = set()
+    for block in page.blocks:
+        element = block.element
+        is_first = element.parent not in begun and element.tag in _HEADINGS
+        if begun and is_first and _FURNITURE_HEADING.fullmatch(block.text):
+            marked.add(element.parent)
+        while element is not None and element not in begun:
+            begun.add(element)
+            element = element.parent
     sizes = _totals(page, set())
-    around_main, around_headline = set(), set()
-    for element in reversed(page.elements):
-        if element.tag == "main" or element in around_main:
-            around_main.update((element, element.parent))
-        if element.tag == "h1" or element in around_headline:
-            around_headline.add(element.parent)
+    wrappers = {element for element in around_headline if 2 * sizes[element] > sizes[None]}
+    return _descendants(page, marked - wrappers - around_main)
 
-    def is_furniture(element: Element) -> bool:
-        large = element in around_headline and 2 * sizes[element] > sizes[None]
-        return element.purpose is Purpose.FURNITURE and not (large or element in around_main)
 
-    furniture = set(filter(is_furniture, page.elements))
+def _articles(page: Page, furniture: set[Element], around_headline: set[Element]) -> set[Element]:
+    """The elements that markup names as the article, but for teasers with little of the text."""
     prose = _totals(page, furniture)
-    settings = {None: _Setting()}
+    named = [
+        element
+        for element in page.elements
+        if element.purpose is Purpose.ARTICLE and element not in furniture and prose[element]
+    ]
+    tagged = [element for element in named if element.tag == "article"]
+    largest = max((prose[element] for element in tagged), default=0)
+    if 8 * largest >= prose[None] or around_headline.intersection(tagged):
+        return {e for e in tagged if 4 * prose[e] >= largest or e in around_headline}
+    return {e for e in named if 4 * prose[e] >= prose[None] or e.tag == "main"}
+
+
+def _densest_part(page: Page, furniture: set[Element]) -> set[Element]:
+    """The element with the most text in its children and, at a discount, in their children.
+
+    That of the first headline counts double, so that long comments do not outweigh an article.
+    """
+    scores: Counter[Element] = Counter()
+    for block in page.blocks:
+        if block.element not in furniture:
+            size, parent = len(block.text) * (1 - block.link_share), block.element.parent
+            scores[parent or block.element] += size
+            if parent is not None and parent.parent is not None:
+                scores[parent.parent] += 0.6 * size
     for element in page.elements:
-        setting = settings[element.parent]
-        if element in furniture:
-            setting = setting._replace(furniture=True)
-        elif element.purpose is Purpose.HEADER and element not in around_main:
-            setting = setting._replace(header=True)
-        elif element.purpose is Purpose.ARTICLE:
-            if element.tag in ("article", "main") or 4 * prose[element] >= prose[None]:
-                setting = setting._replace(article=True)
-        settings[element] = setting
-    return settings
+        if element.tag == "h1" and element.parent in scores:
+            scores[element.parent] *= 2
+            break
+    return {element for element, _ in scores.most_common(1)}
 
 
 def _totals(page: Page, left_out: set[Element]) -> Counter[Element | None]:

@@ -39,6 +39,19 @@ PAGES = {
         f"<div><ul>{LINKS}</ul></div><div><h2>Title</h2>{BODY}</div><div>&copy; 2026 Site</div>",
         f"Title {TEXT}",
     ),
+    "nameless sidebar, notice and comments": (
+        f"<div>We use cookies.</div><div><div><h1>Title</h1>{BODY}</div><div><p>{OTHER}</div></div>"
+        f"<div><h3>12 Comments</h3>{f'<div><p>{OTHER}</div>' * 12}</div>",
+        f"Title {TEXT}",
+    ),
+    "nameless sections": (
+        f"<div><h1>Title</h1>{f'<section>{BODY}</section>' * 3}</div><div><p>{OTHER}</div>",
+        f"Title {TEXT} {TEXT} {TEXT}",
+    ),
+    "teasers and nameless comments in the main part": (
+        f"<main><article>{BODY * 3}</article><article><p>{OTHER}</article><div><p>{OTHER}</main>",
+        f"{TEXT} {TEXT} {TEXT}",
+    ),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td><a href=x>Contact</a>",
         f"{ONE} {TWO}",
