@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, NumericType, StructType
 
+from tallyboard.llm import arrays
 from tallyboard.sources.files import Folder
 from tallyboard.sources.scratch import lasting_path
 
@@ -110,6 +111,12 @@ def document_key(id_column: str, text_column: str) -> tuple[Column, Column]:
     return doc.alias("doc"), F.hash(F.col(text_column).cast("string")).alias("variant")
 
 
+def document_hashes(rows: pa.RecordBatch) -> np.ndarray:
+    """A hash of each row's ``document_key`` that is never negative."""
+    mixed = arrays.scramble(rows["doc"].to_numpy() ^ rows["variant"].to_numpy())
+    return (mixed >> 1).view(np.int64)
+
+
 def valid_text(column: str) -> Column:
     """A text that Python can decode: empty for a null, with U+FFFD for broken UTF-8."""
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))

@@ -6,8 +6,11 @@ overfill a bucket are found beforehand, and the operators spread those.
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, pairwise
 from operator import itemgetter
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +21,64 @@ from pyspark.sql import functions as F
 from tallyboard.llm import arrays
 from tallyboard.llm.frames import Columns, map_batches
 
+BucketTask = Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]]
+
 PARCELS = "bucket long, size long, payload binary"
 KEY_COUNTS = "key long, count long"
 MAX_HOT_KEYS = 1 << 20
+# The most parcels that a task makes of the records it holds, which keeps each a few kilobytes.
+FAN_OUT = 4096
 
 _HELD_BYTES = 24 << 20
 _LEAST_IN_A_BATCH = 3
 
 
-def pack(parts: Iterable[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[Columns]:
-    """Turn batches of records, with a bucket for each record, into parcels."""
-    codec = pa.Codec("zstd", compression_level=1)
-    addressed = (records.append_column("bucket", pa.array(buckets)) for buckets, records in parts)
-    for held in _merged(addressed, _HELD_BYTES):
-        buckets = held["bucket"].to_numpy()
-        order, offsets = arrays.grouped(buckets)
-        records, sizes, payloads = held.drop_columns("bucket"), [], []
-        for start, stop in pairwise(offsets):
-            message = records.take(order[start:stop]).serialize()
-            sizes.append(message.size)
-            payloads.append(codec.compress(message, asbytes=True))
-        yield {"bucket": buckets[order[offsets[:-1]]], "size": sizes, "payload": payloads}
+@dataclass(frozen=True)
+class Route:
+    """How records of some ``schema`` reach one of many ``buckets``.
+
+    With millions of buckets, a task would have a record or two for each. So a parcel is first
+    addressed to a ``span`` of consecutive buckets, and each further shuffle narrows the span by
+    ``FAN_OUT``. Up to that many buckets take one shuffle, and up to its square two.
+    """
+
+    schema: pa.Schema
+    buckets: int
+    span: int
+
+    @classmethod
+    def to(cls, buckets: int, schema: pa.Schema) -> Self:
+        """The route with the fewest shuffles."""
+        span = 1
+        while span * FAN_OUT < buckets:
+            span *= FAN_OUT
+        return cls(schema, buckets, span)
+
+    def pack(self, parts: Iterable[tuple[np.ndarray, pa.RecordBatch]]) -> Iterator[Columns]:
+        """Turn batches of records into parcels. Records with equal hashes get the same bucket."""
+        addressed = (
+            records.append_column("bucket", pa.array(hashes % self.buckets, pa.int64()))
+            for hashes, records in parts
+        )
+        return _pack(addressed, self.span)
+
+    def narrow(self, parcels: DataFrame) -> DataFrame:
+        """Repack parcels until each holds the records of a single bucket."""
+        span, with_bucket = self.span, self.schema.append(pa.field("bucket", pa.int64()))
+        while span > 1:
+            lane = F.pmod(F.xxhash64("payload"), F.lit(span))
+            span //= FAN_OUT
+            repack = partial(_by_bucket, with_bucket, partial(_pack, span=span), _HELD_BYTES)
+            dealt = parcels.repartition("bucket", lane).sortWithinPartitions("bucket")
+            parcels = map_batches(dealt, repack, PARCELS)
+        return parcels
+
+    def deliver(
+        self, parcels: DataFrame, task: BucketTask, ddl: str, block_bytes: float = np.inf
+    ) -> DataFrame:
+        """Shuffle parcels, and run ``task`` on each bucket's records, in blocks of some size."""
+        dealt = self.narrow(parcels).repartition("bucket").sortWithinPartitions("bucket")
+        return map_batches(dealt, partial(_by_bucket, self.schema, task, block_bytes), ddl)
 
 
 def unpack(parcels: pa.RecordBatch | pa.Table, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -48,27 +88,6 @@ def unpack(parcels: pa.RecordBatch | pa.Table, schema: pa.Schema) -> Iterator[pa
         yield pa.ipc.read_record_batch(codec.decompress(payload.as_buffer(), size), schema)
 
 
-def deliver(
-    parcels: DataFrame,
-    schema: pa.Schema,
-    task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
-    ddl: str,
-    block_bytes: float = np.inf,
-) -> DataFrame:
-    """Shuffle parcels, and run ``task`` on each bucket's records in blocks of the given size."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        arrivals = (
-            arrival
-            for batch in batches
-            for arrival in zip(batch["bucket"].to_pylist(), unpack(batch, schema), strict=True)
-        )
-        for _, bucket in groupby(arrivals, itemgetter(0)):
-            yield from task(_merged(map(itemgetter(1), bucket), block_bytes))
-
-    return map_batches(parcels.repartition("bucket").sortWithinPartitions("bucket"), run, ddl)
-
-
 def frequent_keys(keys: np.ndarray) -> Columns:
     """The hashes that recur within one batch, with their counts. Any hot key keeps doing so."""
     ordered = np.sort(keys.view(np.int64))
@@ -99,14 +118,46 @@ class HotKeys:
         return np.append(counts, 0)[places.to_numpy()]
 
 
+def _pack(addressed: Iterable[pa.RecordBatch], span: int) -> Iterator[Columns]:
+    codec = pa.Codec("zstd", compression_level=1)
+    for held in _merged(addressed, _HELD_BYTES):
+        addresses = held["bucket"].to_numpy() // span
+        order, offsets = arrays.grouped(addresses)
+        records = held if span > 1 else held.drop_columns("bucket")
+        sizes, payloads = [], []
+        for start, stop in pairwise(offsets):
+            message = records.take(order[start:stop]).serialize()
+            sizes.append(message.size)
+            payloads.append(codec.compress(message, asbytes=True))
+        yield {"bucket": addresses[order[offsets[:-1]]], "size": sizes, "payload": payloads}
+
+
+def _by_bucket(
+    schema: pa.Schema, task: BucketTask, block_bytes: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    arrivals = (
+        arrival
+        for batch in batches
+        for arrival in zip(batch["bucket"].to_pylist(), unpack(batch, schema), strict=True)
+    )
+    for _, bucket in groupby(arrivals, itemgetter(0)):
+        yield from task(_merged(map(itemgetter(1), bucket), block_bytes))
+
+
 def _merged(batches: Iterable[pa.RecordBatch], size: float) -> Iterator[pa.RecordBatch]:
+    """The same records in batches of at least ``size`` bytes, but for the last."""
     held, held_bytes = [], 0
+
+    def hand_over() -> pa.RecordBatch:
+        merged = pa.concat_batches(held)
+        held.clear()
+        return merged
+
     for batch in batches:
         held.append(batch)
         held_bytes += batch.get_total_buffer_size()
         if held_bytes >= size:
-            held, held_bytes = [pa.concat_batches(held)], 0
-            yield held.pop()
+            yield hand_over()
+            held_bytes = 0
     if held:
-        held = [pa.concat_batches(held)]
-        yield held.pop()
+        yield hand_over()

@@ -21,6 +21,8 @@ from tallyboard.llm.frames import Columns
 from tallyboard.llm.words import SPACED_LOWER, Words
 from tallyboard.sources.scratch import materialize, materialize_and_release
 
+# A token is hot once its postings make up one in so many of a bucket's.
+_HOT_SHARE_OF_BUCKET = 500
 _MEMBERS = "id long, doc long, variant int, address long, size long, set_id binary"
 _SETS = "set_id binary, size long, tokens array<long>, prefix int, home long, rarer long"
 _POSTINGS = pa.schema({"token": pa.int64(), "doc": pa.int64(), "variant": pa.int32()})
@@ -53,21 +55,20 @@ def shingle_sets(
     census = materialize(frames.map_batches(texts, partial(_census, words), ddl))
     members = census.where("doc IS NOT NULL").drop("key", "count")
     total = members.agg(F.sum("size")).first()[0] or 0
-    hot = parcels.HotKeys(census, total, least=bucket_tokens // 500)
-    counter = _Counter(words, total // bucket_tokens + 1, hot)
+    hot = parcels.HotKeys(census, total, least=bucket_tokens // _HOT_SHARE_OF_BUCKET)
+    buckets = total // bucket_tokens + 1
+    out, back = parcels.Route.to(buckets, _POSTINGS), parcels.Route.to(buckets, _RANKED)
 
     posted = frames.map_batches(
-        texts.drop("id"), lambda batches: parcels.pack(map(counter.post, batches)), parcels.PARCELS
-    )
-    ranked = parcels.deliver(
-        posted, _POSTINGS, lambda blocks: parcels.pack(map(counter.rank, blocks)), parcels.PARCELS
+        texts.drop("id"), lambda batches: out.pack(_post(words, hot, batches)), parcels.PARCELS
     )
+    ranked = out.deliver(posted, lambda blocks: back.pack(_rank(hot, blocks)), parcels.PARCELS)
     representatives = (
         members.where("size > 0")
         .groupBy("set_id", "size")
         .agg(F.min(F.struct("doc", "variant", "address")).alias("first"))
         .select("set_id", "size", "first.*")
-        .withColumn("bucket", F.col("address") % counter.buckets)
+        .withColumn("bucket", F.col("address") % buckets)
     )
     schema = frames.arrow_schema(_SETS)
 
@@ -75,7 +76,7 @@ def shingle_sets(
         postings = pa.Table.from_batches(parcels.unpack(arrived, _RANKED), _RANKED)
         return pa.table(frames.batch_of(schema, _joinable(postings, wanted, threshold)))
 
-    together = ranked.groupBy("bucket").cogroup(representatives.groupBy("bucket"))
+    together = back.narrow(ranked).groupBy("bucket").cogroup(representatives.groupBy("bucket"))
     joinable = materialize_and_release(together.applyInArrow(assemble, _SETS))
     return ShingleSets(members.drop("address"), joinable)
 
@@ -91,46 +92,41 @@ def _tokens_of(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return tokens[distinct], np.bincount(owners[distinct], minlength=len(texts))
 
 
-def _addresses(rows: pa.RecordBatch) -> np.ndarray:
-    mixed = arrays.scramble(rows["doc"].to_numpy() ^ rows["variant"].to_numpy())
-    return (mixed >> 1).view(np.int64)
-
-
 def _census(words: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     for batch in batches:
         tokens, sizes = _tokens_of(batch["text"], words)
         sets = np.split(tokens, np.cumsum(sizes)[:-1])
         yield parcels.frequent_keys(tokens)
         yield {name: batch[name] for name in ("id", "doc", "variant")} | {
-            "address": _addresses(batch),
+            "address": frames.document_hashes(batch),
             "size": sizes,
             "set_id": [hashlib.sha256(one).digest()[:16] if len(one) else None for one in sets],
         }
 
 
-@dataclass(frozen=True)
-class _Counter:
-    """Sends each token of each document to be counted, and the shared ones back."""
-
-    words: int
-    buckets: int
-    hot: parcels.HotKeys
-
-    def post(self, batch: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-        """Postings, bucketed by token. Hot tokens are counted already, so they are spread."""
-        tokens, sizes = _tokens_of(batch["text"], self.words)
+def _post(
+    words: int, hot: parcels.HotKeys, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Each token of each document, addressed by token. Hot ones are counted, and only pass by."""
+    for batch in batches:
+        tokens, sizes = _tokens_of(batch["text"], words)
         owners = {name: np.repeat(batch[name].to_numpy(), sizes) for name in ("doc", "variant")}
-        keys = np.where(self.hot.counts(tokens) > 0, np.repeat(_addresses(batch), sizes), tokens)
-        return keys % self.buckets, frames.batch_of(_POSTINGS, {"token": tokens} | owners)
+        anywhere = np.repeat(frames.document_hashes(batch), sizes)
+        addresses = np.where(hot.counts(tokens) > 0, anywhere, tokens)
+        yield addresses, frames.batch_of(_POSTINGS, {"token": tokens} | owners)
+
 
-    def rank(self, postings: pa.RecordBatch) -> tuple[np.ndarray, pa.RecordBatch]:
-        """The postings of shared tokens with their counts' logarithms, bucketed by document."""
+def _rank(
+    hot: parcels.HotKeys, buckets: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The postings of shared tokens with their counts' logarithms, addressed by document."""
+    for postings in buckets:
         tokens = postings["token"].to_numpy()
-        counts, known = arrays.multiplicities(tokens), self.hot.counts(tokens)
+        counts, known = arrays.multiplicities(tokens), hot.counts(tokens)
         counts = np.where(known > 0, known, counts)
         ranks = np.log2(counts[counts > 1]).astype(np.int8)
         shared = postings.filter(counts > 1).append_column("rank", pa.array(ranks))
-        return _addresses(shared) % self.buckets, shared
+        yield frames.document_hashes(shared), shared
 
 
 def _joinable(postings: pa.Table, wanted: pa.Table, threshold: Fraction) -> Columns:

@@ -8,7 +8,6 @@ Hashes only route and preselect: windows are finally compared word for word.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -25,6 +24,8 @@ from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _MINIMISER_WORDS = 4
 _TIMES_SHUFFLED = 3
+# A run takes about 200 bytes, so a minimiser is hot once its runs fill a fortieth of a bucket.
+_BYTES_A_HOT_RUN = 8000
 _REPEATS = "doc long, variant int, start int, stop int"
 # A run of windows of one document. Without ``packed`` words, it is known to be a repeat already.
 _RUNS = pa.schema(
@@ -98,17 +99,14 @@ def _repeated_spans(
         )
     )
     n_runs, n_bytes = census.agg(F.sum("n_runs"), F.sum("n_bytes")).fillna(0).first()
-    router = _Router(
-        window,
-        buckets=_TIMES_SHUFFLED * n_bytes // bucket_bytes + 1,
-        hot=parcels.HotKeys(census, n_runs, least=bucket_bytes // (400 * window)),
-    )
+    route = parcels.Route.to(_TIMES_SHUFFLED * n_bytes // bucket_bytes + 1, _RUNS)
+    hot = parcels.HotKeys(census, n_runs, least=bucket_bytes // _BYTES_A_HOT_RUN)
     sent = frames.map_batches(
         documents.select(*frames.document_key(id_column, text_column), text),
-        lambda batches: parcels.pack(part for batch in batches for part in router.route(batch)),
+        lambda batches: route.pack(_super_k_mers(window, hot, batches)),
         parcels.PARCELS,
     )
-    return parcels.deliver(sent, _RUNS, partial(_settle, window), _REPEATS, 2 * bucket_bytes)
+    return route.deliver(sent, partial(_settle, window), _REPEATS, 2 * bucket_bytes)
 
 
 class _Windows:
@@ -170,37 +168,28 @@ class _Windows:
         return self.starts[windows] + shifts[self.owners[windows]]
 
 
-@dataclass(frozen=True)
-class _Router:
-    """Cuts documents into super-k-mers and chooses their buckets."""
-
-    window: int
-    buckets: int
-    hot: parcels.HotKeys
-
-    def route(self, batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-        """The runs of a batch of documents, with their buckets.
+def _super_k_mers(
+    window: int, hot: parcels.HotKeys, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """Cut documents into runs of windows, each with the hash that chooses its bucket.
 
-        What repeats within the batch is settled here, so copies send their words once a batch.
-        Windows whose minimiser is hot travel alone, by their own hash.
-        """
-        windows = _Windows(batch["text"], self.window)
+    What repeats within a batch is settled here, so copies send their words once a batch. Windows
+    whose minimiser is hot travel alone, by their own hash.
+    """
+    for batch in batches:
+        windows = _Windows(batch["text"], window)
         origins = batch.append_column("start", pa.repeat(0, len(batch)))
         hashes, minimisers = windows.hashes(), windows.minimisers()
-        keys = np.where(self.hot.counts(minimisers) > 0, hashes, minimisers)
+        keys = np.where(hot.counts(minimisers) > 0, hashes, minimisers)
         repeated = windows.repeated(hashes, origins)
 
         first, last = windows.runs(~repeated, keys)
-        packed = windows.words.phrases(windows.starts[first], windows.starts[last] + self.window)
+        packed = windows.words.phrases(windows.starts[first], windows.starts[last] + window)
         travelling = windows.spans(first, last, origins) | {"packed": packed}
-        yield self._bucket_of(keys[first]), frames.batch_of(_RUNS, travelling)
-
-        settled = windows.spans(*windows.runs(repeated), origins)
-        documents = settled["doc"].to_numpy() ^ settled["variant"].to_numpy()
-        yield self._bucket_of(documents), frames.batch_of(_RUNS, settled)
+        yield keys[first], frames.batch_of(_RUNS, travelling)
 
-    def _bucket_of(self, keys: np.ndarray) -> np.ndarray:
-        return arrays.scramble(keys) % self.buckets
+        settled = frames.batch_of(_RUNS, windows.spans(*windows.runs(repeated), origins))
+        yield frames.document_hashes(settled), settled
 
 
 def _census(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.llm import jaccard
+from tallyboard.llm import jaccard, parcels
 from tallyboard.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
@@ -59,7 +59,8 @@ def test_groups_are_the_components_of_all_similar_pairs(corpus, similarity):
     assert tuples(near_duplicate_groups(corpus(texts), similarity)) == expected
 
 
-def test_pairs_and_membership_lose_no_link(corpus):
+def test_pairs_and_membership_lose_no_link(corpus, monkeypatch):
+    monkeypatch.setattr(parcels, "FAN_OUT", 5)
     texts = families()
     sets = sets_of(texts, 4)
     classes = [sets.index(one) if one else n for n, one in enumerate(sets)]

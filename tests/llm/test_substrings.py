@@ -5,6 +5,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.llm import parcels
 from tallyboard.llm.substrings import remove_repeated_passages
 from tests.llm.support import kept_words, prose, spaced_words
 from tests.support.compare import records, tuples
@@ -23,7 +24,8 @@ def tangled_texts() -> list[str | None]:
 
 
 @pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 6 << 20), (20, 2000), (3, 20_000)])
-def test_what_stays_is_what_a_sequential_scan_keeps(corpus, window, bucket_bytes):
+def test_what_stays_is_what_a_sequential_scan_keeps(corpus, monkeypatch, window, bucket_bytes):
+    monkeypatch.setattr(parcels, "FAN_OUT", 100)
     texts = tangled_texts()
     documents = corpus(texts).repartition(7)
     rows = records(remove_repeated_passages(documents, window, bucket_bytes=bucket_bytes))

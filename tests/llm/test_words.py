@@ -6,12 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyboard.llm import arrays, frames, parcels
+from tallyboard.llm import frames, parcels
 from tallyboard.llm.words import ALPHANUMERIC, SPACED, Words
 from tests.llm.support import ascii_lower, spaced_words
+from tests.support.compare import tuples
 
 TEXTS = st.lists(st.none() | st.text("aB \t\n\x00\x1c.é\u00a0😀", max_size=30), max_size=6)
 
@@ -54,12 +56,21 @@ def test_batches_are_bounded_but_never_split_a_text():
     assert [len(part) for part in frames.bounded([batch, batch[:0]], 1000)] == [1, 2, 2, 2]
 
 
-def test_parcels_bring_every_record_to_its_bucket():
-    records = pa.record_batch({"n": np.arange(1000), "text": [str(n) for n in range(1000)]})
-    buckets = arrays.scramble(np.arange(1000)) % 7
-    packed = pa.table(next(parcels.pack([(buckets[:0], records[:0]), (buckets, records)])))
-    opened = zip(packed["bucket"].to_pylist(), parcels.unpack(packed, records.schema), strict=True)
-    assert dict(opened) == {n: records.filter(buckets == n) for n in range(7)}
+@pytest.mark.parametrize(("fan_out", "span"), [(4096, 1), (4, 16)], ids=["direct", "three hops"])
+def test_parcels_bring_every_record_to_its_bucket(spark, monkeypatch, fan_out, span):
+    monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
+    route = parcels.Route.to(50, pa.schema({"id": pa.int64()}))
+    assert route.span == span
+
+    def send(batches):
+        return route.pack((batch["id"].to_numpy(), batch) for batch in batches)
+
+    def receive(blocks):
+        yield {"ids": [sorted(id_ for block in blocks for id_ in block["id"].to_pylist())]}
+
+    sent = frames.map_batches(spark.range(1000, numPartitions=3), send, parcels.PARCELS)
+    received = tuples(route.deliver(sent, receive, "ids array<long>", block_bytes=40))
+    assert received == [(list(range(bucket, 1000, 50)),) for bucket in range(50)]
 
 
 def test_hot_keys_are_found_across_batches(spark):
