@@ -133,12 +133,20 @@ def _joinable(postings: pa.Table, wanted: pa.Table, threshold: Fraction) -> Colu
     """The wanted sets that share enough tokens with the corpus to have a partner."""
     numbered = wanted.select(["doc", "variant"]).append_column("row", [np.arange(len(wanted))])
     postings = postings.join(numbered, ["doc", "variant"], join_type="inner", use_threads=False)
-    sizes, rows = wanted["size"].to_numpy(), postings["row"].to_numpy()
-    shared = np.bincount(rows, minlength=len(wanted))
-    prefix = shared - -(-sizes * threshold.numerator // threshold.denominator) + 1
-    kept = np.flatnonzero(prefix > 0)
+    sizes = wanted["size"].to_numpy()
+    needed = -(-sizes * threshold.numerator // threshold.denominator)
+
+    def of_promising_sets(postings: pa.Table) -> pa.Table:
+        rows = postings["row"].to_numpy()
+        return postings.filter((np.bincount(rows, minlength=len(wanted)) >= needed)[rows])
+
     order = [(name, "ascending") for name in ("row", "rank", "token")]
-    postings = postings.filter(prefix[rows] > 0).sort_by(order)
+    postings = of_promising_sets(postings).sort_by(order)
+    # A repeated row has posted each of its tokens several times.
+    distinct = arrays.run_offsets(postings["row"].to_numpy(), postings["token"].to_numpy())[:-1]
+    postings = of_promising_sets(postings.take(distinct))
+    shared = np.bincount(postings["row"].to_numpy(), minlength=len(wanted))
+    kept, prefix = np.flatnonzero(shared), shared - needed + 1
 
     tokens, offsets = postings["token"].to_numpy(), arrays.offsets_of(shared[kept])
     ranks = arrays.run_offsets(postings["row"].to_numpy(), postings["rank"].to_numpy())
