@@ -157,17 +157,26 @@ def _groups(sets: ShingleSets, similarity: Similarity) -> DataFrame:
 
 
 def _clans(joinable: DataFrame, similarity: Similarity) -> DataFrame:
-    """In each home too large for one cell, the sets that link with its most typical set.
+    """In each home too large for one cell, the sets that link with its head, the most typical set.
 
-    Such a *clan* is connected already, so its members need not be compared with each other. That
-    keeps the work linear when a large share of the corpus are near copies of one text.
+    Such a *clan* is connected already, and so are clans whose heads link, so their members need
+    not be compared with each other. That keeps the work linear when a large share of the corpus
+    are near copies of one text.
     """
     crowded = _in_cells(joinable, similarity).where("slices > 1")
     typical = F.min_by(F.expr(_SET), F.struct("rarer", "set_id"))
-    heads = crowded.groupBy("home").agg(F.array(typical).alias("others"))
+    heads = materialize(crowded.groupBy("home").agg(F.array(typical).alias("others")))
+    visits = heads.selectExpr(
+        "others AS sets", "explode(slice(others[0].tokens, 1, others[0].prefix)) AS home"
+    )
     cells = crowded.groupBy("home", "cell").agg(F.collect_list(F.expr(_SET)).alias("sets"))
-    links = _links(lookup(cells, heads, ["home"]), similarity, spanning=False)
-    return links.selectExpr("a AS set_id", "b AS clan")
+    tiles = lookup(cells.select(visits.columns).union(visits), heads, ["home"])
+    links = materialize(_links(tiles, similarity, spanning=False))
+
+    head_ids = heads.selectExpr("others[0].set_id AS a")
+    kin = lookup(links, head_ids, ["a"], "left_semi").selectExpr("stack(2, a, b, b, a) AS (b, kin)")
+    eldest = kin.groupBy("b").agg(F.min("kin").alias("clan"))
+    return lookup(links, eldest, ["b"]).groupBy("a").agg(F.min("clan")).toDF("set_id", "clan")
 
 
 def _in_cells(sets: DataFrame, similarity: Similarity, clans: DataFrame | None = None) -> DataFrame:

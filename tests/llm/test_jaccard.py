@@ -100,8 +100,8 @@ def test_one_row_of_each_group_stays_with_all_its_columns(corpus):
 
 
 def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(corpus, monkeypatch):
-    original = prose(1, 200)
-    texts = [" ".join([*original[:n], f"x{n}", *original[n:]]) for n in range(200)]
+    original = prose(1, 100)
+    texts = [" ".join([*original[: n % 100], f"x{n}", *original[n % 100 :]]) for n in range(2000)]
     tiles, make_tiles = [], jaccard._tiles
 
     def recorded(*arguments):
@@ -109,9 +109,10 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(corpus, monkeypatch
         return tiles[-1]
 
     monkeypatch.setattr(jaccard, "_tiles", recorded)
-    groups = near_duplicate_groups(corpus(texts), Similarity(cell_tokens=4000))
-    assert tuples(groups.groupBy("component_id").count()) == [(0, 200)]
-    assert tiles[0].count() == 0
+    groups = near_duplicate_groups(corpus(texts), Similarity(cell_tokens=4096))
+    assert tuples(groups.groupBy("component_id").count()) == [(0, 2000)]
+    cells = 2000 / 8
+    assert tiles[0].count() <= cells
 
 
 def test_a_second_order_rejects_a_pair_that_the_first_lets_through():
