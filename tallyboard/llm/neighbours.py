@@ -64,7 +64,8 @@ def nearest_neighbours(
     take no part. Shorter vectors are padded with zeros. Rows that share an id count once, with
     their best score.
     """
-    queries, rows = (_usable(side, id_column, vector_column) for side in (queries, rows))
+    queries = materialize(_usable(queries, id_column, vector_column))
+    rows = materialize_and_release(_contenders(_usable(rows, id_column, vector_column), k))
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     n_rows, widest, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     widest_query = queries.agg(F.max(F.size("vector"))).first()[0]
@@ -93,6 +94,15 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return named.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
 
 
+def _contenders(rows: DataFrame, k: int) -> DataFrame:
+    """All rows but the copies of a vector that lose every tie, to ``k`` besides the query itself.
+
+    Each task trims its own copies before the shuffle, so a flood of them reaches no bucket.
+    """
+    place = F.dense_rank().over(Window.partitionBy("vector").orderBy("id"))
+    return rows.withColumn("place", place).where(F.col("place") <= k + 1).drop("place").distinct()
+
+
 def _tune(
     sample: DataFrame,
     truth: DataFrame,
