@@ -1,6 +1,7 @@
 """Personal names reduced to what survives accents, other scripts and slips of the hand."""
 
 import unicodedata
+from collections.abc import Mapping, Sequence
 from functools import cache
 from string import ascii_lowercase
 
@@ -46,28 +47,35 @@ def _plain_spellings() -> dict[str, str]:
     return accented | SPECIAL_LATIN | CYRILLIC
 
 
-def latin_names(first_name: ColumnLike, last_name: ColumnLike) -> Column:
-    """The one or two ways to write a full name in lower-case Latin letters without accents.
+def latin_names(
+    first_name: ColumnLike, last_name: ColumnLike, conventions: Sequence[Mapping[str, str]]
+) -> Column:
+    """The ways to write a full name in lower-case Latin letters, without accents or punctuation.
 
-    One drops the accents, as in ``bjorn``, and the other writes digraphs, as in ``bjoern``.
+    Each convention says how some letters are spelled, and the others lose their accents or take
+    their usual Latin spelling. So ``{}`` gives ``bjorn``, and ``DIGRAPHS`` gives ``bjoern``.
     """
     parts = [F.regexp_replace(F.lower(part), _NO_LETTER, "") for part in (first_name, last_name)]
-    name = with_digraphs = F.concat(parts[0], F.lit(" "), parts[1])
-    for letters, spelling in DIGRAPHS.items():
-        either_form = f"{letters}|{unicodedata.normalize('NFD', letters)}"
-        with_digraphs = F.regexp_replace(with_digraphs, either_form, spelling)
-    return F.array_distinct(F.transform(F.array(name, with_digraphs), _plain))
+    name = F.concat(parts[0], F.lit(" "), parts[1])
+    forms = [
+        _respelled(name, {unicodedata.normalize("NFD", key): own[key] for key in own} | dict(own))
+        for own in conventions
+    ]
 
+    def plain(form: Column) -> Column:
+        return _respelled(F.regexp_replace(form, r"\p{M}", ""), _plain_spellings())
 
-def _plain(name: Column) -> Column:
+    return F.array_distinct(F.transform(F.array(*forms), plain))
+
+
+def _respelled(name: Column, spellings: Mapping[str, str]) -> Column:
     single = {}
-    for letter, spelling in _plain_spellings().items():
-        if len(spelling) == 1:
-            single[letter] = spelling
+    for letters in sorted(spellings, key=len, reverse=True):
+        if len(letters) == len(spellings[letters]) == 1:
+            single[letters] = spellings[letters]
         else:
-            name = F.replace(name, F.lit(letter), F.lit(spelling))
-    unmarked = F.regexp_replace(name, r"\p{M}", "")
-    return F.translate(unmarked, "".join(single), "".join(single.values()))
+            name = F.replace(name, F.lit(letters), F.lit(spellings[letters]))
+    return F.translate(name, "".join(single), "".join(single.values()))
 
 
 def _edited(name: str, length: int, replacement: str) -> Column:

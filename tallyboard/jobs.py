@@ -71,6 +71,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         agents.load_agents,
         agents.onboard_agents,
         linking.link_roster_to_agents,
+        linking.link_branch_roster,
         products.load_products,
         products.upsert_products,
         products.product_price_history,

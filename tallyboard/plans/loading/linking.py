@@ -1,15 +1,18 @@
 """Recognising people on a roster who already have an account."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.names import latin_names, masked_forms, repairs
+from tallyboard.functions.names import DIGRAPHS, latin_names, masked_forms, repairs
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.ordered import top_per_group
-from tallyboard.schema import AGENTS, ROSTER
+from tallyboard.schema import AGENTS, BRANCH_ROSTER, ROSTER, SPELLINGS
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
+_SPELLING_FORMS = ("plain_text", "digraph_text")
 _RESPELLED = "respelled"
 _MATCH = "struct(account, match_kind, confidence, candidate_count)"
 
@@ -27,13 +30,35 @@ def link_roster_to_agents(
     with the smallest id is named, and the ``confidence`` is divided among them all.
     """
     store = Store(spark, location)
+    return _link(store.read(ROSTER), store.read(AGENTS), [{}, DIGRAPHS], min_confidence)
+
+
+def link_branch_roster(
+    spark: SparkSession, location: Location, *, min_confidence: float = 0.5
+) -> DataFrame:
+    """Link the branches' staff lists to stored agents, by the company's own table of spellings.
+
+    The result is as for ``link_roster_to_agents``. The spellings, one row a letter, are collected.
+    """
+    store = Store(spark, location)
+    letters = sorted(store.read(SPELLINGS).collect())
+    conventions = [{row.letter: row[form] for row in letters} for form in _SPELLING_FORMS]
+    return _link(store.read(BRANCH_ROSTER), store.read(AGENTS), conventions, min_confidence)
+
+
+def _link(
+    roster: DataFrame,
+    agents: DataFrame,
+    conventions: Sequence[Mapping[str, str]],
+    min_confidence: float,
+) -> DataFrame:
     people = materialize(
-        union_all([store.read(ROSTER), store.read(AGENTS).drop("credential")])
+        union_all([roster, agents.drop("credential")])
         .where(F.col("first_name").rlike(r"\p{L}") & F.col("last_name").rlike(r"\p{L}"))
         .withColumns(
             {
                 "spelling": F.expr("lower(concat(trim(first_name), '/', trim(last_name)))"),
-                "names": latin_names("first_name", "last_name"),
+                "names": latin_names("first_name", "last_name", conventions),
                 "is_stored": F.isnotnull("agent_id"),
             }
         )

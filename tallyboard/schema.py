@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -155,6 +155,7 @@ ROSTER = Table(
     required=("first_name", "last_name"),
     widths={name: AGENTS.widths[name] for name in ("first_name", "last_name")},
 )
+BRANCH_ROSTER = replace(ROSTER, name="branch_roster")
 PRODUCT_FEED = Table(
     "product_feed",
     dict(
@@ -219,6 +220,9 @@ PAGE_VIEWS = Table(
 TEMPLATES = Table(
     "report_templates", dict(template_name=TEXT, template_text=TEXT), key=("template_name",)
 )
+SPELLINGS = Table(
+    "letter_spellings", dict(letter=TEXT, plain_text=TEXT, digraph_text=TEXT), key=("letter",)
+)
 
 FEEDS = (ROSTER, PRODUCT_FEED, TARGET_FEED, SALES_FEED, CORRECTIONS)
-INPUT_TABLES = (*STORED_TABLES, *FEEDS, LOGINS, PAGE_VIEWS, TEMPLATES)
+INPUT_TABLES = (*STORED_TABLES, *FEEDS, LOGINS, PAGE_VIEWS, TEMPLATES, BRANCH_ROSTER, SPELLINGS)

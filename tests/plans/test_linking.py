@@ -2,7 +2,7 @@
 
 from random import Random
 
-from tallyboard.plans.loading.linking import link_roster_to_agents
+from tallyboard.plans.loading.linking import link_branch_roster, link_roster_to_agents
 from tests.support.compare import duck, tuples
 
 LONG_NAME = "abcdefg" * 400
@@ -82,3 +82,21 @@ def test_misspelled_agents_are_found_and_strangers_are_not(spark, medium, shop_w
     links = links_of(spark, shop_with(sales_agents=accounts(stored), agent_roster=roster))
     right = sum(line == agent for line, (agent, _) in links.items())
     assert right >= 0.97 * len(stored) and right >= 0.97 * len(links)
+
+
+def test_branch_lists_follow_the_company_s_spellings(spark, shop_with):
+    folders = shop_with(
+        sales_agents=accounts([("Jurij", "Cehov"), ("Yuriy", "Zhukov"), ("Dušan", "Đurić")]),
+        letter_spellings=[
+            *[("ю", "ju", "yu"), ("й", "j", "y"), ("ч", "c", "ch"), ("х", "h", "kh")],
+            *[("ж", "z", "zh"), ("š", "s", "sh"), ("đ", "d", "dj"), ("ь", "", "")],
+        ],
+        branch_roster=[(0, "ЮРИЙ", "Чеховь"), (1, "Юрии\u0306", "Жуков"), (2, "Dushan", "Djuric")],
+    )
+    links = link_branch_roster(spark, folders).select("line_id", "agent_id", "match_kind")
+    assert tuples(links) == [(number, number, "respelled") for number in range(3)]
+
+
+def test_over_half_of_the_sample_branch_lists_are_linked(spark, medium):
+    ((lines,),) = duck(medium).sql("SELECT count(*) FROM branch_roster").fetchall()
+    assert lines / 2 < link_branch_roster(spark, medium).count() < 0.8 * lines

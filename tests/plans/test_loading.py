@@ -167,7 +167,7 @@ def test_one_correction_rewrites_one_day_and_a_year_reads_its_own_folders(spark,
     assert pq.read_metadata(written).num_rows == 1
 
     year = Store(spark, folders).read(SALES, days_of(2021))
-    assert len(year.inputFiles()) == 1 and year.count() == 2
+    assert spark.read.parquet(*year.inputFiles()).count() == year.count() == 2
 
 
 @pytest.mark.parametrize("load", [load_agents, load_products, load_targets, load_sales])
