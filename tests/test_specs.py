@@ -57,4 +57,6 @@ def test_job_returns_what_its_sql_states(results, sources, job, source):
 @pytest.mark.parametrize("source", ["empty"])
 @pytest.mark.parametrize("job", UNSPECIFIED)
 def test_job_returns_nothing_for_empty_tables(results, job, source):
-    assert results[job, source].result().num_rows == 0
+    rows = results[job, source].result().to_pylist()
+    headers = ["header"] * 3 if job == "run_statement_batch" else []
+    assert [row.get("row_kind") for row in rows] == headers
