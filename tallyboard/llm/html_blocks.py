@@ -24,6 +24,7 @@ _RAW_TEXT = {
     tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.IGNORECASE)
     for tag in "iframe noembed noframes noscript script style textarea title".split()
 }
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("audio button canvas datalist object select svg template video".split())
 _BLOCKS = set(

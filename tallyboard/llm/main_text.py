@@ -8,9 +8,7 @@ content from boilerplate. Pages are independent, and nothing is shuffled.
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping
-from typing import NamedTuple
+from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +18,9 @@ from pyspark.sql import functions as F
 from tallyboard.llm import frames
 from tallyboard.llm.calibration import fit_logistic
 from tallyboard.llm.frames import Columns
-from tallyboard.llm.html_blocks import Block, Element, Page, Purpose
+from tallyboard.llm.html_blocks import HEADINGS, Block, Element, Page
 from tallyboard.llm.min_cut import label_by_min_cut
+from tallyboard.llm.page_layout import layout_of
 
 # The classifier's weights before any fitting, set by hand, in the order of ``block_features``.
 DEFAULT_WEIGHTS = {
@@ -43,17 +42,11 @@ _FURNITURE = list(DEFAULT_WEIGHTS).index("in_furniture")
 _NEIGHBOUR_TIE, _SIBLING_TIE = 1.0, 0.6
 _FAR = 8
 _UNITS = 1000
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-# The wording of short notices, and of the headings over comments and teasers.
+# The wording of short notices.
 _STOCK_PHRASE = re.compile(
     r"\u00a9|rights reserved|cookies|privacy policy|newsletter|subscribe|advertisement|sponsored",
     re.IGNORECASE,
 )
-_FURNITURE_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|responses?|replies)( \(\d+\))?|leave a (comment|reply)"
-    r"|(related|popular|recent|more) (articles|posts|stories)|related",
-    re.IGNORECASE,
-)
 _LONGEST_NOTICE = 400
 
 
@@ -107,10 +100,11 @@ def main_text(html: str, weights: np.ndarray) -> str:
 
 def block_features(page: Page) -> np.ndarray:
     """A row for each block, with a column for each weight."""
-    layout, rows = _layout(page), []
+    layout, rows = layout_of(page), []
+    lacks_headline = all(element.tag != "h1" for element in layout.article | layout.densest)
     for block in page.blocks:
         element, text = block.element, block.text
-        heading, headline = element.tag in _HEADINGS, element.tag == "h1"
+        heading, headline = element.tag in HEADINGS, element.tag == "h1" and lacks_headline
         in_article, in_densest, in_header, in_furniture = (element in part for part in layout)
         may_be_notice = len(text) <= _LONGEST_NOTICE and not in_article
         rows += [
@@ -130,111 +124,6 @@ def block_features(page: Page) -> np.ndarray:
     return np.array(rows, dtype=float).reshape(-1, len(DEFAULT_WEIGHTS))
 
 
-class _Layout(NamedTuple):
-    article: set[Element]
-    densest: set[Element]
-    header: set[Element]
-    furniture: set[Element]
-
-
-def _layout(page: Page) -> _Layout:
-    """The elements of each part. Where no markup names the article, the densest part stands in."""
-    around_main = _ancestors(element for element in page.elements if element.tag == "main")
-    around_headline = _ancestors(element.parent for element in page.elements if element.tag == "h1")
-    furniture = _furniture(page, around_headline, around_main)
-    headers = {element for element in page.elements if element.purpose is Purpose.HEADER}
-    articles = _articles(page, furniture, around_headline)
-    densest = set() if articles else _densest_part(page, furniture)
-    parts = articles, densest, headers - around_main
-    return _Layout(*(_descendants(page, roots) for roots in parts), furniture)
-
-
-def _descendants(page: Page, roots: set[Element]) -> set[Element]:
-    """The elements, and all that they contain."""
-    found = set(roots)
-    for element in page.elements:
-        if element.parent in found:
-            found.add(element)
-    return found
-
-
-def _ancestors(elements: Iterable[Element]) -> set[Element]:
-    """The elements, and all that contain one."""
-    found = set()
-    for element in elements:
-        while element is not None and element not in found:
-            found.add(element)
-            element = element.parent
-    return found
-
-
-def _furniture(
-    page: Page, around_headline: set[Element], around_main: set[Element]
-) -> set[Element]:
-    """All that lies in an element whose markup or opening heading marks it as furniture.
-
-    A wrapper of the main part, or of the headline and most of the text, is none in any case.
-    """
-    marked = {element for element in page.elements if element.purpose is Purpose.FURNITURE}
-    begun: set[Element] = set()
-    for block in page.blocks:
-        element = block.element
-        is_first = element.parent not in begun and element.tag in _HEADINGS
-        if begun and is_first and _FURNITURE_HEADING.fullmatch(block.text):
-            marked.add(element.parent)
-        while element is not None and element not in begun:
-            begun.add(element)
-            element = element.parent
-    sizes = _totals(page, set())
-    wrappers = {element for element in around_headline if 2 * sizes[element] > sizes[None]}
-    return _descendants(page, marked - wrappers - around_main)
-
-
-def _articles(page: Page, furniture: set[Element], around_headline: set[Element]) -> set[Element]:
-    """The elements that markup names as the article, but for teasers with little of the text."""
-    prose = _totals(page, furniture)
-    named = [
-        element
-        for element in page.elements
-        if element.purpose is Purpose.ARTICLE and element not in furniture and prose[element]
-    ]
-    tagged = [element for element in named if element.tag == "article"]
-    largest = max((prose[element] for element in tagged), default=0)
-    if 8 * largest >= prose[None] or around_headline.intersection(tagged):
-        return {e for e in tagged if 4 * prose[e] >= largest or e in around_headline}
-    return {e for e in named if 4 * prose[e] >= prose[None] or e.tag == "main"}
-
-
-def _densest_part(page: Page, furniture: set[Element]) -> set[Element]:
-    """The element with the most text in its children and, at a discount, in their children.
-
-    That of the first headline counts double, so that long comments do not outweigh an article.
-    """
-    scores: Counter[Element] = Counter()
-    for block in page.blocks:
-        if block.element not in furniture:
-            size, parent = len(block.text) * (1 - block.link_share), block.element.parent
-            scores[parent or block.element] += size
-            if parent is not None and parent.parent is not None:
-                scores[parent.parent] += 0.6 * size
-    for element in page.elements:
-        if element.tag == "h1" and element.parent in scores:
-            scores[element.parent] *= 2
-            break
-    return {element for element, _ in scores.most_common(1)}
-
-
-def _totals(page: Page, left_out: set[Element]) -> Counter[Element | None]:
-    """The length of the unlinked text within each element; that of the whole page under None."""
-    sizes: Counter[Element | None] = Counter()
-    for block in page.blocks:
-        sizes[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(page.elements):
-        if element not in left_out:
-            sizes[element.parent] += sizes[element]
-    return sizes
-
-
 def _ties(blocks: list[Block], furniture: list[float]) -> Iterator[tuple[int, int, int]]:
     """Tie each block to the one before it and to its previous sibling.
 

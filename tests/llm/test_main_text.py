@@ -18,6 +18,7 @@ from tallyboard.llm.min_cut import label_by_min_cut
 from tests.llm.support import prose
 from tests.support.compare import tuples
 
+WEIGHTS = np.array(list(DEFAULT_WEIGHTS.values()))
 ONE, TWO, OTHER = (" ".join(prose(seed, 40)) + "." for seed in range(3))
 BODY = f"<p>{ONE}</p><p>Yes</p><p>{TWO}</p>"
 TEXT = f"{ONE} Yes {TWO}"
@@ -52,6 +53,10 @@ PAGES = {
         f"<main><article>{BODY * 3}</article><article><p>{OTHER}</article><div><p>{OTHER}</main>",
         f"{TEXT} {TEXT} {TEXT}",
     ),
+    "site name as a second headline": (
+        f"<div><h1>The long name of this made-up site</h1></div><article><h1>Title</h1>{BODY}",
+        f"Title {TEXT}",
+    ),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td><a href=x>Contact</a>",
         f"{ONE} {TWO}",
@@ -89,13 +94,20 @@ PAGES = {
 @pytest.mark.parametrize("name", PAGES)
 def test_main_text(name):
     html, expected = PAGES[name]
-    assert main_text(html, np.array(list(DEFAULT_WEIGHTS.values()))) == expected
+    assert main_text(html, WEIGHTS) == expected
+
+
+def test_a_doubtful_block_follows_its_neighbours():
+    link = "<p><a href=x>the same linked words</a>"
+    alone = main_text(f"<div><p>{ONE}{link}<p>{TWO}</div>", WEIGHTS)
+    among_its_kind = main_text(f"<div><p>{ONE}<p>{TWO}{link * 4}</div>", WEIGHTS)
+    assert (alone, among_its_kind) == (f"{ONE} the same linked words {TWO}", f"{ONE} {TWO}")
 
 
 @settings(deadline=None)
 @given(st.lists(st.sampled_from("<,>,</,/>,p,li,td,a,svg,div,nav,=,', ,hidden,id=ad".split(","))))
 def test_no_markup_is_too_broken(pieces):
-    main_text("".join(pieces), np.array(list(DEFAULT_WEIGHTS.values())))
+    main_text("".join(pieces), WEIGHTS)
 
 
 @given(
