@@ -4,6 +4,7 @@ The method is non-negative least-squares histogram packing (Krell et al., 2021).
 on the capacity of a sequence, not on the number of pieces.
 """
 
+from bisect import bisect_left, insort
 from collections import Counter
 
 import numpy as np
@@ -20,20 +21,21 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
     """How many sequences of each pattern of lengths take exactly the given pieces.
 
     ``histogram[n]`` is the number of pieces of length ``n``, up to the capacity of a sequence.
+    The fitted counts are rounded, and the pieces that this leaves are packed by best fit. No way
+    of doing either is best for every histogram, so two of each are tried.
     """
-    left = histogram.astype(np.int64)
-    patterns = full_patterns(left)
-    repeats = fit_repeats(patterns, left)
+    patterns = full_patterns(histogram)
+    repeats = fit_repeats(patterns, histogram)
     # Rounding the running total lets many small fractions add up to whole sequences.
-    rounded = np.diff(np.rint(np.cumsum(repeats)), prepend=0).astype(np.int64)
-    plan: Counter[Pattern] = Counter()
-    for number in np.argsort(-rounded, kind="stable")[: np.count_nonzero(rounded)]:
-        pattern = tuple(length for length in patterns[number].tolist() if length)
-        plan[pattern] += _take(left, pattern, rounded[number])
-    while left[1:].any():
-        pattern = _best_fit(left)
-        plan[pattern] += _take(left, pattern, left.max())
-    return +plan
+    roundings = np.diff(np.rint(np.cumsum(repeats)), prepend=0), np.rint(repeats)
+    plans = []
+    for rounded in roundings:
+        left, fitted = histogram.astype(np.int64), Counter()
+        for number in np.argsort(-rounded, kind="stable")[: np.count_nonzero(rounded)]:
+            pattern = tuple(length for length in patterns[number].tolist() if length)
+            fitted[pattern] += _take(left, pattern, rounded[number])
+        plans += [fitted + pack(left.copy()) for pack in (_tightest_first, _fullest_first)]
+    return min(plans, key=Counter.total)
 
 
 def full_patterns(histogram: np.ndarray) -> np.ndarray:
@@ -82,7 +84,37 @@ def _take(left: np.ndarray, pattern: Pattern, most: int) -> int:
     return times
 
 
-def _best_fit(left: np.ndarray) -> Pattern:
+def _tightest_first(left: np.ndarray) -> Counter[Pattern]:
+    """Put each piece, from the longest down, into the fullest sequence that has room for it."""
+    capacity = len(left) - 1
+    begun = [(capacity, (), int(left.sum()))]
+    for length in range(capacity, 0, -1):
+        count = int(left[length])
+        while count:
+            room, pattern, available = begun.pop(bisect_left(begun, (length,)))
+            each = min(room // length, count)
+            times = min(available, count // each)
+            insort(begun, (room - each * length, pattern + (length,) * each, times))
+            if available > times:
+                insort(begun, (room, pattern, available - times))
+            count -= each * times
+    plan: Counter[Pattern] = Counter()
+    for _, pattern, times in begun:
+        plan[pattern] += times
+    del plan[()]
+    return plan
+
+
+def _fullest_first(left: np.ndarray) -> Counter[Pattern]:
+    """Fill one sequence after another as far as the pieces allow."""
+    plan: Counter[Pattern] = Counter()
+    while left[1:].any():
+        pattern = _fullest(left)
+        plan[pattern] += _take(left, pattern, left.max())
+    return plan
+
+
+def _fullest(left: np.ndarray) -> Pattern:
     """The longest piece, with the others that leave the least room beside it, long ones first."""
     longest = int(np.flatnonzero(left)[-1])
     room = len(left) - 1 - longest

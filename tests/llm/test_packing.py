@@ -1,6 +1,7 @@
 """Packing: the plan, the places, and the way back from sequences to documents."""
 
 import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from math import ceil
 
@@ -57,6 +58,16 @@ def test_little_room_is_wasted(capacity, typical):
     assert plan.total() <= 1.002 * lengths.sum() / capacity
 
 
+@pytest.mark.parametrize("count", [200, 1000, 10_000])
+def test_the_plan_needs_no_more_sequences_than_best_fit_decreasing(count):
+    lengths = np.random.default_rng(2).lognormal(np.log(500), 0.9, count).astype(int) % 1024 + 1
+    rooms: list[int] = []
+    for length in sorted(lengths, reverse=True):
+        tightest = bisect_left(rooms, length)
+        insort(rooms, (rooms.pop(tightest) if tightest < len(rooms) else 1024) - length)
+    assert plan_packing(np.bincount(lengths, minlength=1025)).total() <= len(rooms)
+
+
 def test_sequences_give_back_every_document(corpus):
     texts = [None, "", "<|endoftext|>", " a" * 15, " a" * 16, " ".join(prose(1, 3000))]
     texts += [" ".join(prose(n, n % 9)) for n in range(60)]
