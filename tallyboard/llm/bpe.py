@@ -7,7 +7,8 @@ library gives for the same file without added special tokens, truncation or padd
 
 import json
 import re
-from functools import lru_cache
+from dataclasses import dataclass
+from functools import cached_property
 from itertools import chain, pairwise
 
 import numpy as np
@@ -185,10 +186,16 @@ class BatchEncoder:
         return [word[start:stop] for _, (start, stop) in self._pre_tokenizer.pre_tokenize_str(word)]
 
 
-@lru_cache(maxsize=1)
-def encoder_for(definition: str) -> BatchEncoder:
-    """The encoder of a tokenizer file's content, which a process keeps from task to task."""
-    return BatchEncoder(definition)
+@dataclass(frozen=True)
+class TokenizerFile:
+    """The content of a tokenizer file. As a broadcast, it keeps its encoder only for its job."""
+
+    definition: str
+
+    @cached_property
+    def encoder(self) -> BatchEncoder:
+        """The encoder, which remembers words from task to task."""
+        return BatchEncoder(self.definition)
 
 
 def _byte_names() -> list[str]:

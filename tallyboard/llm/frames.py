@@ -3,6 +3,8 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -49,8 +51,9 @@ def with_results(
 
     def evaluate(*columns: pa.Array) -> pa.Array:
         parts = bounded([pa.record_batch(list(columns), names)], batch_bytes)
-        results = [batch_of(schema, compute(part)) for part in parts]
-        return pa.concat_batches(results).to_struct_array()
+        with returning_memory():
+            results = [batch_of(schema, compute(part)) for part in parts]
+            return pa.concat_batches(results).to_struct_array()
 
     # Otherwise a later filter on one of the results would compute all of them a second time.
     function = F.arrow_udf(evaluate, ddl).asNondeterministic()
@@ -67,11 +70,29 @@ def map_batches(
     schema = arrow_schema(ddl)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch_of(schema, columns) for columns in task(bounded(batches)))
+        with returning_memory():
+            yield from map(partial(batch_of, schema), task(bounded(batches)))
 
     return rows.mapInArrow(run, ddl)
 
 
+@contextmanager
+def returning_memory() -> Iterator[None]:
+    """Let Arrow share NumPy's allocator during a task, and give its free memory back afterwards.
+
+    Spark reuses Python workers. Each allocator would otherwise hold on to the most that any task
+    ever took from it.
+    """
+    usual, shared = pa.default_memory_pool(), pa.system_memory_pool()
+    pa.set_memory_pool(shared)
+    try:
+        yield
+    finally:
+        pa.set_memory_pool(usual)
+        shared.release_unused()
+        usual.release_unused()
+
+
 def bounded(batches: Iterable[pa.RecordBatch], size: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with at most ``size`` bytes of text before their last row."""
     for batch in batches:

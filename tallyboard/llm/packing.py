@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm import arrays, frames
-from tallyboard.llm.bpe import encoder_for
 from tallyboard.llm.frames import Columns
 from tallyboard.llm.packing_plan import Pattern, plan_packing
 from tallyboard.llm.token_counts import share_tokenizer
@@ -36,11 +35,11 @@ def cut_into_pieces(
     little-endian unsigned 32-bit integers. A null or empty text gives one piece, of the end id.
     Every row is cut, also if its id is null or repeated.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer)
+    shared = share_tokenizer(documents.sparkSession, tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
-            ids, offsets = encoder_for(definition.value).encode(batch["text"])
+            ids, offsets = shared.value.encoder.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-sizes // capacity)
             owners, pieces = arrays.owners_of(counts), arrays.ranges(0, counts)

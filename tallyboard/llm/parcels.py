@@ -119,17 +119,19 @@ class HotKeys:
 
 
 def _pack(addressed: Iterable[pa.RecordBatch], span: int) -> Iterator[Columns]:
-    codec = pa.Codec("zstd", compression_level=1)
-    for held in _merged(addressed, _HELD_BYTES):
-        addresses = held["bucket"].to_numpy() // span
-        order, offsets = arrays.grouped(addresses)
-        records = held if span > 1 else held.drop_columns("bucket")
-        sizes, payloads = [], []
-        for start, stop in pairwise(offsets):
-            message = records.take(order[start:stop]).serialize()
-            sizes.append(message.size)
-            payloads.append(codec.compress(message, asbytes=True))
-        yield {"bucket": addresses[order[offsets[:-1]]], "size": sizes, "payload": payloads}
+    return map(partial(_parcels_of, span), _merged(addressed, _HELD_BYTES))
+
+
+def _parcels_of(span: int, held: pa.RecordBatch) -> Columns:
+    addresses = held["bucket"].to_numpy() // span
+    order, offsets = arrays.grouped(addresses)
+    records = held if span > 1 else held.drop_columns("bucket")
+    codec, sizes, payloads = pa.Codec("zstd", compression_level=1), [], []
+    for start, stop in pairwise(offsets):
+        message = records.take(order[start:stop]).serialize()
+        sizes.append(message.size)
+        payloads.append(codec.compress(message, asbytes=True))
+    return {"bucket": addresses[order[offsets[:-1]]], "size": sizes, "payload": payloads}
 
 
 def _by_bucket(

@@ -73,8 +73,9 @@ def shingle_sets(
     schema = frames.arrow_schema(_SETS)
 
     def assemble(arrived: pa.Table, wanted: pa.Table) -> pa.Table:
-        postings = pa.Table.from_batches(parcels.unpack(arrived, _RANKED), _RANKED)
-        return pa.table(frames.batch_of(schema, _joinable(postings, wanted, threshold)))
+        with frames.returning_memory():
+            postings = pa.Table.from_batches(parcels.unpack(arrived, _RANKED), _RANKED)
+            return pa.table(frames.batch_of(schema, _joinable(postings, wanted, threshold)))
 
     together = back.narrow(ranked).groupBy("bucket").cogroup(representatives.groupBy("bucket"))
     joinable = materialize_and_release(together.applyInArrow(assemble, _SETS))

@@ -8,7 +8,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.llm import frames
-from tallyboard.llm.bpe import encoder_for
+from tallyboard.llm.bpe import TokenizerFile
 from tallyboard.llm.frames import Columns
 
 
@@ -18,10 +18,10 @@ def count_tokens(documents: DataFrame, tokenizer: str, text_column: str = "text"
     No begin or end token is counted, and a special token's string inside a text counts as one.
     A null or empty text has no tokens. Nothing is shuffled.
     """
-    definition = share_tokenizer(documents.sparkSession, tokenizer)
+    shared = share_tokenizer(documents.sparkSession, tokenizer)
 
     def count(batch: pa.RecordBatch) -> Columns:
-        return {"n_tokens": encoder_for(definition.value).count(batch["text"])}
+        return {"n_tokens": shared.value.encoder.count(batch["text"])}
 
     inputs = {"text": frames.valid_text(text_column)}
     return frames.with_results(documents, inputs, count, "n_tokens long")
@@ -30,4 +30,4 @@ def count_tokens(documents: DataFrame, tokenizer: str, text_column: str = "text"
 def share_tokenizer(spark: SparkSession, tokenizer: str) -> Broadcast:
     """Send a tokenizer file to the executors. A relative path starts at ``TOKENIZER_DIR``."""
     path = Path(os.environ.get("TOKENIZER_DIR", ""), tokenizer)
-    return spark.sparkContext.broadcast(path.read_text(encoding="utf-8"))
+    return spark.sparkContext.broadcast(TokenizerFile(path.read_text(encoding="utf-8")))
