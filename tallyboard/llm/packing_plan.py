@@ -22,14 +22,14 @@ def plan_packing(histogram: np.ndarray) -> Counter[Pattern]:
 
     ``histogram[n]`` is the number of pieces of length ``n``, up to the capacity of a sequence.
     The fitted counts are rounded, and the pieces that this leaves are packed by best fit. No way
-    of doing either is best for every histogram, so two of each are tried.
+    of doing either is best for every histogram, so a few are tried.
     """
     patterns = full_patterns(histogram)
     repeats = fit_repeats(patterns, histogram)
     # Rounding the running total lets many small fractions add up to whole sequences.
-    roundings = np.diff(np.rint(np.cumsum(repeats)), prepend=0), np.rint(repeats)
+    by_running_total = np.diff(np.rint(np.cumsum(repeats)), prepend=0)
     plans = []
-    for rounded in roundings:
+    for rounded in (by_running_total, np.rint(repeats), np.floor(repeats)):
         left, fitted = histogram.astype(np.int64), Counter()
         for number in np.argsort(-rounded, kind="stable")[: np.count_nonzero(rounded)]:
             pattern = tuple(length for length in patterns[number].tolist() if length)
