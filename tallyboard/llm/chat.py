@@ -1,9 +1,9 @@
 """Formatting conversations for fine-tuning, with a loss mask, under any chat template."""
 
 import hashlib
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -21,15 +21,15 @@ from tallyboard.llm.chat_templates import (
 )
 from tallyboard.llm.frames import Columns
 
-_FORMATTED = """
-    conv_id long, section long, part int, formatted string,
-    turn_spans array<struct<start:int,stop:int,text_start:int,text_stop:int>>,
+_PART = """
+    conv_id long, section long, part int, is_whole boolean, formatted string,
     loss_spans array<struct<start:int,stop:int>>, rewrites_history boolean
 """
-_DIGESTS = """
-    conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string,
-    formatted_chars long, rewrites_history boolean
-"""
+_TURN_SPANS = "turn_spans array<struct<start:int,stop:int,text_start:int,text_stop:int>>"
+_REPORT = """report struct<
+    n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,
+    formatted_chars: long, rewrites_history: boolean
+>"""
 _LAST_SECTION = (1 << 63) - 1
 
 
@@ -46,9 +46,9 @@ def format_conversations(
     ``turn_spans``, the ``loss_spans`` over the texts of the trained roles, and whether the
     template ``rewrites_history``. Spans are half-open and count code points.
 
-    A conversation is one row, unless it is long. Then each ``section`` of ``part_turns`` turn
-    numbers is rendered by a task of its own, and a further ``part`` starts when one has that many
-    turns or ``part_chars`` characters. No turn is cut or lost.
+    A conversation is one row that ``is_whole``, unless it is long. Then each ``section`` of
+    ``part_turns`` turn numbers is rendered by a task of its own, and a further ``part`` starts when
+    one has that many turns or ``part_chars`` characters. No turn is cut or lost.
 
     Turns follow their numbers, with nulls last and ties by role and text. A repeated row is a
     further turn. A null role or text is empty, and rows without ``conv_id`` form one conversation.
@@ -60,9 +60,12 @@ def format_conversations(
         "turn",
         *(frames.valid_text(name).alias(name) for name in ("role", "text")),
     )
+    # A row without a role sorts first, and tells section 0 that there are others.
+    notices = rows.where("section != 0").select("conv_id", F.lit(0).alias("section")).distinct()
+    rows = rows.unionByName(notices, allowMissingColumns=True)
     rows = rows.repartition("conv_id", "section").sortWithinPartitions(rows.columns)
-    render = partial(_render, template, frozenset(trained_roles), part_turns, part_chars)
-    return frames.map_batches(rows, lambda batches: _columns(render(_rows(batches))), _FORMATTED)
+    render = partial(_render, template, set(trained_roles), part_turns, part_chars)
+    return _map_rows(rows, render, f"{_PART}, {_TURN_SPANS}")
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -70,25 +73,26 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     For each conversation: ``n_turns``; ``turns_sha256`` over each turn's role and text, a line
     break after either; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss
-    mask; and ``formatted_chars``. A digest is sequential, so a conversation's parts stream through
-    one task, which holds one part at a time.
+    mask; and ``formatted_chars``. Whole conversations are digested where they lie. A digest is
+    sequential, so the parts of a long one then stream through one task, a part at a time.
     """
-    parts = formatted.drop("turn_spans").repartition("conv_id")
-    parts = parts.sortWithinPartitions("conv_id", "section", "part")
-    return frames.map_batches(parts, lambda batches: _columns(_digest(_rows(batches))), _DIGESTS)
+    parts = _map_rows(formatted.drop("turn_spans"), _digest_whole, f"{_PART}, {_REPORT}")
+    parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "section", "part")
+    return _map_rows(parts, _digest_rest, f"conv_id long, {_REPORT}").select("conv_id", "report.*")
 
 
 def _render(
     template: Template, trained: set[str], max_turns: int, max_chars: int, rows: Iterable[dict]
 ) -> Iterator[dict]:
     for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
-        for part, turns in enumerate(_parts(own, max_turns, max_chars)):
+        for part, (turns, is_alone) in enumerate(_parts(own, max_turns, max_chars)):
             rendering = locate_turns(template, turns)
             located = zip(turns, rendering.spans, strict=True)
             yield {
                 "conv_id": conv_id,
                 "section": section,
                 "part": part,
+                "is_whole": is_alone and section == 0,
                 "formatted": rendering.text,
                 "turn_spans": rendering.spans,
                 "loss_spans": [span[2:] for turn, span in located if turn.role in trained],
@@ -96,37 +100,61 @@ def _render(
             }
 
 
-def _parts(rows: Iterable[dict], max_turns: int, max_chars: int) -> Iterator[list[Turn]]:
-    turns, chars = [], 0
+def _parts(
+    rows: Iterable[dict], max_turns: int, max_chars: int
+) -> Iterator[tuple[list[Turn], bool]]:
+    """The parts of a section, each with whether no other part is known."""
+    turns, chars, is_alone = [], 0, True
     for row in rows:
+        if row["role"] is None:
+            is_alone = False
+            continue
         if len(turns) >= max_turns or chars >= max_chars:
-            yield turns
-            turns, chars = [], 0
+            yield turns, False
+            turns, chars, is_alone = [], 0, False
         turns.append(Turn(row["role"], row["text"]))
         chars += len(row["text"])
-    yield turns
+    if turns:
+        yield turns, is_alone
+
+
+def _digest_whole(parts: Iterable[dict]) -> Iterator[dict]:
+    for part in parts:
+        if part["is_whole"]:
+            yield dict.fromkeys(part) | {"conv_id": part["conv_id"], "report": _digest([part])}
+        else:
+            yield part | {"report": None}
 
 
-def _digest(rows: Iterable[dict]) -> Iterator[dict]:
+def _digest_rest(rows: Iterable[dict]) -> Iterator[dict]:
     for conv_id, parts in groupby(rows, itemgetter("conv_id")):
-        of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-        report = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
-        for part in parts:
-            for role, text in parse_brackets(part["formatted"]):
-                of_turns.update(f"{role}\n{text}\n".encode())
-                report["n_turns"] += 1
-            for span in part["loss_spans"]:
-                text = unescape(part["formatted"][span["start"] : span["stop"]])
-                of_loss.update(text.encode())
-                report["loss_chars"] += len(text)
-            report["formatted_chars"] += len(part["formatted"])
-            report["rewrites_history"] |= part["rewrites_history"]
-        digests = {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
-        yield {"conv_id": conv_id} | report | digests
-
-
-def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    return (row for batch in batches for row in batch.to_pylist())
+        first = next(parts)
+        yield {"conv_id": conv_id, "report": first["report"] or _digest(chain([first], parts))}
+
+
+def _digest(parts: Iterable[dict]) -> dict:
+    of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
+    report = {"n_turns": 0, "loss_chars": 0, "formatted_chars": 0, "rewrites_history": False}
+    for part in parts:
+        for role, text in parse_brackets(part["formatted"]):
+            of_turns.update(f"{role}\n{text}\n".encode())
+            report["n_turns"] += 1
+        for span in part["loss_spans"]:
+            text = unescape(part["formatted"][span["start"] : span["stop"]])
+            of_loss.update(text.encode())
+            report["loss_chars"] += len(text)
+        report["formatted_chars"] += len(part["formatted"])
+        report["rewrites_history"] |= part["rewrites_history"]
+    return report | {"turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+
+
+def _map_rows(
+    rows: DataFrame, task: Callable[[Iterable[dict]], Iterable[dict]], ddl: str
+) -> DataFrame:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[Columns]:
+        return _columns(task(row for batch in batches for row in batch.to_pylist()))
+
+    return frames.map_batches(rows, run, ddl)
 
 
 def _columns(rows: Iterable[dict], most: int = 256) -> Iterator[Columns]:
@@ -134,7 +162,7 @@ def _columns(rows: Iterable[dict], most: int = 256) -> Iterator[Columns]:
     held, chars = [], 0
     for row in rows:
         held.append(row)
-        chars += len(row.get("formatted", ""))
+        chars += len(row.get("formatted") or "")
         if len(held) >= most or chars >= frames.BATCH_BYTES:
             yield {name: [one[name] for one in held] for name in row}
             held, chars = [], 0

@@ -75,11 +75,13 @@ def test_odd_and_long_conversations_read_back_whole(spark):
         2: [(3, "assistant", "b"), (3, "user", "a"), (None, "assistant", "</s>\\" * 100_000)],
         3: [(n, ("user", "assistant")[n % 2], f"😀{n}") for n in range(3000)],
         4: [(7, "assistant", "tied")] * 200,
+        5: [(1000, "user", "late")],
     }
     rows = [(id_, *turn) for id_, turns in conversations.items() for turn in reversed(turns)]
     table = spark.createDataFrame(rows, TURNS).withColumns({"section": F.lit(1), "part": F.lit("")})
     formatted = format_conversations(table)
     assert formatted.agg(F.max(F.size("turn_spans"))).first()[0] == 64
+    assert tuples(formatted.where("is_whole").select("conv_id")) == [(None,)]
     reports = records(read_back(formatted))
     assert len(reports) == len(conversations)
     for report in reports:
