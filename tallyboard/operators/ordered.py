@@ -218,8 +218,9 @@ def fetch_page(
     }
     if not rows_before:
         return rows.limit(0).withColumn(name, F.lit(None).cast("bigint"))
-    nearby = slices.assign(rows.where(slices.between(min(rows_before), max(rows_before))))
+    first, last = min(rows_before), max(rows_before)
+    nearby = slices.only(first, last).assign(rows.where(slices.between(first, last)))
     offsets = F.map_from_arrays(F.lit(list(rows_before)), F.lit(list(rows_before.values())))
     in_slice = F.row_number().over(Window.partitionBy(SLICE).orderBy(*sort_columns(order)))
-    numbered = nearby.withColumn(name, offsets[F.col(SLICE)].cast("bigint") + in_slice)
+    numbered = nearby.withColumn(name, offsets[F.col(SLICE) + first].cast("bigint") + in_slice)
     return numbered.where(F.col(name).between(skip + 1, skip + fetch)).drop(SLICE)

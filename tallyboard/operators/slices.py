@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
-from functools import cached_property
-from operator import ge, le
+from copy import copy
+from functools import reduce
+from operator import and_, ge, le
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -90,39 +91,39 @@ class Slices:
         Select rows with ``is_cut`` or ``between``: Spark would push a filter on the slice
         through all the steps and double its size at each.
         """
-        for step in self._search:
-            rows = rows.withColumns(step)
+        start = {_KEY: F.when(self.is_cut, self._key), SLICE: F.when(self.is_cut, 0)}
+        rows = rows.withColumns(start)
+        for level in reversed(range(len(self._cuts).bit_length())):
+            stride = 2**level
+            middle = f"get({self._literal(self._cuts[stride - 1 :: 2 * stride])}, {SLICE})"
+            rows = rows.withColumn(SLICE, F.expr(f"{SLICE} * 2 + if({_KEY} > {middle}, 1, 0)"))
         return rows.drop(_KEY)
 
     def between(self, first: int, last: int) -> Column:
         """Whether a row of the one group lies in the slices from ``first`` through ``last``."""
         leading = F.col(self._leading.removeprefix("-"))
         not_before = le if self._leading.startswith("-") else ge
-        condition = F.lit(True)
+        bounds, exact = [], []
         if first > 0:
             cut = self._cuts[first - 1]
-            condition &= self._key > self._literal([cut])[0]
-            condition &= not_before(leading, self._lead(cut.lead)) | (cut.lead == _NULL_LEAD)
+            bounds.append(not_before(leading, self._lead(cut.lead)) | (cut.lead == _NULL_LEAD))
+            exact.append(self._key > F.expr(self._literal([cut]))[0])
         if last < len(self._cuts):
             cut = self._cuts[last]
-            condition &= self._key <= self._literal([cut])[0]
-            condition &= not_before(self._lead(cut.lead), leading) | leading.isNull()
-        return condition
-
-    @cached_property
-    def _search(self) -> list[dict[str, Column]]:
-        steps = [{_KEY: F.when(self.is_cut, self._key), SLICE: F.when(self.is_cut, 0)}]
-        key, position = F.col(_KEY), F.col(SLICE)
-        doubled = position * 2
-        for level in reversed(range(len(self._cuts).bit_length())):
-            stride = 2**level
-            middle = F.get(self._literal(self._cuts[stride - 1 :: 2 * stride]), position)
-            steps.append({SLICE: doubled + F.when(key > middle, 1).otherwise(0)})
-        return steps
-
-    def _literal(self, cuts: Sequence[Row]) -> Column:
-        keys = ",".join(cut.key for cut in cuts)
-        return F.from_json(F.lit(f"[{keys}]"), f"array<{self._types[_KEY]}>")
+            bounds.append(not_before(self._lead(cut.lead), leading) | leading.isNull())
+            exact.append(self._key <= F.expr(self._literal([cut]))[0])
+        return reduce(and_, bounds + exact, F.lit(True))
+
+    def only(self, first: int, last: int) -> Slices:
+        """The slices from ``first`` through ``last``, numbered from zero."""
+        part = copy(self)
+        part._cuts = self._cuts[first : last + 1]
+        return part
+
+    def _literal(self, cuts: Sequence[Row]) -> str:
+        """SQL for an array of keys. As hexadecimal, no key can be mistaken for SQL itself."""
+        keys = f"[{','.join(cut.key for cut in cuts)}]".encode().hex()
+        return f"from_json(string(X'{keys}'), 'array<{self._types[_KEY]}>')"
 
     def _lead(self, lead: str) -> Column:
         return F.from_json(F.lit(lead), self._types["lead"])["value"]

@@ -97,16 +97,22 @@ def render_statements(
     store = Store(spark, location)
     database = SalesDatabase.read(spark, location)
     shown = _periods_shown(database, as_of)
-    lines = _lines_with_totals(database, shown).withColumns(
-        {"page_no": F.expr(f"(line_no - 1) DIV {page_size} + 1"), "markup": _sale_markup()}
+    opens_page = F.expr(f"(line_no - 1) % {page_size} = 0")
+    lines = _lines_with_totals(database, shown).select(
+        "agent_id",
+        F.expr(f"(line_no - 1) DIV {page_size} + 1").alias("page_no"),
+        "line_no",
+        _sale_markup().alias("markup"),
+        *(F.when(opens_page, F.col(name)).alias(name) for name in _TILE_FIGURES),
     )
+    first_pages = shown.selectExpr("agent_id", "1 AS page_no", "from_date", "target_amount")
     pages = (
-        union_all([lines, shown.withColumn("page_no", F.lit(1))])
+        union_all([lines, first_pages])
         .groupBy("agent_id", "page_no")
         .agg(
             F.count("line_no").alias("line_count"),
             F.expr("listagg(markup) WITHIN GROUP (ORDER BY line_no)").alias("details"),
-            *(F.any_value(name, ignoreNulls=True).alias(name) for name in _TILE_FIGURES),
+            *(F.max(name).alias(name) for name in _TILE_FIGURES),
         )
     )
     template = _read_templates(store, ["statement"]).get("statement")
