@@ -10,9 +10,9 @@ from tallyboard.sources.scratch import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)`` with a ``component`` label, which is one of its nodes.
 
-    In each pass every node chooses the node of least hash among itself and its neighbours, and
-    merges into that node's own choice. This removes a constant share of the nodes whatever the
-    shape of the graph, so even a long chain takes a logarithmic number of ever smaller passes.
+    In each pass every node merges into the node of least hash within two steps of it. A star
+    collapses at once, and any graph loses a constant share of its nodes, so even a long chain
+    takes a logarithmic number of ever smaller passes.
     """
     merges = []
     while True:
@@ -33,8 +33,9 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     """Each ``node`` with the ``component`` it merges into, above the edges that remain."""
     neighbours = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
     choice = F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour"))
-    choices = neighbours.groupBy("node").agg(choice.alias("chosen"))
-    merges = lookup(choices, choices.toDF("chosen", "component"), ["chosen"]).drop("chosen")
+    choices = neighbours.groupBy("node").agg(choice).toDF("via", "neighbour")
+    two_steps = lookup(neighbours.toDF("node", "via"), choices, ["via"])
+    merges = two_steps.groupBy("node").agg(choice.alias("component"))
     for side in ("a", "b"):
         edges = lookup(edges, merges.toDF(side, f"new_{side}"), [side])
     remaining = edges.where("new_a != new_b").selectExpr(
