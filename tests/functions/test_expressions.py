@@ -11,7 +11,7 @@ from tallyboard.functions.conversion import read_amount, read_time, storable_tim
 from tallyboard.functions.draws import uniform
 from tallyboard.functions.markup import escaped, fill_template
 from tallyboard.functions.money import fixed_text, rounded_percent, status_color
-from tallyboard.functions.names import plain_name
+from tallyboard.functions.names import latin_names
 from tallyboard.functions.text import folded, width
 from tallyboard.functions.times import floor_minutes, millis_between
 
@@ -120,7 +120,7 @@ def test_plain_names_lose_accents_punctuation_and_script(check):
         ("Réné", "Groß"): "rene gross",
         ("Юрий", "Щукин"): "yuriy shchukin",
     }
-    check(plain_name("a", "b"), "string", cases)
+    check(latin_names("a", "b", [{}])[0], "string", cases)
 
 
 def test_draws_are_uniform_and_independent(spark):
