@@ -98,7 +98,7 @@ class FMIndex:
 def suffix_array(text: np.ndarray) -> np.ndarray:
     """The suffixes of a text that ends in its only zero, in order, by prefix doubling.
 
-    Each round sorts only the suffixes that are still tied, by the ranks of their two halves.
+    Each pass sorts only the suffixes that are still tied, by the ranks of their two halves.
     """
     ranks = arrays.offsets_of(np.bincount(text))[text]
     tied, reach = np.arange(len(text)), 1

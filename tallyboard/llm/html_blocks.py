@@ -78,6 +78,7 @@ class Element:
     depth: int = 0
     unseen: bool = False
     linked: bool = False
+    attributes: str = ""
 
 
 @dataclass(slots=True)
@@ -134,7 +135,8 @@ class Page:
             return
         purpose = purpose if is_box else Purpose.UNKNOWN
         linked = parent.linked or (tag == "a" and "href" in attributes.lower())
-        self._current = Element(tag, purpose, parent, parent.box, parent.depth + 1, unseen, linked)
+        depth = parent.depth + 1
+        self._current = Element(tag, purpose, parent, parent.box, depth, unseen, linked, attributes)
         if is_box:
             self._current.box = self._current
         self.elements.append(self._current)

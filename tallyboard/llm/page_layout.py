@@ -89,7 +89,15 @@ def _articles(page: Page, furniture: set[Element], around_headline: set[Element]
     largest = max((prose[element] for element in tagged), default=0)
     if 8 * largest >= prose[None] or around_headline.intersection(tagged):
         return {e for e in tagged if 4 * prose[e] >= largest or e in around_headline}
-    return {e for e in named if 4 * prose[e] >= prose[None] or e.tag == "main"}
+    of_kind: Counter[object] = Counter()
+    for element in named:
+        of_kind[_kind(element)] += prose[element]
+    return {e for e in named if 4 * of_kind[_kind(e)] >= prose[None] or e.tag == "main"}
+
+
+def _kind(element: Element) -> object:
+    """What siblings with equal markup have in common, as the parts of a split article do."""
+    return (element.parent, element.tag, element.attributes) if element.attributes else element
 
 
 def _densest_part(page: Page, furniture: set[Element]) -> set[Element]:
@@ -108,7 +116,8 @@ def _densest_part(page: Page, furniture: set[Element]) -> set[Element]:
         if element.tag == "h1" and element.parent in scores:
             scores[element.parent] *= 2
             break
-    return {element for element, _ in scores.most_common(1)}
+    best = {_kind(element) for element, _ in scores.most_common(1)}
+    return {element for element in scores if _kind(element) in best}
 
 
 def _totals(page: Page, left_out: set[Element]) -> Counter[Element | None]:

@@ -57,6 +57,15 @@ PAGES = {
         f"<div><h1>The long name of this made-up site</h1></div><article><h1>Title</h1>{BODY}",
         f"Title {TEXT}",
     ),
+    "article split into equal parts": (
+        f"<div class=k1><h1>Title</h1>{BODY * 2}</div><div class=k2><p>{OTHER}</div>"
+        f"<div class=k1><p>{ONE}</div>",
+        f"Title {TEXT} {TEXT} {ONE}",
+    ),
+    "named parts, each of them small": (
+        f"<div class=story-part><p>{ONE}</div>" * 6 + f"<div><p>{OTHER}</div>",
+        " ".join([ONE] * 6),
+    ),
     "table layout": (
         f"<table><tr><td><ul>{LINKS}</ul><td>{ONE}<br><br>{TWO}<tr><td><a href=x>Contact</a>",
         f"{ONE} {TWO}",
