@@ -227,8 +227,10 @@ class VersionedTable:
         return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _span(self, folder: str) -> range:
-        first = int(folder.rpartition("=")[2])
-        return range(first, first + (self._table.partition.run if _holds_run(folder) else 1))
+        partition, (name, _, first) = self._table.partition, folder.partition("/")[2].partition("=")
+        if name != partition.name:
+            raise ValueError(f"{self._folder.path}/{folder} is not divided by {partition.name}")
+        return range(int(first), int(first) + (partition.run if _holds_run(folder) else 1))
 
     def _values_in(self, folder: str) -> set[int]:
         superseded = self.version.superseded if _holds_run(folder) else ()

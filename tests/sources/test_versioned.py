@@ -83,6 +83,13 @@ def test_changes_to_single_partitions_supersede_them_in_their_run(spark, notes,
     assert tuples(whole) == tuples(table.read()) == [(3, "g"), *expected[2:]]
 
 
+def test_folders_of_another_division_are_never_silently_skipped(spark, notes, reopen, tmp_path):
+    by_hundreds = replace(NOTES, partition=Partition("hundreds", "id DIV 100"))
+    VersionedTable(spark, str(tmp_path / "notes"), by_hundreds).append(notes("(11, 'a')"))
+    with pytest.raises(ValueError, match="not divided by tens"):
+        reopen().read([1])
+
+
 def test_a_stopped_write_changes_nothing(notes, reopen, stop_before):
     reopen().append(notes("(1, 'a')"), batch_id=0)
     stop_before("notes")
