@@ -166,9 +166,10 @@ def _clans(joinable: DataFrame, similarity: Similarity) -> DataFrame:
     crowded = _in_cells(joinable, similarity).where("slices > 1")
     typical = F.min_by(F.expr(_SET), F.struct("rarer", "set_id"))
     heads = materialize(crowded.groupBy("home").agg(F.array(typical).alias("others")))
-    visits = heads.selectExpr(
-        "others AS sets", "explode(slice(others[0].tokens, 1, others[0].prefix)) AS home"
-    )
+    # A head visits the homes in its prefix. Its set joins it only once those are known.
+    prefix = "explode(slice(others[0].tokens, 1, others[0].prefix)) AS home"
+    visits = lookup(heads.selectExpr("home AS own_home", prefix), heads, ["home"], "left_semi")
+    visits = lookup(visits, heads.toDF("own_home", "sets"), ["own_home"]).drop("own_home")
     cells = crowded.groupBy("home", "cell").agg(F.collect_list(F.expr(_SET)).alias("sets"))
     tiles = lookup(cells.select(visits.columns).union(visits), heads, ["home"])
     links = materialize(_links(tiles, similarity, spanning=False))
@@ -187,7 +188,8 @@ def _in_cells(sets: DataFrame, similarity: Similarity, clans: DataFrame | None =
         sets = lookup(sets, clans, ["set_id"], "left")
     sets = sets.withColumn("family", F.xxhash64("home", "clan"))
     weight = F.sum(F.greatest(F.size("tokens"), F.lit(_LEAST_WEIGHT)))
-    families = sets.groupBy("family").agg(F.ceil(weight / similarity.cell_tokens).alias("slices"))
+    slices = F.least(F.ceil(weight / similarity.cell_tokens), F.count("*"))
+    families = sets.groupBy("family").agg(slices.alias("slices"))
     cell = F.xxhash64("family", F.pmod(F.xxhash64("set_id"), "slices"))
     return lookup(sets, families.where("slices > 1"), ["family"], "left").withColumns(
         {"cell": cell, "side": F.coalesce(F.hex("clan"), F.hex(cell))}
@@ -212,7 +214,8 @@ def _meeting_cells(cells: DataFrame, threshold: Fraction) -> DataFrame:
     """
     prefix = F.posexplode(F.slice("tokens", 1, F.col("prefix"))).alias("place", "token")
     postings = (
-        cells.select("side", "cell", "size", F.size("tokens").alias("shared"), prefix)
+        cells.withColumn("shared", F.size("tokens"))
+        .select("side", "cell", "size", "shared", prefix)
         .groupBy("token", "side", "cell")
         .agg(F.min("size").alias("size"), F.max(F.expr("shared - place")).alias("rest"))
     )

@@ -115,6 +115,12 @@ def test_a_flood_of_near_copies_is_not_compared_pair_by_pair(corpus, monkeypatch
     assert tiles[0].count() <= cells
 
 
+def test_texts_far_longer_than_a_cell_are_compared_whole(corpus):
+    book = prose(1, 400_000)
+    texts = [" ".join(book[:length]) for length in (400_000, 390_000, 300_000)]
+    assert [row[2] for row in tuples(near_duplicate_groups(corpus(texts)))] == [0, 0, 2]
+
+
 def test_a_second_order_rejects_a_pair_that_the_first_lets_through():
     sets = [[50, 1, 2, 3, 4], [50, 11, 12, 13, 14], [50, 1, 2, 3, 5]]
     block = SetBlock(pa.array([dict(set_id=b"", size=5, tokens=s, prefix=2) for s in sets]))
