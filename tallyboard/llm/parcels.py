@@ -29,7 +29,7 @@ MAX_HOT_KEYS = 1 << 20
 # The most parcels that a task makes of the records it holds, which keeps each a few kilobytes.
 FAN_OUT = 4096
 
-_HELD_BYTES = 24 << 20
+_HELD_BYTES = 16 << 20
 _LEAST_IN_A_BATCH = 3
 
 

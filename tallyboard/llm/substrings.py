@@ -44,7 +44,7 @@ def remove_repeated_passages(
     window: int = 20,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_bytes: int = 6 << 20,
+    bucket_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Remove each word that lies in a window of words which also starts earlier in the corpus.
 
@@ -207,15 +207,15 @@ def _settle(window: int, blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     A bucket has several blocks only if it is swollen by copies. Then only the runs that hold an
     earliest window are carried on to the next block.
     """
-    carried: list[pa.RecordBatch] = []
+    runs = has_earliest = None
     for block in blocks:
         settled = block.filter(block["packed"].is_null())
         yield dict(zip(settled.column_names, settled.columns, strict=True))
-        runs = pa.concat_batches([*carried, block])
+        runs = block if runs is None else pa.concat_batches([runs.filter(has_earliest), block])
         windows = _Windows(runs["packed"], window)
         repeated = windows.repeated(windows.hashes(), runs)
         yield windows.spans(*windows.runs(repeated), runs)
-        carried = [runs.filter(np.bincount(windows.owners[~repeated], minlength=len(runs)) > 0)]
+        has_earliest = np.bincount(windows.owners[~repeated], minlength=len(runs)) > 0
 
 
 def _cut(batch: pa.RecordBatch) -> Columns:

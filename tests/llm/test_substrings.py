@@ -23,7 +23,7 @@ def tangled_texts() -> list[str | None]:
     return [*texts, " ".join(passage).upper(), "\u00a0".join(passage)]
 
 
-@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 6 << 20), (20, 2000), (3, 20_000)])
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(20, 4 << 20), (20, 2000), (3, 20_000)])
 def test_what_stays_is_what_a_sequential_scan_keeps(corpus, monkeypatch, window, bucket_bytes):
     monkeypatch.setattr(parcels, "FAN_OUT", 100)
     texts = tangled_texts()
