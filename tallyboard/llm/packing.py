@@ -7,6 +7,7 @@ each sequence's ids. Only the histogram of lengths is collected, to plan the pac
 from collections import Counter
 from collections.abc import Iterator
 from itertools import accumulate
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -60,15 +61,12 @@ def cut_into_pieces(
     return frames.map_batches(texts, cut, ddl).withColumnRenamed("id", id_column)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 1024, slice_rows: int = 1000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     """Give each row a ``sequence_id``, and an ``offset`` there, by its ``length``.
 
     The sequences are numbered from zero, are as few as the plan finds, and have no gaps. A row
     whose length is null or not between 1 and ``capacity`` gets neither. Equal input gives equal
     output however it is partitioned.
-
-    The pieces of one length, which may be most of them, are numbered in slices. There are enough
-    for ``slice_rows`` rows each, or as many as each has rows if that is fewer.
     """
     fitting = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     rows = materialize(
@@ -93,7 +91,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024, slice_rows: int = 1000)
         }
 
     number = frames.unused_name(pieces, "number")
-    numbered = _number_by_length(rows, histogram, slice_rows)
+    numbered = _number_by_length(rows, histogram)
     numbered = numbered.select("row.*", F.col("number").alias(number))
     ddl = "sequence_id long, offset long"
     return frames.with_results(numbered, {"number": F.col(number)}, place, ddl).drop(number)
@@ -109,9 +107,13 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-def _number_by_length(rows: DataFrame, histogram: np.ndarray, slice_rows: int) -> DataFrame:
-    """Give the rows a ``number`` from zero, in the order of their lengths."""
-    slices = int(min(histogram.max() / slice_rows, np.sqrt(histogram.max()))) + 1
+def _number_by_length(rows: DataFrame, histogram: np.ndarray) -> DataFrame:
+    """Give the rows a ``number`` from zero, in the order of their lengths.
+
+    Most pieces may have one length, so each length is numbered in slices. With the square root of
+    its count as their number, neither a slice nor the list of their sizes is large.
+    """
+    slices = isqrt(histogram.max()) + 1
     sliced = rows.withColumn("slice", F.pmod("tie", F.lit(slices)))
     shorter = F.lit(arrays.offsets_of(histogram))[F.col("length")]
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("slice"))

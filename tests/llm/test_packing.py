@@ -71,7 +71,7 @@ def test_the_plan_needs_no_more_sequences_than_best_fit_decreasing(count):
 def test_sequences_give_back_every_document(corpus):
     texts = [None, "", "<|endoftext|>", " a" * 15, " a" * 16, " ".join(prose(1, 3000))]
     texts += [" ".join(prose(n, n % 9)) for n in range(60)]
-    packed = pack_pieces(cut_into_pieces(corpus(texts), TRAINING_TOKENIZER, 2, 16), 16, 50)
+    packed = pack_pieces(cut_into_pieces(corpus(texts), TRAINING_TOKENIZER, 2, 16), 16)
     sequences = {id_: (ids, offsets) for id_, ids, offsets in tuples(assemble_sequences(packed))}
     pieces, rebuilt = records(packed.orderBy("doc_id", "piece")), defaultdict(list)
     count_gapless_sequences(pieces, 16)
@@ -96,7 +96,7 @@ def test_odd_lengths_repeated_rows_and_clashing_columns(spark):
 
 def test_places_do_not_depend_on_the_partitioning(spark):
     pieces = spark.range(500).withColumn("length", F.pmod(F.hash("id"), F.lit(20)) + 1)
-    assert tuples(pack_pieces(pieces, 20, 5)) == tuples(pack_pieces(pieces.repartition(3), 20, 5))
+    assert tuples(pack_pieces(pieces, 20)) == tuples(pack_pieces(pieces.repartition(3), 20))
 
 
 def test_an_empty_table_has_no_sequences(corpus):
