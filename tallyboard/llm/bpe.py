@@ -155,6 +155,8 @@ class BatchEncoder:
         cuts = np.zeros(len(data) + 1, dtype=bool)
         spaces = np.frombuffer(data.translate(_IS_SPACE), bool)
         cuts[:-2] = spaces[:-1] & ~np.frombuffer(data.translate(_MAY_BE_SPACE), bool)[1:]
+        # What follows a text's last byte belongs to the next text.
+        cuts[offsets - 1] = False
         specials = [
             match.span()
             for start, stop in pairwise(offsets.tolist())

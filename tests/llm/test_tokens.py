@@ -52,6 +52,11 @@ def test_every_plain_character_is_split_as_the_library_splits_it(name):
     assert_same_ids(name, [" ".join(f"e{character}.{character}" for character in plain)])
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_a_text_is_not_affected_by_the_next_one(name):
+    assert_same_ids(name, ["a\n\n", "b  ", "c<|endof", "text|>", " ", "d"])
+
+
 @pytest.mark.parametrize("name", FILES)
 def test_very_long_words(name):
     letters = re.sub(r"\d", lambda digit: "etaoinshrd"[int(digit[0])], "".join(prose(1, 2000)))
