@@ -3,6 +3,9 @@
 Each table's buckets are dealt to *cells* of bounded size. A row goes to one cell of each table,
 and a query to the cells that hold buckets it probes. There the candidates are ranked exactly, and
 Spark merges the cells' best. A crowded cell is split on both sides, so no candidate is dropped.
+
+The tables are searched one after the other, so only one shuffle of the rows is on disk at a time.
+Each query takes along its *floor*, the least score that can still enter its result.
 """
 
 import math
@@ -69,21 +72,21 @@ def nearest_neighbours(
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     n_rows, widest, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     widest_query = queries.agg(F.max(F.size("vector"))).first()[0]
+    found = _best(rows.sparkSession.createDataFrame([], _FOUND).limit(0), k)
     if not n_rows or not widest_query:
-        return _best(rows.sparkSession.createDataFrame([], _FOUND), k)
+        return found
     search = partial(_search, rows, n_rows, k, index.cell_rows)
     one_bucket = HashTables.draw(1, 0, max(widest, widest_query), max_norm, index.seed)
     if exact:
-        return search(queries, one_bucket)
+        return search(queries, one_bucket, found)
 
     sample = materialize(queries.orderBy(F.xxhash64("id", "vector")).limit(index.sample_queries))
-    tables = _tune(sample, search(sample, one_bucket), rows, n_rows, one_bucket, index)
-    found = materialize_and_release(search(queries, tables))
+    truth = materialize_and_release(search(sample, one_bucket, found))
+    for table in _tune(sample, truth, rows, n_rows, one_bucket, index).one_by_one():
+        found = materialize_and_release(search(queries, table, found))
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     wanting = materialize(queries.join(served, "id", "left_anti"))
-    if wanting.isEmpty():
-        return found
-    return _best(found.union(search(wanting, one_bucket)), k)
+    return found if wanting.isEmpty() else search(wanting, one_bucket, found)
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -137,19 +140,27 @@ def _tune(
 
 
 def _search(
-    rows: DataFrame, n_rows: int, k: int, cell_rows: int, queries: DataFrame, tables: HashTables
+    rows: DataFrame,
+    n_rows: int,
+    k: int,
+    cell_rows: int,
+    queries: DataFrame,
+    table: HashTables,
+    earlier: DataFrame,
 ) -> DataFrame:
+    """The best of the ``earlier`` results and of those that the queries find in one table."""
     cells = math.ceil(2 * n_rows / cell_rows)
+    floors = earlier.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
 
     def dealt(side: DataFrame, probing: bool) -> DataFrame:
-        vector = side.schema["vector"].dataType.simpleString()
-        ddl = f"cell long, id long, vector {vector}, buckets array<int>"
-        return frames.map_batches(side, partial(_deal, tables, cells, probing), ddl)
+        ddl = f"cell long, buckets array<int>, {side.schema.toDDL()}"
+        return frames.map_batches(side, partial(_deal, table, cells, probing), ddl)
 
     def splits(side: DataFrame, most: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / most).alias(name))
 
-    stored, asking = dealt(rows, probing=False), dealt(queries, probing=True)
+    stored = dealt(rows, probing=False)
+    asking = dealt(lookup(queries, floors, ["id"], "left"), probing=True)
     shapes = materialize(
         splits(stored, cell_rows, "slices").join(splits(asking, cell_rows / 8, "blocks"), "cell")
     )
@@ -162,11 +173,12 @@ def _search(
         )
 
     def rank(stored: pa.Table, asking: pa.Table) -> pa.Table:
-        return _Ranking(stored, asking, tables.dimensions, k).best()
+        return _Ranking(stored, asking, table.dimensions, k).best()
 
     keys = "cell", "slices", "blocks"
     left, right = tiled(stored, "slices", "blocks"), tiled(asking, "blocks", "slices")
-    return _best(left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, _FOUND), k)
+    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(rank, _FOUND)
+    return _best(found.union(earlier.drop("rank")), k)
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -200,12 +212,9 @@ def _deal(
             addresses = (lists * cells + (keys >> 8) % cells).ravel()
             order, offsets = arrays.grouped(addresses)
             owners, cell = np.divmod(addresses[order[offsets[:-1]]], keys.shape[1] * cells)
-            yield {
-                "cell": cell,
-                "id": part["id"].take(owners),
-                "vector": part["vector"].take(owners),
-                "buckets": arrays.lists_of(np.diff(offsets), keys.ravel()[order]),
-            }
+            buckets = arrays.lists_of(np.diff(offsets), keys.ravel()[order])
+            given = {name: part[name].take(owners) for name in part.column_names}
+            yield {"cell": cell, "buckets": buckets} | given
 
 
 class _Ranking:
@@ -219,10 +228,10 @@ class _Ranking:
         self._query_ids, self._probed = asking["id"].to_numpy(), asking["buckets"].combine_chunks()
         self._queries = _matrix(asking["vector"], dimensions)
         self._k = k
-        self._floors = np.full(len(asking), -np.inf)
         # A matrix product may round otherwise than the final sum does, by less than this.
         largest = np.abs(self._rows).max(initial=0)
         self._slack = 1e-15 * dimensions * largest * np.abs(self._queries).sum(axis=1)
+        self._floors = asking["floor"].fill_null(-np.inf).to_numpy() - self._slack
         self._kept = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
     def best(self) -> pa.Table:

@@ -6,6 +6,7 @@ cut into slots (Datar et al., 2004), and a bucket is one slot of each of a table
 also visits neighbouring buckets, the likeliest to hold a neighbour first (Lv et al., 2007).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -42,6 +43,12 @@ class HashTables:
         """The length of the vectors."""
         return self.directions.shape[2] - 1
 
+    def one_by_one(self) -> Iterator[Self]:
+        """Each table by itself."""
+        for table in range(self.shifts.shape[1]):
+            parts = (part[:, [table]] for part in (self.directions, self.shifts, self.multipliers))
+            yield type(self)(*parts, self.max_norm, self.probes)
+
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
         return self._keys(self._project(self._lift(vectors)))

@@ -44,6 +44,21 @@ def test_buckets_are_probed_nearest_first():
     assert expected[0] == tables.buckets(query)[0, 0]
 
 
+def test_a_table_by_itself_hashes_and_probes_as_it_does_among_the_others():
+    tables = replace(HashTables.draw(3, 4, 5, max_norm=9.0, seed=1), probes=7)
+    vectors = np.random.default_rng(0).normal(size=(11, 5))
+    for keys_of in (HashTables.buckets, HashTables.probe_sequences):
+        apart = np.hstack([keys_of(table, vectors) for table in tables.one_by_one()])
+        assert np.array_equal(apart, keys_of(tables, vectors))
+
+
+def test_a_later_table_can_win_a_tie_for_the_last_place(spark):
+    vectors = np.random.default_rng(3).choice([-1.0, 1.0], (400, 12))
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    queries, complete = rows.where("vec_id % 20 = 0"), Index(recall=1, bucket_rows=16)
+    assert recall_of(tuples(nearest_neighbours(queries, rows, index=complete)), vectors) == 1
+
+
 @pytest.mark.parametrize("index", [Index(), Index(cell_rows=400, sample_queries=60)])
 def test_recall_with_unequal_norms_and_a_flood_of_copies(spark, index):
     random = np.random.default_rng(1)
