@@ -20,6 +20,7 @@ from tallyboard.llm.chat_templates import (
     unescape,
 )
 from tallyboard.llm.frames import Columns
+from tallyboard.sources.scratch import materialize
 
 _PART = """
     conv_id long, section long, part int, is_whole boolean, formatted string,
@@ -46,24 +47,21 @@ def format_conversations(
     ``turn_spans``, the ``loss_spans`` over the texts of the trained roles, and whether the
     template ``rewrites_history``. Spans are half-open and count code points.
 
-    A conversation is one row that ``is_whole``, unless it is long. Then each ``section`` of
-    ``part_turns`` turn numbers is rendered by a task of its own, and a further ``part`` starts when
-    one has that many turns or ``part_chars`` characters. No turn is cut or lost.
+    A conversation is one row that ``is_whole``, however its turns are numbered, unless it is long.
+    Then each ``section`` of about ``part_turns`` turns is rendered by a task of its own, and a
+    further ``part`` starts when one has that many turns or ``part_chars`` characters. No turn is
+    cut or lost.
 
     Turns follow their numbers, with nulls last and ties by role and text. A repeated row is a
     further turn. A null role or text is empty, and rows without ``conv_id`` form one conversation.
     """
-    section = F.coalesce(F.floor(F.col("turn") / part_turns), F.lit(_LAST_SECTION))
     rows = turns.select(
         F.col("conv_id").cast("long"),
-        section.alias("section"),
         "turn",
         *(frames.valid_text(name).alias(name) for name in ("role", "text")),
     )
-    # A row without a role sorts first, and tells section 0 that there are others.
-    notices = rows.where("section != 0").select("conv_id", F.lit(0).alias("section")).distinct()
-    rows = rows.unionByName(notices, allowMissingColumns=True)
-    rows = rows.repartition("conv_id", "section").sortWithinPartitions(rows.columns)
+    order = "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
+    rows = _in_sections(rows, part_turns).repartition(*order[:2]).sortWithinPartitions(*order)
     render = partial(_render, template, set(trained_roles), part_turns, part_chars)
     return _map_rows(rows, render, f"{_PART}, {_TURN_SPANS}")
 
@@ -81,10 +79,32 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return _map_rows(parts, _digest_rest, f"conv_id long, {_REPORT}").select("conv_id", "report.*")
 
 
+def _in_sections(rows: DataFrame, size: int) -> DataFrame:
+    """Add the ``section``, and whether the conversation ``is_long``: of more than ``size`` turns.
+
+    A long one's range of turn numbers is divided evenly, whatever gaps the numbers have.
+    """
+    turn, count = F.col("turn").cast("double"), F.count("*")
+    spacing = F.greatest((F.max(turn) - F.min(turn)) / F.greatest(count - 1, F.lit(1)), F.lit(1))
+    long = materialize(
+        rows.groupBy(F.col("conv_id").alias("long_id"))
+        .agg(count.alias("turns"), F.min(turn).alias("first"), (spacing * size).alias("width"))
+        .where(F.col("turns") > size)
+    )
+    section = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(_LAST_SECTION))
+    is_long = F.isnotnull("turns")
+    return rows.join(long, F.expr("conv_id <=> long_id"), "left").select(
+        *rows.columns,
+        F.when(is_long, section).otherwise(0).alias("section"),
+        is_long.alias("is_long"),
+    )
+
+
 def _render(
     template: Template, trained: set[str], max_turns: int, max_chars: int, rows: Iterable[dict]
 ) -> Iterator[dict]:
-    for (conv_id, section), own in groupby(rows, itemgetter("conv_id", "section")):
+    sections = groupby(rows, itemgetter("conv_id", "section", "is_long"))
+    for (conv_id, section, is_long), own in sections:
         for part, (turns, is_alone) in enumerate(_parts(own, max_turns, max_chars)):
             rendering = locate_turns(template, turns)
             located = zip(turns, rendering.spans, strict=True)
@@ -92,7 +112,7 @@ def _render(
                 "conv_id": conv_id,
                 "section": section,
                 "part": part,
-                "is_whole": is_alone and section == 0,
+                "is_whole": is_alone and not is_long,
                 "formatted": rendering.text,
                 "turn_spans": rendering.spans,
                 "loss_spans": [span[2:] for turn, span in located if turn.role in trained],
@@ -103,12 +123,9 @@ def _render(
 def _parts(
     rows: Iterable[dict], max_turns: int, max_chars: int
 ) -> Iterator[tuple[list[Turn], bool]]:
-    """The parts of a section, each with whether no other part is known."""
+    """The parts of a section, each with whether it is the only one."""
     turns, chars, is_alone = [], 0, True
     for row in rows:
-        if row["role"] is None:
-            is_alone = False
-            continue
         if len(turns) >= max_turns or chars >= max_chars:
             yield turns, False
             turns, chars, is_alone = [], 0, False

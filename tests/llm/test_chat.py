@@ -81,7 +81,7 @@ def test_odd_and_long_conversations_read_back_whole(spark):
     table = spark.createDataFrame(rows, TURNS).withColumns({"section": F.lit(1), "part": F.lit("")})
     formatted = format_conversations(table)
     assert formatted.agg(F.max(F.size("turn_spans"))).first()[0] == 64
-    assert tuples(formatted.where("is_whole").select("conv_id")) == [(None,)]
+    assert tuples(formatted.where("is_whole").select("conv_id")) == [(None,), (1,), (2,), (5,)]
     reports = records(read_back(formatted))
     assert len(reports) == len(conversations)
     for report in reports:
@@ -93,5 +93,13 @@ def test_odd_and_long_conversations_read_back_whole(spark):
         assert report["loss_sha256"] == sha256(trained.encode()).hexdigest()
 
 
+def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
+    times = range(1_700_000_000_000, 1_800_000_000_000, 60_000)
+    rows = [(size, times[n], "user", "hello") for size in (64, 150) for n in range(size)]
+    formatted = format_conversations(spark.createDataFrame(rows, TURNS))
+    parts = formatted.select("conv_id", "section", F.size("turn_spans"))
+    assert tuples(parts) == [(64, 0, 64), (150, 0, 64), (150, 1, 64), (150, 2, 22)]
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_conversations(spark.createDataFrame([], TURNS))).count() == 0
