@@ -7,6 +7,7 @@ import duckdb
 import pytest
 
 from tallyboard.llm import queries
+from tallyboard.llm.__main__ import main
 from tallyboard.specs import spec_sql
 from tests.support.compare import assert_same_rows, tuples
 
@@ -20,6 +21,12 @@ def test_report_is_what_its_sql_states(spark, medium, name):
     assert_same_rows(getattr(queries, name)(spark, medium), expected)
 
 
+def test_the_command_line_writes_a_report(spark, small, tmp_path):
+    output = str(tmp_path / "counts")
+    main(["token_counts", "--source", small, "--output", output])
+    assert tuples(spark.read.parquet(output)) == tuples(queries.token_counts(spark, small))
+
+
 def test_the_main_text_of_a_sample_page_is_its_article(spark, medium):
     expected = []
     for page_id, url, page in tuples(queries.read_table(spark, medium, "pages")):
