@@ -25,6 +25,7 @@ from tallyboard.plans.dashboard.history import NEWEST_FIRST
 from tallyboard.plans.dashboard.periods import period_order, periods_of, shown_at, within_period
 from tallyboard.plans.database import SalesDatabase
 from tallyboard.schema import ID, TEMPLATES, TEXT, Table
+from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
 STATEMENTS = Table(
@@ -96,7 +97,7 @@ def render_statements(
         raise ValueError("a page must hold at least one line")
     store = Store(spark, location)
     database = SalesDatabase.read(spark, location)
-    shown = _periods_shown(database, as_of)
+    shown = materialize(_periods_shown(database, as_of))
     opens_page = F.expr(f"(line_no - 1) % {page_size} = 0")
     lines = _lines_with_totals(database, shown).select(
         "agent_id",
