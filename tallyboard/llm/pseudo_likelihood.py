@@ -1,17 +1,17 @@
 """Scoring documents by masked pseudo-likelihood (Besag, 1975; Salazar et al., 2020).
 
 A network learns to predict a masked word from its neighbours on both sides. A document's score is
-the sum, over all of its words, of the log-probability that the network gives each. Both the
+the sum, over all of its words, of the log-probability that the model gives each. Both the
 vocabulary and the weights are learned from the whole corpus.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property, partial
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
@@ -20,55 +20,40 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import arrays, frames
 from tallyboard.llm.frames import Columns
+from tallyboard.llm.lexicon import Lexicon, count_words, split_into_blocks, text_key, tokens_of
 from tallyboard.llm.window_network import Shape, WindowNetwork
-from tallyboard.llm.words import ALPHANUMERIC, Words
+from tallyboard.sources.scratch import materialize
 
 _LEARNING_RATE = 0.1
 _STEP_WORDS = 2048
 _SCORED_AT_ONCE = 8192
 _WEIGHTS_IN_A_ROW = 4096
-_HELD_COUNTS = 1_000_000
-_WORD_END = 0x20
-_SPELLING_PRIOR = 10.0
+_BATCH_WORDS = 1 << 19
+_SCORES = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network over it.
+    """A lexicon and the network over its tokens.
 
-    Words are runs of digits, letters and characters outside ASCII, with A-Z lower-cased. A word
-    outside the vocabulary is predicted as the unknown token and then spelled by the vocabulary's
-    byte bigrams, so that gibberish is improbable however common unknown words are.
+    A word's probability is that of its token given the neighbours' tokens, times the word's share
+    of the token (Brown et al., 1992). The lexicon lies in scratch space, and lasts as long as that.
     """
 
-    vocabulary: pa.Array
+    lexicon: Lexicon
     network: WindowNetwork
     weights: np.ndarray
 
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """The log-probability of every word given its neighbours."""
-        examples, logs = _Examples(self, words), self._spelling(words.vocabulary)[words.ids]
-        logs[examples.targets > 0] = 0
-        for start in range(0, len(words), _SCORED_AT_ONCE):
-            part = slice(start, start + _SCORED_AT_ONCE)
-            logs[part] += self.network.log_probabilities(self.weights, *examples.masked(part))
-        return logs
-
-    def _spelling(self, spellings: pa.Array) -> np.ndarray:
-        pairs, offsets = _byte_pairs(spellings)
-        return arrays.sums(self._next_byte_logs[pairs], offsets)
-
-    @cached_property
-    def _next_byte_logs(self) -> np.ndarray:
-        counts = np.bincount(_byte_pairs(self.vocabulary)[0], minlength=1 << 16).reshape(256, 256)
-        smoothed = counts + (counts.sum(axis=0) + 1) / (counts.sum() + 256) * _SPELLING_PRIOR
-        return np.log(smoothed / smoothed.sum(axis=1, keepdims=True)).ravel()
+    @property
+    def vocabulary(self) -> pa.Array:
+        """The words that have a token to themselves, from token 1 on."""
+        return self.lexicon.frequent
 
 
 def fit_masked_model(
     documents: DataFrame,
     text_column: str = "text",
-    vocabulary_size: int = 4096,
+    min_documents: int = 2,
     shape: Shape = Shape(),
     mask_rate: float = 0.15,
     stages: int = 3,
@@ -76,31 +61,16 @@ def fit_masked_model(
 ) -> MaskedModel:
     """Count all words, and train for one epoch over all documents.
 
+    The model knows every word that occurs in ``min_documents`` documents. The others teach it where
+    to expect unknown words, and are spelled out, so that no text vouches for its own gibberish.
+
     The documents are dealt into ``stages`` shares. In each stage every task trains a copy of the
     network on its part of one share, masking ``mask_rate`` of the words, and Spark averages the
-    copies. So the weights depend a little on how the documents are partitioned. Only the model is
-    collected and broadcast, and its size is set by ``vocabulary_size`` and ``shape``. A corpus
+    copies. So the weights depend a little on how the documents are partitioned. The network is
+    collected and broadcast, while the lexicon, which grows with the corpus, stays a table. A corpus
     without words gives a model to which every word is unknown.
     """
-    texts = documents.select(F.col(text_column).cast("string").alias("text"))
-    common = (
-        frames.map_batches(texts, _count_words, "word binary, count long")
-        .groupBy("word")
-        .agg(F.sum("count").alias("count"))
-        .orderBy(F.desc("count"), F.asc_nulls_first("word"))
-        .limit(vocabulary_size + 1)
-        .toArrow()
-    )
-    known = common.drop_null()
-    counts = known["count"].to_numpy()
-    unknown = common["count"].to_numpy()[:1].sum() - counts.sum()
-    network = WindowNetwork(np.append(unknown, counts), shape)
-    vocabulary = known["word"].combine_chunks().cast(pa.large_binary())
-    model = MaskedModel(vocabulary, network, network.initial_weights(seed))
-    for stage in range(stages):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(stages)) == stage)
-        model = _train(model, share, mask_rate, seed)
-    return model
+    return _fit(documents, text_column, min_documents, shape, mask_rate, stages, seed)[0]
 
 
 def score_pseudo_likelihood(
@@ -109,76 +79,114 @@ def score_pseudo_likelihood(
     """Add ``n_words``, ``pseudo_log_likelihood`` and ``pseudo_perplexity``, which is per word.
 
     A text without words has a log-likelihood of 0 and a null perplexity. A perplexity beyond the
-    range of a double is given as about 10³⁰⁴.
+    range of a double is given as about 10³⁰⁴. The documents are read twice.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
-
-    def score(batch: pa.RecordBatch) -> Columns:
-        words = Words(batch["text"], ALPHANUMERIC)
-        totals = arrays.sums(shared.value.log_probabilities(words), words.offsets)
-        perplexities = np.exp(np.minimum(-totals / np.maximum(words.counts, 1), 700))
-        return {
-            "n_words": words.counts,
-            "pseudo_log_likelihood": totals,
-            "pseudo_perplexity": pa.array(perplexities, mask=words.counts == 0),
-        }
+    coded = model.lexicon.code(split_into_blocks(documents, text_column))
+    return _with_scores(documents, text_column, model, coded)
 
-    ddl = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return frames.with_results(documents, {"text": F.col(text_column).cast("string")}, score, ddl)
+
+def fit_and_score(
+    documents: DataFrame,
+    text_column: str = "text",
+    min_documents: int = 2,
+    shape: Shape = Shape(),
+    mask_rate: float = 0.15,
+    stages: int = 3,
+    seed: int = 0,
+) -> DataFrame:
+    """Score documents under their own ``fit_masked_model``, looking their words up only once."""
+    model, coded = _fit(documents, text_column, min_documents, shape, mask_rate, stages, seed)
+    return _with_scores(documents, text_column, model, coded)
 
 
 class _Examples:
-    """The words of a batch as tokens, with padding between its texts."""
-
-    def __init__(self, model: MaskedModel, words: Words):
-        tokens = pc.add(pc.index_in(words.vocabulary, model.vocabulary), 1).fill_null(0).to_numpy()
-        radius = model.network.shape.radius
-        self.targets = tokens[words.ids]
-        self._places = np.arange(len(words)) + radius * (arrays.owners_of(words.counts) + 1)
-        self._padded = np.full(len(words) + radius * (len(words.counts) + 1), model.network.padding)
+    """The tokens of a batch of coded texts, with padding between the texts."""
+
+    def __init__(self, network: WindowNetwork, coded: pa.RecordBatch):
+        tokens, self.offsets = tokens_of(coded)
+        self.targets, self.counts = tokens.astype(np.int64), np.diff(self.offsets)
+        radius = network.shape.radius
+        self._places = np.arange(len(tokens)) + radius * (arrays.owners_of(self.counts) + 1)
+        self._padded = np.full(len(tokens) + radius * (len(coded) + 1), network.padding)
         self._padded[self._places] = self.targets
         self._around = np.delete(np.arange(-radius, radius + 1), radius)
 
+    def __len__(self) -> int:
+        return len(self.targets)
+
     def masked(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of the chosen words, and the words themselves."""
         return self._padded.take(self._places[chosen, None] + self._around), self.targets[chosen]
 
 
-def _byte_pairs(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each word's successive pairs of bytes, from and to a space, and the words' offsets."""
-    data, offsets = arrays.bytes_of(words)
-    spaced = np.insert(data, offsets, _WORD_END).astype(np.uint16)
-    return spaced[:-1] << 8 | spaced[1:], offsets + np.arange(len(offsets))
+def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same coded texts in batches of at most ``_BATCH_WORDS`` words before their last text."""
+    for batch in batches:
+        for start, stop in pairwise(arrays.run_offsets(tokens_of(batch)[1][:-1] // _BATCH_WORDS)):
+            yield batch[start:stop]
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Counts of words, combined as far as memory allows. A null word counts all of them."""
+def _fit(
+    documents: DataFrame,
+    text_column: str,
+    min_documents: int,
+    shape: Shape,
+    mask_rate: float,
+    stages: int,
+    seed: int,
+) -> tuple[MaskedModel, DataFrame]:
+    """The model, and the coded texts that it was trained on."""
+    blocks = split_into_blocks(documents, text_column)
+    lexicon = count_words(blocks, min_documents)
+    coded, network = lexicon.code(blocks), WindowNetwork(lexicon.token_counts, shape)
+    model = MaskedModel(lexicon, network, network.initial_weights(seed))
+    for stage in range(stages):
+        share = coded.where(F.pmod(F.xxhash64("key"), F.lit(stages)) == stage)
+        model = _train(model, share.select("tokens"), mask_rate, seed)
+    return model, coded
 
-    def combined(parts: list[pa.Table]) -> Columns:
-        table = pa.concat_tables(parts)
-        words = table["word"].combine_chunks().dictionary_encode()
-        counts = np.bincount(words.indices.to_numpy(), table["count"].to_numpy())
-        return {"word": words.dictionary, "count": counts.astype(np.int64)}
 
-    held: list[pa.Table] = []
-    for batch in batches:
-        words = Words(batch["text"], ALPHANUMERIC)
-        held.append(pa.table({"word": words.vocabulary, "count": np.bincount(words.ids)}))
-        yield {"count": [len(words)]}
-        if sum(map(len, held)) >= _HELD_COUNTS:
-            yield combined(held)
-            held = []
-    if held:
-        yield combined(held)
+def _with_scores(
+    documents: DataFrame, text_column: str, model: MaskedModel, coded: DataFrame
+) -> DataFrame:
+    shared = documents.sparkSession.sparkContext.broadcast((model.network, model.weights))
+    scores = frames.map_batches(coded, partial(_score, shared), f"key binary, {_SCORES}")
+    scores = materialize(scores.dropDuplicates(["key"]))
+    names = scores.columns[1:]
+    key, result = (frames.unused_name(documents, stem) for stem in ("key", "result"))
+    return (
+        documents.withColumn(key, text_key(text_column))
+        .join(scores.select(F.col("key").alias(key), F.struct(*names).alias(result)), key, "left")
+        .withColumns({name: F.col(result)[name] for name in names})
+        .drop(key, result)
+    )
 
 
-def _train(model: MaskedModel, texts: DataFrame, mask_rate: float, seed: int) -> MaskedModel:
+def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    network, weights = shared.value
+    for batch in _bounded(batches):
+        examples = _Examples(network, batch)
+        logs = np.zeros(len(examples))
+        for start in range(0, len(examples), _SCORED_AT_ONCE):
+            part = slice(start, start + _SCORED_AT_ONCE)
+            logs[part] = network.log_probabilities(weights, *examples.masked(part))
+        totals = arrays.sums(logs, examples.offsets) + batch["log_share"].to_numpy()
+        perplexities = np.exp(np.minimum(-totals / np.maximum(examples.counts, 1), 700))
+        yield {
+            "key": batch["key"],
+            "n_words": examples.counts,
+            "pseudo_log_likelihood": totals,
+            "pseudo_perplexity": pa.array(perplexities, mask=examples.counts == 0),
+        }
+
+
+def _train(model: MaskedModel, coded: DataFrame, mask_rate: float, seed: int) -> MaskedModel:
     """The model with the mean of the tasks' weights, by the number of words each trained on."""
-    shared = texts.sparkSession.sparkContext.broadcast(model)
+    shared = coded.sparkSession.sparkContext.broadcast((model.network, model.weights))
     task = partial(_train_copy, shared, mask_rate, seed)
     mean = Summarizer.mean(array_to_vector("weights"), F.col("n_masked"))
     averaged = (
-        frames.map_batches(texts, task, "start long, weights array<float>, n_masked double")
+        frames.map_batches(coded, task, "start long, weights array<float>, n_masked double")
         .groupBy("start")
         .agg(vector_to_array(mean, "float32").alias("weights"))
         .toArrow()
@@ -192,17 +200,17 @@ def _train_copy(
     shared: Broadcast, mask_rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Adagrad over one partition. The masks follow from the seed, so a rerun task is the same."""
-    model: MaskedModel = shared.value
-    weights, squares = model.weights.copy(), np.ones_like(model.weights)
+    network, initial = shared.value
+    weights, squares = initial.copy(), np.ones_like(initial)
     n_masked = 0
-    for batch in batches:
-        words = Words(batch["text"], ALPHANUMERIC)
-        examples, random = _Examples(model, words), np.random.default_rng([seed, len(words)])
-        masked = random.permutation(np.flatnonzero(random.random(len(words)) < mask_rate))
+    for batch in _bounded(batches):
+        examples = _Examples(network, batch)
+        random = np.random.default_rng([seed, len(examples)])
+        masked = random.permutation(np.flatnonzero(random.random(len(examples)) < mask_rate))
         for start in range(0, len(masked), _STEP_WORDS):
             gradient = np.zeros_like(weights)
             contexts, targets = examples.masked(masked[start : start + _STEP_WORDS])
-            model.network.log_probabilities(weights, contexts, targets, gradient)
+            network.log_probabilities(weights, contexts, targets, gradient)
             squares += np.square(gradient)
             weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
         n_masked += len(masked)

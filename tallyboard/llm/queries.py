@@ -12,7 +12,7 @@ from tallyboard.llm.jaccard import Similarity, near_duplicate_groups
 from tallyboard.llm.main_text import extract_main_text
 from tallyboard.llm.neighbours import nearest_neighbours
 from tallyboard.llm.packing import cut_into_pieces, pack_pieces
-from tallyboard.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from tallyboard.llm.pseudo_likelihood import fit_and_score
 from tallyboard.llm.substrings import remove_repeated_passages
 from tallyboard.llm.token_counts import count_tokens
 from tallyboard.llm.toxicity import fit_toxicity, score_toxicity
@@ -86,7 +86,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus."""
     documents = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_pseudo_likelihood(documents, fit_masked_model(documents)).drop("text")
+    return fit_and_score(documents).drop("text")
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,6 +68,26 @@ def test_a_score_sums_every_word_given_both_sides(corpus, model):
     assert row["pseudo_perplexity"] == pytest.approx(exp(-logs.mean()), rel=1e-4)
 
 
+def test_every_word_of_a_large_vocabulary_is_priced_by_its_count(corpus):
+    words = [f"w{n}" for n in range(70_000)]
+    model = fit_masked_model(corpus([" ".join(words)] * 10 + [" ".join(words[::2])]))
+    scored = score_pseudo_likelihood(corpus(words), model).toArrow().sort_by("doc_id")
+    chances = np.exp(scored["pseudo_log_likelihood"].to_numpy())
+    assert chances.sum() == pytest.approx(1, abs=1e-3)
+    assert np.allclose(chances[::2] / chances[1::2], 11 / 10)
+
+
+def test_a_rare_word_is_its_class_both_as_target_and_as_neighbour(corpus):
+    model = fit_masked_model(corpus(["the " * 100_000] * 2 + ["ab cd ef ef", "ab cd ef own own"]))
+    the, thrice, twice, edge = 1, 2, 3, model.network.padding
+    assert model.lexicon.token_counts.tolist() == [2, 200_000, 3, 4]
+    contexts = [[edge, edge, the, thrice], [edge, twice, thrice, edge], [twice, the, edge, edge]]
+    examples = np.array(contexts), np.array([twice, the, thrice])
+    expected = model.network.log_probabilities(model.weights, *examples).sum() + np.log(2 / 4)
+    (row,) = records(score_pseudo_likelihood(corpus(["ab the ef"]), model))
+    assert row["pseudo_log_likelihood"] == pytest.approx(expected, rel=1e-4)
+
+
 def test_odd_rows_and_clashing_columns(corpus, model):
     rows = [(None, None), (1, "..."), (2, "n1 n2"), (2, "n1 n2"), (3, "q" * 100_000)]
     scored = score_pseudo_likelihood(corpus(rows).withColumn("n_words", F.lit("x")), model)
