@@ -1,7 +1,7 @@
 """Formatting conversations for fine-tuning, with a loss mask, under any chat template."""
 
 import hashlib
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -14,13 +14,13 @@ from tallyboard.llm import frames
 from tallyboard.llm.chat_templates import (
     Template,
     Turn,
+    TurnSpan,
     bracket_template,
     locate_turns,
     parse_brackets,
     unescape,
 )
 from tallyboard.llm.frames import Columns
-from tallyboard.sources.scratch import materialize
 
 _PART = """
     conv_id long, section long, part int, is_whole boolean, formatted string,
@@ -31,7 +31,6 @@ _REPORT = """report struct<
     n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,
     formatted_chars: long, rewrites_history: boolean
 >"""
-_LAST_SECTION = (1 << 63) - 1
 
 
 def format_conversations(
@@ -48,9 +47,11 @@ def format_conversations(
     template ``rewrites_history``. Spans are half-open and count code points.
 
     A conversation is one row that ``is_whole``, however its turns are numbered, unless it is long.
-    Then each ``section`` of about ``part_turns`` turns is rendered by a task of its own, and a
-    further ``part`` starts when one has that many turns or ``part_chars`` characters. No turn is
-    cut or lost.
+    Then its output is cut between turns into a ``section`` for every ``part_turns`` turns, in which
+    a further ``part`` starts after ``part_chars`` characters. The rows, in that order, concatenate
+    to the template's output for the whole conversation, and spans count from the start of their
+    row. Every turn is rendered behind all earlier ones, so one task holds a conversation, and its
+    work grows with the square of the number of turns.
 
     Turns follow their numbers, with nulls last and ties by role and text. A repeated row is a
     further turn. A null role or text is empty, and rows without ``conv_id`` form one conversation.
@@ -60,8 +61,8 @@ def format_conversations(
         "turn",
         *(frames.valid_text(name).alias(name) for name in ("role", "text")),
     )
-    order = "conv_id", "section", F.asc_nulls_last("turn"), "role", "text"
-    rows = _in_sections(rows, part_turns).repartition(*order[:2]).sortWithinPartitions(*order)
+    order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
+    rows = rows.repartition("conv_id").sortWithinPartitions(*order)
     render = partial(_render, template, set(trained_roles), part_turns, part_chars)
     return _map_rows(rows, render, f"{_PART}, {_TURN_SPANS}")
 
@@ -79,60 +80,41 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return _map_rows(parts, _digest_rest, f"conv_id long, {_REPORT}").select("conv_id", "report.*")
 
 
-def _in_sections(rows: DataFrame, size: int) -> DataFrame:
-    """Add the ``section``, and whether the conversation ``is_long``: of more than ``size`` turns.
-
-    A long one's range of turn numbers is divided evenly, whatever gaps the numbers have.
-    """
-    turn, count = F.col("turn").cast("double"), F.count("*")
-    spacing = F.greatest((F.max(turn) - F.min(turn)) / F.greatest(count - 1, F.lit(1)), F.lit(1))
-    long = materialize(
-        rows.groupBy(F.col("conv_id").alias("long_id"))
-        .agg(count.alias("turns"), F.min(turn).alias("first"), (spacing * size).alias("width"))
-        .where(F.col("turns") > size)
-    )
-    section = F.coalesce(F.floor((turn - F.col("first")) / F.col("width")), F.lit(_LAST_SECTION))
-    is_long = F.isnotnull("turns")
-    return rows.join(long, F.expr("conv_id <=> long_id"), "left").select(
-        *rows.columns,
-        F.when(is_long, section).otherwise(0).alias("section"),
-        is_long.alias("is_long"),
-    )
-
-
 def _render(
     template: Template, trained: set[str], max_turns: int, max_chars: int, rows: Iterable[dict]
 ) -> Iterator[dict]:
-    sections = groupby(rows, itemgetter("conv_id", "section", "is_long"))
-    for (conv_id, section, is_long), own in sections:
-        for part, (turns, is_alone) in enumerate(_parts(own, max_turns, max_chars)):
-            rendering = locate_turns(template, turns)
-            located = zip(turns, rendering.spans, strict=True)
+    for conv_id, own in groupby(rows, itemgetter("conv_id")):
+        turns = [Turn(row["role"], row["text"]) for row in own]
+        rendering = locate_turns(template, turns)
+        for section, part, chosen in _parts(turns, max_turns, max_chars):
+            spans = rendering.spans[chosen]
+            start, stop = spans[0].start, spans[-1].stop
+            spans = [TurnSpan(*(place - start for place in span)) for span in spans]
+            located = zip(turns[chosen], spans, strict=True)
             yield {
                 "conv_id": conv_id,
                 "section": section,
                 "part": part,
-                "is_whole": is_alone and not is_long,
-                "formatted": rendering.text,
-                "turn_spans": rendering.spans,
+                "is_whole": len(spans) == len(turns),
+                "formatted": rendering.text[start:stop],
+                "turn_spans": spans,
                 "loss_spans": [span[2:] for turn, span in located if turn.role in trained],
                 "rewrites_history": rendering.rewrites_history,
             }
 
 
 def _parts(
-    rows: Iterable[dict], max_turns: int, max_chars: int
-) -> Iterator[tuple[list[Turn], bool]]:
-    """The parts of a section, each with whether it is the only one."""
-    turns, chars, is_alone = [], 0, True
-    for row in rows:
-        if len(turns) >= max_turns or chars >= max_chars:
-            yield turns, False
-            turns, chars, is_alone = [], 0, False
-        turns.append(Turn(row["role"], row["text"]))
-        chars += len(row["text"])
-    if turns:
-        yield turns, is_alone
+    turns: Sequence[Turn], max_turns: int, max_chars: int
+) -> Iterator[tuple[int, int, slice]]:
+    """Each part's section, its number within that, and its turns."""
+    for section, start in enumerate(range(0, len(turns), max_turns)):
+        stop, part, chars = min(start + max_turns, len(turns)), 0, 0
+        for number in range(start + 1, stop):
+            chars += len(turns[number - 1].text)
+            if chars >= max_chars:
+                yield section, part, slice(start, number)
+                start, part, chars = number, part + 1, 0
+        yield section, part, slice(start, stop)
 
 
 def _digest_whole(parts: Iterable[dict]) -> Iterator[dict]:

@@ -101,5 +101,27 @@ def test_gaps_in_the_turn_numbers_do_not_split_a_conversation(spark):
     assert tuples(parts) == [(64, 0, 64), (150, 0, 64), (150, 1, 64), (150, 2, 22)]
 
 
+def test_parts_concatenate_to_the_output_for_the_whole_conversation(spark):
+    turns = [Turn("system", "rules"), *THINKING * 16]
+    table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    for limits in ({}, {"part_turns": 100, "part_chars": 20}):
+        parts = format_conversations(table, **limits).orderBy("section", "part").collect()
+        assert len(parts) > 1
+        assert "".join(part.formatted for part in parts) == bracket_template(turns)
+        trained = [part.formatted[start:stop] for part in parts for start, stop in part.loss_spans]
+        assert trained == ["hm|a", "hm|b"] * 16
+
+
+def test_a_template_that_rewrites_only_a_long_history_is_detected(spark):
+    def latest(turns) -> str:
+        return "".join(f"({text})" for _, text in turns[-70:])
+
+    turns = [Turn("user", str(n)) for n in range(80)]
+    table = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)], TURNS)
+    parts = format_conversations(table, latest).orderBy("section", "part").collect()
+    assert all(part.rewrites_history for part in parts)
+    assert "".join(part.formatted for part in parts) == latest(turns)
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_conversations(spark.createDataFrame([], TURNS))).count() == 0
