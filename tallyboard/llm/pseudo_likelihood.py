@@ -55,22 +55,21 @@ def fit_masked_model(
     text_column: str = "text",
     min_documents: int = 2,
     shape: Shape = Shape(),
-    mask_rate: float = 0.15,
     stages: int = 3,
     seed: int = 0,
 ) -> MaskedModel:
-    """Count all words, and train for one epoch over all documents.
+    """Count all words, and train for one epoch in which every word is masked once.
 
     The model knows every word that occurs in ``min_documents`` documents. The others teach it where
     to expect unknown words, and are spelled out, so that no text vouches for its own gibberish.
 
     The documents are dealt into ``stages`` shares. In each stage every task trains a copy of the
-    network on its part of one share, masking ``mask_rate`` of the words, and Spark averages the
-    copies. So the weights depend a little on how the documents are partitioned. The network is
-    collected and broadcast, while the lexicon, which grows with the corpus, stays a table. A corpus
-    without words gives a model to which every word is unknown.
+    network on its part of one share, and Spark averages the copies. So the weights depend a little
+    on how the documents are partitioned. The network is collected and broadcast, while the lexicon,
+    which grows with the corpus, stays a table. A corpus without words gives a model to which every
+    word is unknown.
     """
-    return _fit(documents, text_column, min_documents, shape, mask_rate, stages, seed)[0]
+    return _fit(documents, text_column, min_documents, shape, stages, seed)[0]
 
 
 def score_pseudo_likelihood(
@@ -90,12 +89,11 @@ def fit_and_score(
     text_column: str = "text",
     min_documents: int = 2,
     shape: Shape = Shape(),
-    mask_rate: float = 0.15,
     stages: int = 3,
     seed: int = 0,
 ) -> DataFrame:
     """Score documents under their own ``fit_masked_model``, looking their words up only once."""
-    model, coded = _fit(documents, text_column, min_documents, shape, mask_rate, stages, seed)
+    model, coded = _fit(documents, text_column, min_documents, shape, stages, seed)
     return _with_scores(documents, text_column, model, coded)
 
 
@@ -131,7 +129,6 @@ def _fit(
     text_column: str,
     min_documents: int,
     shape: Shape,
-    mask_rate: float,
     stages: int,
     seed: int,
 ) -> tuple[MaskedModel, DataFrame]:
@@ -142,7 +139,7 @@ def _fit(
     model = MaskedModel(lexicon, network, network.initial_weights(seed))
     for stage in range(stages):
         share = coded.where(F.pmod(F.xxhash64("key"), F.lit(stages)) == stage)
-        model = _train(model, share.select("tokens"), mask_rate, seed)
+        model = _train(model, share.select("tokens"), seed)
     return model, coded
 
 
@@ -180,10 +177,10 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
 
 
-def _train(model: MaskedModel, coded: DataFrame, mask_rate: float, seed: int) -> MaskedModel:
+def _train(model: MaskedModel, coded: DataFrame, seed: int) -> MaskedModel:
     """The model with the mean of the tasks' weights, by the number of words each trained on."""
     shared = coded.sparkSession.sparkContext.broadcast((model.network, model.weights))
-    task = partial(_train_copy, shared, mask_rate, seed)
+    task = partial(_train_copy, shared, seed)
     mean = Summarizer.mean(array_to_vector("weights"), F.col("n_masked"))
     averaged = (
         frames.map_batches(coded, task, "start long, weights array<float>, n_masked double")
@@ -197,22 +194,25 @@ def _train(model: MaskedModel, coded: DataFrame, mask_rate: float, seed: int) ->
 
 
 def _train_copy(
-    shared: Broadcast, mask_rate: float, seed: int, batches: Iterator[pa.RecordBatch]
+    shared: Broadcast, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Adagrad over one partition. The masks follow from the seed, so a rerun task is the same."""
+    """Adagrad over one partition. The order follows from the seed, so a rerun task is the same."""
     network, initial = shared.value
     weights, squares = initial.copy(), np.ones_like(initial)
+    gradient, spare = np.empty_like(weights), np.empty_like(weights)
     n_masked = 0
     for batch in _bounded(batches):
         examples = _Examples(network, batch)
         random = np.random.default_rng([seed, len(examples)])
-        masked = random.permutation(np.flatnonzero(random.random(len(examples)) < mask_rate))
+        masked = random.permutation(len(examples))
         for start in range(0, len(masked), _STEP_WORDS):
-            gradient = np.zeros_like(weights)
+            gradient.fill(0)
             contexts, targets = examples.masked(masked[start : start + _STEP_WORDS])
             network.log_probabilities(weights, contexts, targets, gradient)
-            squares += np.square(gradient)
-            weights -= _LEARNING_RATE * gradient / np.sqrt(squares)
+            squares += np.square(gradient, out=spare)
+            gradient *= _LEARNING_RATE
+            gradient /= np.sqrt(squares, out=spare)
+            weights -= gradient
         n_masked += len(masked)
     if n_masked:
         starts = np.arange(0, len(weights), _WEIGHTS_IN_A_ROW)

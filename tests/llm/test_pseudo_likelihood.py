@@ -88,6 +88,21 @@ def test_a_rare_word_is_its_class_both_as_target_and_as_neighbour(corpus):
     assert row["pseudo_log_likelihood"] == pytest.approx(expected, rel=1e-4)
 
 
+def test_every_position_is_a_training_target(corpus):
+    words = counting(1)
+    model = fit_masked_model(corpus([" ".join(words)] * 2, partitions=1), stages=1)
+    numbers = {word.decode(): n for n, word in enumerate(model.vocabulary.to_pylist(), start=1)}
+    edge = [model.network.padding] * 2
+    tokens = edge + [numbers[word] for word in words] + edge
+    contexts = [tokens[n : n + 2] + tokens[n + 3 : n + 5] for n in range(len(words))]
+    examples = np.array(contexts * 2), np.array(tokens[2:-2] * 2)
+    initial = model.network.initial_weights(0)
+    gradient = np.zeros_like(initial)
+    model.network.log_probabilities(initial, *examples, gradient)
+    one_step = initial - 0.1 * gradient / np.sqrt(1 + gradient**2)
+    assert np.allclose(model.weights, one_step, atol=1e-5)
+
+
 def test_odd_rows_and_clashing_columns(corpus, model):
     rows = [(None, None), (1, "..."), (2, "n1 n2"), (2, "n1 n2"), (3, "q" * 100_000)]
     scored = score_pseudo_likelihood(corpus(rows).withColumn("n_words", F.lit("x")), model)
