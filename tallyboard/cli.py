@@ -66,6 +66,11 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--warehouse", help="folder of the tables that jobs write; without it nothing is kept"
         )
+        command.add_argument(
+            "--catalog",
+            default=argparse.SUPPRESS,
+            help="namespace of registered tables, which reports read instead of the stored ones",
+        )
         command.add_argument("--output", help="new folder for the result, instead of a preview")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         _add_job_options(command, job)
@@ -95,7 +100,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name, and write or show its result."""
     options = vars(build_parser().parse_args(arguments))
     job = JOBS[options.pop("job")]
-    folders = Folders(options.pop("source"), options.pop("warehouse"))
+    folders = Folders(options.pop("source"), options.pop("warehouse"), options.pop("catalog", None))
     output, file_format = options.pop("output"), options.pop("format")
     logging.basicConfig(format="%(name)s: %(message)s")
     logging.getLogger("tallyboard").setLevel(logging.INFO)

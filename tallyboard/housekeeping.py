@@ -1,38 +1,47 @@
 """Looking after a warehouse that many runs have written to."""
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyboard.plans.dashboard.basis import DASHBOARD_DIGESTS, DASHBOARD_PRICES
 from tallyboard.plans.dashboard.figures import DASHBOARD
-from tallyboard.plans.dashboard.upkeep import DASHBOARD_BASIS
 from tallyboard.plans.loading.agents import ONBOARDED
-from tallyboard.plans.loading.archiving import archive_of
 from tallyboard.plans.loading.intake import load_log_of, quarantine_of
 from tallyboard.plans.loading.nightly import FEED_RUNS
 from tallyboard.plans.loading.products import PRICE_HISTORY
 from tallyboard.plans.models.forecast import FORECAST_ERRORS
 from tallyboard.plans.models.hostile_logins import LOGIN_MODEL
 from tallyboard.plans.trends.company import REACH_SKETCHES
-from tallyboard.schema import FEEDS, SALES, STORED_TABLES, TARGETS
+from tallyboard.schema import DATABASE_TABLES, FEEDS, SALES, TARGETS
 from tallyboard.sources.files import Folder
 from tallyboard.sources.published import DRAFTS, EARLIER_EDITIONS
 from tallyboard.sources.store import Location, Store
+from tallyboard.sources.versioned import VersionedTable
 from tallyboard.streaming.dashboard import LIVE_DASHBOARD
 from tallyboard.streaming.logins import LANDINGS, LOGIN_BURSTS, USER_EVENTS, WINDOWED_ATTEMPTS
 from tallyboard.streaming.sessions import COUNTED_VIEWS, SESSION_ADDRESSES, SESSIONS
 from tallyboard.streaming.tills import COUNTED_LINES, HOURLY_SALES, STREAMED_LINES
 
 WAREHOUSE_TABLES = (
-    *STORED_TABLES,
+    *DATABASE_TABLES,
     *map(quarantine_of, FEEDS),
-    *map(archive_of, STORED_TABLES),
     *map(load_log_of, (TARGETS, SALES)),
-    *(ONBOARDED, FEED_RUNS, DASHBOARD, DASHBOARD_BASIS, PRICE_HISTORY),
+    *(ONBOARDED, FEED_RUNS, DASHBOARD, DASHBOARD_DIGESTS, DASHBOARD_PRICES, PRICE_HISTORY),
     *(REACH_SKETCHES, FORECAST_ERRORS, LOGIN_MODEL),
     *(LIVE_DASHBOARD, STREAMED_LINES, HOURLY_SALES, SESSIONS, SESSION_ADDRESSES),
     *(WINDOWED_ATTEMPTS, LOGIN_BURSTS, USER_EVENTS, LANDINGS, COUNTED_LINES, COUNTED_VIEWS),
 )
 
 
+def compact(table: VersionedTable) -> None:
+    """Write each partition that is spread over several folders anew as one."""
+    partitions = {folder: folder.partition("/")[2] for folder in table.version.folders}
+    counts = Counter(partitions.values())
+    if spread := [folder for folder, partition in partitions.items() if counts[partition] > 1]:
+        table.rewrite(spread)
+
+
 def tidy_warehouse(spark: SparkSession, location: Location) -> DataFrame:
     """Merge the folders that appends and streams pile up, and list the folders no longer in use.
 
@@ -43,7 +52,7 @@ def tidy_warehouse(spark: SparkSession, location: Location) -> DataFrame:
     unused = []
     for table in WAREHOUSE_TABLES:
         stored = store.open(table)
-        stored.compact()
+        compact(stored)
         unused += [(table.name, path) for path in stored.unused_folders()]
     for place in map(store.path, (DRAFTS, EARLIER_EDITIONS)):
         names = Folder(spark, place).names()

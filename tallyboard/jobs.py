@@ -20,6 +20,7 @@ from tallyboard.plans.loading import (
     nightly,
     products,
     rebuild,
+    registering,
     sales,
     starter,
     targets,
@@ -34,7 +35,7 @@ from tallyboard.plans.models import (
 )
 from tallyboard.plans.pricing import discounts, effects, outliers
 from tallyboard.plans.products import affinity, mix, ranking
-from tallyboard.plans.quality import entries, incoming, stored
+from tallyboard.plans.quality import archived, backups, entries, incoming, stored
 from tallyboard.plans.targets import attainment, planning, progress
 from tallyboard.plans.trends import company, growth
 from tallyboard.streaming import dashboard, logins, sessions, tills
@@ -59,6 +60,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         replay.figures_as_viewed,
         questions.run_statement_batch,
         upkeep.refresh_dashboard,
+        upkeep.outdated_figures,
         upkeep.publish_priced_sales,
         upkeep.reconcile_dashboard,
     ),
@@ -66,7 +68,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         importing.import_from_database,
         migrating.migrate_mapped_database,
         rebuild.rebuild_sales_database,
-        rebuild.register_sales_database,
+        registering.register_sales_database,
+        registering.bucket_sales_database,
         agents.derive_user_names,
         agents.load_agents,
         agents.onboard_agents,
@@ -85,6 +88,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         inserting.insert_select,
         nightly.apply_all_feeds,
         archiving.archive_closed_periods,
+        archiving.load_across_archive,
+        archiving.restore_archived,
         masking.export_masked_copy,
         housekeeping.tidy_warehouse,
     ),
@@ -95,7 +100,10 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         incoming.check_foreign_key,
         incoming.check_target_dates,
         incoming.check_bounds,
+        archived.check_against_archive,
         stored.verify_stored_tables,
+        backups.export_backup,
+        backups.compare_with_backup,
         entries.double_entries,
         entries.match_returns,
         entries.audit_sample,

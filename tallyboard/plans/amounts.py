@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.money import list_amount, net_amount
 from tallyboard.operators.joins import lookup
+from tallyboard.plans.database import PRODUCT_SALES
 from tallyboard.schema import PRODUCTS, SALES
 from tallyboard.sources.store import Location, Store
 
@@ -17,6 +18,8 @@ def with_list_price(sales: DataFrame, products: DataFrame) -> DataFrame:
 def read_listed_sales(spark: SparkSession, location: Location) -> DataFrame:
     """The stored sales of known products, with their ``list_price``."""
     store = Store(spark, location)
+    if (joined := store.registered(PRODUCT_SALES)) is not None:
+        return joined.select(*SALES.columns, "list_price")
     return with_list_price(store.read(SALES), store.read(PRODUCTS))
 
 

@@ -132,7 +132,7 @@ def _periods_shown(database: SalesDatabase, as_of: datetime) -> DataFrame:
 
 def _lines_with_totals(database: SalesDatabase, shown: DataFrame) -> DataFrame:
     """The numbered sales of known products. The pass that numbers them also sums the tiles."""
-    sales = lookup(lookup(database.sales, shown, ["agent_id"]), database.products, ["product_id"])
+    sales = lookup(database.product_sales(), shown, ["agent_id"])
     is_current = within_period("sale_ts")
     is_previous = F.expr("sale_ts >= previous_start AND sale_ts < from_date")
     step = {

@@ -10,7 +10,7 @@ from tallyboard.defaults import CLOSING_TIME, WARN_RATIO
 from tallyboard.functions.money import as_total, or_zero, status_color, weighted_discount
 from tallyboard.functions.times import day_of, instant
 from tallyboard.operators.ordered import top_per_group
-from tallyboard.plans.amounts import amount_sums, subtotal_sums, with_list_price
+from tallyboard.plans.amounts import amount_sums, subtotal_sums
 from tallyboard.plans.dashboard.periods import (
     open_end,
     period_order,
@@ -40,7 +40,7 @@ DASHBOARD = Table(
 )
 
 
-def period_totals(targets: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
+def period_totals(targets: DataFrame, listed_sales: DataFrame) -> DataFrame:
     """Every period's ``sale_count``, and its ``sales`` and ``listed`` totals, null without sales.
 
     Sales are summed before they meet the periods, so even the largest agent reaches the range
@@ -50,8 +50,7 @@ def period_totals(targets: DataFrame, sales: DataFrame, products: DataFrame) ->
     all_yearly = targets.agg(F.bool_and(F.expr(STARTS_ON_NEW_YEAR))).scalar()
     counted_on = F.when(all_yearly & (day < open_end()), F.trunc(day, "year")).otherwise(day)
     subtotals = (
-        with_list_price(sales, products)
-        .withColumn("counted_on", counted_on)
+        listed_sales.withColumn("counted_on", counted_on)
         .groupBy(F.col("agent_id").alias("seller_id"), "counted_on")
         .agg(*amount_sums(), F.count("*").alias("sale_count"))
     )
@@ -73,7 +72,7 @@ def with_comparisons(totals: DataFrame) -> DataFrame:
 
 def period_figures(database: SalesDatabase) -> DataFrame:
     """The dashboard's columns, ``listed`` and ``sale_count``, for every period of a known agent."""
-    totals = period_totals(database.targets, database.sales, database.products)
+    totals = period_totals(database.targets, database.product_sales())
     return with_comparisons(totals).join(database.agents.drop("credential"), "agent_id")
 
 

@@ -18,8 +18,7 @@ NEWEST_FIRST = ["-sale_ts", "product_id"]
 
 def history_lines(database: SalesDatabase) -> DataFrame:
     """The sales of known products with their ``product_name`` and each agent's ``line_no``."""
-    names = database.products.select("product_id", "product_name")
-    named = lookup(database.sales, names, ["product_id"])
+    named = database.product_sales().select(*SALES.columns, "product_name")
     return number_rows(named, ["agent_id"], NEWEST_FIRST, "line_no", spread_like=database.sales)
 
 

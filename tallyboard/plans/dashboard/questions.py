@@ -41,6 +41,7 @@ PAGE_STATEMENTS = (
     """,
 )
 
+_IN_REVIEW = "sale_day BETWEEN :year_start AND date(:as_of) AND sale_ts <= :as_of"
 # The year-end review: who fell short, what came back, and who sold without having a target.
 REVIEW_STATEMENTS = (
     """
@@ -48,21 +49,21 @@ REVIEW_STATEMENTS = (
     FROM sales_dashboard
     WHERE from_date = :year_start AND coalesce(sales, 0) < :warn_ratio * target_amount
     """,
-    """
+    f"""
     SELECT sku, product_name, returned
     FROM (
         SELECT product_id, -sum(quantity) AS returned
         FROM agent_sales
-        WHERE quantity < 0 AND sale_ts BETWEEN :year_start AND :as_of
+        WHERE quantity < 0 AND {_IN_REVIEW}
         GROUP BY product_id
     ) JOIN products USING (product_id)
     """,
-    """
+    f"""
     SELECT user_name, sales
     FROM (
         SELECT agent_id, sum(quantity * unit_price) AS sales
         FROM agent_sales
-        WHERE sale_ts BETWEEN :year_start AND :as_of
+        WHERE {_IN_REVIEW}
         GROUP BY agent_id
     ) JOIN sales_agents USING (agent_id) LEFT ANTI JOIN sales_targets USING (agent_id)
     """,
@@ -86,11 +87,15 @@ def query_database(
     statements: Sequence[str],
     parameters: Sequence[Parameter] = (),
 ) -> list[DataFrame]:
-    """Run queries over the four stored tables and the view ``sales_dashboard``."""
+    """Run queries over the four stored tables and the view ``sales_dashboard``.
+
+    ``agent_sales`` has the further column ``sale_day``. Spark opens only the folders of the days
+    that a filter on it allows, or that a join on it can match.
+    """
     store = Store(spark, location)
     for table in STORED_TABLES:
         # Spark would insert into a view of a bare table, but not into one of a projection.
-        table.conform(store.read(table)).createOrReplaceTempView(table.name)
+        store.scan(table).select("*").createOrReplaceTempView(table.name)
     sales_dashboard(spark, location)
     return run_statements(spark, statements, parameters)
 

@@ -9,7 +9,7 @@ from tallyboard.functions.times import day_of, midnight
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.ordered import last_per_key, running, sum_so_far
 from tallyboard.plans.access.accounts import agents_by_name
-from tallyboard.plans.amounts import amount_sums, with_list_price
+from tallyboard.plans.amounts import amount_sums
 from tallyboard.plans.dashboard.periods import periods_of, shown_at, within_period
 from tallyboard.plans.database import SalesDatabase
 from tallyboard.schema import PAGE_VIEWS
@@ -62,7 +62,8 @@ def _sales_steps(database: SalesDatabase, periods: DataFrame, views: DataFrame)
     sale_ts = F.col("sale_ts")
     time = F.when(sale_ts < first_view, midnight(day_of(sale_ts))).otherwise(sale_ts)
     steps = (
-        with_list_price(database.sales.where(sale_ts <= last_view), database.products)
+        database.product_sales()
+        .where(sale_ts <= last_view)
         .withColumn("time", time)
         .groupBy("agent_id", "time")
         .agg(*amount_sums())

@@ -1,7 +1,6 @@
 """Keeping stored figures current, publishing the rows behind them, and explaining them."""
 
 from dataclasses import replace
-from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,18 +8,20 @@ from pyspark.sql import functions as F
 from tallyboard.functions.money import as_total, list_amount, net_amount
 from tallyboard.functions.times import day_of
 from tallyboard.operators.joins import lookup, union_all
+from tallyboard.plans.dashboard.basis import Basis
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_figures
 from tallyboard.plans.dashboard.periods import open_end, periods_of, within_period
 from tallyboard.plans.database import SalesDatabase
+from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.corrections import corrected, final_changes, screen_corrections
-from tallyboard.plans.loading.targets import latest_revisions, revised, screen_targets
+from tallyboard.plans.loading.targets import latest_revisions, revised, screen_revisions
 from tallyboard.schema import (
+    AGENTS,
     CORRECTIONS,
     DATE,
     ID,
     PRODUCTS,
     SALES,
-    STORED_TABLES,
     TARGET_FEED,
     TARGETS,
     TEXT,
@@ -47,10 +48,6 @@ PRICED_SALES = Table(
     key=SALES.key,
     partition=Partition("sale_year", "year(sale_ts)"),
 )
-# The state of each stored table that the stored dashboard was last worked out from.
-DASHBOARD_BASIS = Table(
-    "dashboard_basis", dict(table_name=TEXT, version="int", files=TEXT), key=("table_name",)
-)
 
 _RESTATABLE = ("to_date", "target_amount", "sales", "sales_prev_year")
 
@@ -59,61 +56,49 @@ def refresh_dashboard(spark: SparkSession, location: Location) -> DataFrame:
     """Bring the stored dashboard in line with sale corrections and target revisions.
 
     The table ``sales_dashboard`` is built first if there is none. Only those agents are worked out
-    again whom a change touches, or whose stored rows have changed since the last refresh. It does
-    not matter whether the changes have already been applied to the stored tables. Each row says
-    whether it is new, restated or the same.
+    again whose rows or changes differ in content from the last refresh, or who sold a product whose
+    list price does. It does not matter how the tables came to change, or whether the changes have
+    already been applied to them. Each row says whether it is new, restated or the same.
     """
-    store = Store(spark, location)
-    database = SalesDatabase.read(spark, location)
-    dashboard = store.open(DASHBOARD)
-    basis = _basis_of(store, database)
-    if not dashboard.written:
-        dashboard.replace(period_figures(database))
-        recorded = basis
-    else:
-        recorded = {tuple(row) for row in store.open(DASHBOARD_BASIS).read().collect()}
-    before = dashboard.read()
-
-    corrections = screen_corrections(store.read(CORRECTIONS), database.agents, database.products)
-    changes = materialize(final_changes(corrections))
-    revisions = materialize(
-        latest_revisions(screen_targets(store.read(TARGET_FEED), database.agents).passed())
-    )
-    rewritten = _changed_rows(store, recorded, basis)
-    causes = [changes, revisions, *([database.agents, before] if rewritten is None else rewritten)]
-    touched = materialize(union_all(rows.select("agent_id") for rows in causes).distinct())
-    theirs = database.of_agents(touched)
-    changed = replace(
-        theirs,
-        targets=TARGETS.conform(revised(theirs.targets, revisions)),
-        sales=corrected(theirs.sales, changes),
-    )
-    kept = before.join(touched, "agent_id", "left_anti")
-    dashboard.replace(union_all([kept, DASHBOARD.conform(period_figures(changed))]))
-    store.open(DASHBOARD_BASIS).replace(DASHBOARD_BASIS.of(spark, basis))
+    with Store(spark, location).transaction() as store:
+        refresh, dashboard = _Refresh(store), store.open(DASHBOARD)
+        if not dashboard.written:
+            dashboard.replace(period_figures(refresh.database))
+        before = dashboard.read()
+        touched = materialize(refresh.causes().select("agent_id").distinct())
+        kept = before.join(touched, "agent_id", "left_anti")
+        dashboard.replace(union_all([kept, refresh.figures_of(touched)]))
+        refresh.basis.record(store)
     return _compare_dashboards(before, dashboard.read())
 
 
-def _basis_of(store: Store, database: SalesDatabase) -> set[tuple[str, int, str]]:
-    """Each stored table's version, and a digest of its files, by which a given table is known."""
+def outdated_figures(spark: SparkSession, location: Location) -> DataFrame:
+    """The agents whom a refresh would work out again, each with the tables that are the cause."""
+    return _Refresh(Store(spark, location)).causes()
+
 
-    def digest(rows: DataFrame) -> str:
-        return sha256("\n".join(sorted(rows.inputFiles())).encode()).hexdigest()
+class _Refresh:
+    """The tables, the changes that wait to be applied to them, and the basis of both."""
 
-    tables = database.by_table().items()
-    return {(table.name, store.open(table).version.number, digest(rows)) for table, rows in tables}
+    def __init__(self, store: Store):
+        # A waiting change may bring back an archived parent. Until then it has no live rows.
+        agents, products = (Ledger(store, parent).known() for parent in (AGENTS, PRODUCTS))
+        self.database = SalesDatabase(agents, products, store.read(TARGETS), store.read(SALES))
+        self._changes = materialize(final_changes(screen_corrections(store)))
+        self._revisions = materialize(latest_revisions(screen_revisions(store).passed()))
+        stored = Basis.of(self.database)
+        self._earlier = Basis.recorded(store) if store.open(DASHBOARD).written else stored
+        self.basis = stored.including({CORRECTIONS: self._changes, TARGET_FEED: self._revisions})
 
+    def causes(self) -> DataFrame:
+        sales = union_all([self.database.sales, self._changes])
+        return self.basis.changes_since(self._earlier, sales)
 
-def _changed_rows(store: Store, recorded: set[tuple], basis: set[tuple]) -> list[DataFrame] | None:
-    """Stored rows of all agents whose figures may have changed; None if anyone's may have."""
-    outdated = {name for name, _, _ in basis - recorded}
-    versions = {name: version for name, version, _ in recorded}
-    changed = [
-        store.open(table).changed_since(versions.get(table.name, 0))
-        for table in STORED_TABLES
-        if table.name in outdated
-    ]
-    return None if PRODUCTS.name in outdated or None in changed else changed
+    def figures_of(self, agent_ids: DataFrame) -> DataFrame:
+        theirs = self.database.of_agents(agent_ids)
+        targets = TARGETS.conform(revised(theirs.targets, self._revisions))
+        sales = corrected(theirs.sales, self._changes)
+        return DASHBOARD.conform(period_figures(replace(theirs, targets=targets, sales=sales)))
 
 
 def _compare_dashboards(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -12,21 +12,35 @@ from tallyboard.operators.joins import lookup
 from tallyboard.schema import STORED_TABLES, Table
 from tallyboard.sources.store import Location, Store
 
+# The catalog's view of the sales with their products.
+PRODUCT_SALES = "product_sales"
+
 
 @dataclass(frozen=True)
 class SalesDatabase:
-    """Agents, products, targets and sales."""
+    """Agents, products, targets and sales, and any ``joined`` form of them that a catalog has."""
 
     agents: DataFrame
     products: DataFrame
     targets: DataFrame
     sales: DataFrame
+    joined: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, location: Location) -> SalesDatabase:
         """The tables as they are stored now."""
-        store = Store(spark, location)
-        return cls(*(store.read(table) for table in STORED_TABLES))
+        return cls.of(Store(spark, location))
+
+    @classmethod
+    def of(cls, store: Store) -> SalesDatabase:
+        """The tables as a store sees them."""
+        return cls(*map(store.read, STORED_TABLES), store.registered(PRODUCT_SALES))
+
+    def product_sales(self) -> DataFrame:
+        """The sales of known products, with their products' columns."""
+        if self.joined is not None:
+            return self.joined
+        return lookup(self.sales, self.products, ["product_id"])
 
     def by_table(self) -> dict[Table, DataFrame]:
         """The rows of each table, parents first."""
@@ -42,10 +56,11 @@ class SalesDatabase:
             return self
         namesakes = self.agents.where(folded("user_name") == folded(F.lit(user_name)))
         is_theirs = F.col("agent_id") == namesakes.agg(F.min("agent_id")).scalar()
-        agents, targets, sales = (
-            rows.where(is_theirs) for rows in (self.agents, self.targets, self.sales)
+        agents, targets, sales, joined = (
+            None if rows is None else rows.where(is_theirs)
+            for rows in (self.agents, self.targets, self.sales, self.joined)
         )
-        return SalesDatabase(agents, self.products, targets, sales)
+        return SalesDatabase(agents, self.products, targets, sales, joined)
 
     def of_agents(self, agent_ids: DataFrame) -> SalesDatabase:
         """Only the rows of the agents whose distinct ids are given."""

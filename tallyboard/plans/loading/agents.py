@@ -9,7 +9,9 @@ from tallyboard.functions.text import any_too_long, folded
 from tallyboard.operators.joins import lookup, union_all
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.access.accounts import agents_by_name
-from tallyboard.plans.loading.intake import LOADED, assign_ids, next_id, set_aside
+from tallyboard.plans.identities import forget_mark, next_id, taken_names
+from tallyboard.plans.ledger import Ledger
+from tallyboard.plans.loading.intake import LOADED, assign_ids, set_aside
 from tallyboard.schema import AGENTS, ID, ROSTER, TEXT, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -33,6 +35,13 @@ def with_user_names(roster: DataFrame, everyone: DataFrame) -> DataFrame:
     )
 
 
+def newcomers_named(roster: DataFrame, agents: DataFrame) -> DataFrame:
+    """Add the ``user_name`` that each line would get beside the agents; null if a name is."""
+    everyone = union_all(people.select("first_name") for people in (roster, agents))
+    named = with_user_names(roster, everyone)
+    return named.withColumn("user_name", F.when(F.isnotnull("last_name"), F.col("user_name")))
+
+
 def initial_credential(secret: Column | None = None) -> Column:
     """A new account's token: securely random, or repeatable by whoever knows ``secret``."""
     if secret is None:
@@ -61,8 +70,10 @@ def replace_agents(store: Store, credential: Column, strict: bool = False) -> Da
     screened = _screen_people(with_user_names(roster, roster))
     judged = screened.reject_repeats("duplicate", ["user_key"]).accept(LOADED)
     lines = materialize(assign_ids(judged, LOADED, "agent_id", AGENTS.first_id, roster))
-    loaded = set_aside(store, ROSTER, lines, LOADED, strict)
-    store.open(AGENTS).replace(loaded.withColumn("credential", credential))
+    with store.transaction() as pending:
+        loaded = set_aside(pending, ROSTER, lines, LOADED, strict)
+        Ledger(pending, AGENTS).replace(loaded.withColumn("credential", credential))
+        forget_mark(pending, AGENTS)
     return lines.select(*_REPORTED)
 
 
@@ -74,32 +85,28 @@ def load_agents(spark: SparkSession, location: Location, *, strict: bool = False
 def onboard_agents(spark: SparkSession, location: Location) -> DataFrame:
     """Add the people on the roster to the stored agents, whose accounts stay as they are.
 
+    Archived agents count as stored, so neither their ids nor their names are given out again.
+
     On a second run, someone who got the name ``eva`` would count as their own namesake and be
-    added again as ``eva.berg``. The table ``onboarded_lines`` prevents that. It is written before
-    the accounts are, and a line counts as done only once its account exists too.
+    added again as ``eva.berg``. The table ``onboarded_lines`` prevents that. A line counts as done
+    for as long as its account exists.
     """
-    store = Store(spark, location)
-    agents, log = store.open(AGENTS), store.open(ONBOARDED)
-    stored, roster = agents.read(), store.read(ROSTER)
-    completed = log.read().join(stored, ["agent_id", "user_name"], "left_semi")
-    done = roster.join(completed, list(ROSTER.columns)).withColumn(OUTCOME, F.lit(ADDED))
-    waiting = roster.join(completed, list(ROSTER.columns), "left_anti")
-
-    everyone = union_all(people.select("first_name") for people in (waiting, stored))
-    named = with_user_names(waiting, everyone).withColumn(
-        "user_name", F.when(F.isnotnull("last_name"), F.col("user_name"))
-    )
-    judged = (
-        _screen_people(named)
-        .reject_stored("duplicate", agents_by_name(done), ["user_key"])
-        .reject_stored("taken", agents_by_name(stored), ["user_key"])
-        .reject_repeats("duplicate", ["user_key"])
-        .accept(ADDED)
-    )
-    first_id = next_id(AGENTS, stored)
-    lines = materialize(assign_ids(judged, ADDED, "agent_id", first_id, roster))
-
-    added = set_aside(store, ROSTER, lines, ADDED)
-    log.merge(added)
-    agents.append(added.withColumn("credential", initial_credential()))
+    with Store(spark, location).transaction() as store:
+        agents, log = Ledger(store, AGENTS), store.open(ONBOARDED)
+        stored, roster = agents.known(), store.read(ROSTER)
+        completed = log.read().join(stored, ["agent_id", "user_name"], "left_semi")
+        done = roster.join(completed, list(ROSTER.columns)).withColumn(OUTCOME, F.lit(ADDED))
+        waiting = roster.join(completed, list(ROSTER.columns), "left_anti")
+        judged = (
+            _screen_people(newcomers_named(waiting, stored))
+            .reject_stored("duplicate", agents_by_name(done), ["user_key"])
+            .reject_stored("taken", agents_by_name(taken_names(store, AGENTS)), ["user_key"])
+            .reject_repeats("duplicate", ["user_key"])
+            .accept(ADDED)
+        )
+        lines = materialize(assign_ids(judged, ADDED, "agent_id", next_id(store, AGENTS), roster))
+
+        added = set_aside(store, ROSTER, lines, ADDED)
+        log.merge(added)
+        agents.append(added.withColumn("credential", initial_credential()))
     return union_all([lines, done]).select(*_REPORTED)

@@ -1,19 +1,8 @@
-WITH changes AS (
-    SELECT *
-    FROM sale_corrections
-    WHERE sale_ts IS NOT NULL AND agent_id IS NOT NULL AND product_id IS NOT NULL
-        AND (change_kind = 'delete'
-             OR change_kind = 'upsert' AND quantity IS NOT NULL AND unit_price IS NOT NULL
-                 AND agent_id IN (SELECT agent_id FROM sales_agents)
-                 AND product_id IN (SELECT product_id FROM products))
-    QUALIFY row_number() OVER (
-        PARTITION BY sale_ts, agent_id, product_id ORDER BY changed_at DESC, change_id DESC) = 1
-)
 SELECT sale_ts, agent_id, product_id,
        coalesce(c.quantity, s.quantity) AS quantity,
        coalesce(c.unit_price, s.unit_price) AS unit_price,
        CASE WHEN change_id IS NULL THEN 'stored'
             WHEN s.quantity IS NULL THEN 'inserted'
             ELSE 'updated' END AS origin
-FROM agent_sales s FULL JOIN changes c USING (sale_ts, agent_id, product_id)
+FROM agent_sales s FULL JOIN ${final_changes} c USING (sale_ts, agent_id, product_id)
 WHERE change_kind IS DISTINCT FROM 'delete'

@@ -1,30 +1,2 @@
-WITH boundaries AS (
-    SELECT agent_id, max(target_year) AS boundary
-    FROM sales_targets
-    WHERE target_year <= DATE '2024-01-01'
-    GROUP BY ALL
-), children AS (
-    SELECT *, dated < coalesce(boundary, DATE '2024-01-01') AS moves
-    FROM (
-        SELECT 'agent_sales' AS table_name, agent_id, product_id, sale_ts AS dated, net_amount
-        FROM ${sale_amounts}
-        UNION ALL
-        SELECT 'sales_targets', agent_id, NULL, target_year, NULL FROM sales_targets
-    )
-    LEFT JOIN boundaries USING (agent_id)
-), placed AS (
-    SELECT table_name, agent_id AS owner_id, moves, net_amount FROM children
-    UNION ALL
-    SELECT 'sales_agents', agent_id, coalesce(bool_and(moves), false), NULL
-    FROM sales_agents LEFT JOIN children USING (agent_id)
-    GROUP BY agent_id
-    UNION ALL
-    SELECT 'products', product_id, coalesce(bool_and(moves), false), NULL
-    FROM products LEFT JOIN children USING (product_id)
-    GROUP BY product_id
-)
-SELECT table_name, owner_id,
-       count(*) FILTER (NOT moves) AS live_rows, count(*) FILTER (moves) AS archived_rows,
-       sum(net_amount * (NOT moves)::INT) AS live_sales, sum(net_amount * moves::INT) AS archived_sales
-FROM placed
-GROUP BY ALL
+WITH cutoff AS (SELECT DATE '2024-01-01'), archived_before AS (FROM ${dated_rows} WHERE false)
+FROM ${rows_by_side}

@@ -1,6 +1,6 @@
-"""Moving closed target periods out of the live tables."""
+"""Moving closed target periods out of the live tables, and carrying on afterwards."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,16 +8,30 @@ from pyspark.sql import functions as F
 
 from tallyboard.defaults import REPORT_YEAR
 from tallyboard.functions.money import as_total, net_amount, or_zero
+from tallyboard.functions.text import folded
 from tallyboard.functions.times import calendar_day
 from tallyboard.operators.joins import lookup, union_all
-from tallyboard.schema import AGENTS, PRODUCTS, SALES, STORED_TABLES, TARGETS, Table, days_between
-from tallyboard.sources.scratch import materialize
+from tallyboard.plans.identities import retired_names
+from tallyboard.plans.ledger import IS_ARCHIVED, Ledger
+from tallyboard.plans.loading.agents import onboard_agents
+from tallyboard.plans.loading.products import upsert_products
+from tallyboard.plans.loading.sales import load_sales
+from tallyboard.plans.loading.targets import load_targets
+from tallyboard.schema import (
+    AGENTS,
+    PRODUCTS,
+    RETIRED_NAMES,
+    SALES,
+    STORED_TABLES,
+    TARGETS,
+    TEXT,
+    Table,
+    days_between,
+)
+from tallyboard.sources.scratch import scratch_block
 from tallyboard.sources.store import Location, Store
 
-
-def archive_of(table: Table) -> Table:
-    """The table that keeps the rows which have left a stored one."""
-    return replace(table, name=f"archived_{table.name}")
+_SIDES = ["live_rows", "archived_rows", "live_sales", "archived_sales"]
 
 
 def archive_closed_periods(
@@ -27,46 +41,96 @@ def archive_closed_periods(
 
     An agent's targets and sales move if they lie before the agent's latest target up to the
     cutoff, or before the cutoff if there is none, so no period is cut. An agent or product moves
-    once only moved rows refer to it. All eight tables change at once, and a later cutoff adds to
-    the archive. Returns each agent's and product's live and archived rows, table by table.
+    once only archived rows refer to it. All tables change at once, and a later cutoff adds to the
+    archive. A key that is on both sides stops the job before anything changes. Returns each
+    agent's and product's live and archived rows, table by table.
+    """
+    store = Store(spark, location)
+    _archive(store, cutoff)
+    return _owners(store).select("table_name", "owner_id", *_SIDES)
+
+
+def load_across_archive(
+    spark: SparkSession,
+    location: Location,
+    *,
+    first_cutoff: date = date(REPORT_YEAR - 1, 1, 1),
+    last_cutoff: date = date(REPORT_YEAR, 1, 1),
+) -> DataFrame:
+    """Archive, load the roster, catalogue, targets and sales, and archive up to a later cutoff.
+
+    To the loads, archived rows are stored and known: a resent sale or target is a duplicate, no
+    id or name is given out again, and an agent or product that is needed returns under its id.
+    The loads and the second archiving are one transaction, so a restart ends like an unbroken run.
+    Returns each agent's and product's rows on both sides, its name, and whether it ever returned.
     """
     store = Store(spark, location)
+    _archive(store, first_cutoff)
     with store.transaction() as pending:
-        started = pending.read(TARGETS).where(F.col("target_year") <= calendar_day(cutoff))
+        for load in (onboard_agents, upsert_products, load_targets, load_sales):
+            load(spark, pending.folders)
+        _archive(pending, last_cutoff)
+    key = list(RETIRED_NAMES.key)
+    owners = _owners(store).join(store.read(RETIRED_NAMES).select(*key, "restored"), key, "left")
+    columns = ("table_name", "owner_id", "unique_name", "restored", *_SIDES)
+    return owners.fillna({"restored": False}).select(*columns)
+
+
+def restore_archived(
+    spark: SparkSession,
+    location: Location,
+    *,
+    user_names: Sequence[str] = (),
+    skus: Sequence[str] = (),
+) -> DataFrame:
+    """Bring back archived agents and products by name, and list those that returned.
+
+    Loads do this for whoever they need. This job is for an agent who should sign in again before
+    having a target or a sale.
+    """
+    returned = []
+    with Store(spark, location).transaction() as store:
+        for table, names in ((AGENTS, user_names), (PRODUCTS, skus)):
+            is_named = folded(*table.unique).isin([folded(F.lit(name)) for name in names])
+            wanted = retired_names(store, table).where(is_named)
+            Ledger(store, table).restore(wanted)
+            listed = wanted.select(F.lit(table.name), "*")
+            returned.append(listed.toDF("table_name", "owner_id", "unique_name"))
+    return union_all(returned)
+
+
+def _archive(store: Store, cutoff: date) -> None:
+    with store.transaction() as pending, scratch_block(store.spark):
+        targets = pending.read(TARGETS)
+        started = targets.where(F.col("target_year") <= calendar_day(cutoff))
         boundaries = started.groupBy("agent_id").agg(F.max("target_year").alias("boundary"))
         candidates = {
-            TARGETS: (started, "target_year"),
+            TARGETS: (targets, "target_year"),
             SALES: (pending.read(SALES, days_between(last=cutoff)), "sale_ts"),
         }
-        moved = {}
         for table, (rows, time) in candidates.items():
+            bounded = lookup(rows, boundaries, ["agent_id"], "left")
             is_closed = F.col(time) < F.coalesce("boundary", calendar_day(cutoff))
-            closed = lookup(rows, boundaries, ["agent_id"], "left").where(is_closed)
-            moved[table] = _move(pending, table, closed)
+            Ledger(pending, table).archive(bounded, is_closed)
         for parent in (AGENTS, PRODUCTS):
-            children, key = [table for table in moved if parent in table.parents], list(parent.key)
-            released = union_all(moved[table].select(key) for table in children).distinct()
-            needed = union_all(pending.read(table).select(key) for table in children).distinct()
-            unneeded = released.join(needed, key, "left_anti")
-            _move(pending, parent, pending.read(parent).join(unneeded, key, "left_semi"))
-    return union_all(_both_sides(store, table) for table in STORED_TABLES)
+            children = (Ledger(pending, table) for table in candidates if parent in table.parents)
+            references = union_all(child.rows() for child in children).groupBy(*parent.key)
+            uses = references.agg(F.bool_and(IS_ARCHIVED).alias("is_released"))
+            rows = pending.read(parent).join(uses, list(parent.key), "left")
+            Ledger(pending, parent).archive(rows, F.col("is_released"))
 
 
-def _move(store: Store, table: Table, rows: DataFrame) -> DataFrame:
-    rows = materialize(table.conform(rows))
-    store.open(archive_of(table)).merge(rows)
-    store.open(table).merge(table.empty(store.spark), superseded=rows)
-    return rows
+def _owners(store: Store) -> DataFrame:
+    return union_all(_both_sides(store, table) for table in STORED_TABLES)
 
 
 def _both_sides(store: Store, table: Table) -> DataFrame:
-    sides = {"live": table, "archived": archive_of(table)}
-    rows = union_all(store.read(sides[name]).withColumn("side", F.lit(name)) for name in sides)
     counts, amounts = [], []
-    for name in sides:
-        is_there = F.col("side") == name
+    for is_there in (~F.col(IS_ARCHIVED), F.col(IS_ARCHIVED)):
         amount = or_zero(F.sum(F.when(is_there, net_amount()))) if table is SALES else F.lit(None)
-        counts.append(F.count_if(is_there).alias(f"{name}_rows"))
-        amounts.append(as_total(amount).alias(f"{name}_sales"))
-    owner = F.col("product_id" if table is PRODUCTS else "agent_id").alias("owner_id")
-    return rows.groupBy(F.lit(table.name).alias("table_name"), owner).agg(*counts, *amounts)
+        counts.append(F.count_if(is_there))
+        amounts.append(as_total(amount))
+    owner = "product_id" if table is PRODUCTS else "agent_id"
+    name = F.col(*table.unique) if table.unique else F.lit(None).cast(TEXT)
+    owners = Ledger(store, table).rows().groupBy(F.lit(table.name), owner, name)
+    return owners.agg(*counts, *amounts).toDF("table_name", "owner_id", "unique_name", *_SIDES)

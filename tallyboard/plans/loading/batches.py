@@ -7,7 +7,7 @@ from tallyboard.operators.claims import losing_claimants
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.loading.intake import WAS_LOADED, AppendingLoad, set_aside
-from tallyboard.plans.loading.sales import already_stored, as_sent, screened_lines
+from tallyboard.plans.loading.sales import as_sent, screened_lines
 from tallyboard.schema import SALES, SALES_FEED
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -15,28 +15,31 @@ from tallyboard.sources.store import Location, Store
 COMMITTED = "committed"
 
 
-def commit_sales_batches(spark: SparkSession, location: Location) -> DataFrame:
+def commit_sales_batches(
+    spark: SparkSession, location: Location, *, restore: bool = True
+) -> DataFrame:
     """Append the batches in which every line is valid and new, and report every batch's outcome.
 
     The result is that of trying the batches one by one in the order of their ids: a batch is
     refused for a key that an earlier batch committed, but not for one that was only attempted.
     All committed batches are appended in one atomic write. Refused ones are quarantined whole.
-    A batch that an earlier run committed stays committed, and is not written again.
+    A batch that an earlier run committed stays committed, and is not written again. Archived sales
+    count as stored. An archived agent or product returns, or without ``restore`` is unknown.
     """
-    store = Store(spark, location)
-    load = AppendingLoad(store, SALES)
-    lines = load.marked(screened_lines(store, store.read(SALES_FEED)))
-    alone = Screening(materialize(_screen_batches(lines, already_stored(load.target, lines)).lines))
+    is_committed = F.col(OUTCOME) == COMMITTED
+    with Store(spark, location).transaction() as store:
+        load = AppendingLoad(store, SALES)
+        lines = load.marked(screened_lines(store, store.read(SALES_FEED), restore))
+        alone = Screening(materialize(_screen_batches(lines, load.target.holding(lines)).lines))
 
-    claims = lookup(lines, alone.passed(), ["batch_id"], "left_semi")
-    beaten = losing_claimants(claims, "batch_id", SALES.key)
-    in_turn = alone.reject_stored("key_committed", beaten, ["batch_id"])
-    batches = materialize(in_turn.accept(COMMITTED))
+        claims = lookup(lines, alone.passed(), ["batch_id"], "left_semi")
+        beaten = losing_claimants(claims, "batch_id", SALES.key)
+        in_turn = alone.reject_stored("key_committed", beaten, ["batch_id"])
+        batches = materialize(in_turn.accept(COMMITTED))
 
-    judged = lookup(lines.drop(OUTCOME), batches, ["batch_id"])
-    set_aside(store, SALES_FEED, as_sent(judged), COMMITTED)
-    is_committed = F.col(OUTCOME) == COMMITTED
-    load.append(judged.where(is_committed))
+        judged = lookup(lines.drop(OUTCOME), batches, ["batch_id"])
+        set_aside(store, SALES_FEED, as_sent(judged), COMMITTED)
+        load.append(judged.where(is_committed))
     written = F.when(is_committed, F.col("line_count")).otherwise(0)
     return batches.select("batch_id", "line_count", OUTCOME, written.alias("rows_written"))
 

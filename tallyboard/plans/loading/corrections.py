@@ -7,7 +7,8 @@ from tallyboard.functions.columns import any_null
 from tallyboard.operators.joins import union_all
 from tallyboard.operators.ordered import last_per_key
 from tallyboard.operators.screening import OUTCOME, Screening
-from tallyboard.plans.loading.intake import USABLE, set_aside
+from tallyboard.plans.ledger import Ledger
+from tallyboard.plans.loading.intake import ARCHIVED, USABLE, set_aside
 from tallyboard.plans.loading.sales import already_stored
 from tallyboard.schema import AGENTS, CORRECTIONS, PRODUCTS, SALES
 from tallyboard.sources.scratch import materialize
@@ -17,17 +18,18 @@ UPSERT = "upsert"
 DELETE = "delete"
 
 
-def screen_corrections(corrections: DataFrame, agents: DataFrame, products: DataFrame) -> DataFrame:
-    """Each correction once, with its outcome. A delete needs only a whole key to be usable."""
-    kind = F.col("change_kind")
+def screen_corrections(store: Store, restore: bool = True) -> DataFrame:
+    """Each correction once, with its outcome. A delete needs only a key that is not archived."""
+    corrections, kind = store.read(CORRECTIONS), F.col("change_kind")
     return (
         Screening(corrections.distinct())
         .reject("unknown_kind", kind.isNull() | ~kind.isin(UPSERT, DELETE))
         .reject("missing", any_null(SALES.key))
+        .reject_stored(ARCHIVED, Ledger(store, SALES).archived_keys(corrections), SALES.key)
         .settle(USABLE, kind == DELETE)
         .reject("missing", any_null(SALES.required))
-        .reject_unknown("unknown_agent", agents, AGENTS.key)
-        .reject_unknown("unknown_product", products, PRODUCTS.key)
+        .reject_unknown("unknown_agent", Ledger(store, AGENTS).known(restore), AGENTS.key)
+        .reject_unknown("unknown_product", Ledger(store, PRODUCTS).known(restore), PRODUCTS.key)
         .accept(USABLE)
     )
 
@@ -47,24 +49,28 @@ def corrected(sales: DataFrame, changes: DataFrame) -> DataFrame:
     return union_all([sales.join(changes, list(SALES.key), "left_anti"), _upserts(changes)])
 
 
-def store_corrections(store: Store) -> DataFrame:
+def store_corrections(store: Store, restore: bool = True) -> DataFrame:
     """Merge the corrections into the stored sales, and return the sales that they wrote."""
-    screened = screen_corrections(store.read(CORRECTIONS), store.read(AGENTS), store.read(PRODUCTS))
-    set_aside(store, CORRECTIONS, screened, USABLE)
-    changes = materialize(final_changes(screened))
-    store.open(SALES).merge(_upserts(changes), superseded=changes)
+    with store.transaction() as pending:
+        screened = materialize(screen_corrections(pending, restore))
+        set_aside(pending, CORRECTIONS, screened, USABLE)
+        changes = materialize(final_changes(screened))
+        Ledger(pending, SALES).merge(_upserts(changes), superseded=changes)
     return _upserts(changes)
 
 
-def apply_sale_corrections(spark: SparkSession, location: Location) -> DataFrame:
-    """Update, insert and delete sales, and return all sales with the ``origin`` of each.
+def apply_sale_corrections(
+    spark: SparkSession, location: Location, *, restore: bool = True
+) -> DataFrame:
+    """Update, insert and delete sales, and return all live sales with the ``origin`` of each.
 
-    Only the days that hold a changed sale are written again, and the table switches to them
-    at once. Applying the same corrections again leaves the same sales.
+    Only the days that hold a changed sale are written again, and the table switches to them at
+    once. Applying the same corrections again leaves the same sales. A correction of an archived
+    sale is quarantined. An archived agent or product returns, or without ``restore`` is unknown.
     """
     store = Store(spark, location)
     before = store.open(SALES)
-    upserts = store_corrections(store)
+    upserts = store_corrections(store, restore)
     key = list(SALES.key)
     updated = already_stored(before, upserts).select(*key, F.lit("updated").alias("origin"))
     origins = upserts.select(*key).join(updated, key, "left").fillna({"origin": "inserted"})

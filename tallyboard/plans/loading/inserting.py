@@ -10,9 +10,10 @@ from tallyboard.defaults import PLAN_YEAR
 from tallyboard.functions.times import round_to_millis
 from tallyboard.operators.ordered import number_rows
 from tallyboard.plans.dashboard.questions import query_database
-from tallyboard.plans.loading.intake import next_id
+from tallyboard.plans.identities import next_id
+from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.quality.stored import require_intact, rule_report
-from tallyboard.schema import STORED_TABLES, TARGETS, TIME, Table
+from tallyboard.schema import SALE_DAY, STORED_TABLES, TARGETS, TIME, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.statements import Parameter
 from tallyboard.sources.store import Location, Store
@@ -27,23 +28,26 @@ RENEWAL_STATEMENT = """
 RENEWAL_PARAMETERS = (Parameter("start", "date", date(PLAN_YEAR + 1, 1, 1)),)
 
 
-def insert_rows(store: Store, table: Table, rows: DataFrame) -> DataFrame:
+def insert_rows(store: Store, table: Table, rows: DataFrame, restore: bool = True) -> DataFrame:
     """Append rows and return them as stored, or raise and change nothing if one breaks a rule.
 
     Values are converted to the column types, and one that does not convert counts as missing.
     Of the columns that are left out, an id continues the stored ones, in the order of the rows'
-    other values. The rest take their default, or null.
+    other values. The rest take their default, or null. Archived keys and names count as taken. An
+    archived parent returns, or without ``restore`` counts as missing.
     """
     if unknown := set(rows.columns) - set(table.columns):
         raise ValueError(f"{table.name} has no column {', '.join(sorted(unknown))}")
-    stored = store.open(table)
     new = materialize(_typed(table, rows))
-    if table.first_id is not None and table.key[0] not in rows.columns:
-        first = next_id(table, stored.read())
-        numbered = number_rows(new.drop(*table.key), [], rows.columns, table.key[0], first)
-        new = materialize(table.conform(numbered))
-    require_intact(rule_report(store, table, new, beside=stored.read()))
-    stored.append(new)
+    with store.transaction() as pending:
+        if table.first_id is not None and table.key[0] not in rows.columns:
+            first = next_id(pending, table)
+            numbered = number_rows(new.drop(*table.key), [], rows.columns, table.key[0], first)
+            new = materialize(table.conform(numbered))
+        ledger = Ledger(pending, table)
+        nearby = ledger.rows(table.partitions_of(new))
+        require_intact(rule_report(pending, table, new, F.lit(restore), beside=nearby))
+        ledger.append(new)
     return new
 
 
@@ -63,6 +67,7 @@ def insert_select(
     table: str = TARGETS.name,
     statement: str = RENEWAL_STATEMENT,
     parameters: Sequence[Parameter] = RENEWAL_PARAMETERS,
+    restore: bool = True,
 ) -> DataFrame:
     """Insert the result of a query or a ``VALUES`` list into a stored table, under all its rules.
 
@@ -72,4 +77,5 @@ def insert_select(
     if table not in tables:
         raise ValueError(f"unknown table {table!r}; use one of {', '.join(tables)}")
     (rows,) = query_database(spark, location, [statement], parameters)
-    return insert_rows(Store(spark, location), tables[table], rows).drop("credential")
+    inserted = insert_rows(Store(spark, location), tables[table], rows.drop(SALE_DAY), restore)
+    return inserted.drop("credential")

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.ordered import running, sum_so_far
 from tallyboard.operators.screening import OUTCOME
+from tallyboard.plans.ledger import Ledger
 from tallyboard.schema import ID, TEXT, Partition, Table
 from tallyboard.sources.store import Store
 
+ARCHIVED = "archived"
 LOADED = "loaded"
 USABLE = "usable"
 WAS_LOADED = "was_loaded"
@@ -37,23 +39,22 @@ def load_log_of(table: Table) -> Table:
 class AppendingLoad:
     """Appends lines to a table, and knows them again, so that a rerun repeats the first verdicts.
 
-    Loads are numbered. The lines are logged first, and the append then records the load's number
-    with the table, so the log of a load that stopped in between never counts. Nor does any, once
-    the whole table has been replaced.
+    Loads are numbered. The lines are logged under the load's number, which the append records with
+    the table. So no earlier load counts any more once the whole table has been replaced.
     """
 
     def __init__(self, store: Store, table: Table):
-        self.target = store.open(table)
+        self.target = Ledger(store, table)
         self._table = table
         self._log = store.open(load_log_of(table))
-        self._number = self.target.version.batch_id + 1
+        self._number = store.open(table).version.batch_id + 1
 
     def marked(self, lines: DataFrame) -> DataFrame:
         """Add ``WAS_LOADED``: whether an earlier load appended this line, with the same values."""
         if not self._number:
             return lines.withColumn(WAS_LOADED, F.lit(False))
         hashed = lines.withColumn("content_hash", self._content_hash())
-        completed = self._log.read(range(self._number))
+        completed = self._log.read(F.col("load") < self._number)
         known = lookup(hashed, completed, ["line_id", "content_hash"], "left")
         return known.select(*lines.columns, F.isnotnull("load_no").alias(WAS_LOADED))
 
@@ -61,7 +62,7 @@ class AppendingLoad:
         """Append those of the marked lines that no earlier load has."""
         new = accepted.where(~F.col(WAS_LOADED))
         entries = {"content_hash": self._content_hash(), "load_no": F.lit(self._number)}
-        self._log.replace(new.withColumns(entries), [self._number])
+        self._log.replace(new.withColumns(entries), F.col("load") >= self._number)
         self.target.append(new, self._number)
 
     def _content_hash(self) -> Column:
@@ -89,12 +90,6 @@ def set_aside(
     return lines.where(F.col(OUTCOME) == accepted)
 
 
-def next_id(table: Table, stored: DataFrame) -> int:
-    """One above the largest stored id, or the table's first id if it has no rows."""
-    (largest,) = stored.agg(F.max(*table.key)).first()
-    return table.first_id if largest is None else largest + 1
-
-
 def assign_ids(
     lines: DataFrame, accepted: str, column: str, first: int, feed: DataFrame
 ) -> DataFrame:

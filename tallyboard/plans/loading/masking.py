@@ -10,14 +10,12 @@ from tallyboard.plans.dashboard.figures import DASHBOARD, period_figures
 from tallyboard.plans.database import SalesDatabase
 from tallyboard.plans.loading.agents import initial_credential
 from tallyboard.schema import AGENTS
-from tallyboard.sources.files import Folder
-from tallyboard.sources.published import PublishedTable
+from tallyboard.sources.published import PublishedDatabase
 from tallyboard.sources.scratch import materialize, scratch_block, scratch_path
 from tallyboard.sources.store import Location
 
 # Only a trial run, which keeps nothing, may use a secret that everyone knows.
 TRIAL_SECRET = "trial-secret"
-_MARK = "_masked_copy"
 
 
 def export_masked_copy(
@@ -26,28 +24,26 @@ def export_masked_copy(
     *,
     secret: str | None = None,
     destination: str | None = None,
+    workspace: str | None = None,
 ) -> DataFrame:
     """Copy the four tables with the agents masked, and return the copy's dashboard.
 
     Agents get new names and credentials, and ids from 1000 in the order of a hash of ``secret`` and
     their old id, so the same secret gives the same ids. ``destination`` becomes a source folder of
-    its own. It must be new, or hold an earlier export, whose place this one takes.
+    its own. It must be new, or hold an earlier export, which all four tables replace in one step.
+
+    Two exports could be matched through their sales, so the destination never holds more than one.
+    Drafts and earlier exports are kept in ``workspace``, by default the folder above.
     """
     if destination is not None and not secret:
         raise ValueError("an export that is kept needs a secret")
-    folder = Folder(spark, destination or scratch_path(spark, "masked"))
-    if not folder.has(_MARK):
-        if folder.names():
-            raise FileExistsError(f"{folder.path} holds something other than a masked copy")
-        folder.create_text(_MARK, "")
-
+    path = destination or scratch_path(spark, "masked")
+    copy = PublishedDatabase(spark, path, "_masked_copy", workspace)
     with scratch_block(spark):
-        masked = _masked(SalesDatabase.read(spark, location), secret or TRIAL_SECRET)
-        for table, rows in masked.by_table().items():
-            # In their old order, the rows would give away the old ids.
-            reordered = table.conform(rows).orderBy(*table.key)
-            PublishedTable(spark, folder.path, f"{table.name}.parquet", table).replace(reordered)
-    dashboard = DASHBOARD.conform(period_figures(SalesDatabase.read(spark, folder.path)))
+        masked = _masked(SalesDatabase.read(spark, location), secret or TRIAL_SECRET).by_table()
+        # In their old order, the rows would give away the old ids.
+        copy.replace({table: table.conform(masked[table]).orderBy(*table.key) for table in masked})
+    dashboard = DASHBOARD.conform(period_figures(SalesDatabase.read(spark, path)))
     return dashboard.drop("first_name", "last_name")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.operators.joins import union_all
+from tallyboard.plans.ledger import Ledger
 from tallyboard.schema import STORED_TABLES, Table
 from tallyboard.sources.jdbc import Database, TableReader
 from tallyboard.sources.mapping import SourceMapping, SourceTable
@@ -36,7 +37,7 @@ def migrate_mapped_database(
     store = Store(spark, location)
     with store.transaction() as pending:
         for table, rows in sources.items():
-            pending.open(table).replace(rows)
+            Ledger(pending, table).replace(rows)
     return materialize(
         union_all(
             compare_columns(table, mapping.tables[table.name], rows, store.read(table))

@@ -17,7 +17,9 @@ from tallyboard.operators.ordered import (
     running,
 )
 from tallyboard.operators.screening import OUTCOME, Screening
-from tallyboard.plans.loading.intake import LOADED, USABLE, assign_ids, next_id, set_aside
+from tallyboard.plans.identities import forget_mark, next_id
+from tallyboard.plans.ledger import Ledger
+from tallyboard.plans.loading.intake import LOADED, USABLE, assign_ids, set_aside
 from tallyboard.schema import MONEY, PRODUCT_FEED, PRODUCTS, TEXT, TIME, Table
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -47,7 +49,9 @@ def load_products(spark: SparkSession, location: Location, *, strict: bool = Fal
     screened = _screen_catalogue(feed, PRODUCT_FEED.required)
     judged = screened.reject_repeats("duplicate", ["sku_key"]).accept(LOADED)
     lines = materialize(assign_ids(judged, LOADED, "product_id", PRODUCTS.first_id, feed))
-    store.open(PRODUCTS).replace(set_aside(store, PRODUCT_FEED, lines, LOADED, strict))
+    with store.transaction() as pending:
+        Ledger(pending, PRODUCTS).replace(set_aside(pending, PRODUCT_FEED, lines, LOADED, strict))
+        forget_mark(pending, PRODUCTS)
     stored_price = F.when(F.col(OUTCOME) == LOADED, to_cents("list_price"))
     return lines.select("line_id", OUTCOME, "product_id", "sku", stored_price.alias("list_price"))
 
@@ -56,16 +60,25 @@ def upsert_products(spark: SparkSession, location: Location) -> DataFrame:
     """Merge each article's latest usable feed line into the catalogue.
 
     Stored products keep their id and the spelling of their article number, and new ones continue
-    the ids. Returns the whole catalogue, with what happened to each product.
+    the ids. So do archived ones, which return if the feed changes them. Returns the whole
+    catalogue, with what happened to each product.
     """
-    store = Store(spark, location)
-    products = store.open(PRODUCTS)
-    stored = products.read().withColumn("sku_key", folded("sku"))
-    screened = _screen_catalogue(store.read(PRODUCT_FEED), ("effective_at", *PRODUCT_FEED.required))
-    usable = set_aside(store, PRODUCT_FEED, screened.accept(USABLE), USABLE)
-    priced = usable.withColumn("list_price", to_cents("list_price"))
-    latest = materialize(last_per_key(priced, ["sku_key"], ["effective_at", "line_id"]))
+    with Store(spark, location).transaction() as store:
+        products = Ledger(store, PRODUCTS)
+        required = ("effective_at", *PRODUCT_FEED.required)
+        screened = _screen_catalogue(store.read(PRODUCT_FEED), required).accept(USABLE)
+        usable = set_aside(store, PRODUCT_FEED, screened, USABLE)
+        priced = usable.withColumn("list_price", to_cents("list_price"))
+        latest = materialize(last_per_key(priced, ["sku_key"], ["effective_at", "line_id"]))
+        merged = materialize(_merged(products.known(), latest, next_id(store, PRODUCTS)))
+        changed = merged.where(F.col("merge_result") != "unchanged")
+        products.restore(changed)
+        products.merge(changed)
+    return merged
 
+
+def _merged(products: DataFrame, latest: DataFrame, first_id: int) -> DataFrame:
+    stored = products.withColumn("sku_key", folded("sku"))
     description = F.struct(*_DESCRIPTION)
     sent = latest.select("sku_key", description.alias("sent"))
     result = F.when(F.col("sent") != description, "updated").otherwise("unchanged")
@@ -74,14 +87,11 @@ def upsert_products(spark: SparkSession, location: Location) -> DataFrame:
         .withColumns({"merge_result": result, "merged": F.coalesce("sent", description)})
         .select("product_id", "sku", "merged.*", "merge_result")
     )
-    first_id = next_id(PRODUCTS, stored)
     unknown = latest.join(stored, "sku_key", "left_anti")
     new = number_rows(unknown, [], ["line_id"], "product_id", start=first_id).select(
         *PRODUCTS.columns, F.lit("inserted").alias("merge_result")
     )
-    merged = materialize(union_all([kept, new]))
-    products.replace(merged)
-    return merged
+    return union_all([kept, new])
 
 
 def announced_prices(feed: DataFrame) -> DataFrame:

@@ -4,59 +4,21 @@ import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyboard.defaults import OPEN_END, PLAN_YEAR, SEED
-from tallyboard.functions.money import WORKING
+from tallyboard.defaults import PLAN_YEAR, SEED
 from tallyboard.functions.text import hidden_text
-from tallyboard.plans.dashboard.figures import DASHBOARD
 from tallyboard.plans.loading.agents import initial_credential, replace_agents
 from tallyboard.plans.loading.products import load_products
+from tallyboard.plans.loading.registering import Snapshot, register_sales_database
 from tallyboard.plans.loading.starter import synthesize_sales
 from tallyboard.plans.quality.stored import require_intact, verify_stored_tables
 from tallyboard.plans.targets.planning import plan_targets
-from tallyboard.schema import STORED_TABLES, TOTAL
-from tallyboard.sources.catalog import Namespace
+from tallyboard.schema import DATABASE_TABLES
 from tallyboard.sources.files import Folder
 from tallyboard.sources.store import Location, Store
 
-DEFAULT_NAMESPACE = "tallyboard"
-# A trial run must not take the place of the tables that SQL clients use.
-TRIAL_NAMESPACE = "tallyboard_trial"
 CREDENTIAL_SECRET = "_secrets/initial_credentials"
 
 
-def dashboard_view(namespace: str) -> str:
-    """The dashboard with each period's ``sale_count``, as the SQL text that a catalog can keep."""
-    return f"""
-        WITH periods AS (
-            SELECT agent_id, target_amount, target_year AS from_date,
-                   lead(target_year, 1, DATE '{OPEN_END}')
-                       OVER (PARTITION BY agent_id ORDER BY target_year) AS to_date
-            FROM {namespace}.sales_targets
-        ), days AS (
-            SELECT agent_id AS seller_id, CAST(sale_ts AS date) AS day, count(*) AS sale_count,
-                   sum(quantity * unit_price) AS sales, sum(quantity * list_price) AS listed
-            FROM {namespace}.agent_sales JOIN {namespace}.products USING (product_id)
-            GROUP BY ALL
-        ), totals AS (
-            SELECT periods.*, coalesce(sum(sale_count), 0) AS sale_count,
-                   CAST(sum(sales) AS {TOTAL}) AS sales, CAST(sum(listed) AS {WORKING}) AS listed
-            FROM periods
-            LEFT JOIN days ON seller_id = agent_id AND day >= from_date AND day < to_date
-            GROUP BY ALL
-        )
-        SELECT agent_id, user_name, first_name, last_name, from_date, to_date, target_amount,
-               sale_count, sales,
-               lag(sales, 1, 0) OVER (PARTITION BY agent_id ORDER BY from_date) AS sales_prev_year,
-               100 * try_divide(double(listed - CAST(sales AS {WORKING})), double(listed))
-                   AS discount_percent
-        FROM totals JOIN {namespace}.sales_agents USING (agent_id)
-    """
-
-
-def _default_namespace(store: Store) -> str:
-    return TRIAL_NAMESPACE if store.is_trial else DEFAULT_NAMESPACE
-
-
 def _credential_secret(store: Store) -> str:
     """The warehouse's own random secret, which is made on first use."""
     warehouse = Folder(store.spark, store.folders.warehouse)
@@ -65,30 +27,6 @@ def _credential_secret(store: Store) -> str:
     return warehouse.read_text(CREDENTIAL_SECRET)
 
 
-def _emptied_namespace(store: Store, name: str) -> Namespace:
-    namespace = Namespace(store.spark, name, store.path("_catalog"))
-    namespace.drop_view(DASHBOARD.name)
-    for table in reversed(STORED_TABLES):
-        namespace.drop_table(table)
-    return namespace
-
-
-def register_sales_database(
-    spark: SparkSession, location: Location, *, namespace: str | None = None
-) -> DataFrame:
-    """Declare the four tables as they are now in the catalog, and read the dashboard view on them.
-
-    SQL clients go on seeing this state until the tables are registered again. The namespace is
-    ``tallyboard`` unless another is given.
-    """
-    store = Store(spark, location)
-    catalog = _emptied_namespace(store, namespace or _default_namespace(store))
-    for table in STORED_TABLES:
-        catalog.create_table(table, store.open(table).as_one_folder())
-    catalog.create_view(DASHBOARD.name, dashboard_view(catalog.name))
-    return catalog.read(DASHBOARD.name)
-
-
 def rebuild_sales_database(
     spark: SparkSession,
     location: Location,
@@ -99,21 +37,22 @@ def rebuild_sales_database(
 ) -> DataFrame:
     """Start from empty tables, load agents and products, derive targets and sales, and verify all.
 
-    The namespace stays empty until the new tables have passed, so a run that stops midway shows
-    nothing partial. The same seed gives the same tables in the same warehouse. Initial credentials
-    come from a random secret that is kept there. Returns the rows of the dashboard view.
+    The new database takes the place of the old one and of its archive once it has passed. Until
+    then the namespace stays empty, so a run that stops midway shows nothing partial. The same seed
+    gives the same tables in the same warehouse. Initial credentials come from a random secret that
+    is kept there. Returns the rows of the dashboard view.
     """
     store = Store(spark, location)
-    namespace = namespace or _default_namespace(store)
-    _emptied_namespace(store, namespace)
-    for table in reversed(STORED_TABLES):
-        store.open(table).clear()
-
-    replace_agents(store, initial_credential(hidden_text(spark, _credential_secret(store))))
-    load_products(spark, store.folders)
-    plan_targets(spark, store.folders, year=year)
-    synthesize_sales(spark, store.folders, year=year, seed=seed)
-    require_intact(verify_stored_tables(spark, store.folders))
-
-    dashboard = register_sales_database(spark, store.folders, namespace=namespace)
+    snapshot = Snapshot(store, namespace)
+    snapshot.clear()
+    with store.transaction() as pending:
+        for table in filter(pending.has, reversed(DATABASE_TABLES)):
+            pending.open(table).clear()
+        replace_agents(pending, initial_credential(hidden_text(spark, _credential_secret(store))))
+        load_products(spark, pending.folders)
+        plan_targets(spark, pending.folders, year=year)
+        synthesize_sales(spark, pending.folders, year=year, seed=seed)
+        require_intact(verify_stored_tables(spark, pending.folders))
+
+    dashboard = register_sales_database(spark, store.folders, namespace=snapshot.name)
     return dashboard.drop("first_name", "last_name")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.conversion import read_amount, read_time, storable_time
 from tallyboard.operators.screening import OUTCOME, Screening
+from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.intake import LOADED, AppendingLoad, keeping_loaded, set_aside
 from tallyboard.schema import AGENTS, PRODUCTS, SALES, SALES_FEED
 from tallyboard.sources.scratch import materialize
@@ -40,14 +41,14 @@ def as_sent(lines: DataFrame) -> DataFrame:
     return lines.drop(*RAW).withColumnsRenamed({raw: name for name, raw in RAW.items()})
 
 
-def screened_lines(store: Store, feed: DataFrame) -> DataFrame:
+def screened_lines(store: Store, feed: DataFrame, restore: bool = True) -> DataFrame:
     """Each line of a feed once, typed, with a null outcome if it is valid by itself."""
     screening = (
         Screening(typed_lines(feed.distinct()))
         .reject("missing", any_null(RAW.get(name, name) for name in SALES_FEED.required))
         .reject("unreadable", any_null(RAW))
-        .reject_unknown("unknown_agent", store.read(AGENTS), AGENTS.key)
-        .reject_unknown("unknown_product", store.read(PRODUCTS), PRODUCTS.key)
+        .reject_unknown("unknown_agent", Ledger(store, AGENTS).known(restore), AGENTS.key)
+        .reject_unknown("unknown_product", Ledger(store, PRODUCTS).known(restore), PRODUCTS.key)
     )
     return materialize(screening.lines)
 
@@ -63,9 +64,9 @@ def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def already_stored(sales: VersionedTable, lines: DataFrame) -> DataFrame:
-    """The stored sales whose key is on an incoming line. Only the days of the lines are read."""
+    """The rows of one table whose sale is on an incoming line. Only the lines' days are read."""
     keys = lines.select(*SALES.key).distinct()
-    return sales.read(sales.partitions_of(lines)).join(keys, list(SALES.key), "left_semi")
+    return sales.read(SALES.partitions_of(lines)).join(keys, list(SALES.key), "left_semi")
 
 
 def conform_sales_feed(spark: SparkSession, location: Location) -> DataFrame:
@@ -81,17 +82,19 @@ def conform_sales_feed(spark: SparkSession, location: Location) -> DataFrame:
     )
 
 
-def load_sales(spark: SparkSession, location: Location, *, strict: bool = False) -> DataFrame:
+def load_sales(
+    spark: SparkSession, location: Location, *, strict: bool = False, restore: bool = True
+) -> DataFrame:
     """Append the valid till lines to the sales, and report every line's outcome.
 
-    A sale that is already stored, or that came on an earlier line, is a duplicate. Loading a
-    feed again adds nothing, and leaves the same outcomes and quarantine.
+    A sale that is stored or archived, or that came on an earlier line, is a duplicate. An archived
+    agent or product returns with its first new sale; without ``restore`` it counts as unknown.
+    Loading a feed again adds nothing, and leaves the same outcomes and quarantine.
     """
-    store = Store(spark, location)
-    load = AppendingLoad(store, SALES)
-    screened = screened_lines(store, store.read(SALES_FEED))
-    stored = already_stored(load.target, screened)
-    lines = keeping_loaded(settle_keys(load.marked(screened), stored))
-    set_aside(store, SALES_FEED, as_sent(lines), LOADED, strict)
-    load.append(lines.where(F.col(OUTCOME) == LOADED))
+    with Store(spark, location).transaction() as store:
+        load = AppendingLoad(store, SALES)
+        screened = screened_lines(store, store.read(SALES_FEED), restore)
+        lines = keeping_loaded(settle_keys(load.marked(screened), load.target.holding(screened)))
+        set_aside(store, SALES_FEED, as_sent(lines), LOADED, strict)
+        load.append(lines.where(F.col(OUTCOME) == LOADED))
     return lines.select("line_id", OUTCOME, *SALES.columns)

@@ -11,6 +11,7 @@ from tallyboard.functions.money import to_cents
 from tallyboard.functions.times import calendar_day, midnight
 from tallyboard.operators.joins import lookup
 from tallyboard.operators.ordered import number_rows
+from tallyboard.plans.ledger import Ledger
 from tallyboard.schema import AGENTS, PRODUCTS, SALES
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -82,5 +83,5 @@ def synthesize_sales(
     """Replace all sales with starter sales in ``year``. The same seed gives the same sales."""
     store = Store(spark, location)
     sales = materialize(starter_sales(store.read(AGENTS), store.read(PRODUCTS), year, seed))
-    store.open(SALES).replace(sales)
+    Ledger(store, SALES).replace(sales)
     return sales

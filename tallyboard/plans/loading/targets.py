@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.money import to_cents
 from tallyboard.operators.screening import OUTCOME, Screening
+from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.intake import (
+    ARCHIVED,
     LOADED,
     USABLE,
     AppendingLoad,
@@ -18,32 +20,42 @@ from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 
 
-def screen_targets(feed: DataFrame, agents: DataFrame) -> Screening:
-    """The rules that a target has to meet whatever else is stored."""
+def screen_targets(store: Store, restore: bool) -> Screening:
+    """The rules that an incoming target has to meet whatever other targets are stored."""
     return (
-        Screening(feed)
+        Screening(store.read(TARGET_FEED))
         .reject("missing", any_null(TARGET_FEED.required))
         .reject("out_of_bounds", F.isnull(to_cents("target_amount")))
         .reject("bad_date", ~F.expr(STARTS_ON_NEW_YEAR))
-        .reject_unknown("unknown_agent", agents, AGENTS.key)
+        .reject_unknown("unknown_agent", Ledger(store, AGENTS).known(restore), AGENTS.key)
     )
 
 
-def load_targets(spark: SparkSession, location: Location, *, strict: bool = False) -> DataFrame:
+def screen_revisions(store: Store, restore: bool = True) -> Screening:
+    """The rules for a target that may revise a stored one. An archived one is closed for good."""
+    closed = Ledger(store, TARGETS).archived_keys(store.read(TARGET_FEED))
+    return screen_targets(store, restore).reject_stored(ARCHIVED, closed, TARGETS.key)
+
+
+def load_targets(
+    spark: SparkSession, location: Location, *, strict: bool = False, restore: bool = True
+) -> DataFrame:
     """Append the feed's valid targets. A stored target, or the first one sent, is never changed.
 
-    Loading a feed again adds nothing, and leaves the same outcomes and quarantine.
+    Archived targets count as stored. An archived agent returns with a new target; without
+    ``restore`` it counts as unknown. Loading a feed again adds nothing, and leaves the same
+    outcomes and quarantine.
     """
-    store = Store(spark, location)
-    load = AppendingLoad(store, TARGETS)
-    judged = (
-        screen_targets(store.read(TARGET_FEED), store.read(AGENTS))
-        .reject_repeats("duplicate", TARGETS.key)
-        .reject_stored("duplicate", load.target.read(), TARGETS.key)
-        .accept(LOADED)
-    )
-    lines = materialize(keeping_loaded(load.marked(judged)))
-    load.append(set_aside(store, TARGET_FEED, lines, LOADED, strict))
+    with Store(spark, location).transaction() as store:
+        load = AppendingLoad(store, TARGETS)
+        judged = (
+            screen_targets(store, restore)
+            .reject_repeats("duplicate", TARGETS.key)
+            .reject_stored("duplicate", load.target.rows(), TARGETS.key)
+            .accept(LOADED)
+        )
+        lines = materialize(keeping_loaded(load.marked(judged)))
+        load.append(set_aside(store, TARGET_FEED, lines, LOADED, strict))
     stored_amount = F.when(F.col(OUTCOME) == LOADED, to_cents("target_amount"))
     return lines.select("line_id", OUTCOME, *TARGETS.key, stored_amount.alias("target_amount"))
 
@@ -73,12 +85,15 @@ def revised(targets: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def merge_targets(spark: SparkSession, location: Location) -> DataFrame:
-    """Merge the feed into the targets, the last usable line winning, and return all targets."""
-    store = Store(spark, location)
-    targets = store.open(TARGETS)
-    lines = screen_targets(store.read(TARGET_FEED), store.read(AGENTS)).accept(USABLE)
-    revisions = latest_revisions(set_aside(store, TARGET_FEED, lines, USABLE))
-    merged = materialize(revised(targets.read(), revisions))
-    targets.merge(merged.where(F.col("merge_result") != "unchanged"))
+def merge_targets(spark: SparkSession, location: Location, *, restore: bool = True) -> DataFrame:
+    """Merge the feed into the targets, the last usable line winning, and return all live targets.
+
+    A revision of an archived target is quarantined. An archived agent returns with a new target;
+    without ``restore`` it counts as unknown.
+    """
+    with Store(spark, location).transaction() as store:
+        lines = screen_revisions(store, restore).accept(USABLE)
+        revisions = latest_revisions(set_aside(store, TARGET_FEED, lines, USABLE))
+        merged = materialize(revised(store.read_or_empty(TARGETS), revisions))
+        Ledger(store, TARGETS).merge(merged.where(F.col("merge_result") != "unchanged"))
     return merged

@@ -1,6 +1,7 @@
 """Reports on what would go wrong if the feeds were loaded, one per kind of rule.
 
 A load stops at a line's first fault. These reports show every fault, and they write nothing.
+Archived rows count as stored.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,8 +13,10 @@ from tallyboard.functions.text import folded, width
 from tallyboard.functions.times import midnight
 from tallyboard.operators.constraints import missing_parents, missing_values, oversized_values
 from tallyboard.operators.joins import union_all
+from tallyboard.plans.identities import taken_names
+from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.agents import with_user_names
-from tallyboard.plans.loading.sales import already_stored, typed_lines
+from tallyboard.plans.loading.sales import typed_lines
 from tallyboard.schema import (
     AGENTS,
     CORRECTIONS,
@@ -79,8 +82,9 @@ def check_target_dates(spark: SparkSession, location: Location) -> DataFrame:
 def check_foreign_key(spark: SparkSession, location: Location) -> DataFrame:
     """Every agent or product id that stored or incoming rows name but that does not exist."""
     store = Store(spark, location)
-    parents = {parent: store.read(parent) for parent in (AGENTS, PRODUCTS)}
-    children = {table: store.read(table) for table in (TARGETS, SALES, TARGET_FEED)}
+    parents = {parent: Ledger(store, parent).known() for parent in (AGENTS, PRODUCTS)}
+    children = {table: Ledger(store, table).rows() for table in (TARGETS, SALES)}
+    children[TARGET_FEED] = store.read(TARGET_FEED)
     for feed in (SALES_FEED, CORRECTIONS):
         children[feed] = store.read(feed).select(*feed.key, "agent_id", "product_id").distinct()
     findings = []
@@ -98,9 +102,9 @@ def check_primary_key(spark: SparkSession, location: Location) -> DataFrame:
     store = Store(spark, location)
     sent = store.read(SALES_FEED).distinct()
     sale_keys = materialize(_incoming_keys(typed_lines(sent), SALES))
-    sales = _collisions(SALES, sale_keys, already_stored(store.open(SALES), sale_keys))
+    sales = _collisions(SALES, sale_keys, Ledger(store, SALES).holding(sale_keys))
     target_keys = _incoming_keys(store.read(TARGET_FEED), TARGETS)
-    targets = _collisions(TARGETS, target_keys, store.read(TARGETS))
+    targets = _collisions(TARGETS, target_keys, Ledger(store, TARGETS).rows())
     return union_all([sales, targets]).select(
         "table_name",
         "first_line_id",
@@ -128,9 +132,9 @@ def check_unique(spark: SparkSession, location: Location) -> DataFrame:
     store = Store(spark, location)
     roster = store.read(ROSTER)
     sides = [
-        ("user_name", store.read(AGENTS), True),
+        ("user_name", taken_names(store, AGENTS), True),
         ("user_name", with_user_names(roster, roster), False),
-        ("sku", store.read(PRODUCTS), True),
+        ("sku", taken_names(store, PRODUCTS), True),
         ("sku", store.read(PRODUCT_FEED), False),
     ]
     values = union_all(

@@ -1,24 +1,27 @@
 """Verifying the stored tables against their declared rules, which Parquet does not enforce."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.money import or_zero
 from tallyboard.functions.text import folded, width
-from tallyboard.operators.constraints import missing_parents, repeated_keys
+from tallyboard.operators.constraints import BrokenRulesError, missing_parents, repeated_keys
 from tallyboard.operators.joins import union_all
+from tallyboard.plans.ledger import IS_ARCHIVED, Ledger
 from tallyboard.schema import STORED_TABLES, Table
 from tallyboard.sources.store import Location, Store
 
 
-class BrokenRulesError(ValueError):
-    """Rows break the declared rules of their table."""
-
-
 def verify_stored_tables(spark: SparkSession, location: Location) -> DataFrame:
-    """Every declared rule of the four stored tables, with the number of rows that break it."""
+    """Every declared rule of the four stored tables, with the number of rows that break it.
+
+    Archived rows count too. Their parents may be on either side, but those of live rows are live.
+    """
     store = Store(spark, location)
-    return union_all(rule_report(store, table, store.read(table)) for table in STORED_TABLES)
+    return union_all(
+        rule_report(store, table, Ledger(store, table).rows(), F.col(IS_ARCHIVED))
+        for table in STORED_TABLES
+    )
 
 
 def require_intact(report: DataFrame) -> None:
@@ -31,7 +34,11 @@ def require_intact(report: DataFrame) -> None:
 
 
 def rule_report(
-    store: Store, table: Table, rows: DataFrame, beside: DataFrame | None = None
+    store: Store,
+    table: Table,
+    rows: DataFrame,
+    parent_may_be_archived: Column,
+    beside: DataFrame | None = None,
 ) -> DataFrame:
     """For each of a table's rules, how many of the rows break it.
 
@@ -41,8 +48,11 @@ def rule_report(
     keys |= {f"unique({name})": [folded(name).alias(name)] for name in table.unique}
     findings = {rule: repeated_keys(rows, key, beside) for rule, key in keys.items()}
     for parent in table.parents:
-        (name,) = parent.key
-        findings[f"foreign_key({name})"] = missing_parents(rows, store.read(parent), name)
+        (name,), parents = parent.key, Ledger(store, parent)
+        findings[f"foreign_key({name})"] = union_all(
+            missing_parents(rows.where(parent_may_be_archived == may), parents.known(may), name)
+            for may in (False, True)
+        )
     total = or_zero(F.sum("row_count")).alias("violating_rows")
     counts = [found.agg(F.lit(rule).alias("rule"), total) for rule, found in findings.items()]
     report = union_all([_row_rule_counts(table, rows), *counts])

@@ -13,6 +13,7 @@ from tallyboard.functions.money import as_total, net_amount, ratio, working
 from tallyboard.functions.times import calendar_day
 from tallyboard.operators.ordered import running, sum_so_far
 from tallyboard.plans.dashboard.periods import period_order
+from tallyboard.plans.ledger import Ledger
 from tallyboard.schema import AGENTS, SALES, TARGETS, days_of
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -43,7 +44,7 @@ def plan_targets(
         schedule.append(F.struct(start.alias("target_year"), F.lit(amount).alias("target_amount")))
     store = Store(spark, location)
     planned = store.read(AGENTS).select("agent_id", F.inline(F.array(*schedule)))
-    return store.replace(TARGETS, planned)
+    return Ledger(store, TARGETS).replace(planned)
 
 
 def roll_targets_forward(

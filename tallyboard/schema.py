@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from datetime import date
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ID = "bigint"
@@ -18,40 +19,52 @@ MONEY = "decimal(12,2)"
 FEED_MONEY = "decimal(18,4)"
 TOTAL = "decimal(38,4)"
 
+SALE_DAY = "sale_day"
+
 
 @dataclass(frozen=True)
 class Partition:
-    """How a written table is divided into folders, which is the unit that a change rewrites.
+    """A column, derived by the SQL ``expression``, that divides a written table into folders.
 
-    ``expression`` is SQL that gives a whole number. A write of the whole table puts ``run``
-    consecutive partitions into each folder, so that it makes few files. ``time`` names the column
-    whose calendar days the partitions are, if they are.
+    Spark skips the folders that a filter on it rules out, and a change rewrites only those that it
+    touches. The calendar, or a number of buckets, bounds its values.
     """
 
     name: str
     expression: str
-    run: int = 1
-    time: str | None = None
+    kind: str = "int"
+
+    def among(self, values: DataFrame) -> Column:
+        """A filter for the partitions that a table of one column names."""
+        distinct = F.sort_array(F.collect_set(*values.columns))
+        (texts,) = values.agg(distinct.cast("array<string>")).first()
+        if not texts:
+            return F.lit(False)
+        literals = [f"CAST('{text}' AS {self.kind})" for text in texts]
+        # Where a table is not divided, the two bounds still reach the Parquet scan.
+        bounds = f"{self.name} >= {literals[0]} AND {self.name} <= {literals[-1]}"
+        return F.expr(f"{bounds} AND {self.name} IN ({', '.join(literals)})")
 
 
-def by_day(column: str) -> Partition:
-    """One partition per calendar day of a time column, numbered from 1 January 1970."""
-    return Partition("day_no", f"unix_date(CAST({column} AS date))", run=64, time=column)
+def by_day(column: str, name: str = "day") -> Partition:
+    """One partition per calendar day of a time column."""
+    return Partition(name, f"CAST({column} AS {DATE})", DATE)
 
 
-def days_between(first: date = date.min, last: date = date.max) -> range:
-    """The partitions from one day through another."""
-    epoch = date(1970, 1, 1).toordinal()
-    return range(first.toordinal() - epoch, last.toordinal() - epoch + 1)
+def days_between(first: date | None = None, last: date | None = None) -> Column:
+    """A filter for the sales from one day through another. Either end may be left open."""
+    limits = {">=": first, "<=": last}
+    bounds = [f"{SALE_DAY} {side} DATE '{day}'" for side, day in limits.items() if day]
+    return F.expr(" AND ".join(bounds) or "true")
 
 
-def days_of(year: int) -> range:
-    """The partitions of a calendar year."""
+def days_of(year: int) -> Column:
+    """A filter for the sales of a calendar year."""
     return days_between(date(year, 1, 1), date(year, 12, 31))
 
 
-def days_before(year: int) -> range:
-    """The partitions of all years before one."""
+def days_before(year: int) -> Column:
+    """A filter for the sales of all years before one."""
     return days_between(last=date(year - 1, 12, 31))
 
 
@@ -92,6 +105,24 @@ class Table:
             *(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
         )
 
+    def with_partition(self, rows: DataFrame) -> DataFrame:
+        """Rows with the column of this table's partition, if it has one."""
+        if self.partition is None:
+            return rows
+        return rows.withColumn(self.partition.name, F.expr(self.partition.expression))
+
+    def selected(self, rows: DataFrame, where: Column | None) -> DataFrame:
+        """The rows that meet a condition, if there is one, without their partition's column."""
+        if where is not None:
+            rows = rows.where(where)
+        return rows if self.partition is None else rows.drop(self.partition.name)
+
+    def partitions_of(self, rows: DataFrame) -> Column:
+        """A filter for the partitions of this table that some rows fall into."""
+        if self.partition is None:
+            return F.lit(True)
+        return self.partition.among(rows.selectExpr(f"{self.partition.expression} AS value"))
+
     def of(self, spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
         """This table with a few literal rows."""
         values = F.array(*(F.struct(*map(F.lit, row)) for row in rows))
@@ -137,7 +168,7 @@ SALES = Table(
     "agent_sales",
     dict(sale_ts=TIME, agent_id=ID, product_id=ID, quantity=MONEY, unit_price=MONEY),
     key=("sale_ts", "agent_id", "product_id"),
-    partition=by_day("sale_ts"),
+    partition=by_day("sale_ts", SALE_DAY),
     order=("agent_id", "sale_ts"),
     required=("sale_ts", "agent_id", "product_id", "quantity", "unit_price"),
     parents=(AGENTS, PRODUCTS),
@@ -148,6 +179,22 @@ SALES = Table(
 # Parents come before their children.
 STORED_TABLES = (AGENTS, PRODUCTS, TARGETS, SALES)
 
+
+@cache
+def archive_of(table: Table) -> Table:
+    """The table that keeps the rows which have left a stored one."""
+    return replace(table, name=f"archived_{table.name}")
+
+
+ID_MARKS = Table("id_marks", dict(table_name=TEXT, last_id=ID), key=("table_name",))
+RETIRED_NAMES = Table(
+    "retired_names",
+    dict(table_name=TEXT, owner_id=ID, unique_name=TEXT, is_retired="boolean", restored="boolean"),
+    key=("owner_id", "table_name"),
+)
+# All that a copy of the database needs in order to carry on where the original stood.
+DATABASE_TABLES = (*STORED_TABLES, *map(archive_of, STORED_TABLES), ID_MARKS, RETIRED_NAMES)
+
 ROSTER = Table(
     "agent_roster",
     dict(line_id=ID, first_name=TEXT, last_name=TEXT),

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.legacy.parameterSubstitution.constantsOnly": "true",
     # One micro-batch generates more classes than the default cache holds until the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Listing a table of thousands of day folders does not need a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Recording the Python call site of every column expression slows down planning.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,6 +1,9 @@
 """Registering tables and views in Spark's catalog, where SQL clients can find them."""
 
 import re
+from collections.abc import Sequence
+from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,39 +11,66 @@ from tallyboard.schema import Table
 from tallyboard.sources.files import Folder
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """A division of a table's files by a hash of some columns, which the catalog remembers."""
+
+    count: int
+    columns: Sequence[str]
+
+
+def quoted_namespace(name: str) -> str:
+    """A namespace as SQL. It must be a plain name."""
+    if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
+        raise ValueError(f"{name!r} is not a valid namespace")
+    return f"`{name}`"
+
+
 class Namespace:
     """A catalog database of external tables. Dropping one of them leaves its files alone."""
 
     def __init__(self, spark: SparkSession, name: str, path: str):
-        if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
-            raise ValueError(f"{name!r} is not a valid namespace")
         self._spark = spark
-        self.name = f"`{name}`"
+        self.name = quoted_namespace(name)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.name} {self._location(path)}")
 
-    def create_table(self, table: Table, path: str) -> None:
-        """Declare a table with its column types over the Parquet files below ``path``."""
+    def write_files(
+        self, table: Table, rows: DataFrame, path: str, buckets: Buckets | None = None
+    ) -> None:
+        """Write rows for ``create_table`` to declare: one sorted file per bucket, if any."""
+        rows = table.conform(rows)
+        if buckets is None:
+            rows.write.parquet(path)
+            return
+        # Spark writes buckets only for a table, so one stands in until the files are complete.
+        stand_in = f"draft_{uuid4().hex}"
+        writer = rows.repartition(buckets.count, *buckets.columns).write.format("parquet")
+        writer = writer.bucketBy(buckets.count, *buckets.columns).sortBy(*table.key)
+        writer.saveAsTable(f"{self.name}.{stand_in}", path=Folder(self._spark, path).absolute())
+        self.drop(stand_in)
+
+    def create_table(self, table: Table, path: str, buckets: Buckets | None = None) -> None:
+        """Declare a table with its column types over the Parquet files in ``path``."""
+        layout = "USING parquet"
+        if buckets is not None:
+            layout += f" CLUSTERED BY ({', '.join(buckets.columns)}) INTO {buckets.count} BUCKETS"
         self._spark.sql(
-            f"CREATE TABLE {self.name}.{table.name} ({table.ddl}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) {self._location(path)}"
+            f"CREATE TABLE {self.name}.{table.name} ({table.ddl}) {layout} {self._location(path)}"
         )
 
-    def drop_table(self, table: Table) -> None:
-        """Forget a table, if it exists. One whose files the catalog manages is refused."""
-        name = f"{self.name}.{table.name}"
-        if not self._spark.catalog.tableExists(name):
-            return
-        if self._spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} is not an external table; dropping it would delete its rows")
-        self._spark.sql(f"DROP TABLE {name}")
-
     def create_view(self, name: str, query: str) -> None:
         """Define or redefine a view."""
         self._spark.sql(f"CREATE OR REPLACE VIEW {self.name}.{name} AS {query}")
 
-    def drop_view(self, name: str) -> None:
-        """Forget a view, if it exists."""
-        self._spark.sql(f"DROP VIEW IF EXISTS {self.name}.{name}")
+    def drop(self, name: str) -> None:
+        """Forget a table or view, if it exists. One whose files the catalog manages is refused."""
+        name = f"{self.name}.{name}"
+        if not self._spark.catalog.tableExists(name):
+            return
+        kind = self._spark.catalog.getTable(name).tableType
+        if kind not in ("EXTERNAL", "VIEW"):
+            raise ValueError(f"{name} is not an external table; dropping it would delete its rows")
+        self._spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table or view."""

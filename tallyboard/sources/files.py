@@ -1,5 +1,7 @@
 """The few file operations that DataFrames do not offer, on any file system Spark can use."""
 
+from __future__ import annotations
+
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -11,6 +13,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
+        self._spark = spark
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -18,6 +21,18 @@ class Folder:
         """The full path, with its file system."""
         return self._fs.makeQualified(self._at("")).toString()
 
+    def name(self) -> str:
+        """The last part of the full path."""
+        return self.absolute().rpartition("/")[2]
+
+    def parent(self) -> Folder:
+        """The folder above this one."""
+        return Folder(self._spark, self._fs.makeQualified(self._at("")).getParent().toString())
+
+    def child(self, name: str) -> Folder:
+        """A folder inside this one, which need not exist."""
+        return Folder(self._spark, f"{self.path}/{name}")
+
     def has(self, name: str) -> bool:
         """Whether a file or folder of this name exists here."""
         return self._fs.exists(self._at(name))
@@ -51,12 +66,12 @@ class Folder:
             stream.close()
         self.move(draft, name)
 
-    def move(self, name: str, new_name: str) -> None:
-        """Give a file or folder another name here, which must not be taken."""
-        target = self._at(new_name)
+    def move(self, name: str, new_name: str, into: Folder | None = None) -> None:
+        """Give a file or folder a free name, here or elsewhere on the same file system."""
+        target = self._fs.makeQualified((into or self)._at(new_name))
         self._fs.mkdirs(target.getParent())
-        if self.has(new_name) or not self._fs.rename(self._at(name), target):
-            raise FileExistsError(f"{self.path}/{new_name}")
+        if self._fs.exists(target) or not self._fs.rename(self._at(name), target):
+            raise FileExistsError(target.toString())
 
     def _at(self, name: str) -> JavaObject:
         return self._path_class(f"{self.path}/{name}")

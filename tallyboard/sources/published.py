@@ -1,5 +1,12 @@
-"""Results for other tools: folders that any Parquet reader can open as they are."""
+"""Results for other tools: folders that any Parquet reader can open as they are.
 
+A new edition of a folder is written as a draft, which then takes the folder's place by being
+renamed. Readers never see two editions mixed. A stop between moving the old edition away and the
+new one in leaves the place empty until the job is run again. Nothing is deleted.
+"""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +18,70 @@ DRAFTS = "_drafts"
 EARLIER_EDITIONS = "_earlier_editions"
 
 
-class PublishedTable:
-    """The folder ``name`` inside ``parent``, divided if a column of the table is its partition.
+@contextmanager
+def new_edition(place: Folder, workspace: Folder, part: str = "") -> Iterator[Folder]:
+    """A draft of a folder, which takes its place when the block ends well; or only ``part`` does.
 
-    A new edition is written as a draft and then takes the place of the current one, which is kept
-    under ``EARLIER_EDITIONS``. Readers never see two editions mixed. A stop between the two moves
-    leaves the place empty until the job is run again.
+    Drafts and earlier editions are kept in the ``workspace``, on the same file system.
     """
+    if f"{workspace.absolute()}/".startswith(f"{place.absolute()}/"):
+        raise ValueError(f"drafts and earlier editions must be kept outside {place.path}")
+    edition = f"{place.name()}-{uuid4().hex}"
+    draft, earlier = (workspace.child(f"{kind}/{edition}") for kind in (DRAFTS, EARLIER_EDITIONS))
+    yield draft
+    for origin, target in ((place, earlier), (draft, place)):
+        if origin.has(part):
+            origin.move(part, part, target)
+
+
+class PublishedTable:
+    """The folder ``name`` inside ``parent``, divided if a column of the table is its partition."""
 
     def __init__(self, spark: SparkSession, parent: str, name: str, table: Table):
         self._spark = spark
         self._parent = Folder(spark, parent)
-        self._name = name
+        self._place = self._parent.child(name)
         self._table = table
 
     def read(self) -> DataFrame:
         """The published rows."""
-        rows = self._spark.read.schema(self._table.ddl).parquet(f"{self._parent.path}/{self._name}")
+        rows = self._spark.read.schema(self._table.ddl).parquet(self._place.path)
         return rows.select(*self._table.columns)
 
     def replace(self, rows: DataFrame, partition: int | None = None) -> DataFrame:
         """Publish rows as the whole table, or as one partition; return the table as read back."""
-        edition, division = f"{self._name}-{uuid4().hex}", self._table.partition
-        writer = self._table.conform(rows).write.options(**self._table.write_options)
-        if division is not None and division.name in self._table.columns:
-            writer = writer.partitionBy(division.name)
-        writer.parquet(f"{self._parent.path}/{DRAFTS}/{edition}")
-        is_whole = partition is None or not self._parent.has(self._name)
-        part = "" if is_whole else f"/{division.name}={partition}"
-        current, draft = f"{self._name}{part}", f"{DRAFTS}/{edition}{part}"
-        if self._parent.has(current):
-            self._parent.move(current, f"{EARLIER_EDITIONS}/{edition}{part}")
-        if self._parent.has(draft):
-            self._parent.move(draft, current)
+        is_whole = partition is None or not self._place.has("")
+        part = "" if is_whole else f"{self._table.partition.name}={partition}"
+        with new_edition(self._place, self._parent, part) as draft:
+            _write(self._table, rows, draft.path)
         return self.read()
+
+
+class PublishedDatabase:
+    """A folder of ``NAME.parquet`` tables that change together, and can serve as a source folder.
+
+    An empty file ``mark`` says what kind of copy it holds, and only such a copy is ever replaced.
+    The folder holds nothing but the current edition. Drafts and earlier editions are kept in
+    ``workspace``, by default the folder above.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, mark: str, workspace: str | None = None):
+        self._place = Folder(spark, path)
+        self._workspace = Folder(spark, workspace) if workspace else self._place.parent()
+        self._mark = mark
+        if self._place.names() and not self._place.has(mark):
+            raise FileExistsError(f"{path} is in use, and lacks the mark {mark}")
+
+    def replace(self, tables: Mapping[Table, DataFrame]) -> None:
+        """Write all tables, and then publish them in one step."""
+        with new_edition(self._place, self._workspace) as draft:
+            for table, rows in tables.items():
+                _write(table, rows, f"{draft.path}/{table.name}.parquet")
+            draft.create_text(self._mark, "")
+
+
+def _write(table: Table, rows: DataFrame, path: str) -> None:
+    writer = table.conform(rows).write.options(**table.write_options)
+    if table.partition is not None and table.partition.name in table.columns:
+        writer = writer.partitionBy(table.partition.name)
+    writer.parquet(path)

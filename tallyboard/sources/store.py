@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import cached_property
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from tallyboard.schema import STORED_TABLES, Table
+from tallyboard.schema import DATABASE_TABLES, STORED_TABLES, Table
+from tallyboard.sources.catalog import quoted_namespace
+from tallyboard.sources.commits import CommitMarker, PendingCommit
 from tallyboard.sources.files import Folder
 from tallyboard.sources.published import PublishedTable
 from tallyboard.sources.scratch import scratch_path
-from tallyboard.sources.versioned import VersionedTable, within
-
-_COMMITS = "_committed"
+from tallyboard.sources.versioned import VersionedTable
 
 
 @dataclass(frozen=True)
@@ -25,40 +24,69 @@ class Folders:
 
     ``source`` holds each given table as ``NAME.parquet``, a file or a folder, and is never
     changed. Whatever jobs write goes to ``warehouse``, and a table that has been written there
-    takes the place of the given one. ``Store.transaction`` sets ``transaction``.
+    takes the place of the given one. With ``catalog``, reports read the four stored tables as they
+    were last registered in that namespace. ``Store`` sets the other fields, so that the jobs which
+    it hands its folders to share its trial run or its transaction.
     """
 
     source: str
     warehouse: str | None = None
-    transaction: str | None = None
+    catalog: str | None = None
+    is_trial: bool = field(default=False, kw_only=True)
+    pending: PendingCommit | None = field(default=None, kw_only=True, repr=False)
 
 
-# A plain path is a source folder without a warehouse. Jobs that write then make a trial run:
-# they write to scratch space, which lasts until the application ends.
+# A plain path is a source folder without a warehouse. Jobs that write then make a trial run: they
+# write to scratch space, which lasts until the application ends. Nothing reads those tables often
+# enough to repay a folder for each day, so they are not divided.
 Location = str | Folders
 
 
 class Store:
-    """Reads tables with their declared schemas and opens them for writing."""
+    """Reads tables with their declared schemas and opens them for writing.
+
+    All reads see the warehouse at one moment, which moves on only when the store itself writes.
+    """
 
     def __init__(self, spark: SparkSession, location: Location):
         self.spark = spark
         self._folders = location if isinstance(location, Folders) else Folders(str(location))
-        self.is_trial = self._folders.warehouse is None
+        self.is_trial = self._folders.is_trial or self._folders.warehouse is None
 
     @cached_property
     def folders(self) -> Folders:
         """The location with its warehouse settled, so that several jobs can share a trial run."""
         if self._folders.warehouse is None:
-            self._folders = Folders(self._folders.source, scratch_path(self.spark, "warehouse"))
+            scratch = scratch_path(self.spark, "warehouse")
+            self._folders = replace(self._folders, warehouse=scratch, is_trial=True)
         return self._folders
 
-    def read(self, table: Table, partitions: Collection[int] | None = None) -> DataFrame:
-        """The table's current rows. With ``partitions``, such as days, no other folder is read."""
-        if self._folders.warehouse is not None and (stored := self._versioned(table)).written:
-            return stored.read(partitions)
-        rows = self._given(table)
-        return rows if partitions is None else rows.where(within(table.partition, partitions))
+    def has(self, table: Table) -> bool:
+        """Whether the table can be read."""
+        if self._is_registered(table):
+            return table in STORED_TABLES
+        return self._is_written(table) or self._is_given(table)
+
+    def registered(self, name: str) -> DataFrame | None:
+        """A table or view of the location's catalog namespace; None if it names none."""
+        namespace = self._folders.catalog
+        return self.spark.table(f"{quoted_namespace(namespace)}.{name}") if namespace else None
+
+    def scan(self, table: Table) -> DataFrame:
+        """The table's rows with its partition's column, by which Spark can skip folders."""
+        if self._is_registered(table):
+            return table.with_partition(self.registered(table.name))
+        if self._is_written(table):
+            return self._versioned(table).scan()
+        return table.with_partition(self._given(table))
+
+    def read(self, table: Table, where: Column | None = None) -> DataFrame:
+        """The declared columns of all rows, or of those that meet a condition on ``scan``."""
+        return table.selected(self.scan(table), where)
+
+    def read_or_empty(self, table: Table, where: Column | None = None) -> DataFrame:
+        """``read`` a table that need not exist yet."""
+        return self.read(table, where) if self.has(table) else table.empty(self.spark)
 
     def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
         """A given table as a stream of the files that it has now and that arrive later."""
@@ -72,9 +100,12 @@ class Store:
         return reader.parquet(f"{self._folders.source}/{{{table.name}.parquet}}")
 
     def open(self, table: Table) -> VersionedTable:
-        """The warehouse's table. The four stored tables start as copies of the given ones."""
-        origin = self._given(table) if table in STORED_TABLES and self._is_given(table) else None
-        self._committed.update(self._list_commits())
+        """The warehouse's table. Those of the database start as copies of the given ones."""
+        if self._is_registered(table):
+            raise ValueError(f"a job that changes {table.name} cannot work on a catalog's snapshot")
+        self._marker.refresh()
+        is_copied = table in DATABASE_TABLES and not self._is_written(table)
+        origin = self._given(table) if is_copied and self._is_given(table) else None
         return self._versioned(table, origin)
 
     def published(self, table: Table) -> PublishedTable:
@@ -85,12 +116,16 @@ class Store:
     def transaction(self) -> Iterator[Store]:
         """A store whose writes, to whatever tables, all show at once when the block ends well.
 
-        Until then only that store, and jobs that are given its ``folders``, see them.
+        Until then only that store, and jobs that are given its ``folders``, see them. A
+        transaction within another is part of it.
         """
-        pending = replace(self.folders, transaction=uuid4().hex)
-        yield Store(self.spark, pending)
-        Folder(self.spark, self.path(_COMMITS)).create_text(pending.transaction, "")
-        self._committed.add(pending.transaction)
+        if self._folders.pending is not None:
+            yield self
+            return
+        self._marker.refresh()
+        pending = PendingCommit(self._marker)
+        yield Store(self.spark, replace(self.folders, pending=pending))
+        pending.finish()
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make rows the table's whole content, and return them as read back."""
@@ -103,16 +138,18 @@ class Store:
         return f"{self.folders.warehouse}/{name}"
 
     @cached_property
-    def _committed(self) -> set[str]:
-        """A reader lists them once, so that a transaction that ends meanwhile shows in no table."""
-        return set(self._list_commits())
-
-    def _list_commits(self) -> list[str]:
-        return Folder(self.spark, self.folders.warehouse).names(_COMMITS)
+    def _marker(self) -> CommitMarker | PendingCommit:
+        return self._folders.pending or CommitMarker(self.spark, self.folders.warehouse)
 
     def _versioned(self, table: Table, origin: DataFrame | None = None) -> VersionedTable:
-        path, transaction = self.path(table.name), self.folders.transaction
-        return VersionedTable(self.spark, path, table, origin, transaction, self._committed)
+        path = self.path(table.name)
+        return VersionedTable(self.spark, path, table, self._marker, origin, not self.is_trial)
+
+    def _is_registered(self, table: Table) -> bool:
+        return bool(self._folders.catalog) and table in DATABASE_TABLES
+
+    def _is_written(self, table: Table) -> bool:
+        return self._folders.warehouse is not None and table.name in self._marker.versions
 
     def _is_given(self, table: Table) -> bool:
         return Folder(self.spark, self._folders.source).has(f"{table.name}.parquet")

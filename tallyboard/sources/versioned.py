@@ -1,81 +1,50 @@
 """Parquet tables that change all at once or not at all.
 
 Spark can neither overwrite a Parquet folder that it is reading nor append to one atomically. So
-every write goes to a new folder, and then a small numbered file lists the folders that make up
-the table from now on::
+every write goes to new folders, and a version lists those that make up the table from then on::
 
-    agent_sales/_versions/00000002.json
-    agent_sales/write_id=runs-9c.../day_no=20416/part-...parquet    (64 days from that one)
-    agent_sales/write_id=3f.../day_no=20458/part-...parquet         (one day)
+    agent_sales/_versions/9c....json
+    agent_sales/write_id=3f.../sale_day=2026-01-05/part-...parquet
 
-A job that stops before that file exists has changed nothing. No file is ever altered or removed,
-so readers are never disturbed. Each table takes one writer at a time.
+A version counts once a commit marker names it. No file is ever altered or removed, so readers are
+never disturbed. Spark divides the rows into folders, and skips those that a filter rules out.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from bisect import bisect_left
-from collections import defaultdict
-from collections.abc import Collection, Container, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.schema import TIME, Partition, Table, days_between
+from tallyboard.schema import Table
+from tallyboard.sources.commits import CommitMarker, PendingCommit
 from tallyboard.sources.files import Folder
 
 logger = logging.getLogger(__name__)
 
 _WRITE = "write_id"
-_RUNS = "runs-"
 _NO_BATCH = -1
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders of a table at one moment, and the last numbered batch that they include.
+    """The folders of a table at one moment, and the last numbered batch that they include."""
 
-    The ``superseded`` partitions have been written anew, so their rows in folders of whole runs no
-    longer count. A version that names a ``transaction`` counts only once that is committed.
-    """
-
-    number: int = 0
     folders: Sequence[str] = ()
     batch_id: int = _NO_BATCH
-    superseded: Sequence[int] = ()
-    transaction: str | None = None
-
-
-def within(partition: Partition, values: Collection[int]) -> Column:
-    """Whether a row lies in some partitions. Bounds on a time reach the Parquet scan."""
-    if not values:
-        return F.lit(False)
-    if isinstance(values, range):
-        first, last = values[0], values[-1]
-        conditions = [f"{partition.expression} BETWEEN {first} AND {last}"]
-    else:
-        first, last = min(values), max(values)
-        conditions = [f"{partition.expression} IN ({', '.join(map(str, values))})"]
-    conditions += [
-        f"{partition.time} {comparison} CAST(date_from_unix_date({day}) AS {TIME})"
-        for day, comparison in ((first, ">="), (last + 1, "<"))
-        if partition.time is not None and day in days_between()
-    ]
-    return F.expr(" AND ".join(conditions))
 
 
 class VersionedTable:
-    """One table of a warehouse.
+    """One table of a warehouse, with a folder for each partition if it is ``divided``.
 
     Until its first write the table consists of the rows of ``origin``, if there is one. That
     write copies whichever of them it keeps, so the origin itself never changes.
-
-    Writes belong to ``transaction``, if one is given. Those of other transactions show only if
-    they are among the ``committed``.
     """
 
     def __init__(
@@ -83,127 +52,74 @@ class VersionedTable:
         spark: SparkSession,
         path: str,
         table: Table,
+        marker: CommitMarker | PendingCommit,
         origin: DataFrame | None = None,
-        transaction: str | None = None,
-        committed: Container[str] = (),
+        divided: bool = True,
     ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._table = table
-        self._origin = origin
-        self._transaction = transaction
-        self._last_number = self._find_last_number()
-        self.version = self._version(self._last_number)
-        while (owner := self.version.transaction) not in (None, transaction):
-            if owner in committed:
-                break
-            self.version = self._version(self.version.number - 1)
+        self._marker = marker
+        self._division = table.partition if divided else None
+        self._name = marker.versions.get(table.name)
+        self._origin = None if self.written else origin
+        listing = self._folder.read_text(_version_file(self._name)) if self.written else "{}"
+        self.version = Version(**json.loads(listing))
 
     @property
     def written(self) -> bool:
         """Whether the table has been written at least once."""
-        return self.version.number > 0
+        return self._name is not None
 
     def includes(self, batch_id: int) -> bool:
         """Whether a write has recorded this batch, which a replay must not add again."""
         return batch_id <= self.version.batch_id
 
-    def partitions(self) -> set[int]:
-        """The values of the partitions that may hold rows."""
-        return {value for folder in self.version.folders for value in self._values_in(folder)}
-
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that rows fall into. The calendar, or a bucket count, bounds them."""
-        values = rows.selectExpr(self._table.partition.expression).distinct()
-        return {value for (value,) in values.collect()} - {None}
-
-    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
-        """The rows as they are now, of some partitions or of all. Later writes do not show."""
-        rows = self._origin if self._is_borrowed else self._scan(self._folders_in(partitions))
-        if partitions is not None:
-            rows = rows.where(within(self._table.partition, partitions))
-        return rows.select(*self._table.columns)
-
-    def changed_since(self, number: int) -> DataFrame | None:
-        """Old and new rows that include all that differ from a version's; None if it is gone."""
-        earlier = self._version(number)
-        folders = set(earlier.folders) ^ set(self.version.folders)
-        values = set(earlier.superseded) ^ set(self.version.superseded)
-        runs = [
-            folder
-            for folder in earlier.folders
-            if _holds_run(folder) and not values.isdisjoint(self._span(folder))
-        ]
-        if not number or not all(map(self._folder.has, folders)):
-            return None
-        rows = self._files(sorted(folders))
-        if runs:
-            rows = rows.union(self._files(runs).where(within(self._table.partition, values)))
-        return rows.select(*self._table.columns)
+    def scan(self) -> DataFrame:
+        """The rows as they are now, with their partition's column. Later writes do not show."""
+        return self._files(self.version.folders).drop(_WRITE)
+
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The declared columns of all rows, or of those that meet a condition on ``scan``."""
+        return self._table.selected(self.scan(), where)
 
     def clear(self) -> None:
         """Leave the table without rows, and without any batch."""
-        self._publish(Version())
+        self._commit(Version())
+
+    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows."""
+        self._write([self._files([]), rows], [], batch_id)
 
     def replace(
-        self,
-        rows: DataFrame,
-        partitions: Collection[int] | None = None,
-        batch_id: int | None = None,
+        self, rows: DataFrame, where: Column | None = None, batch_id: int | None = None
     ) -> None:
-        """Put rows in the place of some partitions, or of the whole table and its batches."""
-        if partitions is None:
-            self._write(rows, self.version.folders, _NO_BATCH if batch_id is None else batch_id)
+        """Put rows in the place of those that meet a condition, or of all rows and batches."""
+        if where is None:
+            self._write([rows], self.version.folders, _NO_BATCH if batch_id is None else batch_id)
             return
-        if self._is_borrowed:
-            others = self._origin.where(~within(self._table.partition, partitions))
-            rows = others.union(self._table.conform(rows))
-        single = [folder for folder in self._folders_in(partitions) if not _holds_run(folder)]
-        self._write(rows, single, batch_id, partitions)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows."""
-        if self._is_borrowed:
-            rows = self._origin.union(self._table.conform(rows))
-        self._write(rows, [], batch_id)
+        touched = self._folders_holding(where)
+        self._write([self._files(touched).where(~where.eqNullSafe(True)), rows], touched, batch_id)
 
     def merge(
         self, rows: DataFrame, superseded: DataFrame | None = None, batch_id: int | None = None
     ) -> None:
         """Add rows and drop the stored ones whose key is in ``superseded``.
 
-        By default those are the keys of the new rows. Only partitions that hold such a key are
+        By default those are the keys of the new rows. Only folders that hold such a key are
         written again. Both arguments are read more than once, so they should be cheap to read.
         """
-        stale = rows if superseded is None else superseded
-        rows = self._table.conform(rows)
-        single, in_runs = self._places_of(stale)
-        if single or in_runs or self._is_borrowed:
-            stored = self._origin if self._is_borrowed else self._files(single)
-            if in_runs:
-                runs = self._files(list(filter(_holds_run, self._folders_in(in_runs))))
-                stored = stored.union(runs.where(within(self._table.partition, in_runs)))
-            kept = stored.join(stale, list(self._table.key), "left_anti")
-            rows = self._table.conform(kept).union(rows)
-        self._write(rows, single, batch_id, in_runs)
-
-    def compact(self) -> None:
-        """Write each partition that has several folders of its own anew as one."""
-        folders_of = defaultdict(list)
-        for folder in self.version.folders:
-            if not _holds_run(folder):
-                folders_of[folder.partition("/")[2]].append(folder)
-        spread = [folder for group in folders_of.values() if len(group) > 1 for folder in group]
-        if spread:
-            self._write(self._files(spread), spread, None)
-
-    def as_one_folder(self) -> str:
-        """The path of a folder with exactly the table's rows, written now if there is none."""
-        writes = {folder.partition("/")[0] for folder in self.version.folders}
-        is_whole = len(writes) == 1 and self._folders_of(*writes) == sorted(self.version.folders)
-        if is_whole and not self.version.superseded:
-            return f"{self._folder.path}/{writes.pop()}"
-        return self._write(self.read(), self.version.folders, None)
+        stale, key, touched = rows if superseded is None else superseded, self._table.key, []
+        if self.version.folders:
+            bounds = (stale.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
+            nearby = self._table.partitions_of(stale) & F.col(key[0]).between(*bounds)
+            touched = self._folders_holding(nearby, stale)
+        kept = self._files(touched).join(stale.select(*key), list(key), "left_anti")
+        self._write([kept, rows], touched, batch_id)
+
+    def rewrite(self, folders: Sequence[str]) -> None:
+        """Write the rows of some folders anew, which leaves one folder for each partition."""
+        self._write([self._files(folders)], folders, None)
 
     def unused_folders(self) -> list[str]:
         """The paths of superseded or abandoned folders, for whoever reclaims the space."""
@@ -212,133 +128,61 @@ class VersionedTable:
         unused = present - set(self.version.folders)
         return [f"{self._folder.path}/{folder}" for folder in sorted(unused)]
 
-    @property
-    def _is_borrowed(self) -> bool:
-        return self._origin is not None and not self.written
-
-    @property
-    def _folder_columns(self) -> dict[str, str]:
-        partition = self._table.partition
-        return {_WRITE: "string", **({partition.name: "int"} if partition else {})}
-
-    def _folders_of(self, write: str) -> list[str]:
-        if self._table.partition is None:
-            return [write]
-        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
-
-    def _span(self, folder: str) -> range:
-        partition, (name, _, first) = self._table.partition, folder.partition("/")[2].partition("=")
-        if name != partition.name:
-            raise ValueError(f"{self._folder.path}/{folder} is not divided by {partition.name}")
-        return range(int(first), int(first) + (partition.run if _holds_run(folder) else 1))
-
-    def _values_in(self, folder: str) -> set[int]:
-        superseded = self.version.superseded if _holds_run(folder) else ()
-        return set(self._span(folder)).difference(superseded)
-
-    def _folders_in(self, partitions: Collection[int] | None) -> list[str]:
-        return [
-            folder
-            for folder in self.version.folders
-            if partitions is None or any(value in partitions for value in self._values_in(folder))
-        ]
-
-    def _places_of(self, keys: DataFrame) -> tuple[list[str], set[int]]:
-        """Where keys are stored: in which single folders, and in which partitions of runs."""
-        if not self.version.folders:
-            return [], set()
-        partition, leading = self._table.partition, self._table.key[0]
-        in_range = F.col(leading).between(*(keys.agg(f(leading)).scalar() for f in (F.min, F.max)))
-        nearby = self._scan(self._folders_in(self.partitions_of(keys) if partition else None))
-        matches = nearby.where(in_range).join(keys, list(self._table.key), "left_semi")
-        places = matches.selectExpr(_WRITE, partition.expression if partition else "0").distinct()
-        single, in_runs = [], set()
-        for write, value in places.collect():
-            if write.startswith(_RUNS):
-                in_runs.add(value)
-            else:
-                subfolder = f"/{partition.name}={value}" if partition else ""
-                single.append(f"{_WRITE}={write}{subfolder}")
-        return single, in_runs
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some folders that still count."""
-        if not self.version.superseded:
-            return self._files(folders)
-        is_superseded = within(self._table.partition, self.version.superseded)
-        return self._files(folders).where(~(F.col(_WRITE).startswith(_RUNS) & is_superseded))
-
     def _files(self, folders: Sequence[str]) -> DataFrame:
-        layout = replace(self._table, columns={**self._table.columns, **self._folder_columns})
+        """The rows in some folders. Before the first write there are none, only the origin."""
+        table, division = self._table, self._division
         if not folders:
-            return layout.empty(self._spark)
-        return (
-            self._spark.read.schema(layout.ddl)
+            rows = table.empty(self._spark) if self._origin is None else self._origin
+            return table.with_partition(rows)
+        if division and not all(f"/{division.name}=" in folder for folder in folders):
+            raise ValueError(f"{self._folder.path} is not divided by {division.name}")
+        in_path = f"{_WRITE} string" + (f", {division.name} {division.kind}" if division else "")
+        rows = (
+            self._spark.read.schema(f"{table.ddl}, {in_path}")
             .option("basePath", self._folder.path)
             .parquet(*(f"{self._folder.path}/{folder}" for folder in folders))
         )
+        return rows if division else table.with_partition(rows)
+
+    def _folders_holding(self, where: Column, keys: DataFrame | None = None) -> list[str]:
+        """The folders with a row that meets a condition and, if any are given, has such a key."""
+        if not self.version.folders:
+            return []
+        key = list(self._table.key)
+        rows = self._files(self.version.folders).where(where).select(*key, "_metadata.file_path")
+        if keys is not None:
+            rows = rows.join(keys.select(key), key, "left_semi")
+        folder = F.regexp_extract("file_path", f".*/({_WRITE}=.*)/", 1)
+        folders = rows.select("file_path").distinct().agg(F.collect_set(folder))
+        return sorted(folders.first()[0])
+
+    def _folders_of(self, write: str) -> list[str]:
+        if self._division is None:
+            return [write]
+        return [f"{write}/{name}" for name in self._folder.names(write) if "=" in name]
 
     def _write(
-        self,
-        rows: DataFrame,
-        replaced: Sequence[str],
-        batch_id: int | None,
-        in_runs: Collection[int] = (),
-    ) -> str:
-        """Write rows to a new folder and return its path.
-
-        It takes the place of the ``replaced`` folders, and of the partitions ``in_runs``.
-        """
-        kept, superseded = [], []
-        for folder in sorted(set(self.version.folders) - set(replaced)):
-            if not _holds_run(folder):
-                kept.append(folder)
-            elif left := {value for value in self._values_in(folder) if value not in in_runs}:
-                kept.append(folder)
-                superseded += set(self._span(folder)) - left
-
-        rows, partition = self._table.conform(rows), self._table.partition
-        run = 1 if kept or partition is None else partition.run
-        write = f"{_WRITE}={_RUNS if run > 1 else ''}{uuid4().hex}"
-        if partition is None:
-            writer = rows.write
-        else:
-            value = F.expr(partition.expression)
-            rows = rows.withColumn(partition.name, value - F.pmod(value, F.lit(run)))
-            rows = rows.hint("rebalance", partition.name)
-            rows = rows.sortWithinPartitions(partition.name, value, *self._table.order)
-            writer = rows.write.partitionBy(partition.name)
-        writer.options(**self._table.write_options).parquet(f"{self._folder.path}/{write}")
-        last_batch = self.version.batch_id if batch_id is None else batch_id
-        self._publish(Version(0, kept + self._folders_of(write), last_batch, sorted(superseded)))
-        return f"{self._folder.path}/{write}"
-
-    def _publish(self, content: Version) -> None:
-        version = replace(content, number=self._last_number + 1, transaction=self._transaction)
-        self._folder.create_text(_version_file(version.number), json.dumps(asdict(version)))
-        self.version, self._last_number = version, version.number
-        logger.info("%s is now at version %d", self._table.name, version.number)
-
-    def _find_last_number(self) -> int:
-        """Numbers have no gaps, so the last of a stream's many versions is found by bisection."""
-
-        def is_missing(number: int) -> bool:
-            return not self._folder.has(_version_file(number))
-
-        limit = 1
-        while not is_missing(limit):
-            limit *= 2
-        return bisect_left(range(limit), True, lo=limit // 2 + 1, key=is_missing) - 1
-
-    def _version(self, number: int) -> Version:
-        if number == 0:
-            return Version()
-        return Version(**json.loads(self._folder.read_text(_version_file(number))))
-
-
-def _version_file(number: int) -> str:
-    return f"_versions/{number:08d}.json"
-
-
-def _holds_run(folder: str) -> bool:
-    return folder.startswith(f"{_WRITE}={_RUNS}")
+        self, parts: Sequence[DataFrame], replaced: Sequence[str], batch_id: int | None
+    ) -> None:
+        """Write rows to new folders, which take the place of the ``replaced`` ones."""
+        table, write = self._table, f"{_WRITE}={uuid4().hex}"
+        rows = reduce(DataFrame.union, map(table.conform, parts))
+        writer = rows.write
+        if self._division is not None:
+            name = self._division.name
+            rows = table.with_partition(rows).hint("rebalance", name)
+            writer = rows.sortWithinPartitions(name, *table.order).write.partitionBy(name)
+        writer.options(**table.write_options).parquet(f"{self._folder.path}/{write}")
+        folders = [*sorted(set(self.version.folders) - set(replaced)), *self._folders_of(write)]
+        self._commit(Version(folders, self.version.batch_id if batch_id is None else batch_id))
+
+    def _commit(self, version: Version) -> None:
+        name = uuid4().hex
+        self._folder.create_text(_version_file(name), json.dumps(asdict(version)))
+        self._marker.commit({self._table.name: self._name}, {self._table.name: name})
+        self.version, self._name, self._origin = version, name, None
+        logger.info("wrote version %s of %s", name, self._table.name)
+
+
+def _version_file(name: str) -> str:
+    return f"_versions/{name}.json"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallyboard.functions.money import status_color
 from tallyboard.operators.joins import union_all
-from tallyboard.plans.amounts import subtotal_sums
+from tallyboard.plans.amounts import subtotal_sums, with_list_price
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_totals, with_comparisons
 from tallyboard.schema import (
     AGENTS,
@@ -34,7 +34,7 @@ LIVE_DASHBOARD = Table(
         listed=TOTAL,
     ),
     key=DASHBOARD.key,
-    partition=Partition("agent_bucket", "pmod(hash(agent_id), 256)", run=64),
+    partition=Partition("agent_bucket", "pmod(hash(agent_id), 256)"),
     order=DASHBOARD.key,
 )
 
@@ -66,17 +66,17 @@ def add_sales(store: Store, sales: DataFrame, batch_id: int) -> None:
     if not live.written:
         live.replace(_first_figures(store, sales), batch_id=batch_id)
         return
-    buckets = live.partitions_of(sales)
+    buckets = LIVE_DASHBOARD.partitions_of(sales)
     stored = live.read(buckets)
     targets = stored.selectExpr("agent_id", "from_date AS target_year", "target_amount")
-    added = period_totals(targets, sales, store.read(PRODUCTS))
+    added = period_totals(targets, with_list_price(sales, store.read(PRODUCTS)))
     totals = union_all([stored, added]).groupBy(*_PERIOD).agg(*subtotal_sums())
     live.replace(_figures(totals), buckets, batch_id)
 
 
 def _first_figures(store: Store, sales: DataFrame) -> DataFrame:
     targets = store.read(TARGETS).join(store.read(AGENTS), "agent_id", "left_semi")
-    return _figures(period_totals(targets, sales, store.read(PRODUCTS)))
+    return _figures(period_totals(targets, with_list_price(sales, store.read(PRODUCTS))))
 
 
 def _figures(totals: DataFrame) -> DataFrame:

@@ -3,10 +3,10 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyboard.functions.times import millis_between, span
+from tallyboard.functions.times import day_of, millis_between, span
 from tallyboard.operators.joins import asof_join, lookup, union_all
 from tallyboard.plans.access.accounts import with_account
 from tallyboard.plans.access.guessing import BURST_REFUSALS, burst_window
@@ -71,8 +71,9 @@ def add_attempts(store: Store, requests: DataFrame, batch_id: int) -> None:
     new = materialize(WINDOWED_ATTEMPTS.conform(attempts))
     log = _logged(store, WINDOWED_ATTEMPTS, new, batch_id)
     is_refused = F.col("is_refused")
+    same_days = log.read(WINDOWED_ATTEMPTS.partitions_of(new))
     windows = (
-        _around(log.read(log.partitions_of(new)), new, "client_addr", "window_start")
+        _around(same_days, new, "client_addr", "window_start")
         .distinct()
         .groupBy(*_WINDOW)
         .agg(
@@ -105,8 +106,7 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     logins, views = requests.where("NOT is_view"), requests.where("is_view")
     new = materialize(user_events(logins, views, store.read(AGENTS)))
     log = _logged(store, USER_EVENTS, new, batch_id)
-    sign_in_days = {day - back for day in log.partitions_of(new) for back in (0, 1)}
-    view_days = sign_in_days | {day + 1 for day in sign_in_days}
+    sign_in_days, view_days = _days_near(new, -1, 0), _days_near(new, -1, 0, 1)
     within_wait = partial(_around, new=new, key="user_key", time="requested_at", lead=LANDING_WAIT)
     sign_ins = within_wait(log.read(sign_in_days).where(F.isnotnull("agent_id")))
     candidates = within_wait(log.read(view_days).where(F.isnull("agent_id")), lag=LANDING_WAIT)
@@ -114,6 +114,12 @@ def add_events(store: Store, requests: DataFrame, batch_id: int) -> None:
     store.open(LANDINGS).merge(materialize(found))
 
 
+def _days_near(events: DataFrame, *offsets: int) -> Column:
+    """A filter for the logged events that lie so many days from the day of one of these."""
+    days = F.array(*(F.date_add(day_of("requested_at"), offset) for offset in offsets))
+    return USER_EVENTS.partitions_of(events.select(F.explode(days).alias("requested_at")))
+
+
 def _logged(store: Store, table: Table, new: DataFrame, batch_id: int) -> VersionedTable:
     """A log with a batch's rows added. A row that comes again in a later batch is in it twice."""
     log = store.open(table)

@@ -25,7 +25,7 @@ def first_deliveries(store: Store, log: Table, batch: DataFrame) -> Iterator[Dat
     are logged once the block has ended well, after which a replay of the batch finds none.
     """
     seen, rows = store.open(log), materialize(batch.distinct())
-    earlier = seen.read(seen.partitions_of(rows))
+    earlier = seen.read(log.partitions_of(rows))
     new = rows.join(earlier.select(*log.key), list(log.key), "left_anti")
     yield new
     seen.append(new)

@@ -9,7 +9,7 @@ from tallyboard.defaults import IDLE_MINUTES
 from tallyboard.functions.text import folded
 from tallyboard.functions.times import day_of, floor_minutes, instant, span
 from tallyboard.operators.joins import lookup, union_all
-from tallyboard.schema import COUNT, PAGE_VIEWS, TEXT, TIME, Table, by_day, days_between
+from tallyboard.schema import COUNT, PAGE_VIEWS, TEXT, TIME, Table, by_day
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
 from tallyboard.sources.versioned import VersionedTable
@@ -91,7 +91,7 @@ def _touched_by(visits: DataFrame, addresses: VersionedTable) -> DataFrame:
     since, until = visits.agg(*bounds).first()
     if since is None:
         return visits
-    ending_later = addresses.read(days_between(since.date()))
+    ending_later = addresses.read(F.col(SESSIONS.partition.name) >= day_of(instant(since)))
     nearby = ending_later.where(F.col("session_start") <= instant(until))
     spans = visits.groupBy("user_key", day_of("session_start").alias("day")).agg(*bounds)
     overlaps = F.expr("session_start <= until AND last_view_at >= since")

@@ -9,6 +9,7 @@ from tallyboard.functions.money import net_amount, or_zero
 from tallyboard.functions.times import floor_minutes, span
 from tallyboard.operators.joins import union_all
 from tallyboard.operators.screening import OUTCOME
+from tallyboard.plans.ledger import IS_ARCHIVED, Ledger
 from tallyboard.plans.loading.intake import LOADED, set_aside
 from tallyboard.plans.loading.sales import (
     RAW,
@@ -60,27 +61,31 @@ def stream_load_sales(
     store = Store(spark, location)
     feed = store.stream(SALES_FEED, files_per_batch)
     origins = keep_current(store, STREAMED_LINES, feed, load_lines, every)
-    sales = store.open(SALES).read(store.open(STREAMED_LINES).partitions())
+    sales = store.open(SALES).read(SALES.partitions_of(origins))
     return sales.join(origins.select(*SALES.key, "line_id"), list(SALES.key))
 
 
 def load_lines(store: Store, batch: DataFrame, batch_id: int) -> None:
     """Screen a batch together with the earlier lines that it competes with, and merge the result.
 
-    A sale is written only after its line is. A replay therefore never mistakes it for one that
-    was stored all along, wherever the first attempt stopped.
+    Sales and their lines are written in one transaction. A replay therefore never mistakes a sale
+    for one that was stored all along. Once a sale is archived, no line can take it over.
     """
-    sales, streamed = store.open(SALES), store.open(STREAMED_LINES)
-    arrived = screened_lines(store, batch).withColumn("arrived_in", F.lit(batch_id))
-    rivals = materialize(already_stored(streamed, arrived))
-    stored = already_stored(sales, arrived).join(rivals, list(SALES.key), "left_anti")
-    lines = settle_keys(union_all([rivals, arrived.join(rivals, "line_id", "left_anti")]), stored)
-    set_aside(store, SALES_FEED, as_sent(lines), LOADED)
-
-    new = lines.where((F.col(OUTCOME) == LOADED) & (F.col("arrived_in") == batch_id))
-    displaced = rivals.join(new, list(SALES.key), "left_semi")
-    streamed.merge(new, superseded=displaced)
-    sales.merge(new, superseded=displaced)
+    key = list(SALES.key)
+    with store.transaction() as pending:
+        sales, streamed = Ledger(pending, SALES), pending.open(STREAMED_LINES)
+        arrived = screened_lines(pending, batch).withColumn("arrived_in", F.lit(batch_id))
+        earlier = materialize(already_stored(streamed, arrived))
+        held = materialize(sales.holding(arrived))
+        rivals = earlier.join(held.where(IS_ARCHIVED), key, "left_anti")
+        contenders = union_all([rivals, arrived.join(earlier, "line_id", "left_anti")])
+        lines = settle_keys(contenders, held.join(rivals, key, "left_anti"))
+        set_aside(pending, SALES_FEED, as_sent(lines), LOADED)
+
+        new = lines.where((F.col(OUTCOME) == LOADED) & (F.col("arrived_in") == batch_id))
+        displaced = rivals.join(new, key, "left_semi")
+        streamed.merge(new, superseded=displaced)
+        sales.merge(new, superseded=displaced)
 
 
 def stream_hourly_sales(
@@ -103,7 +108,7 @@ def add_to_hours(store: Store, batch: DataFrame, batch_id: int) -> None:
     with first_deliveries(store, COUNTED_LINES, batch) as lines:
         if not hours.includes(batch_id):
             added = materialize(_hourly_totals(lines.dropna(subset=list(RAW))))
-            days = hours.partitions_of(added)
+            days = HOURLY_SALES.partitions_of(added)
             sums = (F.sum(name).alias(name) for name in added.columns[1:])
             totals = union_all([hours.read(days), added]).groupBy("hour_start").agg(*sums)
             hours.replace(totals, days, batch_id)

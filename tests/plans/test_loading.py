@@ -33,6 +33,7 @@ from tallyboard.schema import (
 )
 from tallyboard.specs import expand, spec_sql
 from tests.support.compare import assert_matches_sql, records, tuples
+from tests.support.plans import files_read
 from tests.support.tables import deliver
 
 _SALE = "sale_ts, agent_id, product_id, quantity, unit_price"
@@ -131,7 +132,8 @@ def test_a_load_that_is_stopped_restarted_and_repeated_writes_each_row_once(
 
     def assert_holds(written, sql: str) -> None:
         statement = expand(f"WITH report AS ${{{load.__name__}}} {sql}")
-        assert assert_matches_sql(store.read(written).drop("credential"), statement, awkward) > 0
+        rows = Store(spark, folders).read(written).drop("credential")
+        assert assert_matches_sql(rows, statement, awkward) > 0
 
     stop_before(table.name)
     with pytest.raises(InterruptedError):
@@ -167,7 +169,7 @@ def test_one_correction_rewrites_one_day_and_a_year_reads_its_own_folders(spark,
     assert pq.read_metadata(written).num_rows == 1
 
     year = Store(spark, folders).read(SALES, days_of(2021))
-    assert spark.read.parquet(*year.inputFiles()).count() == year.count() == 2
+    assert files_read(year, SALES.name) == year.count() == 2
 
 
 @pytest.mark.parametrize("load", [load_agents, load_products, load_targets, load_sales])

@@ -9,7 +9,8 @@ import pytest
 
 from tallyboard import Folders, Store
 from tallyboard.plans.dashboard.figures import sales_dashboard
-from tallyboard.plans.loading.rebuild import rebuild_sales_database, register_sales_database
+from tallyboard.plans.loading.rebuild import rebuild_sales_database
+from tallyboard.plans.loading.registering import register_sales_database
 from tallyboard.plans.loading.starter import starter_sales, synthesize_sales
 from tallyboard.plans.targets.planning import allocate_company_target, plan_targets
 from tallyboard.schema import AGENTS, PRODUCTS, SALES, STORED_TABLES, TARGETS

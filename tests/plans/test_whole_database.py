@@ -8,12 +8,21 @@ import pytest
 from tallyboard import Store
 from tallyboard.functions.text import hidden_text
 from tallyboard.plans.dashboard.figures import sales_dashboard
-from tallyboard.plans.loading.archiving import archive_closed_periods, archive_of
+from tallyboard.plans.loading.archiving import archive_closed_periods
 from tallyboard.plans.loading.intake import quarantine_of
 from tallyboard.plans.loading.masking import export_masked_copy
 from tallyboard.plans.loading.migrating import compare_columns, migrate_mapped_database
 from tallyboard.plans.loading.nightly import FEED_RUNS, apply_all_feeds
-from tallyboard.schema import AGENTS, FEEDS, PRODUCTS, SALES, STORED_TABLES, TARGET_FEED, TARGETS
+from tallyboard.schema import (
+    AGENTS,
+    FEEDS,
+    PRODUCTS,
+    SALES,
+    STORED_TABLES,
+    TARGET_FEED,
+    TARGETS,
+    archive_of,
+)
 from tallyboard.sources.mapping import SourceMapping, SourceTable
 from tests.support.compare import tuples
 from tests.support.tables import deliver

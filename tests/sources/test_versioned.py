@@ -1,16 +1,21 @@
 """Tables that change all at once, and the scratch space."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallyboard.housekeeping import compact
 from tallyboard.schema import Partition, Table
+from tallyboard.sources.commits import CommitMarker, ConcurrentWriteError, PendingCommit
 from tallyboard.sources.scratch import LoopState, materialize, scratch_block, shared_folder
 from tallyboard.sources.versioned import VersionedTable
 from tests.support.compare import tuples
+from tests.support.plans import files_read
 
 NOTES = Table("notes", dict(id="int", note="string"), ("id",), Partition("tens", "id DIV 10"))
 
@@ -22,20 +27,26 @@ def notes(spark):
 
 @pytest.fixture
 def reopen(spark, tmp_path):
-    return lambda origin=None: VersionedTable(spark, str(tmp_path / "notes"), NOTES, origin)
+    def opened(origin=None, table=NOTES, marker=None, divided=True) -> VersionedTable:
+        marker = marker or CommitMarker(spark, str(tmp_path))
+        return VersionedTable(spark, str(tmp_path / table.name), table, marker, origin, divided)
+
+    return opened
 
 
 def files_in(folder: Path) -> set[Path]:
     return set(folder.rglob("*.parquet"))
 
 
-def test_appends_and_replacements_accumulate(notes, reopen):
+@pytest.mark.parametrize("divided", [True, False])
+def test_appends_and_replacements_accumulate(notes, reopen, divided):
+    reopen = partial(reopen, divided=divided)
     assert tuples(reopen().read()) == []
     reopen().append(notes("(1, 'a'), (11, 'b'), (21, 'c')"))
     reopen().append(notes("(2, 'd')"))
-    reopen().replace(notes("(12, 'e')"), partitions=[1, 2])
+    reopen().replace(notes("(12, 'e')"), F.expr("tens IN (1, 2)"))
     assert tuples(reopen().read()) == [(1, "a"), (2, "d"), (12, "e")]
-    assert tuples(reopen().read([1])) == [(12, "e")]
+    assert tuples(reopen().read(F.expr("tens = 1"))) == [(12, "e")]
     reopen().clear()
     assert tuples(reopen().read()) == []
 
@@ -55,7 +66,7 @@ def test_merge_rewrites_only_the_folders_that_hold_a_key(notes, reopen):
     [
         (VersionedTable.append, [(1, "a"), (11, "b"), (11, "new"), (12, "c")]),
         (VersionedTable.merge, [(1, "a"), (11, "new"), (12, "c")]),
-        (lambda table, rows: table.replace(rows, [1]), [(1, "a"), (11, "new")]),
+        (lambda table, rows: table.replace(rows, F.expr("tens = 1")), [(1, "a"), (11, "new")]),
         (VersionedTable.replace, [(11, "new")]),
     ],
 )
@@ -64,30 +75,28 @@ def test_first_write_copies_what_it_keeps_of_the_origin(notes, reopen, change, e
     assert tuples(reopen().read()) == expected
 
 
-def test_changes_to_single_partitions_supersede_them_in_their_run(spark, notes, tmp_path):
-    in_runs = replace(NOTES, partition=replace(NOTES.partition, run=3))
-    table = VersionedTable(spark, str(tmp_path / "notes"), in_runs)
-    table.replace(notes("(1, 'a'), (11, 'b'), (12, 'c'), (21, 'd'), (31, 'e')"))
-    runs = set(table.version.folders)
+@pytest.mark.parametrize("divided", [True, False])
+def test_changes_to_single_partitions_leave_the_others(notes, reopen, divided):
+    table = reopen(divided=divided)
+    table.replace(notes("(1, 'a'), (11, 'b'), (12, 'c'), (21, 'd'), (31, 'e'), (NULL, 'n')"))
     table.merge(notes("(11, 'B')"))
     table.append(notes("(2, 'f')"))
     table.merge(notes("(12, 'C')"), superseded=notes("(12, ''), (21, '')"))
-    expected = [(1, "a"), (2, "f"), (11, "B"), (12, "C"), (31, "e")]
-    assert tuples(table.read()) == expected and tuples(table.read([1, 2])) == expected[2:4]
-    assert len(runs) == 2 and runs < set(table.version.folders)
-    assert {row[0] for row in tuples(table.changed_since(1))} == {2, 11, 12, 21}
+    expected = [(None, "n"), (1, "a"), (2, "f"), (11, "B"), (12, "C"), (31, "e")]
+    assert tuples(table.read()) == expected
+    middle = table.read(F.expr("tens IN (1, 2)"))
+    assert tuples(middle) == expected[3:5]
+    assert files_read(middle, "notes") == 1 or not divided
 
-    table.replace(notes("(3, 'g')"), partitions=[0])
-    assert len(runs & set(table.version.folders)) == 1
-    whole = spark.read.parquet(table.as_one_folder()).drop("tens")
-    assert tuples(whole) == tuples(table.read()) == [(3, "g"), *expected[2:]]
+    table.replace(notes("(3, 'g')"), F.expr("tens = 0"))
+    assert tuples(table.read()) == [(None, "n"), (3, "g"), *expected[3:]]
 
 
-def test_folders_of_another_division_are_never_silently_skipped(spark, notes, reopen, tmp_path):
+def test_folders_of_another_division_are_never_silently_skipped(notes, reopen):
     by_hundreds = replace(NOTES, partition=Partition("hundreds", "id DIV 100"))
-    VersionedTable(spark, str(tmp_path / "notes"), by_hundreds).append(notes("(11, 'a')"))
+    reopen(table=by_hundreds).append(notes("(11, 'a')"))
     with pytest.raises(ValueError, match="not divided by tens"):
-        reopen().read([1])
+        reopen().read(F.expr("tens = 1"))
 
 
 def test_a_stopped_write_changes_nothing(notes, reopen, stop_before):
@@ -106,35 +115,53 @@ def test_readers_keep_their_version_because_no_file_is_removed(notes, reopen, tm
     table.append(notes("(1, 'a')"))
     earlier, files = table.read(), files_in(tmp_path)
     table.append(notes("(2, 'b')"))
-    table.compact()
+    compact(table)
     assert len(table.version.folders) == 1 and len(table.unused_folders()) == 2
     assert tuples(table.read()) == [(1, "a"), (2, "b")]
     assert tuples(earlier) == [(1, "a")]
     assert files < files_in(tmp_path)
 
 
-def test_one_folder_never_holds_superseded_rows(spark, notes, reopen):
+def test_a_partition_that_is_replaced_by_nothing_is_gone(spark, notes, reopen):
     table = reopen()
     table.append(notes("(1, 'a'), (11, 'b')"))
-    assert table.as_one_folder().endswith(table.version.folders[0].partition("/")[0])
-    table.replace(NOTES.empty(spark), partitions=[1])
-    assert tuples(spark.read.parquet(table.as_one_folder())) == [(1, "a", 0)]
+    table.replace(NOTES.empty(spark), F.expr("tens = 1"))
+    assert tuples(table.scan()) == [(1, "a", 0)] and len(table.version.folders) == 1
 
 
-def test_the_latest_of_many_versions_is_found(reopen):
+def test_the_latest_of_many_markers_is_found(spark, tmp_path):
     for number in range(20):
-        assert reopen().version.number == number
-        reopen().clear()
+        marker = CommitMarker(spark, str(tmp_path))
+        assert marker.versions == ({"notes": str(number)} if number else {})
+        marker.commit(marker.versions, {"notes": str(number + 1)})
 
 
 def test_the_second_of_two_writers_is_refused(notes, reopen):
     first, second = reopen(), reopen()
     first.append(notes("(1, 'a')"))
-    with pytest.raises(FileExistsError):
+    with pytest.raises(ConcurrentWriteError):
         second.append(notes("(2, 'b')"))
     assert tuples(reopen().read()) == [(1, "a")]
 
 
+def test_writers_of_different_tables_keep_each_others_commits(notes, reopen):
+    memos = replace(NOTES, name="memos")
+    first, second = reopen(), reopen(table=memos)
+    first.append(notes("(1, 'a')"))
+    second.append(notes("(2, 'b')"))
+    assert tuples(reopen().read().union(reopen(table=memos).read())) == [(1, "a"), (2, "b")]
+
+
+def test_a_commit_of_several_tables_is_refused_whole(spark, notes, reopen, tmp_path):
+    memos, pending = replace(NOTES, name="memos"), PendingCommit(CommitMarker(spark, str(tmp_path)))
+    for table in (NOTES, memos):
+        reopen(table=table, marker=pending).append(notes("(1, 'a')"))
+    reopen().append(notes("(2, 'b')"))
+    with pytest.raises(ConcurrentWriteError, match="notes"):
+        pending.finish()
+    assert tuples(reopen().read()) == [(2, "b")] and not reopen(table=memos).written
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

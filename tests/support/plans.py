@@ -1,5 +1,8 @@
 """Looking at how Spark runs a DataFrame."""
 
+from collections.abc import Iterator
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 # With these, a few thousand rows are planned like terabytes: nothing is small enough to
@@ -24,3 +27,39 @@ def executed_plan(result: DataFrame) -> str:
     """Run a DataFrame and return the plan that adaptive execution ended up with."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def executed_steps(result: DataFrame) -> list[JavaObject]:
+    """Run a DataFrame and return the operators that ran."""
+    result.collect()
+    return list(steps_below(result._jdf.queryExecution().executedPlan()))
+
+
+def steps_below(step: JavaObject) -> Iterator[JavaObject]:
+    """An operator and all that feed it, across the stages of adaptive execution."""
+    yield step
+    if step.nodeName() == "AdaptiveSparkPlan":
+        inputs = [step.executedPlan()]
+    elif step.nodeName().endswith("QueryStage"):
+        inputs = [step.plan()]
+    else:
+        inputs = [step.children().apply(index) for index in range(step.children().size())]
+    for below in inputs:
+        yield from steps_below(below)
+
+
+def scans_of(steps: list[JavaObject], table_name: str) -> list[JavaObject]:
+    """The operators that read the files of one table."""
+    scans = (step for step in steps if step.nodeName().startswith("Scan parquet"))
+    return [
+        scan
+        for scan in scans
+        if f"/{table_name}" in scan.relation().location().rootPaths().head().toString()
+    ]
+
+
+def files_read(result: DataFrame, table_name: str) -> int:
+    """Run a DataFrame and count the files of one table that it opened."""
+    # A plan reports its files only when it first runs, so this takes a new one.
+    scans = scans_of(executed_steps(result.select("*")), table_name)
+    return sum(scan.metrics().apply("numFiles").value() for scan in scans)

@@ -16,7 +16,12 @@ from tests.support.plans import cluster_like
 from tests.support.tables import write_source
 
 SPECIFIED = sorted(JOBS.keys() & spec_files().keys())
-NEED_MORE_THAN_A_SOURCE = {"import_from_database", "migrate_mapped_database", "sales_reach_between"}
+NEED_MORE_THAN_A_SOURCE = {
+    "compare_with_backup",
+    "import_from_database",
+    "migrate_mapped_database",
+    "sales_reach_between",
+}
 UNSPECIFIED = sorted(JOBS.keys() - spec_files().keys() - NEED_MORE_THAN_A_SOURCE)
 
 
