@@ -16,6 +16,9 @@ REPORTS = (
     queries.language_model_scores,
     queries.token_counts,
     queries.similar_embeddings,
+    queries.archived_pages,
+    queries.document_manifest,
+    queries.periodic_runs,
 )
 
 

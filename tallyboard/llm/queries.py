@@ -4,18 +4,22 @@ Each function takes a session and a folder that holds ``NAME.parquet`` tables. W
 returns whole texts, the report here carries their digests, by which runs can be compared.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.llm.decontamination import decontaminate
 from tallyboard.llm.jaccard import Similarity, near_duplicate_groups
 from tallyboard.llm.main_text import extract_main_text
+from tallyboard.llm.manifest import build_manifest
 from tallyboard.llm.neighbours import nearest_neighbours
 from tallyboard.llm.packing import cut_into_pieces, pack_pieces
+from tallyboard.llm.periodic_runs import collapse_periodic_runs
 from tallyboard.llm.pseudo_likelihood import fit_and_score
 from tallyboard.llm.substrings import remove_repeated_passages
 from tallyboard.llm.token_counts import count_tokens
 from tallyboard.llm.toxicity import fit_toxicity, score_toxicity
+from tallyboard.llm.warc import read_archives, resolve_revisits, write_archives
+from tallyboard.sources.scratch import scratch_path
 
 TOXIC_FROM = 0.3
 TRAINING_TOKENIZER, END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 2, 1024
@@ -30,9 +34,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the words that repeat an earlier 20, and a digest of those that stay."""
     cut = remove_repeated_passages(read_table(spark, folder, "documents"), window=20)
-    # A single space is right as it is, and not matching it saves most of the work.
-    spaced = F.regexp_replace("kept_text", r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " ")
-    digest = F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)
+    digest = _digest_of_words("kept_text")
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
@@ -103,3 +105,53 @@ def similar_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest of all embeddings, for each one whose id is divisible by 20."""
     embeddings = read_table(spark, folder, "embeddings")
     return nearest_neighbours(embeddings.where(F.col("vec_id") % 20 == 0), embeddings, k=20)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's record and the digest of its payload, as read back from web archives."""
+    archives, gaps = scratch_path(spark, "archives"), scratch_path(spark, "gaps")
+    write_archives(read_table(spark, folder, "pages"), archives, min_revisit_bytes=100)
+    records = resolve_revisits(read_archives(spark, archives, gaps, payloads=False))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf and proof in the corpus's Merkle tree, verified by reading it again."""
+    documents = read_table(spark, folder, "documents")
+    return verification_report(documents, documents)
+
+
+def verification_report(documents: DataFrame, later_copy: DataFrame) -> DataFrame:
+    """The manifest of the documents, and whether each proof still holds for a later copy."""
+    siblings = F.transform("proof", lambda step: F.concat(step["before"], step["after"]))
+    proof_digest = F.sha2(F.concat_ws("", siblings), 256).alias("proof_sha256")
+    verified = build_manifest(documents).verify(later_copy)
+    return verified["doc_id", "leaf", "subroot", "root", proof_digest, "folded_root", "verified"]
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """For each document, the stretches that repeat four times or more, and what is left."""
+    return run_report(read_table(spark, folder, "documents"))
+
+
+def run_report(documents: DataFrame) -> DataFrame:
+    """Each document's number of runs, its longest one, and digests of all runs and of the rest."""
+    lengths = F.col("runs.length")
+    first_longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    lines = F.expr(r"transform(runs, r -> concat(r.start, ',', r.length, ',', r.period, '\n'))")
+    collapsed = collapse_periodic_runs(documents, min_words=6, min_repeats=4)
+    return collapsed.withColumn("longest", first_longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length DIV longest.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", lines), 256).alias("runs_sha256"),
+        _digest_of_words("collapsed_text").alias("collapsed_sha256"),
+    )
+
+
+def _digest_of_words(column: str) -> Column:
+    """The digest of a text's words, joined by single spaces."""
+    # A single space is right as it is, and not matching it saves most of the work.
+    spaced = F.regexp_replace(column, r"[\x09-\x0D][ \x09-\x0D]*| [ \x09-\x0D]+", " ")
+    return F.sha2(F.coalesce(F.trim(spaced), F.lit("")), 256)

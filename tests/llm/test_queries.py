@@ -7,15 +7,17 @@ import duckdb
 import pytest
 
 from tallyboard.llm import queries
-from tallyboard.llm.__main__ import main
-from tallyboard.specs import spec_sql
+from tallyboard.llm.__main__ import REPORTS, main
+from tallyboard.specs import spec_files, spec_sql
 from tests.support.compare import assert_same_rows, tuples
 
+SPECIFIED = [report.__name__ for report in REPORTS if report.__name__ in spec_files()]
 
-@pytest.mark.parametrize("name", ["repeated_passages", "near_duplicates", "benchmark_leaks"])
+
+@pytest.mark.parametrize("name", SPECIFIED)
 def test_report_is_what_its_sql_states(spark, medium, name):
     database = duckdb.connect()
-    for table in ("documents", "benchmark"):
+    for table in ("documents", "benchmark", "pages", "conversations"):
         database.sql(f"CREATE VIEW {table} AS FROM '{medium}/{table}.parquet'")
     expected = database.sql(spec_sql(name)).to_arrow_table()
     assert_same_rows(getattr(queries, name)(spark, medium), expected)
