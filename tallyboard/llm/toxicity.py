@@ -84,13 +84,13 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_documents: int = 30_000,
-    max_terms: int = 100_000,
 ) -> ToxicityModel:
     """Learn from the texts of at most ``max_documents`` labelled ids, drawn by a hash of the id.
 
     ``labels`` has the id and ``toxic``, 0 or 1. A null in either is ignored, and an id with both
     labels is toxic. Near copies count once. The calibration sees each document under a lexicon
     that was learned without it. Without any toxic document, every text gets the same low score.
+    The lexicon holds every significant term, so only the sample bounds its size.
     """
     chosen = (
         labels.select(F.col(id_column).alias("id"), (F.col("toxic").cast("int") > 0).alias("toxic"))
@@ -111,7 +111,7 @@ def fit_toxicity(
             .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
             .select("text", "toxic", F.pmod("family", F.lit(_FOLDS)).alias("fold"))
         )
-        lexicon, *without_fold = _fit_lexicons(sample, max_terms)
+        lexicon, *without_fold = _fit_lexicons(sample)
         held_out = documents.sparkSession.sparkContext.broadcast(without_fold)
         ddl = f"toxic boolean, n_words long, segments {_PASSAGES}"
         trials = frames.map_batches(sample, partial(_try_held_out, held_out), ddl).toArrow()
@@ -195,7 +195,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield {"term": terms.dictionary} | dict(zip(_COUNTS, counts, strict=True))
 
 
-def _fit_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
+def _fit_lexicons(sample: DataFrame) -> list[Lexicon]:
     """The lexicon of the whole sample, and then one without each fold."""
     ddl = ", ".join(["term string", *(f"{name} long" for name in _COUNTS)])
     in_toxic = sum(F.col(name) for name in _COUNTS[1::2])
@@ -214,8 +214,6 @@ def _fit_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
         .select("term", *(_log_odds(totals, choice) for choice in choices))
         .toDF("term", *names)
         .dropna(how="all", subset=names)
-        .orderBy(F.greatest(*names).desc(), "term")
-        .limit(max_terms)
         .toArrow()
     )
     tables = (scored.select(["term", name]).drop_null() for name in names)

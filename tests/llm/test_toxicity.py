@@ -1,5 +1,7 @@
 """Segment search and toxicity scores. The rude words and the texts around them are made up."""
 
+from collections import Counter
+from math import exp, log, log1p, sqrt
 from random import Random
 
 import numpy as np
@@ -38,15 +40,25 @@ def test_the_fitted_law_predicts_how_often_chance_scores_high():
     assert expected == pytest.approx((scores >= 4).sum(), rel=0.15)
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    """Learned from texts of which every fifth has inflections of one rude stem, and odd labels."""
+def labelled_texts() -> list[tuple[int, str]]:
+    """Texts of which every fifth has inflections of one rude stem."""
     random, documents = Random(1), []
     for number in range(400):
         words = prose(number, 120, vocabulary=300)
         for place in random.sample(range(120), 0 if number % 5 else 4):
             words[place] = f"grobl{random.randrange(50)}"
         documents.append((number, " ".join(words)))
+    return documents
+
+
+def terms_of(word: str) -> set[str]:
+    return {f"{word} ", *(f"{word} "[:length] for length in (4, 5, 6))}
+
+
+@pytest.fixture(scope="module")
+def model(spark):
+    """Learned from the labelled texts, with odd rows among them and their labels."""
+    documents = labelled_texts()
     documents += [documents[0], (400, None), (None, "x")]
     labels = [(n, int(n % 5 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (400, 0)]
     return fit_toxicity(
@@ -55,6 +67,37 @@ def model(spark):
     )
 
 
+def test_the_lexicon_holds_every_significant_term_with_its_log_odds(model):
+    counts, sizes = [Counter(), Counter()], [1, 1]
+    for number, text in labelled_texts():
+        words, toxic = set(text.split()), number % 5 == 0
+        counts[toxic].update(term for word in words for term in terms_of(word))
+        sizes[toxic] += len(words)
+    expected = {}
+    for term in counts[True]:
+        clean, toxic = (counts[kind][term] + 2 * sizes[kind] / sum(sizes) for kind in (False, True))
+        log_odds = log(toxic / sizes[True]) - log(clean / sizes[False])
+        if counts[True][term] > 1 and log_odds - 2.5 * sqrt(1 / toxic + 1 / clean) > 0.7:
+            expected[term] = log_odds
+    found = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.log_odds, strict=True))
+    assert expected and found == pytest.approx(expected)
+
+
+def test_a_score_is_what_plain_loops_make_of_the_model(corpus, model):
+    lexicon = dict(zip(model.lexicon.terms.to_pylist(), model.lexicon.log_odds, strict=True))
+    texts = [["fine", "Grobl7"] * n + prose(n, 30) + ["grob"] * (n % 2) for n in range(6)]
+    scored = records(score_toxicity(corpus(list(map(" ".join, texts))), model).orderBy("doc_id"))
+    for words, row in zip(texts, scored, strict=True):
+        scores = [max(lexicon.get(term, -0.02) for term in terms_of(w.lower())) for w in words]
+        chances = [
+            len(words) * exp(model.chance.log_rate - model.chance.decay * total)
+            for *_, total in best_segments(scores, 0, len(scores))
+        ]
+        evidence = sum(log(0.05 / chance) for chance in chances if chance < 0.05)
+        log_odds = model.weights[0] + model.weights[1] * log1p(evidence)
+        assert row["score"] == pytest.approx(1 / (1 + exp(-log_odds)), rel=1e-9)
+
+
 def test_a_short_passage_in_a_long_text_is_found_and_located(corpus, model):
     clean = prose(1000, 60_000, vocabulary=300)
     rude = ["GROBLish", "w1", "groblers", "w2", "groblest"]
