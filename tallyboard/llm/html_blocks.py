@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from dataclasses import dataclass
-from enum import Enum, auto
+from enum import Enum, IntEnum, auto
 from functools import lru_cache
 from html import unescape
 
@@ -44,17 +44,31 @@ _ENDS = {
 
 # Tags, and words in classes, ids and roles, by what they say about an element's purpose.
 _FURNITURE_TAGS = set("aside dialog footer form menu nav".split())
+# Words that seldom mean anything but furniture, in English, German, French and Spanish.
 _FURNITURE_WORDS = set(
-    """ad ads adsense advert advertisement advertising adverts alert alertdialog banner breadcrumb
-    breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright
-    disclaimer discussion disqus foot footer gdpr legal login masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo rail recommended related replies
-    reply respond search share sharing side sidebar signup social sponsor sponsored subscribe
-    toolbar topbar widget""".split()
+    """ad ads adsense advert advertisement adverts alertdialog breadcrumb breadcrumbs comment
+    comments contentinfo disqus footer masthead modal nav navbar newsletter pager pagination popup
+    promo sidebar signup sponsored subscribe toolbar topbar widget
+    anzeige anzeigen fusszeile kommentar kommentare seitenleiste werbung
+    commentaire commentaires publicite
+    anuncio anuncios comentario comentarios publicidad""".split()
+)
+# Words that name furniture, but also the subjects of articles.
+_AMBIGUOUS_WORDS = set(
+    """advertising alert banner complementary consent cookie cookies copyright disclaimer discussion
+    foot gdpr legal login menu navigation notice pub rail recommended related replies reply respond
+    search share sharing side social sponsor""".split()
+)
+# Words that only say where or how something is laid out.
+_LAYOUT_WORDS = set(
+    """area articles bar block body bottom box button buttons col column container form global icons
+    inline inner item items left link links list outer page panel posts primary reader right row
+    secondary section site slot stories text thread tools top unit user wrap wrapper""".split()
 )
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = set("article content entry main post story".split())
-_QUALIFIERS = set("category has no tag with without".split())
+# A name with one of these describes a state or a topic, and not the element.
+_QUALIFIERS = set("category closed enabled free has no open tag with without".split())
 
 
 class Purpose(Enum):
@@ -63,10 +77,18 @@ class Purpose(Enum):
     UNKNOWN = auto()
     ARTICLE = auto()
     HEADER = auto()
-    FURNITURE = auto()
     UNSEEN = auto()
 
 
+class Suspicion(IntEnum):
+    """How strongly an element's markup suggests furniture. The classifier weighs each grade."""
+
+    NONE = 0
+    FAINT = 1
+    LIKELY = 2
+    STRONG = 3
+
+
 @dataclass(slots=True, eq=False)
 class Element:
     """A node of the page's tree. ``box`` is the nearest block element around it, or itself."""
@@ -79,6 +101,8 @@ class Element:
     unseen: bool = False
     linked: bool = False
     attributes: str = ""
+    suspicion: Suspicion = Suspicion.NONE
+    in_suspect_phrase: bool = False
 
 
 @dataclass(slots=True)
@@ -87,6 +111,7 @@ class Block:
 
     text: str
     link_share: float
+    suspect_share: float
     element: Element
 
 
@@ -99,7 +124,7 @@ class Page:
         self.elements, self.blocks = [self._current], []
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked = 0
+        self._linked = self._suspect = 0
         place = 0
         while markup := _MARKUP.search(html, place):
             self._add_text(html[place : markup.start()])
@@ -120,25 +145,28 @@ class Page:
         if text and not self._current.unseen:
             self._pieces.append(unescape(text))
             self._linked += self._current.linked and len(self._pieces[-1].strip())
+            self._suspect += self._current.in_suspect_phrase and len(self._pieces[-1].strip())
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS:
             while (box := self._current.box.tag) == "p" or box in _ENDS.get(tag, ()):
                 self._end(box)
-        purpose, parent = _purpose_of(tag, attributes), self._current
-        unseen = parent.unseen or purpose is Purpose.UNSEEN
-        in_code = self._open["pre"] or self._open["code"]
-        is_box = tag in _BLOCKS or (purpose is Purpose.FURNITURE and not in_code)
+        (purpose, suspicion), parent = _reading_of(tag, attributes), self._current
+        unseen, is_box = parent.unseen or purpose is Purpose.UNSEEN, tag in _BLOCKS
         if is_box and not unseen:
             self._end_block()
-        if tag in _VOID or (attributes.endswith("/") and tag not in _BLOCKS and tag != "a"):
+        if tag in _VOID or (attributes.endswith("/") and not is_box and tag != "a"):
             return
         purpose = purpose if is_box else Purpose.UNKNOWN
         linked = parent.linked or (tag == "a" and "href" in attributes.lower())
-        depth = parent.depth + 1
-        self._current = Element(tag, purpose, parent, parent.box, depth, unseen, linked, attributes)
+        place = parent, parent.box, parent.depth + 1
+        self._current = Element(tag, purpose, *place, unseen, linked, attributes, suspicion)
         if is_box:
             self._current.box = self._current
+        else:
+            in_code = self._open["pre"] or self._open["code"]
+            is_suspect = suspicion >= Suspicion.LIKELY and not in_code
+            self._current.in_suspect_phrase = parent.in_suspect_phrase or is_suspect
         self.elements.append(self._current)
         self._open[tag] += 1
 
@@ -159,22 +187,39 @@ class Page:
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(text, min(self._linked / len(text), 1), self._current.box))
-        self._pieces, self._linked = [], 0
+            shares = (min(count / len(text), 1) for count in (self._linked, self._suspect))
+            self.blocks.append(Block(text, *shares, self._current.box))
+        self._pieces, self._linked, self._suspect = [], 0, 0
 
 
 @lru_cache(maxsize=1024)
-def _purpose_of(tag: str, attributes: str) -> Purpose:
+def _reading_of(tag: str, attributes: str) -> tuple[Purpose, Suspicion]:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if tag in _UNSEEN or "hidden" in values or _INVISIBLE.search(values.get("style", "")):
-        return Purpose.UNSEEN
+        return Purpose.UNSEEN, Suspicion.NONE
     if tag in ("html", "body"):
-        return Purpose.UNKNOWN
-    names = " ".join(values.get(key, "") for key in ("class", "id", "role", "itemprop")).split()
-    parts = ([part.lower() for part in _NAME_PART.findall(name)] for name in names)
-    words = {tag}.union(*(name for name in parts if _QUALIFIERS.isdisjoint(name)))
-    if tag in _FURNITURE_TAGS or words & _FURNITURE_WORDS:
-        return Purpose.FURNITURE
+        return Purpose.UNKNOWN, Suspicion.NONE
+    words, suspicion = {tag}, Suspicion.STRONG if tag in _FURNITURE_TAGS else Suspicion.NONE
+    for key in ("class", "id", "role", "itemprop"):
+        for name in values.get(key, "").split():
+            parts = {part.lower() for part in _NAME_PART.findall(name)}
+            if _QUALIFIERS.isdisjoint(parts):
+                grade = _suspicion_of(tag, key, parts)
+                words |= parts if grade <= Suspicion.FAINT else set()
+                suspicion = max(suspicion, grade)
     if words & _HEADER_WORDS:
-        return Purpose.HEADER
-    return Purpose.ARTICLE if words & _ARTICLE_WORDS else Purpose.UNKNOWN
+        return Purpose.HEADER, suspicion
+    return Purpose.ARTICLE if words & _ARTICLE_WORDS else Purpose.UNKNOWN, suspicion
+
+
+def _suspicion_of(tag: str, key: str, parts: set[str]) -> Suspicion:
+    """One name says the more, the plainer its words are and the less else it says."""
+    plain, ambiguous = parts & _FURNITURE_WORDS, parts & _AMBIGUOUS_WORDS
+    if not plain and not ambiguous:
+        return Suspicion.NONE
+    is_plain = bool(plain) or len(ambiguous) > 1 or key == "role"
+    says_no_more = parts <= plain | ambiguous | _LAYOUT_WORDS | _ARTICLE_WORDS
+    grade = Suspicion(1 + is_plain + says_no_more)
+    # The id of a heading or section is usually an anchor made from its title.
+    is_anchor = tag in HEADINGS or (tag == "section" and grade < Suspicion.STRONG)
+    return Suspicion.NONE if key == "id" and is_anchor else grade

@@ -9,6 +9,7 @@ content from boilerplate. Pages are independent, and nothing is shuffled.
 import math
 import re
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +19,37 @@ from pyspark.sql import functions as F
 from tallyboard.llm import frames
 from tallyboard.llm.calibration import fit_logistic
 from tallyboard.llm.frames import Columns
-from tallyboard.llm.html_blocks import HEADINGS, Block, Element, Page
+from tallyboard.llm.html_blocks import HEADINGS, Block, Element, Page, Suspicion
 from tallyboard.llm.min_cut import label_by_min_cut
 from tallyboard.llm.page_layout import layout_of
 
-# The classifier's weights before any fitting, set by hand, in the order of ``block_features``.
+# The classifier's weights, in the order of ``block_features``. They are what ``fit_block_weights``
+# learns, from no prior knowledge, on the pages of 2,000 generated sites.
 DEFAULT_WEIGHTS = {
-    "bias": -4.0,
-    "log_length": 0.9,
-    "link_share": -5.0,
-    "ends_sentence": 0.7,
-    "stock_phrase": -4.0,
-    "paragraph": 1.5,
-    "heading": 1.5,
-    "in_article": 5.5,
-    "beside_article": -6.0,
-    "in_densest_part": 2.5,
-    "beside_densest_part": -5.0,
-    "in_furniture": -25.0,
+    "bias": -0.04,
+    "log_length": 0.39,
+    "link_share": -6.63,
+    "ends_sentence": -0.86,
+    "stock_phrase": -3.18,
+    "paragraph": 0.97,
+    "heading": 0.83,
+    "stray_headline": 1.24,
+    "item_or_cell": -1.52,
+    "in_suspect_phrase": -9.0,
+    "in_article": 6.4,
+    "beside_article": -4.99,
+    "in_densest_part": 3.59,
+    "beside_densest_part": -6.28,
+    "in_page_header": -5.58,
+    "byline": -11.51,
+    "in_side_box": -3.38,
+    "in_closing_side_box": -7.32,
+    "faintly_suspect": 0.56,
+    "likely_furniture": -11.25,
+    "strongly_suspect": -13.31,
 }
-_FURNITURE = list(DEFAULT_WEIGHTS).index("in_furniture")
-# What it costs, in log-odds, to label two neighbours or two successive siblings differently.
-_NEIGHBOUR_TIE, _SIBLING_TIE = 1.0, 0.6
+# The features that say in which part of the page the markup places a block.
+_PLACE = slice(list(DEFAULT_WEIGHTS).index("in_suspect_phrase"), None)
 _FAR = 8
 _UNITS = 1000
 # The wording of short notices.
@@ -47,11 +57,28 @@ _STOCK_PHRASE = re.compile(
     r"\u00a9|rights reserved|cookies|privacy policy|newsletter|subscribe|advertisement|sponsored",
     re.IGNORECASE,
 )
-_LONGEST_NOTICE = 400
+_LONGEST_NOTICE, _LONGEST_BYLINE = 400, 80
+
+
+@dataclass(frozen=True)
+class Ties:
+    """What it costs, in log-odds, to give two tied blocks different labels.
+
+    A block is tied to the one before it, the less the further apart they are in the tree, and to
+    its previous sibling of the same tag, which reaches past an advert. Only a share of the cost
+    applies where the markup places the two in different parts of the page.
+    """
+
+    neighbours: float = 0.5
+    siblings: float = 0.5
+    share_across_parts: float = 0.2
 
 
 def extract_main_text(
-    pages: DataFrame, html_column: str = "html", weights: Mapping[str, float] = DEFAULT_WEIGHTS
+    pages: DataFrame,
+    html_column: str = "html",
+    weights: Mapping[str, float] = DEFAULT_WEIGHTS,
+    ties: Ties = Ties(),
 ) -> DataFrame:
     """Add ``text``: the article with its headings, without the page's furniture and comments.
 
@@ -61,16 +88,18 @@ def extract_main_text(
     in_order = np.array([weights[name] for name in DEFAULT_WEIGHTS])
 
     def extract(batch: pa.RecordBatch) -> Columns:
-        return {"text": [main_text(html, in_order) for html in batch["html"].to_pylist()]}
+        return {"text": [main_text(html, in_order, ties) for html in batch["html"].to_pylist()]}
 
     inputs = {"html": frames.valid_text(html_column)}
     return frames.with_results(pages, inputs, extract, "text string")
 
 
-def fit_block_weights(examples: DataFrame, max_pages: int = 2000) -> dict[str, float]:
+def fit_block_weights(
+    examples: DataFrame, max_pages: int = 2000, prior: Mapping[str, float] = DEFAULT_WEIGHTS
+) -> dict[str, float]:
     """Adapt the weights to at most ``max_pages`` rows of ``html`` and its known main ``text``.
 
-    Rows with a null are ignored. The default weights are the prior, and the result without rows.
+    Rows with a null are ignored. Without rows, the result is the ``prior``.
     """
     pages = examples.dropna(subset=["html", "text"])
     pages = pages.select(*(frames.valid_text(name).alias(name) for name in ("html", "text")))
@@ -83,61 +112,72 @@ def fit_block_weights(examples: DataFrame, max_pages: int = 2000) -> dict[str, f
 
     sample = pages.orderBy(F.xxhash64("html", "text")).limit(max_pages)
     blocks = frames.map_batches(sample, label, "features array<double>, content boolean").toArrow()
-    prior = np.array(list(DEFAULT_WEIGHTS.values()))
-    features = blocks["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(prior))
-    fitted = fit_logistic(features, blocks["content"].to_numpy(), prior, strength=1.0)
+    start = np.array([prior[name] for name in DEFAULT_WEIGHTS])
+    features = blocks["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(start))
+    fitted = fit_logistic(features, blocks["content"].to_numpy(), start, strength=1.0)
     return dict(zip(DEFAULT_WEIGHTS, fitted.tolist(), strict=True))
 
 
-def main_text(html: str, weights: np.ndarray) -> str:
+def main_text(html: str, weights: np.ndarray, ties: Ties = Ties()) -> str:
     """The content blocks of one page."""
     page = Page(html)
     features = block_features(page)
     leanings = np.rint(features @ weights * _UNITS).astype(int).tolist()
-    labels = label_by_min_cut(leanings, _ties(page.blocks, features[:, _FURNITURE].tolist()))
+    labels = label_by_min_cut(leanings, _edges(page.blocks, features[:, _PLACE].tolist(), ties))
     return " ".join(block.text for block, keep in zip(page.blocks, labels, strict=True) if keep)
 
 
 def block_features(page: Page) -> np.ndarray:
     """A row for each block, with a column for each weight."""
     layout, rows = layout_of(page), []
-    lacks_headline = all(element.tag != "h1" for element in layout.article | layout.densest)
-    for block in page.blocks:
+    core = layout.article | layout.densest
+    core_tags = {element.tag for element in core}
+    body = {e for e in core - layout.side_boxes if layout.suspicion[e] < Suspicion.LIKELY}
+    body_end = max((n for n, block in enumerate(page.blocks) if block.element in body), default=0)
+    for number, block in enumerate(page.blocks):
         element, text = block.element, block.text
-        heading, headline = element.tag in HEADINGS, element.tag == "h1" and lacks_headline
-        in_article, in_densest, in_header, in_furniture = (element in part for part in layout)
-        may_be_notice = len(text) <= _LONGEST_NOTICE and not in_article
+        heading, headline = element.tag in HEADINGS, element.tag == "h1" and "h1" not in core_tags
+        in_core, in_header = element in core, element in layout.header
+        ends_sentence = text[-1] in '.!?:"\u201d\u2026\u3002'
+        may_be_notice = len(text) <= _LONGEST_NOTICE and not (layout.article and element in body)
+        is_label = len(text) < _LONGEST_BYLINE and not (heading or ends_sentence)
         rows += [
             1,
             min(math.log(len(text)), 6),
             block.link_share,
-            text[-1] in '.!?:"\u201d\u2026\u3002',
+            ends_sentence,
             may_be_notice and _STOCK_PHRASE.search(text) is not None,
             element.tag in ("p", "pre", "blockquote"),
             heading,
-            in_article,
-            bool(layout.article) and not (in_article or headline),
-            in_densest,
-            bool(layout.densest) and not (in_densest or headline),
-            in_furniture or (in_header and not (heading and in_article)),
+            headline,
+            element.tag in ("li", "dd", "dt", "td", "th"),
+            block.suspect_share > 0.9,
+            element in layout.article,
+            bool(layout.article) and not (in_core or headline),
+            element in layout.densest,
+            bool(layout.densest) and not (in_core or headline),
+            in_header and not in_core,
+            in_header and in_core and is_label,
+            element in layout.side_boxes,
+            element in layout.side_boxes and number > body_end and "article" not in core_tags,
+            *(layout.suspicion[element] == grade for grade in Suspicion if grade),
         ]
     return np.array(rows, dtype=float).reshape(-1, len(DEFAULT_WEIGHTS))
 
 
-def _ties(blocks: list[Block], furniture: list[float]) -> Iterator[tuple[int, int, int]]:
-    """Tie each block to the one before it and to its previous sibling.
-
-    An advert says nothing about the paragraphs around it, so ties reach past marked furniture.
-    """
-    latest: dict[float, int] = {}
-    latest_child: dict[tuple[Element | None, float], int] = {}
-    for number, (block, kind) in enumerate(zip(blocks, furniture, strict=True)):
-        if (neighbour := latest.get(kind)) is not None:
-            steps = _steps_between(blocks[neighbour].element, block.element)
-            yield neighbour, number, round(_UNITS * _NEIGHBOUR_TIE / max(steps - 1, 1))
-        if (sibling := latest_child.get((block.element.parent, kind))) is not None:
-            yield sibling, number, round(_UNITS * _SIBLING_TIE)
-        latest[kind] = latest_child[block.element.parent, kind] = number
+def _edges(blocks: list[Block], places: list[list], ties: Ties) -> Iterator[tuple[int, int, int]]:
+    latest_child: dict[tuple[Element | None, str], int] = {}
+    for number, block in enumerate(blocks):
+        family, tied = (block.element.parent, block.element.tag), []
+        if number:
+            steps = _steps_between(blocks[number - 1].element, block.element)
+            tied.append((number - 1, ties.neighbours / max(steps - 1, 1)))
+        if family in latest_child:
+            tied.append((latest_child[family], ties.siblings))
+        for other, cost in tied:
+            share = 1 if places[other] == places[number] else ties.share_across_parts
+            yield other, number, round(_UNITS * cost * share)
+        latest_child[family] = number
 
 
 def _steps_between(a: Element, b: Element) -> int:

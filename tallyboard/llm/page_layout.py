@@ -5,35 +5,43 @@ from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from tallyboard.llm.html_blocks import HEADINGS, Element, Page, Purpose
+from tallyboard.llm.html_blocks import HEADINGS, Block, Element, Page, Purpose, Suspicion
 
 # The wording of the headings over comments and teasers.
 _FURNITURE_HEADING = re.compile(
-    r"(\d+ |reader )?(comments?|responses?|replies)( \(\d+\))?|leave a (comment|reply)"
+    r"(\d+ |reader )?(comments?|responses?|replies|kommentare?|commentaires?|comentarios?)"
+    r"( \(\d+\))?|leave a (comment|reply)"
     r"|(related|popular|recent|more) (articles|posts|stories)|related",
     re.IGNORECASE,
 )
+# These never hold a whole page.
+_MARGINAL_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
+_LONGEST_SITE_NAME = 50
 
 
 class Layout(NamedTuple):
-    """The elements that lie in each part of a page."""
+    """The elements that lie in each part of a page, and the ``suspicion`` that each inherits."""
 
     article: set[Element]
     densest: set[Element]
     header: set[Element]
-    furniture: set[Element]
+    side_boxes: set[Element]
+    suspicion: dict[Element | None, Suspicion]
 
 
 def layout_of(page: Page) -> Layout:
     """A page's parts. Where no markup names the article, the densest part stands in."""
     around_main = _ancestors(element for element in page.elements if element.tag == "main")
     around_headline = _ancestors(element.parent for element in page.elements if element.tag == "h1")
-    furniture = _furniture(page, around_headline, around_main)
+    suspicion = _inherited_suspicion(page, around_main)
+    furniture = {element for element in page.elements if suspicion[element] >= Suspicion.LIKELY}
+    prose = _totals(page, furniture)
     headers = {element for element in page.elements if element.purpose is Purpose.HEADER}
-    articles = _articles(page, furniture, around_headline)
+    articles = _articles(page, furniture, prose, around_headline)
     densest = set() if articles else _densest_part(page, furniture)
-    parts = articles, densest, headers - around_main
-    return Layout(*(_descendants(page, roots) for roots in parts), furniture)
+    parts = [_descendants(page, roots) for roots in (articles, densest, headers - around_main)]
+    boxes = _side_boxes(page, (parts[0] | parts[1]) - furniture, prose)
+    return Layout(*parts, _descendants(page, boxes), suspicion)
 
 
 def _descendants(page: Page, roots: set[Element]) -> set[Element]:
@@ -55,31 +63,89 @@ def _ancestors(elements: Iterable[Element]) -> set[Element]:
     return found
 
 
-def _furniture(
-    page: Page, around_headline: set[Element], around_main: set[Element]
-) -> set[Element]:
-    """All that lies in an element whose markup or opening heading marks it as furniture.
-
-    A wrapper of the main part, or of the headline and most of the text, is none in any case.
-    """
-    marked = {element for element in page.elements if element.purpose is Purpose.FURNITURE}
-    begun: set[Element] = set()
+def _opening_headings(page: Page) -> dict[Element, str]:
+    """The elements that begin with a heading, after the page's first text, and its wording."""
+    headings, begun = {}, set()
     for block in page.blocks:
         element = block.element
-        is_first = element.parent not in begun and element.tag in HEADINGS
-        if begun and is_first and _FURNITURE_HEADING.fullmatch(block.text):
-            marked.add(element.parent)
+        if begun and element.parent not in begun and element.tag in HEADINGS:
+            headings[element.parent] = block.text
         while element is not None and element not in begun:
             begun.add(element)
             element = element.parent
-    sizes = _totals(page, set())
-    wrappers = {element for element in around_headline if 2 * sizes[element] > sizes[None]}
-    return _descendants(page, marked - wrappers - around_main)
+    return headings
+
+
+def _inherited_suspicion(page: Page, around_main: set[Element]) -> dict[Element | None, Suspicion]:
+    """The most that the markup or opening heading of an element, or of one around it, suggests."""
+    own = {element: element.suspicion for element in page.elements if element.suspicion}
+    for element, heading in _opening_headings(page).items():
+        if _FURNITURE_HEADING.fullmatch(heading):
+            own[element] = Suspicion.STRONG
+    marked = {element for element in own if own[element] >= Suspicion.LIKELY} - around_main
+    cleared = around_main | _wrappers(page, marked, own.keys() - around_main)
+    inherited = {None: Suspicion.NONE}
+    for element in page.elements:
+        grade = Suspicion.NONE if element in cleared else own.get(element, Suspicion.NONE)
+        inherited[element] = max(inherited[element.parent], grade)
+    return inherited
+
+
+def _wrappers(page: Page, marked: set[Element], suspects: set[Element]) -> set[Element]:
+    """The suspects that hold the article itself, as a form around a whole page does.
+
+    Such an element has more text of its own than the page has outside all marked ones. It also
+    holds the title, unless it is a form with most of the page in it.
+    """
+    own = _totals(page, marked)
+    outside = {e: own[None] if e in marked else own[None] - own[e] for e in suspects}
+    margins = _descendants(page, {e for e in suspects if e.tag in _MARGINAL_TAGS})
+    large = {e for e in suspects - margins if own[e] > max(outside[e], _LONGEST_SITE_NAME)}
+    if not large:
+        return set()
+    within, whole = _descendants(page, large), _totals(page, set())
+    titles = [
+        block.element
+        for block in page.blocks
+        if block.element.tag in HEADINGS and block.element not in margins
+        if not _FURNITURE_HEADING.fullmatch(block.text)
+        # The site's name is a heading too, but it has hardly any text beside it.
+        if block.element in within or _heads_text(block, whole)
+    ]
+    around_title = _ancestors([min(titles, key=lambda title: title.tag, default=None)])
+    forms = {e for e in large if e.tag == "form" and not titles and 2 * whole[e] > whole[None]}
+    return _ancestors(large & around_title | forms)
 
 
-def _articles(page: Page, furniture: set[Element], around_headline: set[Element]) -> set[Element]:
+def _heads_text(heading: Block, sizes: Counter[Element | None]) -> bool:
+    """Whether a heading stands in an article, or over more text than its own."""
+    parent = heading.element.parent
+    if parent.purpose is Purpose.HEADER:
+        return parent.parent.purpose is Purpose.ARTICLE
+    return parent.purpose is Purpose.ARTICLE or sizes[parent] > 2 * len(heading.text)
+
+
+def _side_boxes(page: Page, core: set[Element], prose: Counter[Element | None]) -> set[Element]:
+    """Divisions inside the article that have markup of their own, no heading and little text."""
+    of_kind: Counter[object] = Counter()
+    for element in core:
+        of_kind[_kind(element)] += prose[element]
+    most, titled = max(of_kind.values(), default=0), _opening_headings(page)
+    return {
+        element
+        for element in core
+        if element.tag == "div" and element.attributes and element.purpose is Purpose.UNKNOWN
+        if element.parent in core and element not in titled and 2 * of_kind[_kind(element)] < most
+    }
+
+
+def _articles(
+    page: Page,
+    furniture: set[Element],
+    prose: Counter[Element | None],
+    around_headline: set[Element],
+) -> set[Element]:
     """The elements that markup names as the article, but for teasers with little of the text."""
-    prose = _totals(page, furniture)
     named = [
         element
         for element in page.elements

@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm.main_text import (
     DEFAULT_WEIGHTS,
+    Ties,
     extract_main_text,
     fit_block_weights,
     main_text,
 )
 from tallyboard.llm.min_cut import label_by_min_cut
+from tests.llm.sites import made_up_page
 from tests.llm.support import prose
 from tests.support.compare import tuples
 
@@ -94,6 +96,48 @@ PAGES = {
         "abc",
     ),
     "stray end tags": (f"</div></p><article><b><p>{ONE}</b></span></p>{TWO}", f"{ONE} {TWO}"),
+    **{
+        f"a section about {anchor}": (
+            f'<article><h1>Title</h1><p>{ONE}</p><section id="{anchor}"><p>{TWO}</p></section>',
+            f"Title {ONE} {TWO}",
+        )
+        for anchor in ("discussion", "side-effects", "related-work", "cookies")
+    },
+    "a heading with an anchor": (
+        f'<article><p>{ONE}<h2 id="binary-search">Binary search</h2><p>{TWO}',
+        f"{ONE} Binary search {TWO}",
+    ),
+    "named phrases": (
+        '<article><p>The court applied <span class="legal-term">habeas corpus</span> to the case.'
+        f'<p>{ONE} <em class="notice">Mind</em> this.</p><span class="ad">{OTHER}</span><p>{TWO}',
+        f"The court applied habeas corpus to the case. {ONE} Mind this. {TWO}",
+    ),
+    **{
+        f"all within {wrapper}": (
+            f"<header><h1>Site</h1></header><nav><ul>{LINKS}</ul></nav><{wrapper}><h2>Title</h2>"
+            f"{BODY}<aside>{OTHER}</aside></{wrapper.split()[0]}><footer>{OTHER}</footer>",
+            f"Title {TEXT}",
+        )
+        for wrapper in ('article class="post comments-open"', "div id=content-sidebar-wrap", "form")
+    },
+    "an opening paragraph in the article's header": (
+        f"<article><header><h1>Title</h1><p>{OTHER}</p></header>{BODY}</article>",
+        f"Title {OTHER} {TEXT}",
+    ),
+    "names in another language": (
+        f'<main><h1>Title</h1><p>{ONE}<div class="werbung"><p>{OTHER}</div><p>{TWO}'
+        f'<div class="kommentare"><p>{OTHER}</div></main>',
+        f"Title {ONE} {TWO}",
+    ),
+    "unknown names within and after the text": (
+        f"<main><h1>Title</h1>{BODY}<div class=huomio><p>{OTHER}</div>{BODY}"
+        f"<div class=keskustelu><p>{ONE}</div></main>",
+        f"Title {TEXT} {OTHER} {TEXT}",
+    ),
+    "comments with a title, longer than the article": (
+        f"<div><h2>Title</h2>{BODY}</div><div id=comments><h2>Your views</h2><p>{OTHER * 9}</div>",
+        f"Title {TEXT}",
+    ),
     "plain text": (ONE, ONE),
     "only furniture": (f"<nav><ul>{LINKS}</ul></nav><footer>{OTHER}</footer>", ""),
     "very deep and long": ("<article>" + "<div><p>Text." * 20_000, " ".join(["Text."] * 20_000)),
@@ -106,6 +150,21 @@ def test_main_text(name):
     assert main_text(html, WEIGHTS) == expected
 
 
+def test_the_default_weights_are_those_fitted_on_made_up_sites(spark):
+    examples = spark.createDataFrame(map(made_up_page, range(2000)), "html string, text string")
+    fitted = fit_block_weights(examples, prior=dict.fromkeys(DEFAULT_WEIGHTS, 0.0))
+    assert fitted == pytest.approx(DEFAULT_WEIGHTS, abs=0.01)
+
+
+def test_held_out_sites_are_extracted_and_the_ties_matter():
+    pages = list(map(made_up_page, range(5000, 6000)))
+    with_ties, without = (
+        sum(main_text(html, WEIGHTS, ties) != text for html, text in pages)
+        for ties in (Ties(), Ties(0, 0))
+    )
+    assert with_ties < 0.1 * len(pages) and without > 2 * with_ties
+
+
 def test_a_doubtful_block_follows_its_neighbours():
     link = "<p><a href=x>the same linked words</a>"
     alone = main_text(f"<div><p>{ONE}{link}<p>{TWO}</div>", WEIGHTS)
