@@ -14,6 +14,7 @@ REPORTS = (
     queries.toxicity_scores,
     queries.packed_pieces,
     queries.language_model_scores,
+    queries.conversation_digests,
     queries.token_counts,
     queries.similar_embeddings,
     queries.archived_pages,

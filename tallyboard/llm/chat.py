@@ -2,6 +2,7 @@
 
 import hashlib
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
@@ -12,25 +13,33 @@ from pyspark.sql import functions as F
 
 from tallyboard.llm import frames
 from tallyboard.llm.chat_templates import (
+    Rendering,
     Template,
     Turn,
     TurnSpan,
+    assemble,
     bracket_template,
     locate_turns,
     parse_brackets,
+    sight_in_prefixes,
+    sight_in_whole,
     unescape,
 )
 from tallyboard.llm.frames import Columns
+from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _PART = """
     conv_id long, section long, part int, is_whole boolean, formatted string,
-    loss_spans array<struct<start:int,stop:int>>, rewrites_history boolean
+    loss_spans array<struct<start:int,stop:int>>, rewrites_history boolean,
+    unlocated_turns array<int>
 """
 _TURN_SPANS = "turn_spans array<struct<start:int,stop:int,text_start:int,text_stop:int>>"
 _REPORT = """report struct<
     n_turns: long, turns_sha256: string, loss_chars: long, loss_sha256: string,
     formatted_chars: long, rewrites_history: boolean
 >"""
+# A turn costs a template about as much as this many characters more.
+_TURN_CHARS = 100
 
 
 def format_conversations(
@@ -39,19 +48,24 @@ def format_conversations(
     trained_roles: Collection[str] = ("assistant",),
     part_turns: int = 64,
     part_chars: int = 1 << 20,
+    task_chars: int = 1 << 27,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``, and find each turn's place.
 
     The template is any function from turns to text. A result row has the ``formatted`` text, the
     ``turn_spans``, the ``loss_spans`` over the texts of the trained roles, and whether the
-    template ``rewrites_history``. Spans are half-open and count code points.
+    template ``rewrites_history``. Spans are half-open and count code points. ``unlocated_turns``
+    lists the row's turns whose texts do not show in the output; their text spans are empty.
 
     A conversation is one row that ``is_whole``, however its turns are numbered, unless it is long.
     Then its output is cut between turns into a ``section`` for every ``part_turns`` turns, in which
     a further ``part`` starts after ``part_chars`` characters. The rows, in that order, concatenate
     to the template's output for the whole conversation, and spans count from the start of their
-    row. Every turn is rendered behind all earlier ones, so one task holds a conversation, and its
-    work grows with the square of the number of turns.
+    row.
+
+    Every turn is rendered behind all earlier ones, so the work grows with the square of a
+    conversation's turns. Once its prefixes add up to more than ``task_chars`` characters, ranges of
+    them go to separate tasks. Each of those needs the whole history, as the template itself does.
 
     Turns follow their numbers, with nulls last and ties by role and text. A repeated row is a
     further turn. A null role or text is empty, and rows without ``conv_id`` form one conversation.
@@ -61,10 +75,22 @@ def format_conversations(
         "turn",
         *(frames.valid_text(name).alias(name) for name in ("role", "text")),
     )
-    order = "conv_id", F.asc_nulls_last("turn"), "role", "text"
-    rows = rows.repartition("conv_id").sortWithinPartitions(*order)
-    render = partial(_render, template, set(trained_roles), part_turns, part_chars)
-    return _map_rows(rows, render, f"{_PART}, {_TURN_SPANS}")
+    formatter = _Formatter(template, set(trained_roles), part_turns, part_chars)
+    chars = F.sum(F.octet_length("text") + _TURN_CHARS)
+    n_ranges = F.least(F.ceil(chars / (2 * task_chars) * F.count("*")), F.count("*"))
+    sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(n_ranges.alias("n_ranges"))
+    long_ones, is_theirs = materialize(sizes.where("n_ranges > 1")), F.expr("conv_id <=> long_id")
+
+    order = F.isnull("turn"), "turn", "role", "text"
+    short = rows.join(long_ones, is_theirs, "left_anti")
+    short = short.repartition("conv_id").sortWithinPartitions("conv_id", *order)
+    parts = _map_rows(short, formatter.from_turns, f"{_PART}, {_TURN_SPANS}")
+    if long_ones.isEmpty():
+        return parts
+    history = F.sort_array(F.collect_list(F.struct(*order))).alias("turns")
+    histories = rows.join(long_ones, is_theirs).groupBy("conv_id", "n_ranges").agg(history)
+    sighted = _with_sightings(materialize_and_release(histories), template)
+    return parts.union(_map_rows(sighted, formatter.from_sightings, f"{_PART}, {_TURN_SPANS}"))
 
 
 def read_back(formatted: DataFrame) -> DataFrame:
@@ -80,14 +106,61 @@ def read_back(formatted: DataFrame) -> DataFrame:
     return _map_rows(parts, _digest_rest, f"conv_id long, {_REPORT}").select("conv_id", "report.*")
 
 
-def _render(
-    template: Template, trained: set[str], max_turns: int, max_chars: int, rows: Iterable[dict]
-) -> Iterator[dict]:
-    for conv_id, own in groupby(rows, itemgetter("conv_id")):
-        turns = [Turn(row["role"], row["text"]) for row in own]
-        rendering = locate_turns(template, turns)
-        for section, part, chosen in _parts(turns, max_turns, max_chars):
-            spans = rendering.spans[chosen]
+def _with_sightings(histories: DataFrame, template: Template) -> DataFrame:
+    """Add the ``sightings`` of each conversation's turns, and whether it ``rewrites_history``."""
+
+    def sighted(conversations: DataFrame, sight: Callable) -> DataFrame:
+        ranges = conversations.withColumn("range", F.expr("explode(sequence(0, n_ranges - 1))"))
+        # These rows are few and dear, so Spark must not merge their partitions by size.
+        tasks = int(histories.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        dealt = ranges.repartition(tasks, "conv_id", "range")
+        ddl = "owner long, range long, sightings array<array<long>>"
+        found = _map_rows(dealt, partial(_sight_ranges, partial(sight, template)), ddl)
+        in_order = F.sort_array(F.collect_list(F.struct("range", "sightings")))["sightings"]
+        gathered = found.groupBy("owner").agg(F.flatten(in_order).alias("sightings"))
+        joined = materialize_and_release(gathered)
+        return conversations.join(joined, F.expr("conv_id <=> owner")).drop("owner")
+
+    first_try = sighted(histories, sight_in_prefixes)
+    first_try = first_try.withColumn("rewrites_history", F.isnull("sightings"))
+    rewriting = first_try.where("rewrites_history").drop("sightings")
+    return first_try.where("NOT rewrites_history").unionByName(sighted(rewriting, sight_in_whole))
+
+
+def _sight_ranges(sight: Callable, rows: Iterable[dict]) -> Iterator[dict]:
+    for row in rows:
+        turns = _turns_of(row["turns"])
+        # Later prefixes are longer, so later ranges get fewer of them.
+        shares = ((row["range"] + step) / row["n_ranges"] for step in (0, 1))
+        numbers = range(*(round(len(turns) * share**0.5) for share in shares))
+        yield {"owner": row["conv_id"], "range": row["range"], "sightings": sight(turns, numbers)}
+
+
+def _turns_of(rows: Iterable[dict]) -> list[Turn]:
+    return [Turn(row["role"], row["text"]) for row in rows]
+
+
+@dataclass(frozen=True)
+class _Formatter:
+    template: Template
+    trained: set[str]
+    max_turns: int
+    max_chars: int
+
+    def from_turns(self, rows: Iterable[dict]) -> Iterator[dict]:
+        for conv_id, own in groupby(rows, itemgetter("conv_id")):
+            turns = _turns_of(own)
+            yield from self._cut(conv_id, turns, locate_turns(self.template, turns))
+
+    def from_sightings(self, rows: Iterable[dict]) -> Iterator[dict]:
+        for row in rows:
+            turns = _turns_of(row["turns"])
+            rendering = assemble(self.template(turns), row["sightings"], row["rewrites_history"])
+            yield from self._cut(row["conv_id"], turns, rendering)
+
+    def _cut(self, conv_id: int, turns: Sequence[Turn], rendering: Rendering) -> Iterator[dict]:
+        for section, part, chosen in _parts(turns, self.max_turns, self.max_chars):
+            spans, numbers = rendering.spans[chosen], enumerate(range(chosen.start, chosen.stop))
             start, stop = spans[0].start, spans[-1].stop
             spans = [TurnSpan(*(place - start for place in span)) for span in spans]
             located = zip(turns[chosen], spans, strict=True)
@@ -98,8 +171,9 @@ def _render(
                 "is_whole": len(spans) == len(turns),
                 "formatted": rendering.text[start:stop],
                 "turn_spans": spans,
-                "loss_spans": [span[2:] for turn, span in located if turn.role in trained],
+                "loss_spans": [span[2:] for turn, span in located if turn.role in self.trained],
                 "rewrites_history": rendering.rewrites_history,
+                "unlocated_turns": [own for own, n in numbers if n in rendering.unlocated],
             }
 
 

@@ -1,7 +1,6 @@
 """Chat templates, and finding each turn in a template's output without looking inside it."""
 
 import re
-from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -26,13 +25,17 @@ class TurnSpan(NamedTuple):
 
 
 class Rendering(NamedTuple):
-    """A template's output, with a span for each turn."""
+    """A template's output, a span for each turn, and the turns whose texts were not found."""
 
     text: str
     spans: list[TurnSpan]
     rewrites_history: bool
+    unlocated: set[int]
 
 
+# The length of an output, and the start and end of one turn's text in it, or twice -1.
+Sighting = tuple[int, int, int]
+
 # The control strings before and after each role's text. Other roles are named in the output.
 _MARKS = {
     "system": ("[SYS]", "[/SYS]"),
@@ -42,9 +45,11 @@ _MARKS = {
 _BEGIN, _ROLE, _ROLE_END, _OTHER_END = "<s>", "[ROLE]", "[/ROLE]", "[END]"
 CONTROL_STRINGS = (_BEGIN, _ROLE, _ROLE_END, _OTHER_END, *sum(_MARKS.values(), ()))
 _CONTROL = re.compile(f"({'|'.join(map(re.escape, CONTROL_STRINGS))})")
+_BROKEN = {control: f"{control[0]}\\{control[1:]}" for control in CONTROL_STRINGS}
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 _ROLE_OPENED_BY = {opening: role for role, (opening, _) in _MARKS.items()}
-_PROBES = "\ue000", "\ue001"
+# Stand-ins for a text. No usual escaping or change of case makes them begin or end alike.
+_PROBES = "q", "z"
 
 
 def bracket_template(turns: Sequence[Turn]) -> str:
@@ -70,7 +75,12 @@ def parse_brackets(formatted: str) -> list[Turn]:
 
 def escape(text: str) -> str:
     """Double each backslash, and break each control string with one after its first character."""
-    return _CONTROL.sub(lambda found: f"{found[0][0]}\\{found[0][1:]}", text.replace("\\", "\\\\"))
+    text = text.replace("\\", "\\\\")
+    # A history is escaped anew for every prefix, so the usual text should take no more than a look.
+    if "<" in text or "[" in text:
+        for control, broken in _BROKEN.items():
+            text = text.replace(control, broken)
+    return text
 
 
 def unescape(text: str) -> str:
@@ -85,41 +95,66 @@ def locate_turns(template: Template, turns: Sequence[Turn]) -> Rendering:
     the reasoning of earlier answers. Its turns are then located in the final output instead, each
     reaching from the end of the text before it to the end of its own.
     """
-    output, spans = "", []
-    for number in range(len(turns)):
+    output, numbers = template(turns), range(len(turns))
+    if (sightings := sight_in_prefixes(template, turns, numbers)) is not None:
+        return assemble(output, sightings, rewrites_history=False)
+    return assemble(output, sight_in_whole(template, turns, numbers), rewrites_history=True)
+
+
+def sight_in_prefixes(
+    template: Template, turns: Sequence[Turn], numbers: range
+) -> list[Sighting] | None:
+    """Some successive turns, each in the output that ends with it; None if history is rewritten."""
+    output, sightings = template(turns[: numbers.start]) if numbers.start else "", []
+    for number in numbers:
         before, output = output, template(turns[: number + 1])
         if not output.startswith(before):
-            return _locate_in_final_output(template, turns)
-        text = _text_span(template, turns[: number + 1], number, output, len(before))
-        spans.append(TurnSpan(len(before), len(output), *text))
-    return Rendering(output, spans, rewrites_history=False)
-
-
-def _locate_in_final_output(template: Template, turns: Sequence[Turn]) -> Rendering:
-    output, spans, start = template(turns), [], 0
-    for number in range(len(turns)):
-        text_start, text_stop = _text_span(template, turns, number, output, start)
-        stop = text_stop if number + 1 < len(turns) else len(output)
+            return None
+        sightings.append(_sighting(template, turns[: number + 1], number, output))
+    return sightings
+
+
+def sight_in_whole(template: Template, turns: Sequence[Turn], numbers: range) -> list[Sighting]:
+    """Some turns in the output for the whole conversation."""
+    output = template(turns)
+    return [_sighting(template, turns, number, output) for number in numbers]
+
+
+def assemble(output: str, sightings: Sequence[Sighting], rewrites_history: bool) -> Rendering:
+    """Spans that follow each other through the whole output, from the sightings of all turns."""
+    spans, unlocated, start = [], set(), 0
+    for number, (stop, text_start, text_stop) in enumerate(sightings):
+        if text_start < start:
+            text_start = text_stop = start
+            unlocated.add(number)
+        if rewrites_history and number + 1 < len(sightings):
+            stop = text_stop
         spans.append(TurnSpan(start, stop, text_start, text_stop))
         start = stop
-    return Rendering(output, spans, rewrites_history=True)
+    return Rendering(output, spans, rewrites_history, unlocated)
 
 
-def _text_span(
-    template: Template, turns: Sequence[Turn], number: int, output: str, earliest: int
-) -> tuple[int, int]:
-    """Where a turn's text is: between what stays the same when the text is exchanged.
+def _sighting(template: Template, turns: Sequence[Turn], number: int, output: str) -> Sighting:
+    """A turn's text lies between what stays the same when the text is exchanged.
 
-    The span is empty if the template drops the text, or frames it in a way that depends on it.
+    It is not found if the template drops it, or frames it in a way that depends on it.
     """
     one, other = (
         template([*turns[:number], turns[number]._replace(text=probe), *turns[number + 1 :]])
         for probe in _PROBES
     )
-    sizes = range(1, min(len(one), len(other)) + 1)
-    head = bisect_left(sizes, True, key=lambda size: one[:size] != other[:size])
-    tail = bisect_left(sizes, True, key=lambda size: one[-size:] != other[-size:])
+    head = _common_start(one, other)
+    tail = _common_start(one[head:][::-1], other[head:][::-1])
     framed = output.startswith(one[:head]) and output.endswith(one[len(one) - tail :])
-    if framed and earliest <= head <= len(output) - tail:
-        return head, len(output) - tail
-    return earliest, earliest
+    if one != other and framed and head <= len(output) - tail:
+        return len(output), head, len(output) - tail
+    return len(output), -1, -1
+
+
+def _common_start(one: str, other: str) -> int:
+    """How far two texts agree. Each halving compares only the part that is still in doubt."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if one[low:middle] == other[low:middle] else (low, middle - 1)
+    return low

@@ -7,6 +7,7 @@ returns whole texts, the report here carries their digests, by which runs can be
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.llm.chat import format_conversations, read_back
 from tallyboard.llm.decontamination import decontaminate
 from tallyboard.llm.jaccard import Similarity, near_duplicate_groups
 from tallyboard.llm.main_text import extract_main_text
@@ -91,6 +92,16 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     return fit_and_score(documents).drop("text")
 
 
+def conversation_digests(
+    spark: SparkSession, folder: str, extra_turns: DataFrame | None = None
+) -> DataFrame:
+    """Digests of every conversation, read back from its formatted text and loss mask."""
+    turns = read_table(spark, folder, "conversations").select("conv_id", "turn", "role", "text")
+    if extra_turns is not None:
+        turns = turns.unionByName(extra_turns)
+    return read_back(format_conversations(turns))
+
+
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's size in bytes and tokens, and whether it exceeds a model's context."""
     return count_tokens(read_table(spark, folder, "documents"), COUNTING_TOKENIZER).select(

@@ -1,9 +1,12 @@
 """Chat formatting. All conversations are made up for the tests."""
 
+import json
 from hashlib import sha256
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tallyboard.llm.chat import format_conversations, read_back
@@ -57,6 +60,27 @@ def test_a_template_that_drops_earlier_reasoning_is_detected_and_still_located()
 def test_turns_that_a_template_drops_have_empty_spans():
     rendering = locate_turns(lambda turns: bracket_template(turns[-2:]), THINKING)
     assert rendering.rewrites_history and texts_in(rendering) == ["", "", "b", "hm|b"]
+    assert rendering.unlocated == {0, 1}
+
+
+@given(st.lists(st.builds(Turn, ROLES, HOSTILE | st.text('qz"é')), min_size=1, max_size=4))
+def test_texts_are_found_in_json(turns):
+    def lines(turns) -> str:
+        return "".join(json.dumps(turn._asdict()) + "\n" for turn in turns)
+
+    for template in (lines, json.dumps):
+        rendering = locate_turns(template, turns)
+        assert texts_in(rendering) == [json.dumps(turn.text)[1:-1] for turn in turns]
+        assert rendering.rewrites_history == (template is json.dumps and len(turns) > 1)
+        assert not rendering.unlocated
+
+
+def test_a_text_whose_frame_depends_on_it_is_flagged():
+    def sized(turns) -> str:
+        return "".join(f"{len(text)}:{text};" for _, text in turns)
+
+    rendering = locate_turns(sized, THINKING)
+    assert texts_in(rendering) == ["a", "", "b", ""] and rendering.unlocated == {1, 3}
 
 
 def test_a_template_of_the_caller_s_runs_in_the_tasks(spark):
@@ -123,5 +147,24 @@ def test_a_template_that_rewrites_only_a_long_history_is_detected(spark):
     assert "".join(part.formatted for part in parts) == latest(turns)
 
 
+@pytest.mark.parametrize(("n_turns", "remembered"), [(2000, 2000), (300, 290)])
+def test_the_prefixes_of_a_long_conversation_are_spread_over_tasks(
+    spark, tmp_path, n_turns, remembered
+):
+    def template(turns) -> str:
+        if (task := TaskContext.get()) and len(turns) % 10 == 5:
+            (tmp_path / str(task.partitionId())).touch()
+        return "".join(f"({text})" for _, text in turns[-remembered:])
+
+    turns = [Turn(("user", "assistant")[n % 2], str(n)) for n in range(n_turns)]
+    rows = [(None, n, *turn) for n, turn in enumerate(turns)] + [(1, 0, "user", "short")]
+    limits = dict(part_turns=n_turns, task_chars=3 * n_turns**2)
+    formatted = format_conversations(spark.createDataFrame(rows[::-1], TURNS), template, **limits)
+    long, short = sorted(formatted.collect(), key=lambda row: bool(row.conv_id))
+    found = long.formatted, long.turn_spans, long.rewrites_history, set(long.unlocated_turns)
+    assert found == locate_turns(template, turns) and short.formatted == "(short)"
+    assert len(list(tmp_path.iterdir())) >= 4
+
+
 def test_an_empty_table_has_no_conversations(spark):
     assert read_back(format_conversations(spark.createDataFrame([], TURNS))).count() == 0
