@@ -6,7 +6,6 @@ time, and only the distinct words of each block are joined to that table.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np

@@ -6,9 +6,10 @@ vocabulary and the weights are learned from the whole corpus.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,15 @@ from tallyboard.llm import arrays, frames
 from tallyboard.llm.frames import Columns
 from tallyboard.llm.lexicon import Lexicon, count_words, split_into_blocks, text_key, tokens_of
 from tallyboard.llm.window_network import Shape, WindowNetwork
-from tallyboard.sources.scratch import materialize
+from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _LEARNING_RATE = 0.1
 _STEP_WORDS = 2048
 _SCORED_AT_ONCE = 8192
 _WEIGHTS_IN_A_ROW = 4096
 _BATCH_WORDS = 1 << 19
+_SHARD_WORDS = 1 << 19
+_STATE = "start long, state array<float>, n_masked double"
 _SCORES = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
 
 
@@ -55,7 +58,7 @@ def fit_masked_model(
     text_column: str = "text",
     min_documents: int = 2,
     shape: Shape = Shape(),
-    stages: int = 3,
+    stages: int = 6,
     seed: int = 0,
 ) -> MaskedModel:
     """Count all words, and train for one epoch in which every word is masked once.
@@ -63,11 +66,11 @@ def fit_masked_model(
     The model knows every word that occurs in ``min_documents`` documents. The others teach it where
     to expect unknown words, and are spelled out, so that no text vouches for its own gibberish.
 
-    The documents are dealt into ``stages`` shares. In each stage every task trains a copy of the
-    network on its part of one share, and Spark averages the copies. So the weights depend a little
-    on how the documents are partitioned. The network is collected and broadcast, while the lexicon,
-    which grows with the corpus, stays a table. A corpus without words gives a model to which every
-    word is unknown.
+    The texts are dealt, by their hashes, into shards of about half a million words, and the shards
+    into ``stages``. In each stage a copy of the network is trained on every shard, and Spark
+    averages the copies. So the weights do not depend on how the documents are partitioned. The
+    network is collected and broadcast, while the lexicon, which grows with the corpus, stays a
+    table. A corpus without words gives a model to which every word is unknown.
     """
     return _fit(documents, text_column, min_documents, shape, stages, seed)[0]
 
@@ -81,7 +84,7 @@ def score_pseudo_likelihood(
     range of a double is given as about 10³⁰⁴. The documents are read twice.
     """
     coded = model.lexicon.code(split_into_blocks(documents, text_column))
-    return _with_scores(documents, text_column, model, coded)
+    return _with_scores(documents, text_column, model, coded.dropDuplicates(["key"]))
 
 
 def fit_and_score(
@@ -89,7 +92,7 @@ def fit_and_score(
     text_column: str = "text",
     min_documents: int = 2,
     shape: Shape = Shape(),
-    stages: int = 3,
+    stages: int = 6,
     seed: int = 0,
 ) -> DataFrame:
     """Score documents under their own ``fit_masked_model``, looking their words up only once."""
@@ -132,15 +135,33 @@ def _fit(
     stages: int,
     seed: int,
 ) -> tuple[MaskedModel, DataFrame]:
-    """The model, and the coded texts that it was trained on."""
+    """The model, and the distinct coded texts that it was trained on."""
     blocks = split_into_blocks(documents, text_column)
     lexicon = count_words(blocks, min_documents)
-    coded, network = lexicon.code(blocks), WindowNetwork(lexicon.token_counts, shape)
-    model = MaskedModel(lexicon, network, network.initial_weights(seed))
+    alike = lexicon.code(blocks).groupBy("key")
+    firsts = (F.any_value(name).alias(name) for name in ("tokens", "log_share"))
+    coded = materialize_and_release(alike.agg(*firsts, F.count("*").alias("copies")))
+
+    network = WindowNetwork(lexicon.token_counts, shape)
+    weights = network.initial_weights(seed)
+    # Adagrad's sums of squared slopes are averaged and handed on together with the weights.
+    state = np.stack((weights, np.ones_like(weights)))
+    shards_per_stage = ceil((lexicon.token_counts.sum() + 1) / _SHARD_WORDS / stages)
+    dealt = _in_shards(coded, stages * shards_per_stage)
     for stage in range(stages):
-        share = coded.where(F.pmod(F.xxhash64("key"), F.lit(stages)) == stage)
-        model = _train(model, share.select("tokens"), seed)
-    return model, coded
+        state = _train(network, state, dealt.where(F.col("shard") % stages == stage), seed)
+    return MaskedModel(lexicon, network, state[0]), coded
+
+
+def _in_shards(coded: DataFrame, shards: int) -> DataFrame:
+    """Each text's ``copies`` in each ``shard``. They go round the shards, so none is overfilled."""
+    lots = coded.withColumn("lot", F.expr(f"explode(sequence(0, least(copies, {shards}) - 1))"))
+    return lots.selectExpr(
+        f"(pmod(xxhash64(key), {shards}) + lot) % {shards} AS shard",
+        f"(copies - lot - 1) DIV {shards} + 1 AS copies",
+        "key",
+        "tokens",
+    )
 
 
 def _with_scores(
@@ -148,7 +169,7 @@ def _with_scores(
 ) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast((model.network, model.weights))
     scores = frames.map_batches(coded, partial(_score, shared), f"key binary, {_SCORES}")
-    scores = materialize(scores.dropDuplicates(["key"]))
+    scores = materialize(scores)
     names = scores.columns[1:]
     key, result = (frames.unused_name(documents, stem) for stem in ("key", "result"))
     return (
@@ -177,47 +198,49 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
 
 
-def _train(model: MaskedModel, coded: DataFrame, seed: int) -> MaskedModel:
-    """The model with the mean of the tasks' weights, by the number of words each trained on."""
-    shared = coded.sparkSession.sparkContext.broadcast((model.network, model.weights))
-    task = partial(_train_copy, shared, seed)
-    mean = Summarizer.mean(array_to_vector("weights"), F.col("n_masked"))
+def _train(network: WindowNetwork, state: np.ndarray, dealt: DataFrame, seed: int) -> np.ndarray:
+    """The mean of the states that the shards lead to, by the number of words in each."""
+    spark = dealt.sparkSession
+    shared, schema = spark.sparkContext.broadcast((network, state)), frames.arrow_schema(_STATE)
+
+    def train(shard: pa.Table) -> pa.Table:
+        with frames.returning_memory():
+            return pa.table(frames.batch_of(schema, _train_copy(*shared.value, shard, seed)))
+
+    # A shard is small but dear, so Spark must not merge partitions by their size.
+    shards = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
+    mean = Summarizer.mean(array_to_vector("state"), F.col("n_masked"))
     averaged = (
-        frames.map_batches(coded, task, "start long, weights array<float>, n_masked double")
+        shards.where("length(tokens) > 0")
+        .groupBy("shard")
+        .applyInArrow(train, _STATE)
         .groupBy("start")
-        .agg(vector_to_array(mean, "float32").alias("weights"))
+        .agg(vector_to_array(mean, "float32").alias("state"))
         .toArrow()
         .sort_by("start")
     )
-    weights = averaged["weights"].combine_chunks().flatten().to_numpy()
-    return replace(model, weights=weights) if len(weights) else model
-
-
-def _train_copy(
-    shared: Broadcast, seed: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[Columns]:
-    """Adagrad over one partition. The order follows from the seed, so a rerun task is the same."""
-    network, initial = shared.value
-    weights, squares = initial.copy(), np.ones_like(initial)
-    gradient, spare = np.empty_like(weights), np.empty_like(weights)
-    n_masked = 0
-    for batch in _bounded(batches):
-        examples = _Examples(network, batch)
-        random = np.random.default_rng([seed, len(examples)])
-        masked = random.permutation(len(examples))
-        for start in range(0, len(masked), _STEP_WORDS):
-            gradient.fill(0)
-            contexts, targets = examples.masked(masked[start : start + _STEP_WORDS])
-            network.log_probabilities(weights, contexts, targets, gradient)
-            squares += np.square(gradient, out=spare)
-            gradient *= _LEARNING_RATE
-            gradient /= np.sqrt(squares, out=spare)
-            weights -= gradient
-        n_masked += len(masked)
-    if n_masked:
-        starts = np.arange(0, len(weights), _WEIGHTS_IN_A_ROW)
-        yield {
-            "start": starts,
-            "weights": arrays.lists_of(np.diff(starts, append=len(weights)), weights),
-            "n_masked": np.full(len(starts), float(n_masked)),
-        }
+    values = averaged["state"].combine_chunks().flatten().to_numpy()
+    return values.reshape(state.shape) if len(values) else state
+
+
+def _train_copy(network: WindowNetwork, initial: np.ndarray, shard: pa.Table, seed: int) -> Columns:
+    """Adagrad over one shard, in an order that follows from its texts and the seed alone."""
+    shard = shard.sort_by("key").combine_chunks()
+    (texts,) = shard.take(arrays.owners_of(shard["copies"].to_numpy())).to_batches()
+    examples, state = _Examples(network, texts), initial.copy()
+    (weights, squares), (gradient, spare) = state, np.empty_like(state)
+    masked = np.random.default_rng([seed, len(examples)]).permutation(len(examples))
+    for start in range(0, len(masked), _STEP_WORDS):
+        gradient.fill(0)
+        contexts, targets = examples.masked(masked[start : start + _STEP_WORDS])
+        network.log_probabilities(weights, contexts, targets, gradient)
+        squares += np.square(gradient, out=spare)
+        gradient *= _LEARNING_RATE
+        gradient /= np.sqrt(squares, out=spare)
+        weights -= gradient
+    starts = np.arange(0, state.size, _WEIGHTS_IN_A_ROW)
+    return {
+        "start": starts,
+        "state": arrays.lists_of(np.diff(starts, append=state.size), state.ravel()),
+        "n_masked": np.full(len(starts), float(len(masked))),
+    }

@@ -1,13 +1,18 @@
 """The window network and pseudo-likelihood scores, on a made-up language."""
 
-from math import exp, isfinite
+from math import exp, isfinite, log
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyboard.llm.pseudo_likelihood import fit_masked_model, score_pseudo_likelihood
+from tallyboard.llm import pseudo_likelihood
+from tallyboard.llm.pseudo_likelihood import (
+    fit_and_score,
+    fit_masked_model,
+    score_pseudo_likelihood,
+)
 from tallyboard.llm.queries import language_model_scores, read_table
 from tallyboard.llm.window_network import Shape, WindowNetwork
 from tests.support.compare import records, tuples
@@ -19,6 +24,23 @@ def counting(seed: int, length: int = 200) -> list[str]:
     return [f"n{total % 50}" for total in np.cumsum(steps) + seed]
 
 
+def plain_log_probability(network, weights, context: list[int], target: int) -> float:
+    """The network's forward pass for one word, in plain loops."""
+    embeddings, hidden, hidden_bias, output, bias = (w.tolist() for w in network._layers(weights))
+    inputs = [value for token in context for value in embeddings[token]]
+    units = [
+        max(0, offset + sum(x * row[unit] for x, row in zip(inputs, hidden, strict=True)))
+        for unit, offset in enumerate(hidden_bias)
+    ]
+    odds = [
+        exp(offset + sum(x * w for x, w in zip(units, row, strict=True)))
+        for row, offset in zip(output, bias, strict=True)
+    ]
+    classes, of_classes = network._class_of.tolist(), odds[network.padding :]
+    rivals = sum(odds[token] for token, own in enumerate(classes) if own == classes[target])
+    return log(of_classes[classes[target]] / sum(of_classes) * odds[target] / rivals)
+
+
 @pytest.fixture
 def network():
     network = WindowNetwork(np.array([9, 50, 9, 5, 4, 2, 1, 1]), Shape(2, 3, 5, 4))
@@ -68,6 +90,30 @@ def test_a_score_sums_every_word_given_both_sides(corpus, model):
     assert row["pseudo_perplexity"] == pytest.approx(exp(-logs.mean()), rel=1e-4)
 
 
+def test_a_score_is_that_of_a_forward_pass_in_plain_loops(corpus, model):
+    words, edge = counting(3, 30) + ["n7", "n7", "n40"], [model.network.padding] * 2
+    numbers = {word.decode(): n for n, word in enumerate(model.vocabulary.to_pylist(), start=1)}
+    tokens = edge + [numbers[word] for word in words] + edge
+    windows = (tokens[n : n + 5] for n in range(len(words)))
+    expected = sum(
+        plain_log_probability(model.network, model.weights, window[:2] + window[3:], window[2])
+        for window in windows
+    )
+    (row,) = records(score_pseudo_likelihood(corpus([" ".join(words)]), model))
+    assert row["pseudo_log_likelihood"] == pytest.approx(expected, rel=1e-4)
+
+
+def test_scores_do_not_depend_on_the_partitioning(spark, monkeypatch):
+    monkeypatch.setattr(pseudo_likelihood, "_SHARD_WORDS", 10_000)
+    rows = [(n, " ".join(counting(n if n % 3 else 0))) for n in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    one, many = (
+        [row[1] for row in tuples(fit_and_score(layout, stages=2)["doc_id", "pseudo_perplexity"])]
+        for layout in (documents.coalesce(1), documents.repartition(32))
+    )
+    assert one == pytest.approx(many, rel=1e-5) and max(one) < 40
+
+
 def test_every_word_of_a_large_vocabulary_is_priced_by_its_count(corpus):
     words = [f"w{n}" for n in range(70_000)]
     model = fit_masked_model(corpus([" ".join(words)] * 10 + [" ".join(words[::2])]))
