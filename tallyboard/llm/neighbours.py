@@ -5,9 +5,12 @@ and a query to the cells that hold buckets it probes. There the candidates are r
 Spark merges the cells' best. A crowded cell is split on both sides, so no candidate is dropped.
 
 The tables are searched one after the other, so only one shuffle of the rows is on disk at a time.
-Each query takes along its *floor*, the least score that can still enter its result.
+Each query takes along its *floor*, the least score that can still enter its result. Rows are
+searched in *bands* of length, the longest first (Yan et al., 2018), and a query skips the bands
+that are too short to reach its floor.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -15,17 +18,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyboard.llm import arrays, frames
 from tallyboard.llm.frames import Columns
+from tallyboard.llm.hash_tuning import Sample, tune
 from tallyboard.llm.stable_hashing import HashTables
 from tallyboard.operators.joins import lookup
 from tallyboard.sources.scratch import materialize, materialize_and_release
 
+logger = logging.getLogger(__name__)
+
 _FOUND = "query_id long, vec_id long, score double"
-_VECTORS_AT_ONCE = 256
+_PROBES_AT_ONCE = 1 << 18
+_SAMPLE_ROWS = 512
 _SCORES_AT_ONCE = 1 << 18
 
 
@@ -33,13 +40,13 @@ _SCORES_AT_ONCE = 1 << 18
 class Index:
     """How an index is built.
 
-    The hashes and the number of probes are tuned to reach ``recall`` for at most
-    ``sample_queries`` of the queries, whose true neighbours are found by brute force. A bucket
-    should hold about ``bucket_rows`` rows. A task holds about ``cell_rows`` rows at most, and an
-    eighth as many queries.
+    There are at least ``tables`` tables. Their number, hashes and probes are tuned to reach
+    ``recall`` for at most ``sample_queries`` of the queries, whose true neighbours are found by
+    brute force. A bucket should hold at least ``bucket_rows`` rows, so a band with no more than
+    that is one bucket. A task holds about ``cell_rows`` rows and an eighth as many queries.
     """
 
-    tables: int = 4
+    tables: int = 2
     recall: float = 0.96
     sample_queries: int = 128
     bucket_rows: int = 64
@@ -61,7 +68,7 @@ def nearest_neighbours(
     The result has ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the inner product in
     double precision. Ties go to the smaller id, and a row with the query's own id is passed over.
     A query whose probes find fewer than ``k`` is compared with all rows, as every query is with
-    ``exact``.
+    ``exact``. The tuning is logged, with a warning if the vectors leave the index little to skip.
 
     Rows without an id, and vectors that are null, zero, or hold a null or non-finite component,
     take no part. Shorter vectors are padded with zeros. Rows that share an id count once, with
@@ -69,24 +76,36 @@ def nearest_neighbours(
     """
     queries = materialize(_usable(queries, id_column, vector_column))
     rows = materialize_and_release(_contenders(_usable(rows, id_column, vector_column), k))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
-    n_rows, widest, max_norm = rows.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
-    widest_query = queries.agg(F.max(F.size("vector"))).first()[0]
+    bands = _bands(rows)
+    n_queries, widest_query = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     found = _best(rows.sparkSession.createDataFrame([], _FOUND).limit(0), k)
-    if not n_rows or not widest_query:
+    if not bands or not n_queries:
         return found
+    n_rows = sum(band.n_rows for band in bands)
     search = partial(_search, rows, n_rows, k, index.cell_rows)
-    one_bucket = HashTables.draw(1, 0, max(widest, widest_query), max_norm, index.seed)
+    one_bucket = HashTables.draw(1, 0, max(widest_query, *(b.widest for b in bands)), index.seed)
     if exact:
         return search(queries, one_bucket, found)
 
     sample = materialize(queries.orderBy(F.xxhash64("id", "vector")).limit(index.sample_queries))
     truth = materialize_and_release(search(sample, one_bucket, found))
-    for table in _tune(sample, truth, rows, n_rows, one_bucket, index).one_by_one():
-        found = materialize_and_release(search(queries, table, found))
+    tables = _tune(sample, truth, rows, n_rows, n_queries, one_bucket, index)
+    asking = queries
+    for band in bands:
+        if band is not bands[0]:
+            asking = materialize(_within_reach(asking, found, k, band.longest))
+            if asking.isEmpty():
+                break
+        members = rows.where(F.col("log_norm").between(band.shortest, band.longest))
+        for table in (tables if band.n_rows > index.bucket_rows else one_bucket).one_by_one():
+            found = _search(members, band.n_rows, k, index.cell_rows, asking, table, found)
+            found = materialize_and_release(found)
     served = found.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
     wanting = materialize(queries.join(served, "id", "left_anti"))
-    return found if wanting.isEmpty() else search(wanting, one_bucket, found)
+    if n_wanting := wanting.count():
+        logger.warning("%d queries found too few rows, and are compared with all", n_wanting)
+        return search(wanting, one_bucket, found)
+    return found
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -94,7 +113,36 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
         F.col(id_column).cast("long").alias("id"), F.col(vector_column).alias("vector")
     )
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    return named.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
+    usable = named.where(F.isnotnull("id") & finite & F.exists("vector", lambda x: x != 0))
+    # Scaling by the largest component keeps the sum of squares within the range of a double.
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector")).cast("double")
+    squares = F.expr("aggregate(vector, 0d, (total, x) -> total + (x / largest) * (x / largest))")
+    log_norm = F.log2("largest") + F.log2(squares) / 2
+    return usable.withColumn("largest", largest).select("id", "vector", log_norm.alias("log_norm"))
+
+
+def _bands(rows: DataFrame) -> list[Row]:
+    """The ranges of length, longest first. They span factors of 2, 4, 16, ..., so they are few."""
+    below_longest = rows.agg(F.max("log_norm")).scalar() - F.col("log_norm")
+    numbered = rows.withColumn("number", F.floor(F.log2(1 + below_longest)))
+    bands = numbered.groupBy("number").agg(
+        F.count("*").alias("n_rows"),
+        F.min("log_norm").alias("shortest"),
+        F.max("log_norm").alias("longest"),
+        F.max(F.size("vector")).alias("widest"),
+    )
+    return sorted(bands.collect())
+
+
+def _with_floors(queries: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    floors = found.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
+    return lookup(queries, floors, ["id"], "left")
+
+
+def _within_reach(queries: DataFrame, found: DataFrame, k: int, longest: float) -> DataFrame:
+    """The queries whose floor a row of some length could reach, rounding errors allowed for."""
+    is_settled = F.log2("floor") > F.col("log_norm") + longest + 1e-9
+    return _with_floors(queries, found, k).where(~is_settled.eqNullSafe(True)).drop("floor")
 
 
 def _contenders(rows: DataFrame, k: int) -> DataFrame:
@@ -111,10 +159,11 @@ def _tune(
     truth: DataFrame,
     rows: DataFrame,
     n_rows: int,
+    n_queries: int,
     one_bucket: HashTables,
     index: Index,
 ) -> HashTables:
-    """Collect the sample and its true neighbours' vectors, and tune the tables on them."""
+    """Collect the sample, its true neighbours and some other rows, and tune the tables on them."""
     pairs = F.broadcast(truth.select("query_id", F.col("vec_id").alias("id")))
     neighbours = (
         rows.join(pairs, "id")
@@ -128,15 +177,22 @@ def _tune(
     asked, owners = sample.toArrow().sort_by("id"), neighbours["query_id"].to_numpy()
     offsets = arrays.run_offsets(owners)
     asked = asked.take(np.searchsorted(asked["id"].to_numpy(), owners[offsets[:-1]]))
-    return HashTables.tune(
-        _matrix(asked["vector"], one_bucket.dimensions),
-        np.split(_matrix(neighbours["vector"], one_bucket.dimensions), offsets[1:-1]),
-        index.tables,
-        one_bucket.max_norm,
-        index.bucket_rows / n_rows,
-        index.recall,
-        index.seed,
+    others = rows.orderBy(F.xxhash64("vector", "id")).limit(_SAMPLE_ROWS).toArrow()
+    asked, near, others = (
+        _matrix(table["vector"], one_bucket.dimensions) for table in (asked, neighbours, others)
+    )
+    drawn = Sample(asked, np.split(near, offsets[1:-1]), others, n_rows, n_queries)
+    tuning = tune(drawn, index.tables, index.bucket_rows, index.recall, index.seed)
+    logger.log(
+        logging.WARNING if tuning.visited_share > 0.5 else logging.INFO,
+        "%d hashes in %d tables, with %d probes each, reach a recall of %.3f by visiting %.1f%% of "
+        "the rows",
+        *tuning.tables.shifts.shape,
+        tuning.tables.probes,
+        tuning.recall,
+        100 * tuning.visited_share,
     )
+    return tuning.tables
 
 
 def _search(
@@ -150,7 +206,6 @@ def _search(
 ) -> DataFrame:
     """The best of the ``earlier`` results and of those that the queries find in one table."""
     cells = math.ceil(2 * n_rows / cell_rows)
-    floors = earlier.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS floor")
 
     def dealt(side: DataFrame, probing: bool) -> DataFrame:
         ddl = f"cell long, buckets array<int>, {side.schema.toDDL()}"
@@ -159,8 +214,8 @@ def _search(
     def splits(side: DataFrame, most: int, name: str) -> DataFrame:
         return side.groupBy("cell").agg(F.ceil(F.count("*") / most).alias(name))
 
-    stored = dealt(rows, probing=False)
-    asking = dealt(lookup(queries, floors, ["id"], "left"), probing=True)
+    stored = dealt(rows.drop("log_norm"), probing=False)
+    asking = dealt(_with_floors(queries, earlier, k).drop("log_norm"), probing=True)
     shapes = materialize(
         splits(stored, cell_rows, "slices").join(splits(asking, cell_rows / 8, "blocks"), "cell")
     )
@@ -203,9 +258,10 @@ def _deal(
     tables: HashTables, cells: int, probing: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
     """Each vector once for every cell that it lies in or probes, with its buckets there."""
+    step = _PROBES_AT_ONCE // (tables.probes + tables.dimensions) + 1
     for batch in batches:
-        for start in range(0, len(batch), _VECTORS_AT_ONCE):
-            part = batch[start : start + _VECTORS_AT_ONCE]
+        for start in range(0, len(batch), step):
+            part = batch[start : start + step]
             vectors = _matrix(part["vector"], tables.dimensions)
             keys = np.atleast_3d((tables.probe_sequences if probing else tables.buckets)(vectors))
             lists = np.arange(keys.shape[0] * keys.shape[1]).reshape(*keys.shape[:2], 1)

@@ -1,20 +1,22 @@
 """Multi-probe p-stable hashing for the largest inner product.
 
-Vectors are scaled into the unit ball and lifted onto a sphere by one more coordinate, where the
-largest inner product is the least distance (Bachrach et al., 2014). A hash is a Gaussian projection
-cut into slots (Datar et al., 2004), and a bucket is one slot of each of a table's hashes. A query
-also visits neighbouring buckets, the likeliest to hold a neighbour first (Lv et al., 2007).
+Only a vector's direction is hashed, so no vector's length affects another's bucket. A hash is a
+Gaussian projection cut into slots (Datar et al., 2004), and a bucket is one slot of each of a
+table's hashes. A query also visits neighbouring buckets, the likeliest to hold a neighbour first
+(Lv et al., 2007).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
 
-_MAX_HASHES = 32
-_MAX_PROBES = 1024
-_SLOT_WIDTH_IN_DISTANCES = 2.0
+
+def directions_of(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at length 1, however long or short they were."""
+    scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -24,34 +26,32 @@ class HashTables:
     directions: np.ndarray
     shifts: np.ndarray
     multipliers: np.ndarray
-    max_norm: float
     probes: int = 1
 
     @classmethod
-    def draw(cls, tables: int, hashes: int, dimensions: int, max_norm: float, seed: int) -> Self:
+    def draw(cls, tables: int, hashes: int, dimensions: int, seed: int) -> Self:
         """Random tables with slots of width 1. Without hashes, a table is a single bucket."""
         random = np.random.default_rng(seed)
         return cls(
-            random.normal(size=(hashes, tables, dimensions + 1)),
+            random.normal(size=(hashes, tables, dimensions)),
             random.random((hashes, tables)),
             random.integers(-(2**31), 2**31, (hashes, tables), dtype=np.int32),
-            max_norm,
         )
 
     @property
     def dimensions(self) -> int:
         """The length of the vectors."""
-        return self.directions.shape[2] - 1
+        return self.directions.shape[2]
 
     def one_by_one(self) -> Iterator[Self]:
         """Each table by itself."""
         for table in range(self.shifts.shape[1]):
             parts = (part[:, [table]] for part in (self.directions, self.shifts, self.multipliers))
-            yield type(self)(*parts, self.max_norm, self.probes)
+            yield type(self)(*parts, self.probes)
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """The bucket of each vector in each table."""
-        return self._keys(self._project(self._lift(vectors)))
+        return self._keys(self.places(vectors))
 
     def probe_sequences(self, queries: np.ndarray) -> np.ndarray:
         """For each query and table, the buckets to visit, in order.
@@ -59,7 +59,7 @@ class HashTables:
         Moving a hash one slot costs the squared distance to that slot's edge. Keeping the cheapest
         sums after each hash gives exactly the cheapest of all combinations of moves.
         """
-        places = self._project(self._lift_queries(queries))
+        places = self.places(queries)
         keys = self._keys(places)[..., None]
         costs = np.zeros(keys.shape, dtype=np.float32)
         for inside, step in zip((places % 1).astype(np.float32), self.multipliers, strict=True):
@@ -72,61 +72,16 @@ class HashTables:
             costs, keys = (both >> 32).astype(np.int32).view(np.float32), both.astype(np.int32)
         return keys
 
-    def _lift(self, vectors: np.ndarray) -> np.ndarray:
-        scaled = vectors / self.max_norm
-        return np.column_stack((scaled, np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))))
-
-    def _lift_queries(self, queries: np.ndarray) -> np.ndarray:
-        scaled = queries / np.abs(queries).max(axis=1, keepdims=True)
-        return np.pad(scaled / np.linalg.norm(scaled, axis=1, keepdims=True), ((0, 0), (0, 1)))
-
-    def _project(self, lifted: np.ndarray) -> np.ndarray:
+    def places(self, vectors: np.ndarray) -> np.ndarray:
         """Places in slots, by hash, vector and table."""
-        return lifted @ self.directions.transpose(0, 2, 1) + self.shifts[:, None]
+        return directions_of(vectors) @ self.directions.transpose(0, 2, 1) + self.shifts[:, None]
+
+    def part(self, hashes: slice, tables: int, width: float) -> Self:
+        """Some hashes of the first tables, with slots that are ``width`` times as wide."""
+        parts = (self.directions, self.shifts, self.multipliers)
+        directions, *others = (part[hashes, :tables] for part in parts)
+        return type(self)(directions / width, *others)
 
     def _keys(self, places: np.ndarray) -> np.ndarray:
         slots = np.floor(places).astype(np.int32)
         return (slots * self.multipliers[:, None]).sum(axis=0, dtype=np.int32)
-
-    def _first(self, hashes: int) -> Self:
-        parts = (self.directions, self.shifts, self.multipliers)
-        return type(self)(*(part[:hashes] for part in parts), self.max_norm, _MAX_PROBES)
-
-    @classmethod
-    def tune(
-        cls,
-        queries: np.ndarray,
-        neighbours: list[np.ndarray],
-        tables: int,
-        max_norm: float,
-        bucket_share: float,
-        recall: float,
-        seed: int,
-    ) -> Self:
-        """Tables that find ``recall`` of some queries' true neighbours with the fewest probes.
-
-        The slots' width follows the distance to those neighbours. There are enough hashes for a
-        bucket to hold about ``bucket_share`` of all rows, or fewer if probing would take too long.
-        """
-        drawn = cls.draw(tables, _MAX_HASHES, queries.shape[1], max_norm, seed)
-        owners = np.repeat(np.arange(len(queries)), list(map(len, neighbours)))
-        found = np.concatenate(neighbours)
-        offsets = drawn._lift_queries(queries)[owners] - drawn._lift(found)
-        distances = np.linalg.norm(offsets, axis=1)
-        width = max(_SLOT_WIDTH_IN_DISTANCES * np.quantile(distances, 0.9), 1e-3)
-        drawn = replace(drawn, directions=drawn.directions / width)
-
-        slots = np.floor(drawn._project(drawn._lift(found)))
-        strangers = np.random.default_rng(seed).permutation(slots, axis=1)
-        meeting = np.clip(np.mean(slots == strangers), 0.01, 0.99)
-        most = min(round(np.log(bucket_share) / np.log(meeting)), _MAX_HASHES)
-        for hashes in range(most, 0, -1):
-            trial = drawn._first(hashes)
-            sequences, buckets = trial.probe_sequences(queries), trial.buckets(found)
-            reached = np.zeros(sequences.shape[2])
-            for number, sequence in enumerate(sequences):
-                visits = (sequence == buckets[owners == number, :, None]).any(axis=1)
-                reached += np.logical_or.accumulate(visits, axis=1).sum(axis=0)
-            if reached[-1] >= recall * len(found):
-                return replace(trial, probes=int(np.argmax(reached >= recall * len(found))) + 1)
-        return cls.draw(1, 0, queries.shape[1], max_norm, seed)

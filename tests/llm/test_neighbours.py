@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tallyboard.llm import neighbours
+from tallyboard.llm.hash_tuning import Sample, tune
 from tallyboard.llm.neighbours import Index, nearest_neighbours
 from tallyboard.llm.queries import read_table, similar_embeddings
 from tallyboard.llm.stable_hashing import HashTables
@@ -31,7 +33,7 @@ def recall_of(found: list[tuple], vectors: np.ndarray, k: int = 20) -> float:
 
 
 def test_buckets_are_probed_nearest_first():
-    tables = replace(HashTables.draw(1, 4, 3, max_norm=1.0, seed=1), probes=30)
+    tables = replace(HashTables.draw(1, 4, 3, seed=1), probes=30)
     query = np.array([[0.6, 0.0, 0.8]])
     places = tables.directions[:, 0, :3] @ query[0] + tables.shifts[:, 0]
 
@@ -45,7 +47,7 @@ def test_buckets_are_probed_nearest_first():
 
 
 def test_a_table_by_itself_hashes_and_probes_as_it_does_among_the_others():
-    tables = replace(HashTables.draw(3, 4, 5, max_norm=9.0, seed=1), probes=7)
+    tables = replace(HashTables.draw(3, 4, 5, seed=1), probes=7)
     vectors = np.random.default_rng(0).normal(size=(11, 5))
     for keys_of in (HashTables.buckets, HashTables.probe_sequences):
         apart = np.hstack([keys_of(table, vectors) for table in tables.one_by_one()])
@@ -69,6 +71,42 @@ def test_recall_with_unequal_norms_and_a_flood_of_copies(spark, index):
     assert recall_of(tuples(found), vectors) >= 0.9
 
 
+def test_one_very_long_vector_leaves_the_search_of_clusters_selective(spark, monkeypatch):
+    random = np.random.default_rng(4)
+    vectors = random.normal(size=(200, 24))[random.integers(0, 200, 8000)]
+    vectors += 0.15 * random.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[7] *= 100
+    passes, search = [], neighbours._search
+
+    def recorded(rows, n_rows, k, cell_rows, queries, table, earlier):
+        passes.append((n_rows, table))
+        return search(rows, n_rows, k, cell_rows, queries, table, earlier)
+
+    monkeypatch.setattr(neighbours, "_search", recorded)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    found = nearest_neighbours(rows.where("vec_id % 20 = 0"), rows)
+    assert recall_of(tuples(found), vectors) >= 0.9
+    _, (n_longest, _), *hashed = passes
+    visited = np.zeros((400, 8000), dtype=bool)
+    for _, table in hashed:
+        buckets = table.buckets(vectors)[:, 0]
+        visited |= [np.isin(buckets, probed) for probed in table.probe_sequences(vectors[::20])]
+    assert n_longest == 1 and visited.mean() < 0.1
+
+
+def test_hashes_and_tables_grow_with_the_rows_and_the_visited_share_falls():
+    vectors = np.random.default_rng(5).normal(size=(20_000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    nearest = [vectors[np.argsort(-vectors @ query)[1:11]] for query in vectors[:16]]
+    small, large = (
+        tune(Sample(vectors[:16], nearest, vectors[-512:], n_rows, n_rows // 20), 2, 64, 0.9, 0)
+        for n_rows in (10**4, 10**7)
+    )
+    assert np.less(small.tables.shifts.shape, large.tables.shifts.shape).all()
+    assert min(small.recall, large.recall) >= 0.9 and large.visited_share < small.visited_share / 2
+
+
 def test_a_query_whose_probes_find_too_few_is_answered_exactly(spark):
     vectors = np.random.default_rng(2).normal(size=(400, 8))
     rows = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
