@@ -3,8 +3,15 @@
 Each stage takes a session, the documents that the stage before it kept, and the folder that holds
 the ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 
-Documents without text pass through every stage, and so do nulls in the other columns. Of rows that
-are equal in id and text, the second stage keeps one. An empty table stays empty.
+Every stage treats odd input alike:
+
+* A document with a null or empty text passes through, and is packed as the end token alone.
+* A text of any length is processed whole. Packing cuts it into as many pieces as it needs.
+* Where one of several documents wins, the least id does, and a null id counts as the largest.
+  Different texts under one id are different documents, which a hash of the text puts in order.
+* Of rows that are equal in id and text, the second stage keeps one. The others treat each alike.
+* Further columns are kept as they are, whatever their names, nulls included, until packing.
+* An empty table stays empty.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -1,5 +1,7 @@
 """The pipeline, stage by stage, on a made-up corpus with one planted case of each kind."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +45,12 @@ def write_corpus(spark, folder, texts: dict) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def lookups(spark, tmp_path_factory) -> str:
+    """A folder with labels and a benchmark."""
+    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), CLEAN | TOXIC)
+
+
 @pytest.fixture
 def outputs(monkeypatch):
     """Collects what each stage has written while the pipeline runs."""
@@ -74,5 +82,28 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, tmp_path, outputs)
     assert len({piece["sequence_id"] for piece in pieces}) < len(pieces) / 3
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_a_stage_leaves_odd_but_clean_documents_alone(spark, lookups, corpus, name):
+    book = " ".join(prose(2000, 120_000))
+    own = [" ".join(prose(seed, 40)) for seed in range(2001, 2005)]
+    odd = [(None, own[0]), (None, own[1]), (400, ""), (401, " \n"), (402, None), (403, book)]
+    odd += [(404, own[2]), (404, own[3]), (405, "twice"), (405, "twice")]
+    clashing = dict.fromkeys(["row", "doc", "variant", "tie", "kept_text", "n_words"], F.lit("x"))
+    planted = list((CLEAN | TOXIC).items()) if name == "toxicity" else []
+    documents = corpus(odd + planted).withColumns(clashing)
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents, lookups)
+
+    if name == "packing":
+        expected = Counter()
+        ids, texts = zip(*odd, strict=True)
+        for doc_id, tokens in zip(ids, library_ids(TRAINING_TOKENIZER, texts), strict=True):
+            expected[doc_id] += len(tokens) + 1
+        assert dict(tuples(result.groupBy("doc_id").sum("length"))) == expected
+        return
+    kept = {"toxicity": odd + list(CLEAN.items()), "jaccard_join": odd[:-1]}.get(name, odd)
+    assert result.columns == documents.columns
+    assert Counter(tuples(result)) == Counter((*row, *"xxxxxx") for row in kept)
+
+
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {})).count() == 0
