@@ -1,20 +1,23 @@
 """What the database remembers of agents and products, so that no id or name is given out twice.
 
 ``id_marks`` holds the largest id that each table has ever had. ``retired_names`` lists everyone
-who has ever been archived, under the user name or article number that stays theirs.
+who has ever been archived, under the user name or article number that stays theirs. Both outlast
+the rows themselves.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyboard.schema import ID_MARKS, RETIRED_NAMES, Table
+from tallyboard.schema import ID_MARKS, RETIRED_NAMES, Table, archive_of
 from tallyboard.sources.store import Store
 
 
 def next_id(store: Store, table: Table) -> int:
-    """One above the table's mark and all its live ids, or its first id if it never had a row."""
-    mark = store.read_or_empty(ID_MARKS, F.col("table_name") == table.name).select("last_id")
-    (largest,) = mark.union(store.read_or_empty(table).select(*table.key)).groupBy().max().first()
+    """One above the table's mark and all its ids, or its first id if it never had a row."""
+    ids = store.read_or_empty(ID_MARKS, F.col("table_name") == table.name).select("last_id")
+    for side in filter(store.has, (table, archive_of(table))):
+        ids = ids.union(store.read(side).select(*table.key))
+    (largest,) = ids.agg(F.max("last_id")).first()
     return table.first_id if largest is None else largest + 1
 
 
@@ -41,7 +44,8 @@ def retired_names(store: Store, table: Table) -> DataFrame:
 def taken_names(store: Store, table: Table) -> DataFrame:
     """The id and the unique name of each of a table's rows, live or archived."""
     live = store.read_or_empty(table).select(*table.key, *table.unique)
-    return live.union(retired_names(store, table))
+    archived = store.read_or_empty(archive_of(table)).select(live.columns)
+    return live.union(archived.union(retired_names(store, table)).distinct())
 
 
 def register_move(store: Store, table: Table, rows: DataFrame, to_archive: bool) -> None:

@@ -71,7 +71,8 @@ def load_across_archive(
             load(spark, pending.folders)
         _archive(pending, last_cutoff)
     key = list(RETIRED_NAMES.key)
-    owners = _owners(store).join(store.read(RETIRED_NAMES).select(*key, "restored"), key, "left")
+    moves = store.read_or_empty(RETIRED_NAMES).select(*key, "restored")
+    owners = _owners(store).join(moves, key, "left")
     columns = ("table_name", "owner_id", "unique_name", "restored", *_SIDES)
     return owners.fillna({"restored": False}).select(*columns)
 

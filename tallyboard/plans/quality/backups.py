@@ -55,10 +55,10 @@ def export_backup(
 ) -> DataFrame:
     """Copy the stored tables and their archive as they are at one moment, and verify the copy.
 
-    ``destination`` becomes a source folder of its own, on which any job can carry on. It must be
-    new or hold an earlier backup, which all tables replace in one step. Drafts and earlier backups
-    are kept in ``workspace``, by default the folder above. Returns each table's number of rows as
-    read back, and whether their content is that of the original.
+    ``destination`` becomes a source folder of its own, which new feeds can be added to. It must
+    be new or hold an earlier backup, which all tables replace in one step. Drafts and earlier
+    backups are kept in ``workspace``, by default the folder above. Returns each table's number of
+    rows as read back, and whether their content is that of the original.
     """
     store = Store(spark, location)
     path = destination or scratch_path(spark, "backup")
@@ -93,8 +93,7 @@ def compare_with_backup(
     """
     earlier, store = Store(spark, Folders(backup, backup_warehouse)), Store(spark, location)
     for side in (earlier, store):
-        if missing := [table.name for table in STORED_TABLES if not side.has(table)]:
-            raise FileNotFoundError(f"{side.folders.source} lacks {', '.join(missing)}")
+        side.require(*STORED_TABLES)
     differences = union_all(
         _described(table, changed_rows(table, Ledger(earlier, table), Ledger(store, table)))
         for table in STORED_TABLES

@@ -18,6 +18,7 @@ def verify_stored_tables(spark: SparkSession, location: Location) -> DataFrame:
     Archived rows count too. Their parents may be on either side, but those of live rows are live.
     """
     store = Store(spark, location)
+    store.require(*STORED_TABLES)
     return union_all(
         rule_report(store, table, Ledger(store, table).rows(), F.col(IS_ARCHIVED))
         for table in STORED_TABLES

@@ -67,6 +67,11 @@ class Store:
             return table in STORED_TABLES
         return self._is_written(table) or self._is_given(table)
 
+    def require(self, *tables: Table) -> None:
+        """Raise unless the tables exist, for jobs to which a missing one would look empty."""
+        if missing := [table.name for table in tables if not self.has(table)]:
+            raise FileNotFoundError(f"{self._folders.source} lacks {', '.join(missing)}")
+
     def registered(self, name: str) -> DataFrame | None:
         """A table or view of the location's catalog namespace; None if it names none."""
         namespace = self._folders.catalog
