@@ -1,7 +1,7 @@
 """Choosing the hashes, tables and probes that reach a recall at the least cost.
 
 More hashes leave fewer rows in a bucket, but take more probes or tables to find the neighbours. The
-more rows there are, the more that pays, so the index grows with the table, and its probes have no cap.
+more rows there are, the more that pays, so the index grows with the table.
 """
 
 from collections.abc import Iterator
