@@ -53,22 +53,27 @@ _FURNITURE_WORDS = set(
     commentaire commentaires publicite
     anuncio anuncios comentario comentarios publicidad""".split()
 )
-# Words that name furniture, but also the subjects of articles.
-_AMBIGUOUS_WORDS = set(
-    """advertising alert banner complementary consent cookie cookies copyright disclaimer discussion
-    foot gdpr legal login menu navigation notice pub rail recommended related replies reply respond
-    search share sharing side social sponsor""".split()
+# Words that name furniture in a class. In an id they may be the subject of a section.
+_SUBJECT_WORDS = set(
+    """advertising banner complementary consent cookie cookies copyright gdpr login menu navigation
+    recommended related replies reply respond share sharing sponsor""".split()
+)
+# Words that name furniture if they stand alone, and all sorts of things beside others.
+_COMMON_WORDS = set(
+    "alert disclaimer discussion foot legal notice pub rail search side social".split()
 )
 # Words that only say where or how something is laid out.
 _LAYOUT_WORDS = set(
     """area articles bar block body bottom box button buttons col column container form global icons
-    inline inner item items left link links list outer page panel posts primary reader right row
-    secondary section site slot stories text thread tools top unit user wrap wrapper""".split()
+    inline inner item items left link links list more outer page panel posts primary reader right
+    row secondary section site slot stories text thread tools top unit user wrap wrapper""".split()
 )
 _HEADER_WORDS = {"head", "header"}
 _ARTICLE_WORDS = set("article content entry main post story".split())
-# A name with one of these describes a state or a topic, and not the element.
-_QUALIFIERS = set("category closed enabled free has no open tag with without".split())
+_FRAME_WORDS = set("content layout main page".split())
+# A name with a qualifier, or one that ends with a state, does not say what its element is.
+_QUALIFIERS = set("category has no tag with without".split())
+_STATES = set("closed enabled free open".split())
 
 
 class Purpose(Enum):
@@ -77,6 +82,10 @@ class Purpose(Enum):
     UNKNOWN = auto()
     ARTICLE = auto()
     HEADER = auto()
+    # Furniture by its tag or name, but of a kind that is also put around whole pages.
+    FRAME = auto()
+    # Furniture only by a name that may be an anchor made from a title.
+    ANCHORED = auto()
     UNSEEN = auto()
 
 
@@ -199,27 +208,30 @@ def _reading_of(tag: str, attributes: str) -> tuple[Purpose, Suspicion]:
         return Purpose.UNSEEN, Suspicion.NONE
     if tag in ("html", "body"):
         return Purpose.UNKNOWN, Suspicion.NONE
-    words, suspicion = {tag}, Suspicion.STRONG if tag in _FURNITURE_TAGS else Suspicion.NONE
+    names = [(tag, {tag}, Suspicion.STRONG if tag in _FURNITURE_TAGS else Suspicion.NONE)]
     for key in ("class", "id", "role", "itemprop"):
         for name in values.get(key, "").split():
-            parts = {part.lower() for part in _NAME_PART.findall(name)}
-            if _QUALIFIERS.isdisjoint(parts):
-                grade = _suspicion_of(tag, key, parts)
-                words |= parts if grade <= Suspicion.FAINT else set()
-                suspicion = max(suspicion, grade)
-    if words & _HEADER_WORDS:
-        return Purpose.HEADER, suspicion
-    return Purpose.ARTICLE if words & _ARTICLE_WORDS else Purpose.UNKNOWN, suspicion
-
-
-def _suspicion_of(tag: str, key: str, parts: set[str]) -> Suspicion:
+            parts = [part.lower() for part in _NAME_PART.findall(name)]
+            if _QUALIFIERS.isdisjoint(parts) and _STATES.isdisjoint(parts[-1:]):
+                names.append((key, set(parts), _suspicion_of(key, set(parts))))
+    suspicion = max(grade for *_, grade in names)
+    words = set().union(*(parts for _, parts, _ in names))
+    if suspicion < Suspicion.LIKELY:
+        if words & _HEADER_WORDS:
+            return Purpose.HEADER, suspicion
+        return Purpose.ARTICLE if words & _ARTICLE_WORDS else Purpose.UNKNOWN, suspicion
+    like_a_title = all(key == "id" or len(parts) > 1 for key, parts, grade in names if grade)
+    is_doubtful = suspicion < Suspicion.STRONG and words.isdisjoint(_FURNITURE_WORDS)
+    if like_a_title and (tag in HEADINGS or tag == "section") and is_doubtful:
+        return Purpose.ANCHORED, suspicion
+    return Purpose.FRAME if tag == "form" or words & _FRAME_WORDS else Purpose.UNKNOWN, suspicion
+
+
+def _suspicion_of(key: str, parts: set[str]) -> Suspicion:
     """One name says the more, the plainer its words are and the less else it says."""
-    plain, ambiguous = parts & _FURNITURE_WORDS, parts & _AMBIGUOUS_WORDS
-    if not plain and not ambiguous:
+    telling = parts & (_FURNITURE_WORDS | _SUBJECT_WORDS | _COMMON_WORDS)
+    if not telling:
         return Suspicion.NONE
-    is_plain = bool(plain) or len(ambiguous) > 1 or key == "role"
-    says_no_more = parts <= plain | ambiguous | _LAYOUT_WORDS | _ARTICLE_WORDS
-    grade = Suspicion(1 + is_plain + says_no_more)
-    # The id of a heading or section is usually an anchor made from its title.
-    is_anchor = tag in HEADINGS or (tag == "section" and grade < Suspicion.STRONG)
-    return Suspicion.NONE if key == "id" and is_anchor else grade
+    plain = telling - _COMMON_WORDS - (_SUBJECT_WORDS if key == "id" else set())
+    is_plain = bool(plain) or len(telling) > 1 or key == "role"
+    return Suspicion(1 + is_plain + (parts <= telling | _LAYOUT_WORDS | _ARTICLE_WORDS))

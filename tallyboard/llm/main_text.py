@@ -26,27 +26,25 @@ from tallyboard.llm.page_layout import layout_of
 # The classifier's weights, in the order of ``block_features``. They are what ``fit_block_weights``
 # learns, from no prior knowledge, on the pages of 2,000 generated sites.
 DEFAULT_WEIGHTS = {
-    "bias": -0.04,
-    "log_length": 0.39,
-    "link_share": -6.63,
-    "ends_sentence": -0.86,
-    "stock_phrase": -3.18,
-    "paragraph": 0.97,
-    "heading": 0.83,
-    "stray_headline": 1.24,
-    "item_or_cell": -1.52,
-    "in_suspect_phrase": -9.0,
-    "in_article": 6.4,
-    "beside_article": -4.99,
-    "in_densest_part": 3.59,
-    "beside_densest_part": -6.28,
-    "in_page_header": -5.58,
-    "byline": -11.51,
-    "in_side_box": -3.38,
-    "in_closing_side_box": -7.32,
-    "faintly_suspect": 0.56,
-    "likely_furniture": -11.25,
-    "strongly_suspect": -13.31,
+    "bias": -0.7,
+    "log_length": 0.49,
+    "link_share": -6.79,
+    "ends_sentence": -1.42,
+    "stock_phrase": -2.31,
+    "paragraph": 1.11,
+    "heading": 0.57,
+    "stray_headline": 0.32,
+    "item_or_cell": -1.81,
+    "in_suspect_phrase": -8.57,
+    "in_article": 6.5,
+    "beside_article": -6.13,
+    "in_densest_part": 4.13,
+    "beside_densest_part": -5.52,
+    "in_page_header": -3.8,
+    "byline": -11.32,
+    "faintly_suspect": 0.65,
+    "likely_furniture": -10.45,
+    "strongly_suspect": -12.98,
 }
 # The features that say in which part of the page the markup places a block.
 _PLACE = slice(list(DEFAULT_WEIGHTS).index("in_suspect_phrase"), None)
@@ -131,15 +129,14 @@ def block_features(page: Page) -> np.ndarray:
     """A row for each block, with a column for each weight."""
     layout, rows = layout_of(page), []
     core = layout.article | layout.densest
-    core_tags = {element.tag for element in core}
-    body = {e for e in core - layout.side_boxes if layout.suspicion[e] < Suspicion.LIKELY}
-    body_end = max((n for n, block in enumerate(page.blocks) if block.element in body), default=0)
+    lacks_headline = all(element.tag != "h1" for element in core)
     for number, block in enumerate(page.blocks):
         element, text = block.element, block.text
-        heading, headline = element.tag in HEADINGS, element.tag == "h1" and "h1" not in core_tags
+        heading, headline = element.tag in HEADINGS, element.tag == "h1" and lacks_headline
         in_core, in_header = element in core, element in layout.header
         ends_sentence = text[-1] in '.!?:"\u201d\u2026\u3002'
-        may_be_notice = len(text) <= _LONGEST_NOTICE and not (layout.article and element in body)
+        is_trusted = element in layout.article and not layout.suspicion[element]
+        may_be_notice = len(text) <= _LONGEST_NOTICE and not is_trusted
         is_label = len(text) < _LONGEST_BYLINE and not (heading or ends_sentence)
         rows += [
             1,
@@ -158,8 +155,6 @@ def block_features(page: Page) -> np.ndarray:
             bool(layout.densest) and not (in_core or headline),
             in_header and not in_core,
             in_header and in_core and is_label,
-            element in layout.side_boxes,
-            element in layout.side_boxes and number > body_end and "article" not in core_tags,
             *(layout.suspicion[element] == grade for grade in Suspicion if grade),
         ]
     return np.array(rows, dtype=float).reshape(-1, len(DEFAULT_WEIGHTS))

@@ -5,7 +5,7 @@ from collections import Counter
 from collections.abc import Iterable
 from typing import NamedTuple
 
-from tallyboard.llm.html_blocks import HEADINGS, Block, Element, Page, Purpose, Suspicion
+from tallyboard.llm.html_blocks import HEADINGS, Element, Page, Purpose, Suspicion
 
 # The wording of the headings over comments and teasers.
 _FURNITURE_HEADING = re.compile(
@@ -16,7 +16,6 @@ _FURNITURE_HEADING = re.compile(
 )
 # These never hold a whole page.
 _MARGINAL_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
-_LONGEST_SITE_NAME = 50
 
 
 class Layout(NamedTuple):
@@ -25,7 +24,6 @@ class Layout(NamedTuple):
     article: set[Element]
     densest: set[Element]
     header: set[Element]
-    side_boxes: set[Element]
     suspicion: dict[Element | None, Suspicion]
 
 
@@ -33,15 +31,13 @@ def layout_of(page: Page) -> Layout:
     """A page's parts. Where no markup names the article, the densest part stands in."""
     around_main = _ancestors(element for element in page.elements if element.tag == "main")
     around_headline = _ancestors(element.parent for element in page.elements if element.tag == "h1")
-    suspicion = _inherited_suspicion(page, around_main)
+    suspicion = _inherited_suspicion(page, around_main, around_headline)
     furniture = {element for element in page.elements if suspicion[element] >= Suspicion.LIKELY}
-    prose = _totals(page, furniture)
     headers = {element for element in page.elements if element.purpose is Purpose.HEADER}
-    articles = _articles(page, furniture, prose, around_headline)
+    articles = _articles(page, furniture, around_headline)
     densest = set() if articles else _densest_part(page, furniture)
-    parts = [_descendants(page, roots) for roots in (articles, densest, headers - around_main)]
-    boxes = _side_boxes(page, (parts[0] | parts[1]) - furniture, prose)
-    return Layout(*parts, _descendants(page, boxes), suspicion)
+    parts = articles, densest, headers - around_main
+    return Layout(*(_descendants(page, roots) for roots in parts), suspicion)
 
 
 def _descendants(page: Page, roots: set[Element]) -> set[Element]:
@@ -76,14 +72,21 @@ def _opening_headings(page: Page) -> dict[Element, str]:
     return headings
 
 
-def _inherited_suspicion(page: Page, around_main: set[Element]) -> dict[Element | None, Suspicion]:
-    """The most that the markup or opening heading of an element, or of one around it, suggests."""
+def _inherited_suspicion(
+    page: Page, around_main: set[Element], around_headline: set[Element]
+) -> dict[Element | None, Suspicion]:
+    """The most that the markup or opening heading of an element, or of one around it, suggests.
+
+    Suspicion lapses for what wraps the article, and for an anchor among the article's own text.
+    """
     own = {element: element.suspicion for element in page.elements if element.suspicion}
+    cleared = around_main | _anchors_within_text(page)
     for element, heading in _opening_headings(page).items():
         if _FURNITURE_HEADING.fullmatch(heading):
             own[element] = Suspicion.STRONG
-    marked = {element for element in own if own[element] >= Suspicion.LIKELY} - around_main
-    cleared = around_main | _wrappers(page, marked, own.keys() - around_main)
+            cleared -= {element} - around_main
+    marked = {element for element in own if own[element] >= Suspicion.LIKELY} - cleared
+    cleared |= _wrappers(page, marked, around_headline)
     inherited = {None: Suspicion.NONE}
     for element in page.elements:
         grade = Suspicion.NONE if element in cleared else own.get(element, Suspicion.NONE)
@@ -91,61 +94,40 @@ def _inherited_suspicion(page: Page, around_main: set[Element]) -> dict[Element
     return inherited
 
 
-def _wrappers(page: Page, marked: set[Element], suspects: set[Element]) -> set[Element]:
-    """The suspects that hold the article itself, as a form around a whole page does.
-
-    Such an element has more text of its own than the page has outside all marked ones. It also
-    holds the title, unless it is a form with most of the page in it.
-    """
-    own = _totals(page, marked)
-    outside = {e: own[None] if e in marked else own[None] - own[e] for e in suspects}
-    margins = _descendants(page, {e for e in suspects if e.tag in _MARGINAL_TAGS})
-    large = {e for e in suspects - margins if own[e] > max(outside[e], _LONGEST_SITE_NAME)}
-    if not large:
-        return set()
-    within, whole = _descendants(page, large), _totals(page, set())
-    titles = [
-        block.element
-        for block in page.blocks
-        if block.element.tag in HEADINGS and block.element not in margins
-        if not _FURNITURE_HEADING.fullmatch(block.text)
-        # The site's name is a heading too, but it has hardly any text beside it.
-        if block.element in within or _heads_text(block, whole)
-    ]
-    around_title = _ancestors([min(titles, key=lambda title: title.tag, default=None)])
-    forms = {e for e in large if e.tag == "form" and not titles and 2 * whole[e] > whole[None]}
-    return _ancestors(large & around_title | forms)
-
+def _anchors_within_text(page: Page) -> set[Element]:
+    """Anchored headings, and anchored sections in an article or beside unsuspected text."""
+    texts = {block.element for block in page.blocks}
+    texts.update(element for element in page.elements if element.tag == "section")
+    kinds = Counter((e.parent, e.tag) for e in texts if e.suspicion < Suspicion.LIKELY)
+    # A single division with text may well be the whole article, and not one of its paragraphs.
+    homes = {parent for (parent, tag), count in kinds.items() if tag != "div" or count > 1}
+    homes.update(element for element in page.elements if element.tag == "article")
+    anchored = (element for element in page.elements if element.purpose is Purpose.ANCHORED)
+    return {e for e in anchored if e.tag in HEADINGS or e.parent in homes}
 
-def _heads_text(heading: Block, sizes: Counter[Element | None]) -> bool:
-    """Whether a heading stands in an article, or over more text than its own."""
-    parent = heading.element.parent
-    if parent.purpose is Purpose.HEADER:
-        return parent.parent.purpose is Purpose.ARTICLE
-    return parent.purpose is Purpose.ARTICLE or sizes[parent] > 2 * len(heading.text)
 
+def _wrappers(page: Page, marked: set[Element], around_headline: set[Element]) -> set[Element]:
+    """The elements that hold the article itself, whatever their markup says.
 
-def _side_boxes(page: Page, core: set[Element], prose: Counter[Element | None]) -> set[Element]:
-    """Divisions inside the article that have markup of their own, no heading and little text."""
-    of_kind: Counter[object] = Counter()
-    for element in core:
-        of_kind[_kind(element)] += prose[element]
-    most, titled = max(of_kind.values(), default=0), _opening_headings(page)
-    return {
-        element
-        for element in core
-        if element.tag == "div" and element.attributes and element.purpose is Purpose.UNKNOWN
-        if element.parent in core and element not in titled and 2 * of_kind[_kind(element)] < most
-    }
-
-
-def _articles(
-    page: Page,
-    furniture: set[Element],
-    prose: Counter[Element | None],
-    around_headline: set[Element],
-) -> set[Element]:
+    One with the headline and most of the text does. So may a frame, such as a form around a whole
+    page, if it has a heading and clearly more text than lies outside all marked elements. Where no
+    text lies there at all, the frames and articles with most of the page's text do.
+    """
+    whole, own = _totals(page, set()), _totals(page, marked)
+    large = {element for element in marked if 2 * whole[element] > whole[None]}
+    inner = {element for element in marked if element.tag not in _MARGINAL_TAGS}
+    frames = {e for e in inner if e.purpose is Purpose.FRAME and own[e] > 3 * own[None]}
+    titled = _ancestors(block.element for block in page.blocks if block.element.tag in HEADINGS)
+    wrappers = (large & around_headline) | (frames & titled)
+    if not own[None]:
+        around_article = _ancestors(e for e in page.elements if e.tag == "article")
+        wrappers |= large & (frames | (inner & around_article))
+    return wrappers
+
+
+def _articles(page: Page, furniture: set[Element], around_headline: set[Element]) -> set[Element]:
     """The elements that markup names as the article, but for teasers with little of the text."""
+    prose = _totals(page, furniture)
     named = [
         element
         for element in page.elements

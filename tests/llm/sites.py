@@ -16,6 +16,8 @@ PARTS = {
     "comments": ("section", "comments comment-list disqus_thread replies kommentare comentarios"),
     "form": ("form", "newsletter signup-box subscribe search login-form"),
 }
+# Even a site that names its article leaves some of these unnamed.
+OUTER_PARTS = {"header", "sidebar", "footer", "notice"}
 SUBJECTS = """method history results discussion side-effects related-work binary-search cookies
     legal-status social-life market-share advertising menu-design rail-travel""".split()
 WRAPPERS = ["form", 'div class="content-sidebar-wrap"', 'div class="has-sidebar"', "div id=page"]
@@ -53,7 +55,7 @@ class _Site:
         closing = self.some(0.4, self.related) + self.some(0.5, self.comments)
         if self.style in ("opaque", "bare") and self.chance(0.6):
             body = self.some(0.5, self.links) + body + self.some(0.7, self.links)
-        elif self.style != "bare" and self.chance(0.4):
+        elif self.style in ("tags", "names") and self.chance(0.4):
             return _within("main", body + closing)
         if self.style in ("tags", "names") and self.chance(0.3):
             return self.part("article", body + closing)
@@ -165,7 +167,8 @@ class _Site:
             "opaque": f'div class="x{self.random.randrange(999)}"',
             "bare": "div",
         }
-        return _within(openings[self.style], content)
+        is_unnamed = kind in OUTER_PARTS and self.chance(0.3)
+        return _within("div" if is_unnamed else openings[self.style], content)
 
     def kept(self, text: str) -> str:
         self.wanted.append(text)

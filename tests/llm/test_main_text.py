@@ -131,8 +131,12 @@ PAGES = {
     ),
     "unknown names within and after the text": (
         f"<main><h1>Title</h1>{BODY}<div class=huomio><p>{OTHER}</div>{BODY}"
-        f"<div class=keskustelu><p>{ONE}</div></main>",
-        f"Title {TEXT} {OTHER} {TEXT}",
+        "<div class=highlight><pre>x = 1</pre></div></main>",
+        f"Title {TEXT} {OTHER} {TEXT} x = 1",
+    ),
+    "a marked wrapper of the only article": (
+        f"<div class='wrap sidebar-right'><article class=share-ready><h2>Title</h2>{BODY}",
+        f"Title {TEXT}",
     ),
     "comments with a title, longer than the article": (
         f"<div><h2>Title</h2>{BODY}</div><div id=comments><h2>Your views</h2><p>{OTHER * 9}</div>",
@@ -150,6 +154,29 @@ def test_main_text(name):
     assert main_text(html, WEIGHTS) == expected
 
 
+@pytest.mark.parametrize(
+    "container", ["article", "main", "div id=content", "div class=post", "div class=text", "div"]
+)
+def test_named_furniture_goes_even_where_it_outweighs_the_article(container):
+    bodies = [["Short one."], [ONE, "Yes", TWO], [ONE[:-1], "No"], [ONE, "All rights reserved."]]
+    names = ["advert", "notice", "promo-free-trial", "cookie-law-info", "share"]
+    within = [f"<p class={name}>{OTHER[:-1]}</p>" for name in names]
+    within += [f"<div class=related><h3>Read on</h3><p>{OTHER}</div>", f"<form><p>{OTHER}</form>"]
+    after = [
+        f"<section class=comments><h2>What readers say</h2>{f'<p>{OTHER}' * 9}</section>",
+        f"<section id=discussion>{f'<div><b>Ann</b><p>{OTHER}</div>' * 5}</section>",
+        f"<div class=sidebar><h3>About</h3><p>{OTHER}</div><section id=related>{OTHER}</section>",
+    ]
+    for (first, *rest), inside, behind, title in product(bodies, within, after, ["h1", "h2", ""]):
+        body = f"<{title}>Title</{title}>" * bool(title) + f"<p>{first}</p>{inside}"
+        body += "".join(f"<p>{line}</p>" for line in rest)
+        html = (
+            f"<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header>"
+            f"<{container}>{body}</{container.split()[0]}>{behind}<footer>{OTHER}</footer>"
+        )
+        assert main_text(html, WEIGHTS) == " ".join(["Title"] * bool(title) + [first, *rest]), html
+
+
 def test_the_default_weights_are_those_fitted_on_made_up_sites(spark):
     examples = spark.createDataFrame(map(made_up_page, range(2000)), "html string, text string")
     fitted = fit_block_weights(examples, prior=dict.fromkeys(DEFAULT_WEIGHTS, 0.0))
