@@ -26,6 +26,7 @@ from tallyboard.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
+WHOLE_BYTES = 128 << 20
 GAP_COLUMNS = ("archive", "offset", "length", "damage", "unpacked_offset", "unpacked_length")
 _SPANS = """archive string, offset long, length long, damage string, fields map<string,string>,
     http_header string, payload binary, unpacked_offset long, unpacked_length long"""
@@ -69,7 +70,7 @@ def write_archives(
         list(pool.map(folder.move, written, (name[:-3] + "warc.gz" for name in written)))
 
 
-def scan_archives(spark: SparkSession, path: str, whole_bytes: int = 128 << 20) -> DataFrame:
+def scan_archives(spark: SparkSession, path: str, whole_bytes: int = WHOLE_BYTES) -> DataFrame:
     """A row for each record of the archives below ``path``, and for each gap between valid ones.
 
     Files may be plain, gzipped by record or gzipped whole. A gap has its ``damage`` and no fields.
@@ -97,14 +98,18 @@ def scan_archives(spark: SparkSession, path: str, whole_bytes: int = 128 << 20)
 
 
 def read_archives(
-    spark: SparkSession, path: str, quarantine: str, payloads: bool = True
+    spark: SparkSession,
+    path: str,
+    quarantine: str,
+    payloads: bool = True,
+    whole_bytes: int = WHOLE_BYTES,
 ) -> DataFrame:
     """The valid records of ``scan_archives``. The gaps are logged in the new folder ``quarantine``.
 
     The archives are read once and never changed, so a gap's bytes stay where the log says. Without
     ``payloads``, only their sizes and digests are kept.
     """
-    spans = scan_archives(spark, path)
+    spans = scan_archives(spark, path, whole_bytes)
     spans = materialize(spans if payloads else spans.drop("payload", "http_header", "fields"))
     gaps = spans.where(F.isnotnull("damage")).select(*GAP_COLUMNS)
     gaps.write.parquet(quarantine)
