@@ -210,16 +210,14 @@ def _train(network: WindowNetwork, state: np.ndarray, dealt: DataFrame, seed: in
     # A shard is small but dear, so Spark must not merge partitions by their size.
     shards = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
     mean = Summarizer.mean(array_to_vector("state"), F.col("n_masked"))
-    averaged = (
+    averaged = materialize_and_release(
         shards.where("length(tokens) > 0")
         .groupBy("shard")
         .applyInArrow(train, _STATE)
         .groupBy("start")
         .agg(vector_to_array(mean, "float32").alias("state"))
-        .toArrow()
-        .sort_by("start")
     )
-    values = averaged["state"].combine_chunks().flatten().to_numpy()
+    values = averaged.toArrow().sort_by("start")["state"].combine_chunks().flatten().to_numpy()
     return values.reshape(state.shape) if len(values) else state
 
 

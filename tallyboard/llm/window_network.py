@@ -6,6 +6,7 @@ softmaxes. All weights lie in one flat vector, which is what Spark broadcasts an
 """
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -13,6 +14,9 @@ import numpy as np
 
 from tallyboard.llm import arrays
 
+# Sums of exponentials of scores within this bound neither overflow nor vanish.
+_SAFE_SCORE = 60
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -28,8 +32,8 @@ class _Layers(NamedTuple):
     embeddings: np.ndarray
     hidden: np.ndarray
     hidden_bias: np.ndarray
+    # The last column is the bias, which a hidden unit that is always 1 multiplies.
     output: np.ndarray
-    output_bias: np.ndarray
 
 
 class WindowNetwork:
@@ -51,8 +55,7 @@ class WindowNetwork:
             (len(counts) + 1, shape.embedding),
             (2 * shape.radius * shape.embedding, shape.hidden),
             (shape.hidden,),
-            (outputs, shape.hidden),
-            (outputs,),
+            (outputs, shape.hidden + 1),
         )
         self._layer_offsets = arrays.offsets_of([np.prod(layer) for layer in self._shapes])
 
@@ -63,7 +66,7 @@ class WindowNetwork:
         layers.embeddings[:] = random.normal(0, 0.1, layers.embeddings.shape)
         layers.hidden[:] = random.normal(0, len(layers.hidden) ** -0.5, layers.hidden.shape)
         class_counts = arrays.sums(self._counts, self._class_offsets)
-        layers.output_bias[:] = np.log(np.append(self._counts, class_counts))
+        layers.output[:, -1] = np.log(np.append(self._counts, class_counts))
         return weights
 
     def log_probabilities(
@@ -82,32 +85,24 @@ class WindowNetwork:
         contexts, targets = contexts.take(order, axis=0), targets[order]
         classes = self._class_of[targets]
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.maximum(inputs @ layers.hidden + layers.hidden_bias, 0)
+        hidden = np.ones((len(targets), self.shape.hidden + 1), weights.dtype)
+        np.maximum(inputs @ layers.hidden + layers.hidden_bias, 0, out=hidden[:, :-1])
 
-        choices = [(slice(None), slice(self.padding, None), classes)]
-        for start, stop in pairwise(offsets.tolist()):
-            first, end = self._class_offsets[classes[start] : classes[start] + 2].tolist()
-            if end - first > 1:
-                choices.append((slice(start, stop), slice(first, end), targets[start:stop] - first))
         slopes = None if gradient is None else self._layers(gradient)
-        logs, back = np.zeros(len(targets)), np.zeros_like(hidden)
-        for rows, units, wanted in choices:
-            scores = layers.output[units] @ hidden[rows].T
-            scores += layers.output_bias[units, None]
-            scores -= scores.max(axis=0)
-            right = wanted, np.arange(len(wanted))
-            chosen = scores[right]
-            totals = np.exp(scores, out=scores).sum(axis=0)
-            logs[order[rows]] += chosen - np.log(totals)
-            if slopes is not None:
-                scores /= totals
-                scores[right] -= 1
-                slopes.output[units] += scores @ hidden[rows]
-                slopes.output_bias[units] += scores.sum(axis=1)
-                back[rows] += scores.T @ layers.output[units]
+        softmax = partial(_softmax, hidden, layers.output, slopes and slopes.output)
+        all_classes = [(slice(0, len(targets)), slice(self.padding, len(layers.output)))]
+        of_class, class_back = softmax(all_classes, classes)
+        bounds, present = self._class_offsets.tolist(), classes[offsets[:-1]].tolist()
+        own_classes = [
+            (slice(*rows), slice(*bounds[number : number + 2]))
+            for rows, number in zip(pairwise(offsets.tolist()), present, strict=True)
+        ]
+        of_token, token_back = softmax(own_classes, targets - self._class_offsets[classes])
+        logs = np.empty(len(targets))
+        logs[order] = of_class + of_token
 
         if slopes is not None:
-            back *= hidden > 0
+            back = ((class_back + token_back) * (hidden > 0))[:, :-1]
             slopes.hidden[:] += inputs.T @ back
             slopes.hidden_bias[:] += back.sum(axis=0)
             cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
@@ -117,3 +112,41 @@ class WindowNetwork:
     def _layers(self, weights: np.ndarray) -> _Layers:
         parts = zip(pairwise(self._layer_offsets), self._shapes, strict=True)
         return _Layers(*(weights[start:stop].reshape(shape) for (start, stop), shape in parts))
+
+
+def _softmax(
+    hidden: np.ndarray,
+    output: np.ndarray,
+    output_slopes: np.ndarray | None,
+    choices: list[tuple[slice, slice]],
+    wanted: np.ndarray,
+) -> tuple[np.ndarray, np.ndarray | None]:
+    """The log-probability of each row's ``wanted`` unit, and the slopes of the hidden units.
+
+    ``choices`` pairs successive ranges of rows with the output units that they choose among. All
+    their scores lie end to end in one array, so that only the matrix products need a loop.
+    """
+    shapes = [(rows.stop - rows.start, units.stop - units.start) for rows, units in choices]
+    heights, widths = np.transpose(shapes)
+    offsets = arrays.offsets_of(np.repeat(widths, heights))
+    scores, starts = np.empty(offsets[-1], hidden.dtype), offsets[:-1]
+    blocks = []
+    for (rows, units), shape in zip(choices, shapes, strict=True):
+        blocks.append(scores[offsets[rows.start] : offsets[rows.stop]].reshape(shape))
+        np.dot(hidden[rows], output[units].T, out=blocks[-1])
+    if max(scores.max(), -scores.min()) > _SAFE_SCORE:
+        scores -= np.repeat(np.maximum.reduceat(scores, starts), np.diff(offsets))
+    chosen = scores[starts + wanted]
+    totals = np.add.reduceat(np.exp(scores, out=scores), starts)
+    logs = chosen - np.log(totals)
+    if output_slopes is None:
+        return logs, None
+
+    # These are the slopes of the scores times their row's total, which is divided out afterwards.
+    scores[starts + wanted] -= totals
+    scaled, back = hidden / totals[:, None], np.empty_like(hidden)
+    for (rows, units), block in zip(choices, blocks, strict=True):
+        output_slopes[units] += np.dot(block.T, scaled[rows])
+        np.dot(block, output[units], out=back[rows])
+    back /= totals[:, None]
+    return logs, back

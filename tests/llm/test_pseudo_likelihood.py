@@ -26,16 +26,13 @@ def counting(seed: int, length: int = 200) -> list[str]:
 
 def plain_log_probability(network, weights, context: list[int], target: int) -> float:
     """The network's forward pass for one word, in plain loops."""
-    embeddings, hidden, hidden_bias, output, bias = (w.tolist() for w in network._layers(weights))
+    embeddings, hidden, hidden_bias, output = (layer.tolist() for layer in network._layers(weights))
     inputs = [value for token in context for value in embeddings[token]]
     units = [
         max(0, offset + sum(x * row[unit] for x, row in zip(inputs, hidden, strict=True)))
         for unit, offset in enumerate(hidden_bias)
     ]
-    odds = [
-        exp(offset + sum(x * w for x, w in zip(units, row, strict=True)))
-        for row, offset in zip(output, bias, strict=True)
-    ]
+    odds = [exp(sum(x * w for x, w in zip([*units, 1], row, strict=True))) for row in output]
     classes, of_classes = network._class_of.tolist(), odds[network.padding :]
     rivals = sum(odds[token] for token, own in enumerate(classes) if own == classes[target])
     return log(of_classes[classes[target]] / sum(of_classes) * odds[target] / rivals)
@@ -47,8 +44,9 @@ def network():
     return network, np.random.default_rng(1).normal(size=len(network.initial_weights(0)))
 
 
-def test_probabilities_add_up_to_one(network):
-    network, weights = network
+@pytest.mark.parametrize("scale", [1, 100])
+def test_probabilities_add_up_to_one(network, scale):
+    network, weights = network[0], scale * network[1]
     logs = network.log_probabilities(weights, np.tile([8, 0, 3, 7], (8, 1)), np.arange(8)[::-1])
     assert np.exp(logs).sum() == pytest.approx(1)
 
