@@ -1,11 +1,12 @@
 """A vocabulary that grows with its corpus, and coding texts by it.
 
-The vocabulary is a Spark table. Texts are split into words once, a block of a few megabytes at a
+The vocabulary is a Spark table. Texts are split into words once, a block of some megabytes at a
 time, and only the distinct words of each block are joined to that table.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +26,8 @@ _FREQUENT_ONE_IN = 50_000
 _CLASSES_PER_DOUBLING = 4
 # Wide enough for all frequent words and all classes.
 _TOKEN = np.dtype(np.uint16)
+# The larger a block, the smaller the share of its words that are distinct and become rows.
+_BATCHES_IN_A_BLOCK = 8
 _WORD_END = 0x20
 _SPELLING_PRIOR = 10.0
 _BLOCKS = "block long, key binary, places binary, place int, word binary, count long, texts long"
@@ -38,6 +41,17 @@ class Blocks(NamedTuple):
     words: DataFrame
 
 
+class _Tally(NamedTuple):
+    """A batch of texts as ``ids`` of words, and how often and in how many texts each occurs."""
+
+    keys: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
+    vocabulary: pa.Array
+    counts: np.ndarray
+    texts: np.ndarray
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """The ``entries`` give each known ``word`` a ``token`` and its ``log_share`` of that token.
@@ -119,24 +133,38 @@ def tokens_of(coded: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    for block, batch in enumerate(batches, start=TaskContext.get().partitionId() << 32):
-        words = Words(batch["text"], ALPHANUMERIC)
-        size = len(words.vocabulary)
-        uses = np.sort(arrays.owners_of(words.counts) * size + words.ids)
-        yield {
-            "block": np.full(len(batch), block),
-            "key": batch["key"],
-            "places": _packed(words.ids.astype(np.min_scalar_type(size)), words.offsets),
-        }
+    blocks = batched(map(_tally, batches), _BATCHES_IN_A_BLOCK)
+    for block, tallies in enumerate(blocks, start=TaskContext.get().partitionId() << 32):
+        merged = pa.concat_arrays([tally.vocabulary for tally in tallies]).dictionary_encode()
+        size = len(merged.dictionary)
+        ends = np.cumsum([len(tally.vocabulary) for tally in tallies])
+        renumbered = np.split(merged.indices.to_numpy().astype(np.min_scalar_type(size)), ends[:-1])
+        counts, texts = np.zeros((2, size), np.int64)
+        for tally, places in zip(tallies, renumbered, strict=True):
+            counts[places] += tally.counts
+            texts[places] += tally.texts
+            yield {
+                "block": np.full(len(tally.keys), block),
+                "key": tally.keys,
+                "places": _packed(places[tally.ids], tally.offsets),
+            }
         yield {
             "block": np.full(size, block),
             "place": np.arange(size),
-            "word": words.vocabulary,
-            "count": np.bincount(words.ids),
-            "texts": np.bincount(uses[arrays.run_offsets(uses)[:-1]] % size),
+            "word": merged.dictionary,
+            "count": counts,
+            "texts": texts,
         }
 
 
+def _tally(batch: pa.RecordBatch) -> _Tally:
+    words = Words(batch["text"], ALPHANUMERIC)
+    size = len(words.vocabulary)
+    uses = np.sort(arrays.owners_of(words.counts) * size + words.ids)
+    counts, texts = np.bincount(words.ids), np.bincount(uses[arrays.run_offsets(uses)[:-1]] % size)
+    return _Tally(batch["key"], words.ids, words.offsets, words.vocabulary, counts, texts)
+
+
 def _code_block(next_byte_logs: np.ndarray, texts: pa.Table, words: pa.Table) -> pa.Table:
     places, offsets = _unpacked(texts["places"].combine_chunks(), np.min_scalar_type(len(words)))
     tokens = words["token"].fill_null(0).to_numpy().astype(_TOKEN)

@@ -5,17 +5,16 @@ the sum, over all of its words, of the log-probability that the model gives each
 vocabulary and the weights are learned from the whole corpus.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +26,12 @@ from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _LEARNING_RATE = 0.1
 _STEP_WORDS = 2048
-_SCORED_AT_ONCE = 8192
+_SCORED_AT_ONCE = 2048
+_UPDATED_AT_ONCE = 1 << 15
 _WEIGHTS_IN_A_ROW = 4096
 _BATCH_WORDS = 1 << 19
 _SHARD_WORDS = 1 << 19
-_STATE = "start long, state array<float>, n_masked double"
+_STATE = "start long, state binary, n_masked long"
 _SCORES = "n_words long, pseudo_log_likelihood double, pseudo_perplexity double"
 
 
@@ -105,19 +105,25 @@ class _Examples:
 
     def __init__(self, network: WindowNetwork, coded: pa.RecordBatch):
         tokens, self.offsets = tokens_of(coded)
-        self.targets, self.counts = tokens.astype(np.int64), np.diff(self.offsets)
-        radius = network.shape.radius
-        self._places = np.arange(len(tokens)) + radius * (arrays.owners_of(self.counts) + 1)
-        self._padded = np.full(len(tokens) + radius * (len(coded) + 1), network.padding)
-        self._padded[self._places] = self.targets
-        self._around = np.delete(np.arange(-radius, radius + 1), radius)
+        self.counts, self._radius = np.diff(self.offsets), network.shape.radius
+        self._starts = np.arange(len(tokens)) + self._radius * arrays.owners_of(self.counts)
+        size = len(tokens) + self._radius * (len(coded) + 1)
+        self._padded = np.full(size, network.padding, tokens.dtype)
+        self._padded[self._radius :][self._starts] = tokens
 
     def __len__(self) -> int:
-        return len(self.targets)
+        return len(self._starts)
 
-    def masked(self, chosen: np.ndarray | slice) -> tuple[np.ndarray, np.ndarray]:
+    def shuffle(self, random: np.random.Generator) -> None:
+        """Put the words in a random order. Each keeps its neighbours."""
+        random.shuffle(self._starts)
+
+    def masked(self, chosen: slice) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours of the chosen words, and the words themselves."""
-        return self._padded.take(self._places[chosen, None] + self._around), self.targets[chosen]
+        radius = self._radius
+        shifts = np.array([radius, *range(radius), *range(radius + 1, 2 * radius + 1)])
+        windows = self._padded.take(shifts[:, None] + self._starts[chosen])
+        return windows[1:].T, windows[0]
 
 
 def _bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,8 +154,12 @@ def _fit(
     state = np.stack((weights, np.ones_like(weights)))
     shards_per_stage = ceil((lexicon.token_counts.sum() + 1) / _SHARD_WORDS / stages)
     dealt = _in_shards(coded, stages * shards_per_stage)
+    # A shard is small but dear, so Spark must neither merge partitions by size nor hash them.
+    partitions = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = min(partitions, shards_per_stage), F.expr(f"int(shard DIV {stages})")
     for stage in range(stages):
-        state = _train(network, state, dealt.where(F.col("shard") % stages == stage), seed)
+        shards = dealt.where(f"shard % {stages} = {stage} AND length(tokens) > 0")
+        state = _train(network, state, shards.repartitionById(*spread), seed)
     return MaskedModel(lexicon, network, state[0]), coded
 
 
@@ -198,27 +208,45 @@ def _score(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[Col
         }
 
 
-def _train(network: WindowNetwork, state: np.ndarray, dealt: DataFrame, seed: int) -> np.ndarray:
-    """The mean of the states that the shards lead to, by the number of words in each."""
-    spark = dealt.sparkSession
-    shared, schema = spark.sparkContext.broadcast((network, state)), frames.arrow_schema(_STATE)
-
-    def train(shard: pa.Table) -> pa.Table:
-        with frames.returning_memory():
-            return pa.table(frames.batch_of(schema, _train_copy(*shared.value, shard, seed)))
-
-    # A shard is small but dear, so Spark must not merge partitions by their size.
-    shards = dealt.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "shard")
-    mean = Summarizer.mean(array_to_vector("state"), F.col("n_masked"))
-    averaged = materialize_and_release(
-        shards.where("length(tokens) > 0")
-        .groupBy("shard")
-        .applyInArrow(train, _STATE)
-        .groupBy("start")
-        .agg(vector_to_array(mean, "float32").alias("state"))
+def _train(network: WindowNetwork, state: np.ndarray, shards: DataFrame, seed: int) -> np.ndarray:
+    """The mean of the states that the shards lead to, by the number of words in each.
+
+    A task averages its own shards first, so it sends one state however many it has trained.
+    """
+    shared = shards.sparkSession.sparkContext.broadcast((network, state))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _mean(_train_copy(*shared.value, shard, seed) for shard in _whole_shards(batches))
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return _mean(batch.to_pydict() for batch in batches)
+
+    trained = frames.map_batches(shards.sortWithinPartitions("shard"), train, _STATE)
+    merged = frames.map_batches(trained.repartition("start"), merge, _STATE)
+    rows = materialize_and_release(merged).toArrow().sort_by("start")["state"].to_pylist()
+    return np.frombuffer(b"".join(rows), state.dtype).reshape(state.shape) if rows else state
+
+
+def _whole_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    runs = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(arrays.run_offsets(batch["shard"].to_numpy()))
     )
-    values = averaged.toArrow().sort_by("start")["state"].combine_chunks().flatten().to_numpy()
-    return values.reshape(state.shape) if len(values) else state
+    for _, shard in groupby(runs, lambda run: run["shard"][0].as_py()):
+        yield pa.Table.from_batches(shard)
+
+
+def _mean(states: Iterable[Columns]) -> Iterator[Columns]:
+    """For each ``start``, the mean of its rows of weights by their ``n_masked``."""
+    sums, counts = {}, Counter()
+    for rows in states:
+        for start, state, count in zip(rows["start"], rows["state"], rows["n_masked"], strict=True):
+            sums[start] = sums.get(start, 0) + np.frombuffer(state, np.float32) * np.float64(count)
+            counts[start] += count
+    if counts:
+        means = [(sums[start] / counts[start]).astype(np.float32).tobytes() for start in counts]
+        yield {"start": list(counts), "state": means, "n_masked": list(counts.values())}
 
 
 def _train_copy(network: WindowNetwork, initial: np.ndarray, shard: pa.Table, seed: int) -> Columns:
@@ -226,19 +254,21 @@ def _train_copy(network: WindowNetwork, initial: np.ndarray, shard: pa.Table, se
     shard = shard.sort_by("key").combine_chunks()
     (texts,) = shard.take(arrays.owners_of(shard["copies"].to_numpy())).to_batches()
     examples, state = _Examples(network, texts), initial.copy()
-    (weights, squares), (gradient, spare) = state, np.empty_like(state)
-    masked = np.random.default_rng([seed, len(examples)]).permutation(len(examples))
-    for start in range(0, len(masked), _STEP_WORDS):
-        gradient.fill(0)
-        contexts, targets = examples.masked(masked[start : start + _STEP_WORDS])
-        network.log_probabilities(weights, contexts, targets, gradient)
-        squares += np.square(gradient, out=spare)
-        gradient *= _LEARNING_RATE
-        gradient /= np.sqrt(squares, out=spare)
-        weights -= gradient
-    starts = np.arange(0, state.size, _WEIGHTS_IN_A_ROW)
-    return {
-        "start": starts,
-        "state": arrays.lists_of(np.diff(starts, append=state.size), state.ravel()),
-        "n_masked": np.full(len(starts), float(len(masked))),
-    }
+    examples.shuffle(np.random.default_rng([seed, len(examples)]))
+    gradient = np.zeros_like(state[0])
+    # The update goes over the weights in pieces that stay in the processor's cache.
+    count = ceil(len(gradient) / _UPDATED_AT_ONCE)
+    pieces = list(zip(*(np.array_split(row, count) for row in (*state, gradient)), strict=True))
+    for start in range(0, len(examples), _STEP_WORDS):
+        contexts, targets = examples.masked(slice(start, start + _STEP_WORDS))
+        network.log_probabilities(state[0], contexts, targets, gradient)
+        for weights, squares, slopes in pieces:
+            spare = np.square(slopes)
+            squares += spare
+            slopes *= _LEARNING_RATE
+            slopes /= np.sqrt(squares, out=spare)
+            weights -= slopes
+            slopes.fill(0)
+    starts = range(0, state.size, _WEIGHTS_IN_A_ROW)
+    rows = np.split(state.ravel(), starts[1:])
+    return {"start": starts, "state": rows, "n_masked": [len(examples)] * len(rows)}

@@ -3,6 +3,9 @@
 The embeddings of the neighbours feed one hidden layer. The output is factored into a class and a
 token within the class (Goodman, 2001), so its probabilities are exact but need only two small
 softmaxes. All weights lie in one flat vector, which is what Spark broadcasts and averages.
+
+Activations have a row for each unit and a column for each example. The layers are narrow, so this
+is the layout in which NumPy's inner loops are long.
 """
 
 from dataclasses import dataclass
@@ -14,8 +17,8 @@ import numpy as np
 
 from tallyboard.llm import arrays
 
-# Sums of exponentials of scores within this bound neither overflow nor vanish.
-_SAFE_SCORE = 60
+# A sum of exponentials within this factor of 1 has neither overflowed nor lost its precision.
+_SAFE_TOTAL = 1e26
 
 
 @dataclass(frozen=True)
@@ -49,7 +52,8 @@ class WindowNetwork:
         mass = np.sqrt(self._counts[1:])
         shares = (np.cumsum(mass) - mass) / max(mass.sum(), 1)
         self._class_offsets = arrays.run_offsets(np.append(-1, shares * (shape.classes - 1) // 1))
-        self._class_of = arrays.owners_of(np.diff(self._class_offsets))
+        class_of = arrays.owners_of(np.diff(self._class_offsets))
+        self._class_of = class_of.astype(np.min_scalar_type(shape.classes))
         outputs = len(counts) + len(self._class_offsets) - 1
         self._shapes = _Layers(
             (len(counts) + 1, shape.embedding),
@@ -57,7 +61,7 @@ class WindowNetwork:
             (shape.hidden,),
             (outputs, shape.hidden + 1),
         )
-        self._layer_offsets = arrays.offsets_of([np.prod(layer) for layer in self._shapes])
+        self._layer_offsets = arrays.offsets_of(list(map(np.prod, self._shapes))).tolist()
 
     def initial_weights(self, seed: int) -> np.ndarray:
         """Weights that predict each token by its corpus frequency, whatever the context."""
@@ -78,35 +82,36 @@ class WindowNetwork:
     ) -> np.ndarray:
         """The log-probability of each target given its row of neighbours.
 
-        The gradient of minus their sum is added to ``gradient``, if that is given.
+        The gradient of minus their sum is written to ``gradient``, if given, which must be zero.
         """
         layers = self._layers(weights)
-        order, offsets = arrays.grouped(self._class_of[targets])
-        contexts, targets = contexts.take(order, axis=0), targets[order]
-        classes = self._class_of[targets]
+        order = np.argsort(self._class_of.take(targets), kind="stable")
+        contexts, targets = contexts.take(order, axis=0).astype(np.intp), targets.take(order)
+        classes = self._class_of.take(targets).astype(np.intp)
         inputs = layers.embeddings.take(contexts, axis=0).reshape(len(targets), -1)
-        hidden = np.ones((len(targets), self.shape.hidden + 1), weights.dtype)
-        np.maximum(inputs @ layers.hidden + layers.hidden_bias, 0, out=hidden[:, :-1])
+        hidden = np.empty((self.shape.hidden + 1, len(targets)), weights.dtype)
+        units = np.matmul(layers.hidden.T, inputs.T, out=hidden[:-1])
+        units += layers.hidden_bias[:, None]
+        is_active = units > 0
+        units *= is_active
+        hidden[-1] = 1
 
         slopes = None if gradient is None else self._layers(gradient)
         softmax = partial(_softmax, hidden, layers.output, slopes and slopes.output)
-        all_classes = [(slice(0, len(targets)), slice(self.padding, len(layers.output)))]
-        of_class, class_back = softmax(all_classes, classes)
-        bounds, present = self._class_offsets.tolist(), classes[offsets[:-1]].tolist()
-        own_classes = [
-            (slice(*rows), slice(*bounds[number : number + 2]))
-            for rows, number in zip(pairwise(offsets.tolist()), present, strict=True)
-        ]
-        of_token, token_back = softmax(own_classes, targets - self._class_offsets[classes])
+        all_classes = np.array([self.padding, len(layers.output)])
+        of_class, back = softmax(np.array([0, len(targets)]), all_classes, classes + self.padding)
+        by_class = np.searchsorted(classes, np.arange(len(self._class_offsets)))
+        of_token, token_back = softmax(by_class, self._class_offsets, targets)
         logs = np.empty(len(targets))
         logs[order] = of_class + of_token
 
         if slopes is not None:
-            back = ((class_back + token_back) * (hidden > 0))[:, :-1]
-            slopes.hidden[:] += inputs.T @ back
-            slopes.hidden_bias[:] += back.sum(axis=0)
-            cells = contexts.reshape(-1, 1) * self.shape.embedding + np.arange(self.shape.embedding)
-            np.add.at(slopes.embeddings.ravel(), cells.ravel(), (back @ layers.hidden.T).ravel())
+            back += token_back
+            back *= is_active
+            np.matmul(inputs.T, back.T, out=slopes.hidden)
+            back.sum(axis=1, out=slopes.hidden_bias)
+            np.matmul(back.T, layers.hidden.T, out=inputs)
+            _add_rows(slopes.embeddings, contexts.ravel(), inputs.reshape(contexts.size, -1))
         return logs
 
     def _layers(self, weights: np.ndarray) -> _Layers:
@@ -118,35 +123,58 @@ def _softmax(
     hidden: np.ndarray,
     output: np.ndarray,
     output_slopes: np.ndarray | None,
-    choices: list[tuple[slice, slice]],
+    example_offsets: np.ndarray,
+    unit_offsets: np.ndarray,
     wanted: np.ndarray,
 ) -> tuple[np.ndarray, np.ndarray | None]:
-    """The log-probability of each row's ``wanted`` unit, and the slopes of the hidden units.
+    """The log-probability of each example's ``wanted`` unit, and the slopes of the hidden units.
 
-    ``choices`` pairs successive ranges of rows with the output units that they choose among. All
+    The offsets pair successive ranges of examples with the output units that they choose among. All
     their scores lie end to end in one array, so that only the matrix products need a loop.
     """
-    shapes = [(rows.stop - rows.start, units.stop - units.start) for rows, units in choices]
-    heights, widths = np.transpose(shapes)
-    offsets = arrays.offsets_of(np.repeat(widths, heights))
-    scores, starts = np.empty(offsets[-1], hidden.dtype), offsets[:-1]
-    blocks = []
-    for (rows, units), shape in zip(choices, shapes, strict=True):
-        blocks.append(scores[offsets[rows.start] : offsets[rows.stop]].reshape(shape))
-        np.dot(hidden[rows], output[units].T, out=blocks[-1])
-    if max(scores.max(), -scores.min()) > _SAFE_SCORE:
-        scores -= np.repeat(np.maximum.reduceat(scores, starts), np.diff(offsets))
-    chosen = scores[starts + wanted]
-    totals = np.add.reduceat(np.exp(scores, out=scores), starts)
+    sizes, widths = np.diff(example_offsets), np.diff(unit_offsets)
+    offsets = arrays.offsets_of(sizes * widths)
+    scores, totals = np.empty(offsets[-1], hidden.dtype), np.empty(len(wanted), hidden.dtype)
+    bounds = (pairwise(some.tolist()) for some in (example_offsets, unit_offsets, offsets))
+    blocks = [
+        (slice(first, last), slice(*units), scores[start:stop].reshape(-1, last - first))
+        for (first, last), units, (start, stop) in zip(*bounds, strict=True)
+        if first < last
+    ]
+    corners = offsets[:-1] - unit_offsets[:-1] * sizes - example_offsets[:-1]
+    places = corners.repeat(sizes) + wanted * sizes.repeat(sizes) + np.arange(len(wanted))
+    ones = np.ones(widths.max(), hidden.dtype)
+    for is_shifted in (False, True):
+        for examples, units, block in blocks:
+            np.matmul(output[units], hidden[:, examples], out=block)
+            if is_shifted:
+                block -= block.max(axis=0)
+        chosen = scores.take(places)
+        with np.errstate(over="ignore", invalid="ignore"):
+            np.exp(scores, out=scores)
+            for examples, _, block in blocks:
+                np.dot(ones[: len(block)], block, out=totals[examples])
+        if 1 / _SAFE_TOTAL < totals.min() and totals.max() < _SAFE_TOTAL:
+            break
     logs = chosen - np.log(totals)
     if output_slopes is None:
         return logs, None
 
-    # These are the slopes of the scores times their row's total, which is divided out afterwards.
-    scores[starts + wanted] -= totals
-    scaled, back = hidden / totals[:, None], np.empty_like(hidden)
-    for (rows, units), block in zip(choices, blocks, strict=True):
-        output_slopes[units] += np.dot(block.T, scaled[rows])
-        np.dot(block, output[units], out=back[rows])
-    back /= totals[:, None]
+    # These are the slopes of the scores times their example's total, which is divided out later.
+    scores[places] -= totals
+    scaled, back = hidden / totals, np.empty_like(hidden[:-1])
+    for examples, units, block in blocks:
+        np.matmul(block, scaled[:, examples].T, out=output_slopes[units])
+        np.matmul(output[units, :-1].T, block, out=back[:, examples])
+    back /= totals
     return logs, back
+
+
+def _add_rows(table: np.ndarray, places: np.ndarray, rows: np.ndarray) -> None:
+    """Add each row to the table's row at its place, where places may repeat."""
+    if table.shape[1] % 2 == 0:
+        # As one complex number, two columns take a single scattered addition.
+        pair = np.result_type(table.dtype, np.complex64)
+        table, rows = table.view(pair), rows.view(pair)
+    for column, values in zip(table.T, rows.T, strict=True):
+        np.add.at(column, places, values)
