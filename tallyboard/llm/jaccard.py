@@ -2,9 +2,10 @@
 
 1. Copies collapse to one set, and each set is ordered rarest token first (``shingle_sets``).
 2. Sets with the same home token form *cells* of bounded size.
-3. Two cells form a *tile* if their sets share a prefix token early enough to be similar.
+3. Two cells form a *tile* if their sets share a prefix token early enough to be similar. Where a
+   crowd of sets all do, a tile takes only those that also agree in signatures (``crowds``).
 4. A task filters a tile's pairs under several global orders and verifies the rest
-   (``order_filters``). Candidate pairs of documents are never rows of a shuffle.
+   (``order_filters``).
 """
 
 from collections.abc import Iterator
@@ -18,16 +19,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyboard.llm import frames
+from tallyboard.llm.crowds import find_crowd
 from tallyboard.llm.frames import Columns
 from tallyboard.llm.order_filters import SetBlock
 from tallyboard.llm.shingle_sets import ShingleSets, shingle_sets
 from tallyboard.operators.components import connected_components
-from tallyboard.operators.joins import lookup
+from tallyboard.operators.joins import lookup, union_all
 from tallyboard.sources.scratch import materialize, materialize_and_release
 
 _SET = "struct(set_id, size, tokens, prefix)"
 # A set counts as at least this many tokens, which also bounds the number of sets in a cell.
 _LEAST_WEIGHT = 512
+# The members of the crowd pass for this one clan, so that their prefixes do not pair them.
+_CROWD = b"crowd"
 
 
 @dataclass(frozen=True)
@@ -40,13 +44,15 @@ class Similarity:
     without words or text has an empty set and links with nothing.
 
     ``bucket_tokens`` is about how many tokens a task counts at once, and ``cell_tokens`` how many
-    a cell holds. Neither affects the result.
+    a cell holds. More than ``crowd`` sets with a common prefix token are screened by signatures
+    before they are paired. None of the three affects the result.
     """
 
     words: int = 5
     threshold: float = 0.8
     bucket_tokens: int = 1 << 20
     cell_tokens: int = 1 << 17
+    crowd: int = 128
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.threshold <= 1:
@@ -115,8 +121,8 @@ def similar_pairs(
     quadratically many links, so prefer ``near_duplicate_groups`` if only the groups matter.
     """
     sets = _sets_of(documents, similarity, id_column, text_column)
-    cells = materialize(_in_cells(sets.joinable, similarity))
-    links = _links(_tiles(cells, similarity), similarity, spanning=False)
+    no_clans = sets.joinable.selectExpr("set_id", "set_id AS clan").limit(0)
+    links = _links(_tiles(sets.joinable, no_clans, similarity), similarity, spanning=False)
     classes = sets.members.groupBy("set_id").agg(F.min("id").alias("class_id"))
     for side in ("a", "b"):
         links = lookup(links, classes.toDF(side, f"{side}_id"), [side])
@@ -141,8 +147,7 @@ def _sets_of(
 def _groups(sets: ShingleSets, similarity: Similarity) -> DataFrame:
     """The members, each with the ``first`` member of its component."""
     clans = materialize(_clans(sets.joinable, similarity))
-    cells = materialize(_in_cells(sets.joinable, similarity, clans))
-    links = _links(_tiles(cells, similarity), similarity, spanning=True)
+    links = _links(_tiles(sets.joinable, clans, similarity), similarity, spanning=True)
     edges = materialize_and_release(links.select("a", "b").union(clans))
     components = connected_components(edges).toDF("set_id", "component")
     labelled = materialize(
@@ -196,8 +201,37 @@ def _in_cells(sets: DataFrame, similarity: Similarity, clans: DataFrame | None =
     )
 
 
-def _tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
+def _tiles(joinable: DataFrame, clans: DataFrame, similarity: Similarity) -> DataFrame:
     """Lists of ``sets`` to compare with ``others``, or with each other if those are null."""
+    large = clans.groupBy("clan").count().where(F.col("count") > similarity.crowd)
+    loose = joinable.join(lookup(clans, large, ["clan"], "left_semi"), "set_id", "left_anti")
+    crowd = find_crowd(loose, similarity.fraction, similarity.crowd)
+    if crowd is None:
+        return _cell_tiles(materialize(_in_cells(joinable, similarity, clans)), similarity)
+    members = crowd.members.withColumn("clan", F.lit(_CROWD))
+    clans = clans.join(crowd.members, "set_id", "left_anti").union(members)
+    cells = materialize(_in_cells(joinable, similarity, clans))
+    return union_all([_cell_tiles(cells, similarity), _candidate_tiles(cells, crowd.candidates)])
+
+
+def _candidate_tiles(cells: DataFrame, candidates: DataFrame) -> DataFrame:
+    """For each pair of cells, only the sets that have a candidate in the other cell."""
+    for end in ("a", "b"):
+        candidates = lookup(candidates, cells["set_id", "cell"].toDF(end, f"{end}_cell"), [end])
+    ends = candidates.selectExpr(
+        "least(a_cell, b_cell) AS low",
+        "greatest(a_cell, b_cell) AS high",
+        "explode(array(a, b)) AS set_id",
+    )
+    tiles = lookup(ends.distinct(), cells, ["set_id"]).groupBy("low", "high")
+    return tiles.agg(
+        F.expr(f"collect_list({_SET}) FILTER (WHERE cell = low) AS sets"),
+        F.expr(f"if(low < high, collect_list({_SET}) FILTER (WHERE cell > low), NULL) AS others"),
+    )
+
+
+def _cell_tiles(cells: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each pair of cells that meet, and each cell by itself unless it is a clan's."""
     contents = cells.groupBy("cell").agg(
         F.collect_list(F.expr(_SET)).alias("sets"), F.bool_or(F.isnull("clan")).alias("open")
     )
