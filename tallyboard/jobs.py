@@ -21,6 +21,7 @@ from tallyboard.plans.loading import (
     products,
     rebuild,
     registering,
+    restoring,
     sales,
     starter,
     targets,
@@ -104,6 +105,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         stored.verify_stored_tables,
         backups.export_backup,
         backups.compare_with_backup,
+        restoring.restore_from_backup,
         entries.double_entries,
         entries.match_returns,
         entries.audit_sample,

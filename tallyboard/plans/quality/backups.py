@@ -66,10 +66,11 @@ def export_backup(
     tables = {table: store.read(table) for table in present}
     PublishedDatabase(spark, path, "_backup", workspace).replace(tables)
     copy = Store(spark, path)
-    return union_all(_verified(table, rows, copy.read(table)) for table, rows in tables.items())
+    return union_all(verified_copy(table, rows, copy.read(table)) for table, rows in tables.items())
 
 
-def _verified(table: Table, original: DataFrame, copy: DataFrame) -> DataFrame:
+def verified_copy(table: Table, original: DataFrame, copy: DataFrame) -> DataFrame:
+    """One row: the table's name, the copy's ``row_count``, and whether both have one content."""
     expected, found = (
         content_digests(rows, []).select(F.struct("*")).scalar() for rows in (original, copy)
     )

@@ -20,6 +20,7 @@ NEED_MORE_THAN_A_SOURCE = {
     "compare_with_backup",
     "import_from_database",
     "migrate_mapped_database",
+    "restore_from_backup",
     "sales_reach_between",
 }
 UNSPECIFIED = sorted(JOBS.keys() - spec_files().keys() - NEED_MORE_THAN_A_SOURCE)
