@@ -10,10 +10,11 @@ from tallyboard.plans.loading.agents import ONBOARDED
 from tallyboard.plans.loading.intake import load_log_of, quarantine_of
 from tallyboard.plans.loading.nightly import FEED_RUNS
 from tallyboard.plans.loading.products import PRICE_HISTORY
+from tallyboard.plans.loading.repairing import removed_from
 from tallyboard.plans.models.forecast import FORECAST_ERRORS
 from tallyboard.plans.models.hostile_logins import LOGIN_MODEL
 from tallyboard.plans.trends.company import REACH_SKETCHES
-from tallyboard.schema import DATABASE_TABLES, FEEDS, SALES, TARGETS
+from tallyboard.schema import DATABASE_TABLES, FEEDS, SALES, STORED_TABLES, TARGETS
 from tallyboard.sources.files import Folder
 from tallyboard.sources.published import DRAFTS, EARLIER_EDITIONS
 from tallyboard.sources.store import Location, Store
@@ -26,6 +27,7 @@ from tallyboard.streaming.tills import COUNTED_LINES, HOURLY_SALES, STREAMED_LIN
 WAREHOUSE_TABLES = (
     *DATABASE_TABLES,
     *map(quarantine_of, FEEDS),
+    *map(removed_from, STORED_TABLES),
     *map(load_log_of, (TARGETS, SALES)),
     *(ONBOARDED, FEED_RUNS, DASHBOARD, DASHBOARD_DIGESTS, DASHBOARD_PRICES, PRICE_HISTORY),
     *(REACH_SKETCHES, FORECAST_ERRORS, LOGIN_MODEL),

@@ -21,6 +21,7 @@ from tallyboard.plans.loading import (
     products,
     rebuild,
     registering,
+    repairing,
     restoring,
     sales,
     starter,
@@ -103,6 +104,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         incoming.check_bounds,
         archived.check_against_archive,
         stored.verify_stored_tables,
+        repairing.repair_stored_tables,
         backups.export_backup,
         backups.compare_with_backup,
         restoring.restore_from_backup,
