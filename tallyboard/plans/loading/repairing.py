@@ -1,7 +1,7 @@
 """Making the stored tables obey their rules again, after rows got in without passing a load.
 
-Only keys and counted ids are shuffled to find the suspect rows. Those alone are judged, and only
-the days that hold one are written again.
+While breaches are few, only keys, names and counted ids are shuffled to find the suspect rows.
+Those alone are judged, and only the days that hold one are written again.
 """
 
 from collections.abc import Sequence
