@@ -70,12 +70,14 @@ def running(
     order: Sequence[str],
     *steps: Mapping[str, Running],
     spread_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add running aggregates, with one shuffle of the rows however many steps there are.
 
     Each step maps new column names to aggregates and may use the columns of earlier steps. Rows
     that tie in ``order`` are taken in any order and stay in one slice. The rows are read once to
-    find cut points, unless ``spread_like`` names a cheaper table with much the same keys.
+    find cut points, unless ``spread_like`` names a cheaper table with much the same keys. They
+    are shuffled to as many ``tasks`` as are given, or else as Spark sees fit.
 
     Each agent's balance after every sale, and the highest balance until then::
 
@@ -87,6 +89,8 @@ def running(
     """
     slices = Slices(rows if spread_like is None else spread_like, by, order)
     result = slices.assign(rows)
+    if tasks is not None:
+        result = result.repartition(tasks, *by, SLICE)
     cut_rows = slices.assign(rows.where(slices.is_cut))
     for step in steps:
         result = _within_slices(result, by, order, step)
@@ -170,9 +174,11 @@ def number_rows(
     name: str,
     start: int = 1,
     spread_like: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Number each group's rows without gaps; without ``by``, number the whole table."""
-    numbered = running(rows, by, order, {name: count_so_far()}, spread_like=spread_like)
+    position = {name: count_so_far()}
+    numbered = running(rows, by, order, position, spread_like=spread_like, tasks=tasks)
     return numbered.withColumn(name, F.col(name) + (start - 1))
 
 

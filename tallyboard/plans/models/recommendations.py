@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.defaults import REPORT_YEAR
-from tallyboard.operators.joins import lookup, union_all
+from tallyboard.operators.joins import union_all
 from tallyboard.operators.ordered import number_rows, top_per_group
+from tallyboard.operators.spread import Spread, key_sizes, stated_sizes
 from tallyboard.schema import PRODUCTS, SALES, days_before
 from tallyboard.sources.scratch import materialize
 from tallyboard.sources.store import Location, Store
@@ -20,6 +21,9 @@ from tallyboard.sources.store import Location, Store
 _BEST_FIRST = ["-score", "product_id"]
 _COMPANY = "company"
 _PAGE_SIZE = 256
+_PAIR = ["agent_id", "product_id"]
+# A wider range than this is compared with its candidates in several parts.
+_PRODUCTS_PER_PART = 4096
 
 
 def recommend_products(
@@ -28,39 +32,47 @@ def recommend_products(
     """For each agent, the products they are most likely to sell for the first time in ``year``."""
     store = Store(spark, location)
     past = store.read(SALES, days_before(year)).where(F.col("quantity") > 0)
-    counts = past.groupBy("agent_id", "product_id").agg(F.count("*").alias("times"))
-    history = materialize(lookup(counts, store.read(PRODUCTS), ["product_id"], "left_semi"))
-    agents = history.groupBy("agent_id").agg(
-        F.sum("times").alias("all_times"), F.count("*").alias("range_size")
-    )
-    shares = lookup(history, agents, ["agent_id"]).withColumn("share", F.expr("times / all_times"))
-
-    ranked = number_rows(materialize(_rankings(shares, history)), ["ranking"], _BEST_FIRST, "place")
-    readers = agents.join(_mentors(shares, history), "agent_id", "left")
-    candidates = (
-        _read_rankings(readers, ranked, count)
-        .groupBy("agent_id", "product_id")
-        .agg(F.max("score").alias("score"))
-        .join(history, ["agent_id", "product_id"], "left_anti")
-    )
+    spread = Spread.over(past)
+    counts = spread.by(past, _PAIR).groupBy(*_PAIR).agg(F.count("*").alias("times"))
+    known, sold = store.read(PRODUCTS).select("product_id"), key_sizes(past, ["product_id"])
+    history = materialize(spread.lookup(counts, known, ["product_id"], "left_semi", sizes=sold))
+
+    # Each product in an agent's range brings a candidate from either of two rankings.
+    spread = Spread.over(history, times=3)
+    totals = F.sum("times").alias("all_times"), F.count("*").alias("range_size")
+    agents = materialize(history.groupBy("agent_id").agg(*totals))
+    ranges = stated_sizes(agents, ["agent_id"], "range_size")
+    shares = materialize(spread.lookup(history, agents, ["agent_id"], sizes=ranges))
+    shares = shares.withColumn("share", F.expr("times / all_times"))
+    products = materialize(_with_specialists(spread, shares))
+
+    rankings = _rankings(shares, products)
+    ranked = number_rows(rankings, ["ranking"], _BEST_FIRST, "place", tasks=spread.tasks)
+    readers = materialize(agents.join(_mentors(spread, history, products), "agent_id", "left"))
+    candidates = _not_yet_sold(spread, _read_rankings(spread, readers, ranked, count), shares)
     best = top_per_group(candidates, ["agent_id"], _BEST_FIRST, count, "rank_no")
     return best.select("agent_id", "rank_no", "product_id", "score")
 
 
-def _rankings(shares: DataFrame, history: DataFrame) -> DataFrame:
+def _with_specialists(spread: Spread, shares: DataFrame) -> DataFrame:
+    """Each product's number of ``sellers``, and its specialist as ``mentor_id``."""
+    specialist = F.expr("max_by(agent_id, (times * share, agent_id)) AS mentor_id")
+    by_product = spread.by(shares, ["product_id"]).groupBy("product_id")
+    return by_product.agg(F.count("*").alias("sellers"), specialist)
+
+
+def _rankings(shares: DataFrame, products: DataFrame) -> DataFrame:
     """The scores in each agent's own ``ranking``, named by their id, and in the company's."""
     personal = shares.selectExpr("string(agent_id) AS ranking", "product_id", "1 + share AS score")
-    popular = history.groupBy("product_id").agg(F.expr("count(*) / (count(*) + 1) AS score"))
+    popular = products.selectExpr("product_id", "sellers / (sellers + 1) AS score")
     return union_all([personal, popular.withColumn("ranking", F.lit(_COMPANY))])
 
 
-def _mentors(shares: DataFrame, history: DataFrame) -> DataFrame:
-    specialists = shares.groupBy("product_id").agg(
-        F.expr("max_by(agent_id, (times * share, agent_id)) AS mentor_id")
-    )
+def _mentors(spread: Spread, history: DataFrame, products: DataFrame) -> DataFrame:
+    sellers = stated_sizes(products, ["product_id"], "sellers")
+    taught = spread.lookup(history, products.drop("sellers"), ["product_id"], sizes=sellers)
     return (
-        lookup(history, specialists, ["product_id"])
-        .where(F.col("mentor_id") != F.col("agent_id"))
+        spread.by(taught.where(F.col("mentor_id") != F.col("agent_id")), ["agent_id"])
         .groupBy("agent_id", "mentor_id")
         .agg(F.sum("times").alias("times"))
         .groupBy("agent_id")
@@ -68,16 +80,35 @@ def _mentors(shares: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _read_rankings(readers: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+def _read_rankings(spread: Spread, readers: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
     """For each agent, the top of their mentor's ranking and of the company's.
 
     At worst an agent's whole range stands at the top. Reading that many places and ``count`` more
     is therefore certain to find the best products that are new to them. A long stretch is read in
-    pages, which go to separate tasks.
+    pages, which go to separate tasks. So do the readers of a page that many want, such as the
+    company's first.
     """
     theirs = F.array_compact(F.array(F.col("mentor_id").cast("string"), F.lit(_COMPANY)))
-    wanted = readers.select(
-        "agent_id", (F.col("range_size") + count).alias("depth"), F.explode(theirs).alias("ranking")
-    ).withColumn("page", F.expr(f"explode(sequence(0, depth DIV {_PAGE_SIZE}))"))
+    wanted = (
+        readers.select("agent_id", "range_size", F.explode(theirs).alias("ranking"))
+        .withColumn("depth", F.col("range_size") + count)
+        .withColumn("page", F.expr(f"explode(sequence(0, depth DIV {_PAGE_SIZE}))"))
+    )
     pages = ranked.withColumn("page", F.expr(f"place DIV {_PAGE_SIZE}"))
-    return lookup(wanted, pages, ["ranking", "page"], where=F.col("place") <= F.col("depth"))
+    key, places = ["ranking", "page"], F.expr(f"least(depth - page * {_PAGE_SIZE}, {_PAGE_SIZE})")
+    is_read = F.col("place") <= F.col("depth")
+    return spread.lookup(wanted, pages, key, where=is_read, sizes=key_sizes(wanted, key, places))
+
+
+def _not_yet_sold(spread: Spread, candidates: DataFrame, shares: DataFrame) -> DataFrame:
+    """Each candidate outside its agent's range, once, with its best score."""
+    columns = [*_PAIR, "range_size"]
+    # What an agent has sold comes without a score.
+    both = union_all([candidates.select(*columns, "score"), shares.select(*columns)])
+    part = F.expr(f"pmod(xxhash64(product_id), range_size DIV {_PRODUCTS_PER_PART} + 1)")
+    return (
+        spread.by(both.withColumn("part", part), ["agent_id", "part"])
+        .groupBy(*_PAIR, "part")
+        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_sold"))
+        .where("NOT is_sold")
+    )
