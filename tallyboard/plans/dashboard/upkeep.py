@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.money import as_total, list_amount, net_amount
 from tallyboard.functions.times import day_of
-from tallyboard.operators.joins import lookup, union_all
+from tallyboard.operators.joins import union_all
+from tallyboard.operators.spread import Spread, key_sizes
 from tallyboard.plans.dashboard.basis import Basis
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_figures
 from tallyboard.plans.dashboard.periods import open_end, periods_of, within_period
@@ -123,9 +124,17 @@ def publish_priced_sales(
     """
     store = Store(spark, location)
     sales = store.read(SALES, None if year is None else days_of(year))
-    priced = lookup(sales, store.read(PRODUCTS), ["product_id"])
-    periods = periods_of(store.read(TARGETS))
-    rows = lookup(priced, periods, ["agent_id"], "left", where=within_period("sale_ts"))
+    # Every task sorts its rows by year to write them, so none may get all of a large agent's.
+    spread = Spread.over(sales)
+    priced = spread.lookup(sales, store.read(PRODUCTS), ["product_id"])
+    rows = spread.lookup(
+        priced.select(*SALES.columns, "sku", "list_price"),
+        periods_of(store.read(TARGETS)),
+        ["agent_id"],
+        "left",
+        where=within_period("sale_ts"),
+        sizes=key_sizes(sales, ["agent_id"]),
+    )
     amounts = dict(sale_year=F.year("sale_ts"), net_amount=net_amount(), list_amount=list_amount())
     return store.published(PRICED_SALES).replace(rows.withColumns(amounts), year)
 
