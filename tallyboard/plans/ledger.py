@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.text import folded
 from tallyboard.operators.constraints import BrokenRulesError
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.plans.identities import raise_mark, register_move, retired_names
 from tallyboard.schema import Table, archive_of
 from tallyboard.sources.scratch import materialize
@@ -50,7 +51,7 @@ class Ledger:
     def holding(self, lines: DataFrame) -> DataFrame:
         """The ``rows`` whose key is on one of the lines. Only the lines' days are read."""
         nearby = self.rows(self._table.partitions_of(lines))
-        return nearby.join(lines.select(self._key).distinct(), self._key, "left_semi")
+        return KeyFilter(lines, self._key).matching(nearby)
 
     def archived_keys(self, lines: DataFrame) -> DataFrame:
         """Those of the lines' keys that are in the archive."""

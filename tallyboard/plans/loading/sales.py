@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.conversion import read_amount, read_time, storable_time
+from tallyboard.operators.constraints import missing_parents
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.intake import LOADED, AppendingLoad, keeping_loaded, set_aside
@@ -47,9 +48,12 @@ def screened_lines(store: Store, feed: DataFrame, restore: bool = True) -> DataF
         Screening(typed_lines(feed.distinct()))
         .reject("missing", any_null(RAW.get(name, name) for name in SALES_FEED.required))
         .reject("unreadable", any_null(RAW))
-        .reject_unknown("unknown_agent", Ledger(store, AGENTS).known(restore), AGENTS.key)
-        .reject_unknown("unknown_product", Ledger(store, PRODUCTS).known(restore), PRODUCTS.key)
     )
+    # The unknown ids are usually few. Spark sees their true size, and need not shuffle the lines.
+    for outcome, parent in (("unknown_agent", AGENTS), ("unknown_product", PRODUCTS)):
+        missing = missing_parents(feed, Ledger(store, parent).known(restore), *parent.key)
+        unknown = materialize(missing.select(F.col("missing_id").alias(*parent.key)))
+        screening = screening.reject_stored(outcome, unknown, parent.key)
     return materialize(screening.lines)
 
 

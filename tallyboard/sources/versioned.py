@@ -22,6 +22,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.schema import Table
 from tallyboard.sources.commits import CommitMarker, PendingCommit
 from tallyboard.sources.files import Folder
@@ -110,12 +111,15 @@ class VersionedTable:
         written again. Both arguments are read more than once, so they should be cheap to read.
         """
         stale, key, touched = rows if superseded is None else superseded, self._table.key, []
+        if not self.version.folders and self._origin is None:
+            self.append(rows, batch_id)
+            return
+        keys = KeyFilter(stale, key)
         if self.version.folders:
             bounds = (stale.agg(bound(key[0])).scalar() for bound in (F.min, F.max))
             nearby = self._table.partitions_of(stale) & F.col(key[0]).between(*bounds)
-            touched = self._folders_holding(nearby, stale)
-        kept = self._files(touched).join(stale.select(*key), list(key), "left_anti")
-        self._write([kept, rows], touched, batch_id)
+            touched = self._folders_holding(nearby, keys)
+        self._write([keys.others(self._files(touched)), rows], touched, batch_id)
 
     def rewrite(self, folders: Sequence[str]) -> None:
         """Write the rows of some folders anew, which leaves one folder for each partition."""
@@ -144,14 +148,17 @@ class VersionedTable:
         )
         return rows if division else table.with_partition(rows)
 
-    def _folders_holding(self, where: Column, keys: DataFrame | None = None) -> list[str]:
+    def _folders_holding(self, where: Column, keys: KeyFilter | None = None) -> list[str]:
         """The folders with a row that meets a condition and, if any are given, has such a key."""
         if not self.version.folders:
             return []
         key = list(self._table.key)
         rows = self._files(self.version.folders).where(where).select(*key, "_metadata.file_path")
         if keys is not None:
-            rows = rows.join(keys.select(key), key, "left_semi")
+            rows = keys.matching(rows)
+        if len(self.version.folders) == 1:
+            # The first such row settles it, and the rest need not be read.
+            return [] if rows.isEmpty() else list(self.version.folders)
         folder = F.regexp_extract("file_path", f".*/({_WRITE}=.*)/", 1)
         folders = rows.select("file_path").distinct().agg(F.collect_set(folder))
         return sorted(folders.first()[0])
