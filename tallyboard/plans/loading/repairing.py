@@ -4,7 +4,7 @@ While breaches are few, only keys, names and counted ids are shuffled to find th
 Those alone are judged, and only the days that hold one are written again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tallyboard.functions.columns import any_null, any_of
 from tallyboard.functions.text import any_too_long, folded
 from tallyboard.operators.constraints import missing_parents, repeated_keys
 from tallyboard.operators.joins import lookup, union_all
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.operators.screening import OUTCOME
 from tallyboard.plans.identities import raise_mark
 from tallyboard.plans.ledger import IS_ARCHIVED, Ledger
@@ -22,7 +23,6 @@ from tallyboard.sources.store import Location, Store
 
 _COPIES = "copies"
 _IS_SUSPECT = "is_suspect"
-_NAME_KEY = "name_key"
 
 
 def removed_from(table: Table) -> Table:
@@ -77,16 +77,15 @@ def _screened(store: Store, table: Table) -> DataFrame:
     A row is suspect if it has one, or if it shares its key or name with a live or archived row.
     """
     rows, both_sides = store.scan(table), Ledger(store, table).rows()
+    breaches = {"shares_key": repeated_keys(both_sides, [F.col(name) for name in table.key])}
     for parent in table.parents:
         unknown = missing_parents(store.read(table), Ledger(store, parent).known(), *parent.key)
-        unknown = unknown.withColumnRenamed("missing_id", *parent.key)
-        rows = _flagged(rows, unknown, parent.key, f"lacks_{parent.name}")
-    shared_keys = repeated_keys(both_sides, [F.col(name) for name in table.key])
-    rows = _flagged(rows, shared_keys, table.key, "shares_key")
+        breaches[f"lacks_{parent.name}"] = unknown.withColumnRenamed("missing_id", *parent.key)
     for name in table.unique:
-        shared_names = repeated_keys(both_sides, [folded(name).alias(_NAME_KEY)])
-        rows = rows.withColumn(_NAME_KEY, folded(name))
-        rows = _flagged(rows, shared_names, [_NAME_KEY], f"shares_{name}")
+        name_key = folded(name).alias(f"{name}_key")
+        rows = rows.select("*", name_key)
+        breaches[f"shares_{name}"] = repeated_keys(both_sides, [name_key])
+    rows = _with_breaches(rows, {flag: found.drop("row_count") for flag, found in breaches.items()})
     fault = (
         F.when(any_null(table.required), "missing_value")
         .when(any_too_long(table.widths), "too_long")
@@ -128,6 +127,23 @@ def _report(store: Store, table: Table, kept: DataFrame, removed: DataFrame) ->
     return counts.select(F.lit(table.name).alias("table_name"), "*")
 
 
+def _with_breaches(rows: DataFrame, breaches: Mapping[str, DataFrame]) -> DataFrame:
+    """Add a flag for each table of distinct values: whether the row has one of them.
+
+    Only rows that may have one meet those tables in a join. The others are never shuffled.
+    """
+    found = {flag: materialize(values) for flag, values in breaches.items()}
+    for flag, values in found.items():
+        rows = KeyFilter(values, values.columns).marked(rows, flag)
+    is_doubtful = any_of(map(F.col, found))
+    doubtful = rows.where(is_doubtful).drop(*found)
+    for flag, values in found.items():
+        matched = lookup(doubtful, values.withColumn(flag, F.lit(True)), values.columns, "left")
+        doubtful = matched.withColumn(flag, F.isnotnull(flag))
+    sound = rows.where(~is_doubtful).withColumns(dict.fromkeys(found, F.lit(False)))
+    return union_all([sound, doubtful])
+
+
 def _flagged(rows: DataFrame, found: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
     """Add whether a row's values are among the distinct ones found, which are written first.
 

@@ -172,7 +172,7 @@ SALES = Table(
     order=("agent_id", "sale_ts"),
     required=("sale_ts", "agent_id", "product_id", "quantity", "unit_price"),
     parents=(AGENTS, PRODUCTS),
-    checks=dict(whole_milliseconds="extract(SECOND FROM sale_ts) % 0.001 = 0"),
+    checks=dict(whole_milliseconds="int(extract(SECOND FROM sale_ts) * 1000000) % 1000 = 0"),
     defaults=dict(sale_ts="localtimestamp()"),
 )
 
