@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.operators.differences import DIGEST, content_digests, differing_keys
 from tallyboard.operators.joins import lookup, union_all
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.plans.database import SalesDatabase
 from tallyboard.schema import AGENTS, ID, MONEY, PRODUCTS, SALES, TARGETS, TEXT, Table
 from tallyboard.sources.scratch import materialize
@@ -63,7 +64,8 @@ class Basis:
         repriced = materialize(differing_keys(earlier.prices, self.prices, PRODUCTS.key))
         if repriced.isEmpty():
             return changed
-        sellers = lookup(sales, repriced, PRODUCTS.key, "left_semi").select("agent_id").distinct()
+        nearby = KeyFilter(repriced, PRODUCTS.key).candidates(sales)
+        sellers = lookup(nearby, repriced, PRODUCTS.key).select("agent_id").distinct()
         return union_all([changed, sellers.withColumn("table_name", F.lit(PRODUCTS.name))])
 
 

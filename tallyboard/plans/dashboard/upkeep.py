@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.money import as_total, list_amount, net_amount
 from tallyboard.functions.times import day_of
 from tallyboard.operators.joins import union_all
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.operators.spread import Spread, key_sizes
 from tallyboard.plans.dashboard.basis import Basis
 from tallyboard.plans.dashboard.figures import DASHBOARD, period_figures
@@ -98,7 +99,9 @@ class _Refresh:
     def figures_of(self, agent_ids: DataFrame) -> DataFrame:
         theirs = self.database.of_agents(agent_ids)
         targets = TARGETS.conform(revised(theirs.targets, self._revisions))
-        sales = corrected(theirs.sales, self._changes)
+        # The few other agents' sales that get through drop out with their agents.
+        nearby = KeyFilter(agent_ids, AGENTS.key).candidates(self.database.sales)
+        sales = corrected(nearby, self._changes)
         return DASHBOARD.conform(period_figures(replace(theirs, targets=targets, sales=sales)))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import any_null
 from tallyboard.operators.joins import union_all
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.operators.ordered import last_per_key
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.ledger import Ledger
@@ -45,8 +46,8 @@ def _upserts(changes: DataFrame) -> DataFrame:
 
 
 def corrected(sales: DataFrame, changes: DataFrame) -> DataFrame:
-    """The sales as they are after their final changes."""
-    return union_all([sales.join(changes, list(SALES.key), "left_anti"), _upserts(changes)])
+    """The sales as they are after their final changes. Both are read more than once."""
+    return union_all([KeyFilter(changes, SALES.key).others(sales), _upserts(changes)])
 
 
 def store_corrections(store: Store, restore: bool = True) -> DataFrame:
