@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.columns import any_null
 from tallyboard.functions.conversion import read_amount, read_time, storable_time
 from tallyboard.operators.constraints import missing_parents
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.operators.screening import OUTCOME, Screening
 from tallyboard.plans.ledger import Ledger
 from tallyboard.plans.loading.intake import LOADED, AppendingLoad, keeping_loaded, set_aside
@@ -69,8 +70,7 @@ def settle_keys(screened: DataFrame, stored: DataFrame) -> DataFrame:
 
 def already_stored(sales: VersionedTable, lines: DataFrame) -> DataFrame:
     """The rows of one table whose sale is on an incoming line. Only the lines' days are read."""
-    keys = lines.select(*SALES.key).distinct()
-    return sales.read(SALES.partitions_of(lines)).join(keys, list(SALES.key), "left_semi")
+    return KeyFilter(lines, SALES.key).matching(sales.read(SALES.partitions_of(lines)))
 
 
 def conform_sales_feed(spark: SparkSession, location: Location) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyboard.functions.money import net_amount, or_zero
 from tallyboard.functions.times import floor_minutes, span
 from tallyboard.operators.joins import union_all
+from tallyboard.operators.key_filter import KeyFilter
 from tallyboard.operators.screening import OUTCOME
 from tallyboard.plans.ledger import IS_ARCHIVED, Ledger
 from tallyboard.plans.loading.intake import LOADED, set_aside
@@ -62,7 +63,8 @@ def stream_load_sales(
     feed = store.stream(SALES_FEED, files_per_batch)
     origins = keep_current(store, STREAMED_LINES, feed, load_lines, every)
     sales = store.open(SALES).read(SALES.partitions_of(origins))
-    return sales.join(origins.select(*SALES.key, "line_id"), list(SALES.key))
+    nearby = KeyFilter(origins, SALES.key).candidates(sales)
+    return nearby.join(origins.select(*SALES.key, "line_id"), list(SALES.key))
 
 
 def load_lines(store: Store, batch: DataFrame, batch_id: int) -> None:
