@@ -41,7 +41,9 @@ def results(request, spark, sources):
     """The results of the selected cases. Small jobs mostly wait, so several run at a time."""
 
     def run(job: str, source: str):
-        options = {"namespace": job} if "namespace" in signature(JOBS[job]).parameters else {}
+        # Cases run at the same time and share the catalog, so each needs a namespace of its own.
+        is_registered = "namespace" in signature(JOBS[job]).parameters
+        options = {"namespace": f"{job}_{source}"} if is_registered else {}
         session = cluster_like(spark) if source == "shuffled" else spark.newSession()
         return JOBS[job](session, sources[source], **options).toArrow()
 
