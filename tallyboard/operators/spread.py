@@ -7,10 +7,11 @@ Here the number of tasks follows the number of rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyboard.functions.columns import ColumnLike
@@ -18,6 +19,7 @@ from tallyboard.functions.columns import ColumnLike
 ROWS_PER_TASK = 500_000
 SLOTS_PER_TASK = 8
 
+_SCAN_TASKS_SETTING = "spark.sql.files.minPartitionNum"
 _SIZE = "_size"
 _SLOT = "_slot"
 _SLOTS = "_slots"
@@ -45,6 +47,23 @@ class Spread:
         """A spread for as many rows as these, or some ``times`` as many. They are counted."""
         return cls(rows.count() * times, rows.sparkSession.sparkContext.defaultParallelism)
 
+    @contextmanager
+    def scanning(self, spark: SparkSession) -> Iterator[None]:
+        """Divide the files that a block reads among as many tasks, as far as row groups allow.
+
+        A task buffers all rows that it feeds into a wide shuffle, and a file split of the usual
+        size can hold over ten million.
+        """
+        before = spark.conf.get(_SCAN_TASKS_SETTING, None)
+        spark.conf.set(_SCAN_TASKS_SETTING, max(self.tasks, int(before or 0)))
+        try:
+            yield
+        finally:
+            if before is None:
+                spark.conf.unset(_SCAN_TASKS_SETTING)
+            else:
+                spark.conf.set(_SCAN_TASKS_SETTING, before)
+
     def by(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Shuffle rows once for all groupings, windows and joins that include ``key``."""
         return rows.repartition(self.tasks, *key)
@@ -57,12 +76,16 @@ class Spread:
         how: str = "inner",
         where: Column | None = None,
         sizes: DataFrame | None = None,
+        hashed: bool = False,
     ) -> DataFrame:
         """Join rows with hot keys to a table with few rows per key: inner, left, semi or anti.
 
         A hot key's rows are dealt into slots, each of which gets the table's rows for that key.
         The rows are read once more to find those keys, unless their ``key_sizes`` are given, for
         the whole key or a part of it.
+
+        If ``hashed``, a task holds only its share of the table, and the rows stream past unsorted.
+        That share cannot spill to disk, so the spread must be large enough for the table too.
         """
         sizes = key_sizes(rows, on) if sizes is None else sizes
         key = [name for name in sizes.columns if name != _SIZE]
@@ -77,6 +100,8 @@ class Spread:
 
         dealt = slotted(rows, F.coalesce(F.pmod(F.xxhash64(*rows.columns), count), F.lit(0)))
         copies = slotted(table, F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1)))
+        if hashed:
+            copies = copies.hint("shuffle_hash")
         renamed = {name: f"_lookup_{name}" for name in (*on, _SLOT)}
         condition = F.expr(" AND ".join(f"{a} = {b}" for a, b in renamed.items()))
         if where is not None:

@@ -127,19 +127,23 @@ def publish_priced_sales(
     """
     store = Store(spark, location)
     sales = store.read(SALES, None if year is None else days_of(year))
-    # Every task sorts its rows by year to write them, so none may get all of a large agent's.
-    spread = Spread.over(sales)
-    priced = spread.lookup(sales, store.read(PRODUCTS), ["product_id"])
+    targets, products = store.read(TARGETS), store.read(PRODUCTS)
+    # Every task sorts its rows by year to write them, so their number has to stay bounded.
+    spread = Spread.over(union_all([sales, targets, products]))
+    dated = spread.lookup(
+        sales, periods_of(targets), ["agent_id"], "left", within_period("sale_ts"), hashed=True
+    )
+    # Products come last, so that no sale is shuffled with its article number and list price.
     rows = spread.lookup(
-        priced.select(*SALES.columns, "sku", "list_price"),
-        periods_of(store.read(TARGETS)),
-        ["agent_id"],
-        "left",
-        where=within_period("sale_ts"),
-        sizes=key_sizes(sales, ["agent_id"]),
+        dated.select(*SALES.columns, "from_date"),
+        products,
+        ["product_id"],
+        sizes=key_sizes(sales, ["product_id"]),
+        hashed=True,
     )
     amounts = dict(sale_year=F.year("sale_ts"), net_amount=net_amount(), list_amount=list_amount())
-    return store.published(PRICED_SALES).replace(rows.withColumns(amounts), year)
+    with spread.scanning(spark):
+        return store.published(PRICED_SALES).replace(rows.withColumns(amounts), year)
 
 
 def reconcile_dashboard(spark: SparkSession, location: Location) -> DataFrame:

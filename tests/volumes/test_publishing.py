@@ -1,12 +1,54 @@
 """Publishing the sales of a very large agent."""
 
+import pytest
+
 from tallyboard.plans.dashboard.upkeep import publish_priced_sales
+from tallyboard.schema import SALES
+from tallyboard.sources.published import PublishedTable
+from tests.support.plans import cluster_like, executed_steps, scans_of
 from tests.support.volumes import many_sales
 
 
+@pytest.fixture
+def rows_to_publish(spark, shop_with, monkeypatch):
+    """Gives the rows that the job hands to the writer, for a shop with some other tables."""
+    monkeypatch.setattr(PublishedTable, "replace", lambda _, rows, year: rows)
+    return lambda **tables: publish_priced_sales(cluster_like(spark), shop_with(**tables))
+
+
+def columns_through(steps: list, operator: str) -> list[set[str]]:
+    """The columns of each operator of one kind that the sales pass through."""
+    schemas = (set(step.schema().fieldNames()) for step in steps if step.nodeName() == operator)
+    return [columns for columns in schemas if "sale_ts" in columns]
+
+
 def test_one_agents_sales_are_written_by_many_small_tasks(spark, shop_with, monkeypatch):
     monkeypatch.setattr("tallyboard.operators.spread.ROWS_PER_TASK", 200)
     published = publish_priced_sales(spark, shop_with(agent_sales=many_sales(3000)))
     sizes = [count for _, count in published.groupBy("_metadata.file_path").count().collect()]
     assert sum(sizes) == 3000
     assert max(sizes) < 600
+
+
+def test_sales_reach_the_writer_unsorted_and_in_narrow_shuffles(rows_to_publish):
+    steps = executed_steps(rows_to_publish(agent_sales=many_sales(3000)))
+    assert columns_through(steps, "Sort") == []
+    shuffled = set.union(*columns_through(steps, "Exchange"))
+    assert shuffled.isdisjoint({"sku", "list_price"})
+
+
+def test_a_catalogue_larger_than_the_sales_is_shared_among_many_tasks(rows_to_publish, monkeypatch):
+    monkeypatch.setattr("tallyboard.operators.spread.ROWS_PER_TASK", 20)
+    products = [(2000 + n, f"{n:05}", "Desk", None, None, "100") for n in range(2000)]
+    rows = rows_to_publish(agent_sales=many_sales(10), products=products)
+    assert rows.rdd.getNumPartitions() >= 100
+    assert rows.count() == 10
+
+
+def test_the_tasks_that_read_the_sales_multiply_with_them(spark, shop_with, monkeypatch):
+    monkeypatch.setattr("tallyboard.operators.spread.ROWS_PER_TASK", 30)
+    monkeypatch.setattr(PublishedTable, "replace", lambda _, rows, year: executed_steps(rows))
+    session = cluster_like(spark)
+    session.conf.set("spark.sql.files.openCostInBytes", "1")
+    steps = publish_priced_sales(session, shop_with(agent_sales=many_sales(3000)))
+    assert min(scan.inputRDD().getNumPartitions() for scan in scans_of(steps, SALES.name)) >= 100
